@@ -64,11 +64,12 @@ def frequent_reasons(feed: DataFrame, share: float = 0.005, error: float = 0.000
     different reasons there are.
     """
     tracked = math.ceil(4 / error)
-    reasons = feed.select(unquoted("reason").alias("reason"))
+    # Grouping by the constant gives no row for an empty feed, where a bare merge would fail.
+    reasons = feed.select(unquoted("reason").alias("reason"), F.lit("all").alias("scope"))
     reasons = reasons.where(~F.col("reason").isin("", *NULL_TOKENS))
     summary = summarize(
         reasons,
-        [],
+        ["scope"],
         F.expr(f"struct(approx_top_k_accumulate(reason, {tracked}) AS top, count(*) AS total)"),
         F.expr(
             f"struct(approx_top_k_combine(sketch.top, {tracked}) AS top,"
@@ -76,8 +77,7 @@ def frequent_reasons(feed: DataFrame, share: float = 0.005, error: float = 0.000
         ),
     )
     return (
-        summary.where("sketch.total > 0")
-        .selectExpr("sketch.total", f"inline(approx_top_k_estimate(sketch.top, {tracked}))")
+        summary.selectExpr("sketch.total", f"inline(approx_top_k_estimate(sketch.top, {tracked}))")
         .where(F.col("count") >= (share - error) * F.col("total"))
         .selectExpr("item AS reason", "count AS estimated_rows")
     )
