@@ -89,22 +89,20 @@ def test_query_equals_its_sql(spark, data_dir, query):
     assert_same_rows(result, expected)
 
 
-def checked_load(spark, data_dir, query, sql, load_times=1):
+def checked_load(spark, data_dir, query, sql):
     """Run a load, compare its reports and load time, and return its sorted ids."""
     started = utc_now()
     loaded = tuples(query(spark, data_dir))
     assert_same_rows([row[1:7] for row in loaded], duckdb_rows(data_dir, sql))
     times = {row[7] for row in loaded}
-    assert len(times) == load_times
+    assert len(times) == 1
     assert started <= min(times) <= max(times) <= utc_now()
     return sorted(row[0] for row in loaded)
 
 
-@pytest.mark.parametrize(
-    "query, load_times", [(loads.incremental_load, 1), (streams.stream_incremental_load, 2)]
-)
-def test_incremental_load_continues_the_ids(spark, data_dir, query, load_times):
-    ids = checked_load(spark, data_dir, query, loads.NEW_REPORTS_SQL, load_times)
+@pytest.mark.parametrize("query", [loads.incremental_load, streams.stream_incremental_load])
+def test_incremental_load_continues_the_ids(spark, data_dir, query):
+    ids = checked_load(spark, data_dir, query, loads.NEW_REPORTS_SQL)
     mark = greatest_stored_id(data_dir)
     assert ids == list(range(mark + 1, mark + len(ids) + 1))
 

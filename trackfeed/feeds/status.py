@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackfeed.functions.columns import evaluated_once
 from trackfeed.functions.text import (
     NULL_TOKENS,
     contains_any_case,
@@ -15,7 +16,7 @@ from trackfeed.functions.text import (
 from trackfeed.functions.times import parse_report_time
 from trackfeed.operators.cleaning import null_tokens, require, split_rejects, strip_quotes
 from trackfeed.operators.conform import conform
-from trackfeed.schemas import LONG, STATUS_REPORT, SYNC_FEED, TIMED_REPORT, TYPED_STATUS, declare
+from trackfeed.schemas import LONG, STATUS_REPORT, TIMED_REPORT, TYPED_STATUS, declare
 
 # The two statuses that the warehouse keeps, and the header words that leak into the time columns.
 GOOD_SERVICE = "Good Service"
@@ -48,10 +49,19 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return strip_quotes(accepted, QUOTED_COLUMNS)
 
 
+def with_event_time(rows: DataFrame, text: str = "timedetails") -> DataFrame:
+    """Add ``event_time``: the report time in the column ``text``, or null if it is unreadable."""
+    return rows.withColumn("event_time", evaluated_once(parse_report_time(text)))
+
+
+def with_event_date(reports: DataFrame) -> DataFrame:
+    """Add the date of ``event_time``, by which tables of reports are partitioned."""
+    return reports.withColumn("event_date", F.to_date("event_time"))
+
+
 def timed_reports(feed: DataFrame) -> DataFrame:
     """The cleaned rows that have a readable report time, which is added as ``event_time``."""
-    timed = clean_feed(feed).withColumn("event_time", parse_report_time("timedetails"))
-    return timed.where("event_time IS NOT NULL")
+    return require(with_event_time(clean_feed(feed)), ["event_time"])
 
 
 def is_delayed() -> Column:
@@ -88,8 +98,7 @@ def type_feed(feed: DataFrame) -> DataFrame:
 
 def prepare_sync_feed(feed: DataFrame) -> DataFrame:
     """Every row of the sync feed as the database stores it; an unreadable time is null."""
-    rows = null_tokens(feed, DETAIL_COLUMNS)
-    return rows.select(parse_report_time("time_text").alias("event_time"), *DETAIL_COLUMNS)
+    return with_event_time(null_tokens(feed, DETAIL_COLUMNS), "time_text").select(*TIMED_COLUMNS)
 
 
 def explain_times(feed: DataFrame) -> DataFrame:
@@ -101,8 +110,5 @@ def explain_times(feed: DataFrame) -> DataFrame:
         .when(text == SYNC_HEADER_WORD, "header")
         .otherwise("malformed")
     )
-    return (
-        null_tokens(conform(feed, SYNC_FEED), DETAIL_COLUMNS)
-        .withColumn("event_time", parse_report_time(text))
-        .select("time_text", "event_time", outcome.alias("outcome"), *DETAIL_COLUMNS)
-    )
+    timed = with_event_time(null_tokens(feed, DETAIL_COLUMNS), "time_text")
+    return timed.select("time_text", "event_time", outcome.alias("outcome"), *DETAIL_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackfeed.functions.text import as_column
+from trackfeed.functions.columns import as_column
 
 # All repetitions are possessive, so a field of any length is matched without backtracking.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'

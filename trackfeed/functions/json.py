@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from trackfeed.functions.text import as_column
+from trackfeed.functions.columns import as_column
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LEADING_SPACE = r"\A[ \t\r\n]*+"

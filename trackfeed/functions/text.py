@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trackfeed.functions.columns import as_column
+
 # Marks that exporters leave around values, and the words they write for a missing value.
 QUOTE_MARKS = "'\""
 NULL_TOKENS = ("N/A", "NaN")
 
 
-def as_column(value: Column | str) -> Column:
-    """A column given by name or as an expression."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def unquoted(text: Column | str) -> Column:
     """``text`` without its leading and trailing quote marks, balanced or not."""
-    return F.btrim(text, F.lit(QUOTE_MARKS))
+    text = as_column(text)
+    # Most values have none, and looking at both ends is many times cheaper than trimming.
+    ends = (test(mark) for mark in QUOTE_MARKS for test in (text.startswith, text.endswith))
+    return F.when(reduce(or_, ends), F.btrim(text, F.lit(QUOTE_MARKS))).otherwise(text)
 
 
 def null_if_token(text: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackfeed.functions.text import as_column
+from trackfeed.functions.columns import as_column
 from trackfeed.schemas import TIME
 
 _EPOCH = "1970-01-01"

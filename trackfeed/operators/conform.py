@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from trackfeed.functions.columns import backticked
+
 
 class SchemaMismatch(ValueError):
     """A DataFrame or table does not have the columns that a job relies on."""
@@ -26,8 +28,3 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             for field in schema
         )
     )
-
-
-def backticked(name: str) -> str:
-    """A column name quoted for Spark SQL."""
-    return "`" + name.replace("`", "``") + "`"

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from trackfeed.functions.columns import backticked
 from trackfeed.functions.times import time_block
-from trackfeed.operators.conform import backticked
 
 BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackfeed.functions.text import as_column
+from trackfeed.functions.columns import as_column
 
 
 def to_messages(

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackfeed.feeds.status import REPORT_COLUMNS, TIMED_COLUMNS, clean_feed
+from trackfeed.feeds.status import REPORT_COLUMNS, TIMED_COLUMNS, clean_feed, with_event_time
 from trackfeed.functions.text import NULL_TOKENS, is_blank, unquoted
-from trackfeed.functions.times import parse_report_time, seconds_between
-from trackfeed.operators.cleaning import null_tokens, require
+from trackfeed.functions.times import seconds_between
+from trackfeed.operators.cleaning import null_tokens, require, strip_quotes
 from trackfeed.operators.graphs import connected_components
 from trackfeed.operators.joins import join_on
 from trackfeed.operators.sequences import unused_ranges
@@ -55,7 +55,7 @@ def feed_lateness(feed: DataFrame) -> DataFrame:
     """Per report day, how many rows landed early, within an hour, within a day or later."""
     lag = F.col("lag")
     return (
-        feed.withColumn("event_time", parse_report_time(unquoted("timedetails")))
+        with_event_time(strip_quotes(feed, ["timedetails"]))
         .withColumn("lag", F.floor(seconds_between("event_time", "landed_at")).cast("long"))
         .where("event_time IS NOT NULL")
         .groupBy(F.to_date("event_time").alias("event_date"))

@@ -15,6 +15,7 @@ from trackfeed.feeds.status import (
     REPORT_COLUMNS,
     collapse_status,
     prepare_sync_feed,
+    with_event_date,
 )
 from trackfeed.functions.times import time_literal
 from trackfeed.operators.cleaning import strip_quotes
@@ -91,11 +92,6 @@ def restate_days(spark: SparkSession, source: str, target: str, since: date) ->
     return read_table(spark, target, batch.schema)
 
 
-def with_event_date(reports: DataFrame) -> DataFrame:
-    """Add the date by which tables of timed reports are partitioned."""
-    return reports.withColumn("event_date", F.to_date("event_time"))
-
-
 def compact_files(
     spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

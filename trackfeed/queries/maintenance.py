@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackfeed.feeds.status import prepare_sync_feed
+from trackfeed.feeds.status import prepare_sync_feed, with_event_date
 from trackfeed.plans import maintenance, merges
 from trackfeed.queries.sandbox import Sandbox
 from trackfeed.queries.sql_parts import PREPARED_SYNC_FEED, RECODED, REPORT, TIMED, UNQUOTED
@@ -77,7 +77,7 @@ def overwrite_touched_days(
     """The mirror, partitioned by day, after the feed restated its days from ``since`` on."""
     box = Sandbox(spark, data_dir)
     target = box.table("mirror_by_day")
-    append_rows(maintenance.with_event_date(box.read("mirror_status")), target, ["event_date"])
+    append_rows(with_event_date(box.read("mirror_status")), target, ["event_date"])
     return maintenance.restate_days(spark, box.source_table("sync_feed"), target, since)
 
 

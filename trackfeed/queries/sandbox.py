@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackfeed import schemas
-from trackfeed.operators.joins import join_on
+from trackfeed.operators.joins import lookup_join
 from trackfeed.sources.csv_files import write_csv_texts
 from trackfeed.sources.database import SETTINGS_PREFIX, Database, DatabaseTable, temporary_table
 from trackfeed.sources.tables import append_rows
-from trackfeed.storage import qualified, shared_root, unique_name
+from trackfeed.storage import materialize, qualified, shared_root, unique_name
 from trackfeed.streaming.runs import StreamRun, watch_folder
 
 SNAPSHOT_TABLES = {
@@ -32,6 +32,9 @@ SNAPSHOT_TABLES = {
     "station_offsets": schemas.STATION_OFFSETS,
     "junk_literals": schemas.JUNK_LITERALS,
 }
+BATCH_BYTES_PER_CORE = 512 * 2**20
+
+StartStream = Callable[[DataFrame, StreamRun], StreamingQuery]
 
 
 def snapshot(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -95,28 +98,37 @@ class Sandbox:
         with temporary_table(database, rows) as table:
             yield table
 
-    def replay(
-        self,
-        table: str,
-        position: Column,
-        start: Callable[[DataFrame, StreamRun], StreamingQuery],
-        per: Sequence[str] = (),
+    def stream(self, table: str, start: StartStream) -> None:
+        """Run a stream over a table's files where they lie, in bounded batches and any order."""
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        # A stream cannot watch a single file, but it can watch a pattern that matches one.
+        pattern = f"{self.data_dir}/{{{table}.parquet}}"
+        reader = self.spark.readStream.schema(SNAPSHOT_TABLES[table])
+        rows = reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        start(rows, StreamRun(self.path("checkpoint"), interval=None)).awaitTermination()
+
+    def stream_in_order(
+        self, table: str, position: Column, start: StartStream, per: Sequence[str] = ()
     ) -> None:
-        """Land a table in two deliveries, and run a stream over each from the same checkpoint.
+        """Run a stream over a table in the order of ``position``, which its files need not have.
 
-        The first delivery has the rows up to the mean ``position`` of their ``per`` group, so the
-        stream sees them in that order and has to carry its state across a restart.
+        The table lands in two deliveries, cut at the mean ``position`` of each ``per`` group.
         """
         rows = self.read(table)
-        middles = rows.groupBy(*per).agg(F.avg(position).alias("_middle"))
+        middles = rows.groupBy(*per).agg(F.avg(position.cast("double")).alias("_middle"))
         if per:
-            placed = join_on(rows, middles, per, nulls_match=True)
+            placed = lookup_join(rows, materialize(middles), per, nulls_match=True)
         else:
             placed = rows.withColumn("_middle", F.lit(middles.first()[0]))
         comes_first = F.coalesce(position <= F.col("_middle"), F.lit(False))
+        halves = [placed.where(half).drop("_middle") for half in (comes_first, ~comes_first)]
+        self.deliver(halves, start)
+
+    def deliver(self, deliveries: Sequence[DataFrame], start: StartStream) -> None:
+        """Land each delivery in a folder and restart the stream from its checkpoint to read it."""
         landing, run = self.path("landing"), StreamRun(self.path("checkpoint"), interval=None)
-        for delivery in (comes_first, ~comes_first):
-            placed.where(delivery).drop("_middle").write.mode("append").parquet(landing)
+        for rows in deliveries:
+            rows.write.mode("append").parquet(landing)
             start(watch_folder(self.spark, landing, rows.schema), run).awaitTermination()
 
     def _location(self, name: str) -> str:

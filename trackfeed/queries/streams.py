@@ -1,4 +1,4 @@
-"""The streaming jobs. Each replays a table, with a restart halfway, and returns the final output."""
+"""The streaming jobs. Each runs over a table until it is worked off, and returns the output."""
 
 from __future__ import annotations
 
@@ -21,11 +21,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     target = box.target_table("status_history")
     mark = high_water_mark(read_table(spark, target), "record_id")
-    box.replay(
-        "status_feed",
-        epoch_seconds("landed_at"),
-        lambda feed, run: status.start_incremental_load(feed, target, run),
-    )
+    box.stream("status_feed", lambda feed, run: status.start_incremental_load(feed, target, run))
     return read_table(spark, target).where(F.col("record_id") > mark)
 
 
@@ -36,11 +32,7 @@ def stream_unseen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned feed rows that ``status_history`` does not hold."""
     box = Sandbox(spark, data_dir)
     history, output = box.read("status_history"), BatchFolder(box.path("unseen"))
-    box.replay(
-        "status_feed",
-        epoch_seconds("landed_at"),
-        lambda feed, run: status.start_unseen_rows(feed, history, output, run),
-    )
+    box.stream("status_feed", lambda feed, run: status.start_unseen_rows(feed, history, output, run))
     return output.read(spark, schemas.STATUS_FEED)
 
 
@@ -54,7 +46,7 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report that landed within a day of its time, once."""
     box = Sandbox(spark, data_dir)
     output, diverted = BatchFolder(box.path("reports")), BatchFolder(box.path("diverted"))
-    box.replay(
+    box.stream_in_order(
         "status_feed",
         epoch_seconds("landed_at"),
         lambda feed, run: status.start_bounded_dedup(feed, output, diverted, run),
@@ -73,11 +65,7 @@ def stream_hourly_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts of reports and delays per hour and line."""
     box = Sandbox(spark, data_dir)
     table = box.table("hourly_delays")
-    box.replay(
-        "status_feed",
-        epoch_seconds("landed_at"),
-        lambda feed, run: status.start_hourly_delays(feed, table, run),
-    )
+    box.stream("status_feed", lambda feed, run: status.start_hourly_delays(feed, table, run))
     return read_table(spark, table).drop("event_date")
 
 
@@ -85,7 +73,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file log after all exports have landed: which were copies, and the records loaded."""
     box = Sandbox(spark, data_dir)
     records, file_log = BatchFolder(box.path("records")), BatchFolder(box.path("file_log"))
-    box.replay(
+    box.stream_in_order(
         "csv_exports",
         epoch_seconds("landed_at"),
         lambda files, run: exports.start_csv_landing(files, records, file_log, run),
@@ -97,11 +85,7 @@ def publish_arrival_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON messages published for all polled snapshots."""
     box = Sandbox(spark, data_dir)
     topic = FolderTopic(box.path("topic"))
-    box.replay(
-        "arrival_polls",
-        epoch_seconds("polled_at"),
-        lambda polls, run: arrivals.start_publishing(polls, topic, run),
-    )
+    box.stream("arrival_polls", lambda polls, run: arrivals.start_publishing(polls, topic, run))
     return topic.read(spark, schemas.POLL_MESSAGES)
 
 
@@ -109,7 +93,7 @@ def stream_poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for polling runs that went over 30 seconds without a usable snapshot."""
     box = Sandbox(spark, data_dir)
     alerts = BatchFolder(box.path("alerts"))
-    box.replay(
+    box.stream_in_order(
         "arrival_polls",
         epoch_seconds("polled_at"),
         lambda polls, run: arrivals.start_outage_alerts(polls, alerts, run),
@@ -124,11 +108,7 @@ def stream_dedup_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of predictions without the repeats that polling causes."""
     box = Sandbox(spark, data_dir)
     output = BatchFolder(box.path("distinct_arrivals"))
-    box.replay(
-        "arrivals",
-        epoch_seconds("predicted_at"),
-        lambda rows, run: arrivals.start_dedup(rows, output, run),
-    )
+    box.stream("arrivals", lambda rows, run: arrivals.start_dedup(rows, output, run))
     return output.read(spark, schemas.ARRIVALS)
 
 
@@ -147,11 +127,7 @@ def stream_arrival_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored board with the newest prediction of each call."""
     box = Sandbox(spark, data_dir)
     table = box.table("arrival_board")
-    box.replay(
-        "arrivals",
-        epoch_seconds("predicted_at"),
-        lambda rows, run: arrivals.start_board(rows, table, run),
-    )
+    box.stream("arrivals", lambda rows, run: arrivals.start_board(rows, table, run))
     return read_table(spark, table).drop("first_seen_on")
 
 
@@ -168,7 +144,7 @@ def stream_publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages forwarded to a second topic because their value changed."""
     box = Sandbox(spark, data_dir)
     topic = FolderTopic(box.path("changes"))
-    box.replay(
+    box.stream_in_order(
         "arrival_topic",
         F.col("msg_offset"),
         lambda rows, run: messages.start_change_feed(rows, topic, run),
@@ -181,10 +157,5 @@ def stream_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of the topic's decodable messages, each once."""
     box = Sandbox(spark, data_dir)
     table, dead_letters = box.table("arrival_messages"), box.table("dead_letters")
-    box.replay(
-        "arrival_topic",
-        F.col("msg_offset"),
-        lambda rows, run: messages.start_table_load(rows, table, dead_letters, run),
-        per=["shard_id"],
-    )
+    box.stream("arrival_topic", lambda rows, run: messages.start_table_load(rows, table, dead_letters, run))
     return read_table(spark, table).select(*messages.DECODED_COLUMNS)

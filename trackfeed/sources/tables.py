@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackfeed.functions.columns import backticked
 from trackfeed.functions.times import time_literal
-from trackfeed.operators.conform import SchemaMismatch, backticked, conform
+from trackfeed.operators.conform import SchemaMismatch, conform
 from trackfeed.operators.ids import high_water_mark, ids_from_places, with_places
 from trackfeed.schemas import BINARY_FILE, declare
 from trackfeed.session import private_session
