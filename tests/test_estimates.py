@@ -55,7 +55,8 @@ def test_distinct_reports(spark, data_dir):
         "SELECT line, count(*), count(DISTINCT (timedetails, status, reason, delay_time, route))"
         " FROM status_feed GROUP BY line",
     )
-    estimated = {row[0]: row[1:] for row in tuples(estimates.approx_distinct_reports(spark, data_dir))}
+    result = tuples(estimates.approx_distinct_reports(spark, data_dir))
+    estimated = {row[0]: row[1:] for row in result}
     assert len(estimated) == len(exact)
     for line, rows, distinct in exact:
         assert estimated[line][0] == rows

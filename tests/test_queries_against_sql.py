@@ -24,7 +24,9 @@ WHOLE_RESULTS = {
     loads.backfill_by_landing_day: loads.LOAD_LOG_SQL,
     rows.clean_feed: rows.CLEAN_ROWS_SQL,
     rows.parse_event_times: rows.TIME_OUTCOMES_SQL,
+    rows.recover_report_times: rows.RECOVERED_ROWS_SQL,
     rows.conform_feed_types: rows.TYPED_ROWS_SQL,
+    rows.dedup_reports: rows.FIRST_COPIES_SQL,
     rows.dedup_keep_latest: rows.LATEST_VERSIONS_SQL,
     rows.new_rows_null_rules: rows.NEW_ROWS_BY_NULL_RULE_SQL,
     rows.set_difference: rows.UNSYNCED_ROWS_SQL,
@@ -33,6 +35,7 @@ WHOLE_RESULTS = {
     rows.lookup_add: rows.ADJUSTED_WAITS_SQL,
     maintenance.high_water_marks: maintenance.HIGH_WATER_MARKS_SQL,
     maintenance.purge_target_junk: maintenance.PURGED_HISTORY_SQL,
+    maintenance.roll_back_last_load: maintenance.EARLIER_LOADS_SQL,
     maintenance.repair_target_repeats: maintenance.REPAIRED_HISTORY_SQL,
     maintenance.overwrite_touched_days: maintenance.RESTATED_MIRROR_SQL,
     maintenance.compact_target_files: maintenance.HISTORY_BY_LOAD_DATE_SQL,
@@ -52,6 +55,7 @@ WHOLE_RESULTS = {
     audits.feed_lateness: audits.FEED_LATENESS_SQL,
     audits.unmatched_lookup_keys: audits.UNMATCHED_KEYS_SQL,
     audits.audit_record_ids: audits.ID_FINDINGS_SQL,
+    audits.audit_loads: audits.LOAD_FINDINGS_SQL,
     audits.reconcile_stores: audits.STORE_DIFFERENCES_SQL,
     reports.daily_line_report: reports.DAILY_LINE_REPORT_SQL,
     reports.delay_episodes: reports.DELAY_EPISODES_SQL,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfeed.functions.json import is_absent, is_json, parse_object, parse_objects
-from trackfeed.functions.times import parse_utc_time
+from trackfeed.functions.times import parse_utc_time, utc_text
 from trackfeed.operators.messages import to_messages
 from trackfeed.schemas import ARRIVALS, PREDICTION_JSON, TEXT, TIME, declare
 
@@ -59,6 +59,15 @@ def poll_messages(polls: DataFrame) -> DataFrame:
     return to_messages(predictions, "prediction.id", "prediction", carry=["poll_id"])
 
 
+def encode_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Typed predictions as the messages that :func:`decode_messages` reads, with their time."""
+    fields = (
+        (utc_text(stored.name) if stored.dataType == TIME else F.col(stored.name)).alias(sent.name)
+        for sent, stored in zip(PREDICTION_JSON, ARRIVALS, strict=True)
+    )
+    return to_messages(arrivals, "id", F.struct(*fields), carry=["predicted_at"])
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Each message with its typed fields and whether its value was ``decodable``."""
     parsed = messages.withColumn("_prediction", parse_object("msg_value", PREDICTION_JSON))

@@ -13,7 +13,7 @@ from trackfeed.functions.text import (
     unquoted,
     whole_number,
 )
-from trackfeed.functions.times import parse_report_time
+from trackfeed.functions.times import parse_loose_time, parse_report_time
 from trackfeed.operators.cleaning import null_tokens, require, split_rejects, strip_quotes
 from trackfeed.operators.conform import conform
 from trackfeed.schemas import LONG, STATUS_REPORT, TIMED_REPORT, TYPED_STATUS, declare
@@ -30,17 +30,19 @@ DETAIL_COLUMNS = REPORT_COLUMNS[1:]
 QUOTED_COLUMNS = tuple(name for name in REPORT_COLUMNS if name != "line")
 
 
+def feed_rules() -> dict[str, Column]:
+    """The conditions, by name and in order of precedence, on which a raw row is rejected."""
+    return {
+        "route_null": F.isnull("route"),
+        "time_null": F.isnull("timedetails"),
+        "time_blank": is_blank(unquoted("timedetails")),
+        "header_text": contains_any_case("timedetails", FEED_HEADER_WORD),
+    }
+
+
 def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The raw rows that cleaning accepts, and those it rejects with the first ``rule`` broken."""
-    return split_rejects(
-        feed,
-        {
-            "route_null": F.isnull("route"),
-            "time_null": F.isnull("timedetails"),
-            "time_blank": is_blank(unquoted("timedetails")),
-            "header_text": contains_any_case("timedetails", FEED_HEADER_WORD),
-        },
-    )
+    return split_rejects(feed, feed_rules())
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def is_delayed() -> Column:
 
 
 def is_troubled() -> Column:
-    """Like :func:`is_delayed`, but good service in other case or with outer spaces is no trouble."""
+    """Like :func:`is_delayed`, but good service in other case or padded is no trouble."""
     return ~F.trim("status").rlike(rf"(?i)\A{GOOD_SERVICE}\z")
 
 
@@ -112,3 +114,13 @@ def explain_times(feed: DataFrame) -> DataFrame:
     )
     timed = with_event_time(null_tokens(feed, DETAIL_COLUMNS), "time_text")
     return timed.select("time_text", "event_time", outcome.alias("outcome"), *DETAIL_COLUMNS)
+
+
+def recover_times(feed: DataFrame) -> DataFrame:
+    """The sync feed rows that are rejected only for the layout of their time, with that time.
+
+    Nothing is guessed: a date without a time of day and an impossible time stay rejected.
+    """
+    malformed = explain_times(feed).where("outcome = 'malformed'").drop("outcome")
+    recovered = malformed.withColumn("event_time", evaluated_once(parse_loose_time("time_text")))
+    return require(recovered, ["event_time"])

@@ -13,6 +13,7 @@ from trackfeed.schemas import TIME
 _EPOCH = "1970-01-01"
 _YEAR = r"(?!0000)\d{4}"
 _DAY_FIRST = rf"\A\d\d/\d\d/{_YEAR} \d\d:\d\d\z"
+_YEAR_FIRST = rf"\A{_YEAR}-\d\d?-\d\d?[ T]\d\d?:\d\d(?::\d\d)?\z"
 _ISO_UTC = rf"\A({_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{{1,6}}+|(?=Z)))\d*Z\z"
 
 
@@ -38,12 +39,23 @@ def as_instant(time: Column | str) -> Column:
 
 
 def parse_report_time(text: Column | str) -> Column:
-    """The time written exactly ``dd/MM/yyyy HH:mm``; null for other layouts and impossible times."""
+    """The time written exactly ``dd/MM/yyyy HH:mm``; null if impossible or in another layout."""
     text = as_column(text)
     day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
     return F.when(text.rlike(_DAY_FIRST), F.concat(day, text.substr(11, 6)).try_cast(TIME))
 
 
+def parse_loose_time(text: Column | str) -> Column:
+    """A day-first or ISO date with a time of day; zeros, seconds and outer spaces are optional."""
+    year_first = F.regexp_replace(F.trim(text), r"\A(\d\d?)/(\d\d?)/(\d{4}) ", "$3-$2-$1 ")
+    return F.when(year_first.rlike(_YEAR_FIRST), year_first.try_cast(TIME))
+
+
+def utc_text(time: Column | str) -> Column:
+    """A time in the layout that :func:`parse_utc_time` reads."""
+    return F.concat(F.translate(as_column(time).cast("string"), " ", "T"), F.lit("Z"))
+
+
 def parse_utc_time(text: Column | str) -> Column:
     """The time written ``yyyy-MM-ddTHH:mm:ss[.fraction]Z``, cut to microseconds; else null."""
     return F.nullif(F.regexp_extract(text, _ISO_UTC, 1), F.lit("")).try_cast(TIME)

@@ -15,7 +15,7 @@ from trackfeed.operators.dedup import keep_first, keep_last
 from trackfeed.operators.joins import join_on, lookup_join
 from trackfeed.storage import materialize
 
-# English wording that introduces a cause, that moves on to its place or time, and that adds nothing.
+# English wording that introduces a cause, moves on to its place or time, or adds nothing.
 CAUSE_CUES = (
     "because of",
     "due to",
@@ -58,7 +58,7 @@ def group_causes(feed: DataFrame) -> DataFrame:
 
 
 def _word_set(text: Column) -> Column:
-    """The sorted telling words of lower-case text without plural endings, so order is immaterial."""
+    """The telling words of lower-case text, sorted and without plural endings."""
     words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
     telling = F.array_except(words, F.lit(list(FILLER_WORDS)))
     stems = F.transform(telling, lambda word: F.regexp_replace(word, r"(?<=..[^s])s\z", ""))
@@ -80,7 +80,8 @@ def _known_causes(reasons: DataFrame) -> DataFrame:
         .withColumn("word", F.explode("cause_words"))
     )
     sharing = causes.groupBy("word").agg(F.count("*").alias("shared_by"))
-    return materialize(keep_first(join_on(causes, sharing, ["word"]), ["cause_words"], ["shared_by"]))
+    rarest = keep_first(join_on(causes, sharing, ["word"]), ["cause_words"], ["shared_by"])
+    return materialize(rarest)
 
 
 def _best_causes(word_sets: DataFrame, causes: DataFrame) -> DataFrame:

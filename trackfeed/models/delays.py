@@ -76,7 +76,7 @@ def _labelled_states(reports: DataFrame) -> DataFrame:
 
 
 def impute_delay_minutes(reports: DataFrame, cutoff: date, model_folder: str) -> ModelRun:
-    """``predicted_minutes`` for each distinct report without a readable delay or from ``cutoff`` on."""
+    """``predicted_minutes`` for distinct reports without a readable delay or from ``cutoff`` on."""
     label = whole_number("delay_time", max_digits=3)
     for_training = label.isNotNull() & (F.col("event_time") < time_literal(cutoff))
     rows = (

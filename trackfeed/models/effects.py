@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfeed.models.scores import ModelRun, report_scores
-from trackfeed.operators.joins import lookup_join
+from trackfeed.operators.joins import fits_broadcast, join_on
 from trackfeed.sources.files import store_folder
 from trackfeed.storage import materialize, read_note, write_note
 
@@ -55,15 +55,16 @@ class EffectsModel:
         rows = examples.withColumn("residual", F.expr(loss.to_scale.format("label")))
         intercept = rows.selectExpr(typical).first()[0] or 0.0
         rows = rows.withColumn("residual", F.col("residual") - intercept)
+        is_small = []
         for stage, columns in enumerate(self.factors):
             trust = f"count(*) / (count(*) + {self.shrinkage if stage else 0})"
             effects = rows.groupBy(*columns).agg(F.expr(f"{typical} * {trust} AS effect"))
             effects = store_folder(effects, f"{folder}/effects_{stage}")
-            if stage + 1 < len(self.factors):
-                rows = lookup_join(rows, effects, columns, nulls_match=True)
-                rows = rows.withColumn("residual", F.expr("residual - effect")).drop("effect")
-        description = json.dumps({"intercept": intercept, **asdict(self)})
-        write_note(examples.sparkSession, f"{folder}/model.json", description)
+            is_small.append(fits_broadcast(effects))
+            rows = _with_effects(rows, effects, columns, is_small[stage])
+            rows = rows.withColumn("residual", F.expr("residual - effect")).drop("effect")
+        description = {"intercept": intercept, "is_small": is_small, "model": asdict(self)}
+        write_note(examples.sparkSession, f"{folder}/model.json", json.dumps(description))
 
     def train_and_score(self, rows: DataFrame, folder: str) -> ModelRun:
         """Fit on the rows that are ``for_training``; predict and assess those ``for_scoring``."""
@@ -79,13 +80,14 @@ class EffectsModel:
 def predict(rows: DataFrame, folder: str) -> DataFrame:
     """Add the ``prediction`` and ``baseline`` of a saved model; unseen values have no effect."""
     spark = rows.sparkSession
-    intercept, model = _load(spark, folder)
-    terms, scored = [f"double('{intercept!r}')"], rows
+    saved = _description(spark, folder)
+    model = EffectsModel(**saved["model"])
+    terms, scored = [f"double('{saved['intercept']!r}')"], rows
     for stage, columns in enumerate(model.factors):
         schema = rows.select(*columns, F.lit(0.0).alias("effect")).schema
         effects = spark.read.schema(schema).parquet(f"{folder}/effects_{stage}")
         effects = effects.withColumnRenamed("effect", f"_effect_{stage}")
-        scored = lookup_join(scored, effects, columns, "left", nulls_match=True)
+        scored = _with_effects(scored, effects, columns, saved["is_small"][stage])
         terms.append(f"coalesce(_effect_{stage}, 0)")
     prediction, baseline = (
         F.expr(LOSSES[model.metric].from_scale.format(" + ".join(used)))
@@ -95,9 +97,16 @@ def predict(rows: DataFrame, folder: str) -> DataFrame:
     return scored.select(*rows.columns, bounded.alias("prediction"), baseline.alias("baseline"))
 
 
-def _load(spark: SparkSession, folder: str) -> tuple[float, EffectsModel]:
+def _with_effects(
+    rows: DataFrame, effects: DataFrame, columns: Sequence[str], is_small: bool
+) -> DataFrame:
+    """Join a table of effects, by broadcast if it was measured small when it was fitted."""
+    effects = F.broadcast(effects) if is_small else effects
+    return join_on(rows, effects, columns, "left", nulls_match=True)
+
+
+def _description(spark: SparkSession, folder: str) -> dict:
     description = read_note(spark, f"{folder}/model.json")
     if description is None:
         raise FileNotFoundError(f"{folder} holds no model")
-    settings = json.loads(description)
-    return settings.pop("intercept"), EffectsModel(**settings)
+    return json.loads(description)

@@ -35,7 +35,7 @@ class ModelRun:
 def report_scores(
     held_out: DataFrame, metric: str, model: Column, baseline: Column, folder: str
 ) -> Scores:
-    """Average the two per-row measures, log them, and save them as ``scores.json`` in ``folder``."""
+    """Average the two per-row measures, log them, and save them in ``folder/scores.json``."""
     scores = Scores(metric, *held_out.agg(F.count("*"), F.avg(model), F.avg(baseline)).first())
     write_note(held_out.sparkSession, f"{folder}/scores.json", json.dumps(asdict(scores)))
     logger.info("%s: %s", folder, scores)

@@ -30,7 +30,7 @@ _EVERY_TEXT = ""
 def restore_statuses(
     reports: DataFrame, history: DataFrame, cutoff: date, model_folder: str
 ) -> ModelRun:
-    """A ``predicted_status`` for each reason of later trouble reports and of stored 'Delay' rows."""
+    """A ``predicted_status`` for each reason of later trouble reports and stored 'Delay' rows."""
     has_reason = F.col("reason") != ""
     examples = materialize(
         require(reports, ["event_time"])

@@ -26,7 +26,7 @@ def null_tokens(
 
 
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep rows that have a value in all of ``columns``; unlike ``dropna`` this reaches the scan."""
+    """Keep rows with a value in all of ``columns``; unlike ``dropna`` this reaches the scan."""
     for name in columns:
         rows = rows.where(F.isnotnull(name))
     return rows
@@ -45,6 +45,6 @@ def broken_rule(rules: Mapping[str, Column]) -> Column:
 
 
 def split_rejects(rows: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows, and the others with the ``rule`` they broke; together they are ``rows``."""
+    """The accepted rows, and all the others with the ``rule`` they broke."""
     judged = rows.withColumn("rule", broken_rule(rules))
     return judged.where("rule IS NULL").drop("rule"), judged.where("rule IS NOT NULL")

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackfeed.operators.partitioning import shuffle_width
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -61,11 +63,3 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> D
     )
     bounded = rows.where(copies.between(1, chunk)).unionByName(chunks)
     return bounded.withColumn(times, F.explode(F.sequence(F.lit(1), copies))).drop(times)
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """A task count for work that grows after its shuffle, where adaptive merging would misjudge."""
-    spark = rows.sparkSession
-    return max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )

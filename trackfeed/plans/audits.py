@@ -7,10 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackfeed.feeds.status import REPORT_COLUMNS, TIMED_COLUMNS, clean_feed, with_event_time
+from trackfeed.feeds.status import (
+    DELAY,
+    GOOD_SERVICE,
+    QUOTED_COLUMNS,
+    REPORT_COLUMNS,
+    TIMED_COLUMNS,
+    clean_feed,
+    collapse_status,
+    feed_rules,
+    with_event_time,
+)
 from trackfeed.functions.text import NULL_TOKENS, is_blank, unquoted
 from trackfeed.functions.times import seconds_between
-from trackfeed.operators.cleaning import null_tokens, require, strip_quotes
+from trackfeed.operators.cleaning import broken_rule, null_tokens, require, strip_quotes
 from trackfeed.operators.graphs import connected_components
 from trackfeed.operators.joins import join_on
 from trackfeed.operators.sequences import unused_ranges
@@ -99,6 +109,33 @@ def audit_ids(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def audit_loads(history: DataFrame) -> DataFrame:
+    """Per load of a status table: its ids, and the rows it should not have written as they are.
+
+    ``junk`` rows break a cleaning rule, ``quoted`` ones kept stray quotes, ``raw_statuses`` were
+    not recoded, and ``reloaded`` ones repeat a report of the same or an earlier load.
+    """
+    has_quotes = F.greatest(*(unquoted(name) != F.col(name) for name in QUOTED_COLUMNS))
+    loads = history.groupBy("ingestion_timestamp").agg(
+        F.count("*").alias("row_count"),
+        F.min("record_id").alias("first_id"),
+        F.max("record_id").alias("last_id"),
+        F.count(broken_rule(feed_rules())).alias("junk"),
+        F.count_if(has_quotes).alias("quoted"),
+        F.count_if(~F.col("status").isin(GOOD_SERVICE, DELAY)).alias("raw_statuses"),
+    )
+    first_loads = (
+        collapse_status(strip_quotes(history, QUOTED_COLUMNS))
+        .groupBy(*REPORT_COLUMNS)
+        .agg(F.min("ingestion_timestamp").alias("ingestion_timestamp"))
+        .groupBy("ingestion_timestamp")
+        .agg(F.count("*").alias("new_reports"))
+    )
+    return loads.join(first_loads, "ingestion_timestamp", "left").select(
+        *loads.columns, F.expr("row_count - coalesce(new_reports, 0) AS reloaded")
+    )
+
+
 def reconcile(feed: DataFrame, database: DataFrame, mirror: DataFrame) -> DataFrame:
     """Per report day, the distinct rows of each store and where neighbouring stores differ."""
     conditions = {

@@ -6,34 +6,50 @@ day it lands, though, so many days are settled by one comparison with the target
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from trackfeed.feeds.status import REPORT_COLUMNS, clean_feed, collapse_status
-from trackfeed.operators.sets import new_rows, tally
+from trackfeed.feeds.status import REPORT_COLUMNS, clean_feed, collapse_status, feed_rules
+from trackfeed.functions.times import time_literal
+from trackfeed.operators.cleaning import broken_rule
+from trackfeed.operators.sets import new_rows
 from trackfeed.schemas import LOAD_LOG, STATUS_FEED, STATUS_HISTORY
 from trackfeed.sources.journal import Journal
 from trackfeed.sources.tables import Load, append_rows, open_target, read_table, table_journal
 from trackfeed.storage import local_rows, materialize
 
+# The days on which a report landed are kept as the bits of one positive 64-bit number.
+MAX_DAYS_PER_LOAD = 63
+
 
 def backfill_by_landing_day(
-    spark: SparkSession, source: str, target: str, log_table: str, days_per_load: int = 90
+    spark: SparkSession,
+    source: str,
+    target: str,
+    log_table: str,
+    before: date | None = None,
+    days_per_load: int = MAX_DAYS_PER_LOAD,
 ) -> DataFrame:
     """Load the landing days that are not in the log yet, and return the whole log.
 
+    A logged day is never read again, so stop ``before`` a day on which rows are still landing.
     Progress is saved after every ``days_per_load`` days.
     """
+    if not 0 < days_per_load <= MAX_DAYS_PER_LOAD:
+        raise ValueError(f"days_per_load must be 1 to {MAX_DAYS_PER_LOAD}, not {days_per_load}")
     journal = table_journal(spark, target, "backfill")
     _log_stopped_load(spark, journal, target, log_table)
 
     feed = read_table(spark, source, STATUS_FEED).withColumn("landing_date", F.to_date("landed_at"))
-    days = tally(["landing_date"], rows_read=feed, logged=open_target(spark, log_table, LOAD_LOG))
-    open_days = sorted(days.where("logged = 0").drop("logged").collect())
-    for start in range(0, len(open_days), days_per_load):
-        _load_days(feed, dict(open_days[start : start + days_per_load]), target, log_table, journal)
+    if before:
+        feed = feed.where(F.col("landed_at") < time_literal(before))
+    days = _open_days(feed, open_target(spark, log_table, LOAD_LOG))
+    for start in range(0, len(days), days_per_load):
+        _load_days(feed, days[start : start + days_per_load], target, log_table, journal)
     return read_table(spark, log_table, LOAD_LOG)
 
 
@@ -46,56 +62,66 @@ def _log_stopped_load(spark: SparkSession, journal: Journal, target: str, log_ta
         journal.finish()
 
 
+def _open_days(feed: DataFrame, log: DataFrame) -> list[Row]:
+    """One row per landing day that is not logged, ascending, with its rows read and rejected."""
+    days = feed.groupBy("landing_date").agg(
+        F.count("*").alias("rows_read"), F.count(broken_rule(feed_rules())).alias("rejected")
+    )
+    return sorted(days.join(log, "landing_date", "left_anti").collect())
+
+
 def _load_days(
-    feed: DataFrame, rows_per_day: dict, target: str, log_table: str, journal: Journal
+    feed: DataFrame, days: Sequence[Row], target: str, log_table: str, journal: Journal
 ) -> None:
     spark = feed.sparkSession
     stored = open_target(spark, target, STATUS_HISTORY)
     load = Load.following(target, stored)
-    dates = [f"DATE '{day}'" for day in rows_per_day]
-    landed = feed.where(
-        f"landing_date BETWEEN {dates[0]} AND {dates[-1]} AND landing_date IN ({', '.join(dates)})"
-    )
-    sightings = materialize(_sightings(landed, stored))
-    log = local_rows(spark, _log_entries(sightings, rows_per_day, load.mark), LOAD_LOG)
+    sightings = materialize(_sightings(feed, [day.landing_date for day in days], stored))
+    log = local_rows(spark, _log_entries(sightings, days, load.mark), LOAD_LOG).hint("rebalance")
 
-    change = journal.begin(log.hint("rebalance"), **asdict(load))
-    load.append(sightings.where("is_new"), ["landing_date"], REPORT_COLUMNS)
+    change = journal.begin(log, **asdict(load))
+    load.append(sightings.where("new_on > 0"), order_by=["new_on"], columns=REPORT_COLUMNS)
     append_rows(change.rows, log_table)
     journal.finish()
 
 
-def _sightings(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per report and landing day, with its ``copies`` and whether it ``is_new`` that day.
+def _sightings(feed: DataFrame, dates: Sequence[date], stored: DataFrame) -> DataFrame:
+    """One row per report, with a bit for each of the ``dates`` that it was ``seen_on``.
 
-    Stored reports take part with a null date, which sorts before every day.
+    ``new_on`` is the lowest of those bits, or 0 for a report that is stored already.
     """
-    seen = clean_feed(landed).select(*REPORT_COLUMNS, "landing_date")
-    seen = seen.unionByName(stored.select(*REPORT_COLUMNS), allowMissingColumns=True)
-    days_of_report = Window.partitionBy(*REPORT_COLUMNS).orderBy("landing_date")
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    landed = (
+        clean_feed(feed.where(f"landing_date BETWEEN DATE '{dates[0]}' AND DATE '{dates[-1]}'"))
+        .withColumn("place", F.expr(f"int(array_position(array({listed}), landing_date))"))
+        .where("place > 0")
+        .selectExpr(*REPORT_COLUMNS, "shiftleft(1L, place - 1) AS day")
+    )
     return (
-        collapse_status(seen)
-        .groupBy(*REPORT_COLUMNS, "landing_date")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("is_new", F.lag(F.lit(False), default=True).over(days_of_report))
-        .where("landing_date IS NOT NULL")
+        collapse_status(landed.unionByName(stored.selectExpr(*REPORT_COLUMNS, "0L AS day")))
+        .groupBy(*REPORT_COLUMNS)
+        .agg(F.bit_or("day").alias("seen_on"), F.min("day").alias("new_on"))
+        .where("seen_on > 0")
     )
 
 
-def _log_entries(sightings: DataFrame, rows_per_day: dict, mark: int) -> list[dict]:
-    totals = sightings.groupBy("landing_date").agg(
-        F.sum("copies"), F.count("*"), F.count_if("is_new")
+def _log_entries(sightings: DataFrame, days: Sequence[Row], mark: int) -> list[dict]:
+    totals = (
+        sightings.groupBy("seen_on", "new_on")
+        .count()
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(len(days) - 1))))
+        .where("getbit(seen_on, place) = 1")
+        .groupBy("place")
+        .agg(F.sum("count"), F.expr("sum(count * getbit(new_on, place))"))
     )
-    counts = {day: numbers for day, *numbers in totals.collect()}
+    counts = {place: numbers for place, *numbers in totals.collect()}
     entries = []
-    for day, rows_read in rows_per_day.items():
-        cleaned, reports, appended = counts.get(day, (0, 0, 0))
+    for place, day in enumerate(days):
+        reports, appended = counts.get(place, (0, 0))
         entries.append(
             {
-                "landing_date": day,
-                "rows_read": rows_read,
-                "rejected": rows_read - cleaned,
-                "repeated": cleaned - reports,
+                **day.asDict(),
+                "repeated": day.rows_read - day.rejected - reports,
                 "already_loaded": reports - appended,
                 "appended": appended,
                 "first_id": mark + 1 if appended else None,

@@ -95,7 +95,7 @@ def store_sketches(**stores: DataFrame) -> DataFrame:
 
 def store_overlap(sketches: DataFrame, stores: Sequence[str]) -> DataFrame:
     """For each two of ``stores``, their sizes and common rows as :func:`store_sketches` tell."""
-    side_by_side = sketches.agg(
+    one_row = sketches.agg(
         *(
             F.theta_union_agg(
                 F.when(F.col("store") == name, F.col("sketch")), SKETCH_LOG_SIZE
@@ -115,4 +115,4 @@ def store_overlap(sketches: DataFrame, stores: Sequence[str]) -> DataFrame:
             F.least(shared, *sizes).alias("shared_rows"),
         )
 
-    return side_by_side.select(F.inline(F.array(*(compare(*two) for two in combinations(stores, 2)))))
+    return one_row.select(F.inline(F.array(*(compare(*two) for two in combinations(stores, 2)))))

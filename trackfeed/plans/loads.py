@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from trackfeed.feeds.status import REPORT_COLUMNS, clean_feed, collapse_status, split_feed
 from trackfeed.functions.times import parse_report_time
 from trackfeed.operators.cleaning import reject_literals, require, strip_quotes
-from trackfeed.operators.ids import assign_sparse_ids
+from trackfeed.operators.ids import assign_sparse_ids, high_water_mark
 from trackfeed.operators.joins import possible_matches
-from trackfeed.operators.sets import difference
+from trackfeed.operators.sets import difference, difference_with_repeats
 from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY, STATUS_REPORT
+from trackfeed.session import side_by_side
 from trackfeed.sources.files import store_folder, write_folder
 from trackfeed.sources.tables import (
+    ID_COLUMN,
     Load,
     append_rows,
     open_target,
@@ -25,6 +27,7 @@ from trackfeed.sources.tables import (
     read_table,
     table_journal,
 )
+from trackfeed.storage import materialize
 
 
 def incremental_load(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -60,19 +63,28 @@ def new_reports(feed: DataFrame, stored: DataFrame, small_batch: bool = False) -
 
 
 def append_load(spark: SparkSession, database: str, source: str, target: str) -> DataFrame:
-    """Append every source row that has a route, unquoted, and return those rows as stored."""
+    """Append every source row that has a route, unquoted, and return those rows as stored.
+
+    The ids have gaps, so the job is one pass without a shuffle. A restart subtracts whatever the
+    stopped run had already written, and appends the rest under that run's load time.
+    """
     feed = read_table(spark, f"{database}.{source}", STATUS_REPORT)
-    with resumable_load(spark, f"{database}.{target}", "append") as (load, is_appended):
-        if not is_appended:
-            load.append(strip_quotes(require(feed, ["route"]), ["route"]))
+    rows = strip_quotes(require(feed, ["route"]), ["route"])
+    with resumable_load(spark, f"{database}.{target}", "append") as (load, has_begun):
+        mark = load.mark
+        if has_begun:
+            rest = difference_with_repeats(rows, load.stored_rows(spark)).drop("absent")
+            rows = materialize(rest)
+            mark = high_water_mark(read_table(spark, load.table), ID_COLUMN)
+        append_rows(load.stamp(assign_sparse_ids(rows, ID_COLUMN, mark)), load.table)
     return load.stored_rows(spark, STATUS_HISTORY)
 
 
 @contextmanager
 def resumable_load(spark: SparkSession, target: str, job: str) -> Iterator[tuple[Load, bool]]:
-    """The load that ``job`` should work on, and whether its rows are in the target already.
+    """The load that ``job`` should work on, and whether it has rows in the target already.
 
-    That is the load of a stopped run if it got as far as staging its rows, and else a new one.
+    That is the load of a stopped run if any of its rows reached the target, and else a new one.
     It counts as stopped until the block ends without an error.
     """
     stored = open_target(spark, target, STATUS_HISTORY)
@@ -102,7 +114,7 @@ def full_refresh(
     stopped = journal.pending()
     mark = max(load.mark, stopped.notes["mark"]) if stopped else load.mark
     journal.begin(mark=mark)
-    stored = overwrite_table(load.stamp(assign_sparse_ids(rows, "record_id", mark)), target)
+    stored = overwrite_table(load.stamp(assign_sparse_ids(rows, ID_COLUMN, mark)), target)
     journal.finish()
     return stored
 
@@ -118,5 +130,9 @@ def quarantine_rejects(
 ) -> DataFrame:
     """Store accepted and rejected raw rows apart; return the rejected with the rule they broke."""
     accepted, rejected = split_feed(read_table(spark, source, STATUS_FEED))
-    write_folder(accepted, accepted_folder)
-    return store_folder(rejected, rejected_folder)
+    _, stored = side_by_side(
+        spark,
+        lambda: write_folder(accepted, accepted_folder),
+        lambda: store_folder(rejected, rejected_folder),
+    )
+    return stored

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfeed.feeds.status import (
@@ -21,18 +21,20 @@ from trackfeed.functions.times import time_literal
 from trackfeed.operators.cleaning import strip_quotes
 from trackfeed.operators.dedup import keep_first
 from trackfeed.operators.joins import lookup_join
-from trackfeed.schemas import STATUS_HISTORY, SYNC_FEED
+from trackfeed.operators.sets import difference
+from trackfeed.schemas import SYNC_FEED
 from trackfeed.sources.tables import (
+    ID_COLUMN,
+    LOAD_TIME_COLUMN,
     complete_stopped_change,
     in_partitions,
-    open_target,
+    overwrite_partitions,
     partition_columns,
     read_table,
     rewrite_partitions,
     rewrite_table,
     table_files,
 )
-from trackfeed.storage import materialize
 
 TARGET_FILE_BYTES = 512 * 2**20
 _INT_MAX = 2**31 - 1
@@ -42,7 +44,7 @@ _RUN_BITS = 12
 def high_water_marks(
     spark: SparkSession, id_columns: Mapping[str, str], database: str | None = None
 ) -> DataFrame:
-    """Per listed table: whether it exists, its rows, its greatest id, and if the next fits an int."""
+    """Per table: whether it exists, its rows, its greatest id, and if the next fits an int."""
 
     def measure(table: str, id_column: str) -> DataFrame:
         name = f"{database}.{table}" if database else table
@@ -59,15 +61,39 @@ def high_water_marks(
     return marks.withColumn("fits_int", F.col("mark") < _INT_MAX)
 
 
+def delete_rows(spark: SparkSession, table: str, condition: Column) -> DataFrame:
+    """Delete the rows for which ``condition`` holds, rewriting only the partitions that have any.
+
+    An overwrite cannot empty a single partition, so if one loses all its rows, the whole table is
+    rewritten.
+    """
+    complete_stopped_change(spark, table)
+    stored, partition_by = read_table(spark, table), partition_columns(spark, table)
+    doomed, kept = stored.where(condition), stored.where(~condition.eqNullSafe(True))
+    if doomed.isEmpty():
+        return stored
+    if partition_by:
+        touched = doomed.select(*partition_by)
+        survivors = kept.where(in_partitions(touched))
+        if difference(touched, survivors).isEmpty():
+            rewrite_partitions(survivors, table, partition_by)
+            return read_table(spark, table)
+    return rewrite_table(kept, table)
+
+
 def purge_junk(
     spark: SparkSession, table: str, column: str = "timedetails", header: str = FEED_HEADER_WORD
 ) -> DataFrame:
     """Delete the rows whose ``column`` is null or exactly the ``header`` word."""
-    complete_stopped_change(spark, table)
-    stored = read_table(spark, table)
-    if not stored.where(F.isnull(column) | (F.col(column) == header)).isEmpty():
-        rewrite_table(stored.where(F.col(column) != header), table)
-    return read_table(spark, table)
+    return delete_rows(spark, table, F.isnull(column) | (F.col(column) == header))
+
+
+def roll_back_load(spark: SparkSession, table: str, loaded_at: datetime) -> DataFrame:
+    """Delete the rows of the load that ran at ``loaded_at``; the next load brings them back anew.
+
+    The load is named by its time rather than as "the last one", so a rerun takes no second load.
+    """
+    return delete_rows(spark, table, F.col(LOAD_TIME_COLUMN) == time_literal(loaded_at))
 
 
 def repair_repeats(spark: SparkSession, table: str) -> DataFrame:
@@ -76,19 +102,18 @@ def repair_repeats(spark: SparkSession, table: str) -> DataFrame:
     The result also says how many rows were ``removed`` per report.
     """
     complete_stopped_change(spark, table)
-    uniform = collapse_status(strip_quotes(read_table(spark, table, STATUS_HISTORY), QUOTED_COLUMNS))
-    firsts = keep_first(uniform, REPORT_COLUMNS, ["ingestion_timestamp", "record_id"], "removed")
-    repaired = materialize(firsts.withColumn("removed", F.col("removed") - 1))
-    rewrite_table(repaired.drop("removed"), table)
-    return repaired
+    stored = read_table(spark, table)
+    uniform = collapse_status(strip_quotes(stored, QUOTED_COLUMNS))
+    firsts = keep_first(uniform, REPORT_COLUMNS, [LOAD_TIME_COLUMN, ID_COLUMN], "removed")
+    repaired = firsts.withColumn("removed", F.col("removed") - 1)
+    return rewrite_table(repaired, table, unstored=["removed"])
 
 
 def restate_days(spark: SparkSession, source: str, target: str, since: date) -> DataFrame:
-    """Replace the target's days from ``since`` on for which the sync feed has rows, and no other."""
+    """Replace those days of the target, from ``since`` on, for which the sync feed has rows."""
     reports = prepare_sync_feed(read_table(spark, source, SYNC_FEED))
     batch = with_event_date(reports.where(F.col("event_time") >= time_literal(since)))
-    open_target(spark, target, batch.schema, ["event_date"])
-    rewrite_partitions(batch, target)
+    overwrite_partitions(batch, target, ["event_date"])
     return read_table(spark, target, batch.schema)
 
 
@@ -112,5 +137,5 @@ def compact_files(
         run = F.xxhash64(F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)).alias("_run")
         rows = lookup_join(stored.select("*", run), crowded, partition_by, nulls_match=True)
         placed = rows.select(*stored.columns, F.pmod("_run", "_needed").alias("_file"))
-        rewrite_partitions(placed, table, file_column="_file")
+        rewrite_partitions(placed, table, partition_by, file_column="_file")
     return read_table(spark, table)

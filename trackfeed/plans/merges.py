@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.dedup import keep_last
-from trackfeed.operators.joins import join_on, possible_matches
+from trackfeed.operators.joins import possible_matches
 from trackfeed.operators.sets import stack
-from trackfeed.sources.tables import (
-    in_partitions,
-    open_target,
-    read_table,
-    rewrite_partitions,
-    rewrite_table,
-)
-from trackfeed.storage import materialize
+from trackfeed.sources.tables import in_partitions, open_target, rewrite_partitions, rewrite_table
 
 ROUTE_KEY = ("line", "route")
 _NEWEST_REPORT = ("event_time", "status", "reason", "delay_time")
@@ -51,13 +44,12 @@ def merge_latest(
         .select(*keys, "_newest.*", "_partition")
         .withColumn(partition, F.col("_partition"))
     )
-    rewrite_partitions(merged.select(*rows.columns), table)
+    rewrite_partitions(merged.select(*rows.columns), table, [partition])
 
 
 def current_status(reports: DataFrame) -> DataFrame:
     """The latest timed report of each route; ties go to the greatest status, reason and delay."""
-    complete = require(reports, ["event_time", *ROUTE_KEY])
-    return keep_last(complete.select(*ROUTE_KEY, *_NEWEST_REPORT), ROUTE_KEY, _NEWEST_REPORT)
+    return keep_last(_route_reports(reports), ROUTE_KEY, _NEWEST_REPORT)
 
 
 def merge_current_status(reports: DataFrame, table: str) -> DataFrame:
@@ -65,17 +57,27 @@ def merge_current_status(reports: DataFrame, table: str) -> DataFrame:
 
     Returns the table with each row's ``action``: 'inserted', 'updated' or 'kept'.
     """
-    offered = current_status(reports)
+    offered = _route_reports(reports)
     stored = open_target(reports.sparkSession, table, offered.schema)
-    stored_times = stored.selectExpr(*ROUTE_KEY, "event_time AS stored_time")
-    changes = materialize(
-        offered.join(stored_times, list(ROUTE_KEY), "left")
-        .where("stored_time IS NULL OR event_time > stored_time")
-        .selectExpr(*offered.columns, "nvl2(stored_time, 'updated', 'inserted') AS action")
+    is_stored = F.col("_origin") == "stored"
+    time, *values = _NEWEST_REPORT
+    action = (
+        F.when(F.col("newest.is_stored"), "kept")
+        .when(F.col("was_stored"), "updated")
+        .otherwise("inserted")
     )
-    actions = changes.select(*ROUTE_KEY, "action")
-    if not changes.isEmpty():
-        kept = join_on(stored, actions, ROUTE_KEY, "left_anti")
-        rewrite_table(kept.unionByName(changes.drop("action")), table)
-    merged = read_table(reports.sparkSession, table, offered.schema)
-    return join_on(merged, actions, ROUTE_KEY, "left").fillna({"action": "kept"})
+    merged = (
+        stack("_origin", stored=stored, offered=offered)
+        .groupBy(*ROUTE_KEY)
+        .agg(
+            F.max(F.struct(time, is_stored.alias("is_stored"), *values)).alias("newest"),
+            F.bool_or(is_stored).alias("was_stored"),
+        )
+        .select(*ROUTE_KEY, "newest.*", action.alias("action"))
+        .drop("is_stored")
+    )
+    return rewrite_table(merged, table, unstored=["action"])
+
+
+def _route_reports(reports: DataFrame) -> DataFrame:
+    return require(reports, ["event_time", *ROUTE_KEY]).select(*ROUTE_KEY, *_NEWEST_REPORT)

@@ -13,6 +13,7 @@ from trackfeed.functions.json import parse_objects
 from trackfeed.functions.times import time_block
 from trackfeed.operators.sequences import with_previous
 from trackfeed.schemas import TEXT, declare
+from trackfeed.session import side_by_side
 from trackfeed.sources.files import write_folder
 from trackfeed.sources.tables import overwrite_table
 from trackfeed.storage import materialize
@@ -23,8 +24,12 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 def load_polls(polls: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Replace ``target`` by the polls' typed predictions; unusable polls go to ``quarantine``."""
     unusable = judge_polls(polls.where(~is_usable())).select(*polls.columns, "verdict")
-    write_folder(unusable, quarantine)
-    return overwrite_table(poll_predictions(polls), target)
+    _, stored = side_by_side(
+        polls.sparkSession,
+        lambda: write_folder(unusable, quarantine),
+        lambda: overwrite_table(poll_predictions(polls), target),
+    )
+    return stored
 
 
 def infer_fields(polls: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from trackfeed.functions.shards import shard_of
 from trackfeed.operators.messages import to_messages
 from trackfeed.plans.loads import new_reports, resumable_load
 from trackfeed.schemas import STATUS_HISTORY, STATUS_REPORT
+from trackfeed.session import side_by_side
 from trackfeed.sources.csv_files import read_csv_texts
 from trackfeed.sources.files import store_folder, write_folder
 from trackfeed.sources.record_stream import RecordStream
@@ -34,17 +35,20 @@ def publish_csv(
 ) -> DataFrame:
     """Send every record of landed CSV exports. A restart sends all again, so none is lost.
 
-    Files that lack a published column and records without an id go to subfolders of ``quarantine``.
+    Files that lack a published column go to ``quarantine/files``, and records without an id or too
+    large for the service to ``quarantine/records``. Only the other receipts are returned.
     """
     files = read_csv_texts(spark, input_folder)
     refused = check_headers(files, PUBLISHED_COLUMNS).where("missing_columns <> ''").distinct()
-    write_folder(refused, f"{quarantine}/files")
-
     records = raw_records(files, PUBLISHED_COLUMNS).where("has_all_columns")
-    records = records.select("file_name", *_PUBLISHED)
-    has_key = F.coalesce(F.col("record_id") != "", F.lit(False))
-    write_folder(records.where(~has_key), f"{quarantine}/records")
-    return store_folder(stream.send(status_records(records.where(has_key))), receipts)
+    outgoing = status_records(records.select("file_name", *_PUBLISHED))
+    _, stored = side_by_side(
+        spark,
+        lambda: write_folder(refused, f"{quarantine}/files"),
+        lambda: store_folder(stream.send(outgoing), receipts),
+    )
+    write_folder(stored.where("attempts = 0").drop("shard", "attempts"), f"{quarantine}/records")
+    return stored.where("attempts > 0")
 
 
 def publish_table(

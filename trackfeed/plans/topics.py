@@ -1,16 +1,23 @@
-"""Batch jobs on a dump of the message topic."""
+"""Batch jobs that fill the message topic or work on a dump of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackfeed.feeds.predictions import encode_arrivals
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.dedup import keep_last
+from trackfeed.sources.topics import Topic
 
 MESSAGE_COLUMNS = ("shard_id", "msg_offset", "appended_at", "msg_key", "msg_value")
 
 
+def replay_arrivals(arrivals: DataFrame, topic: Topic) -> None:
+    """Refill a topic from the archive: each distinct prediction once, a call's in time order."""
+    topic.publish(encode_arrivals(arrivals.distinct()), batch_id=0, order_by=["predicted_at"])
+
+
 def compact_messages(messages: DataFrame) -> DataFrame:
     """The last message of each key of each shard, unless its null value deletes the key."""
     keyed = require(messages, ["msg_key"]).select(*MESSAGE_COLUMNS)

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from trackfeed.feeds.status import REPORT_COLUMNS, prepare_sync_feed
 from trackfeed.plans import audits
 from trackfeed.queries.sandbox import snapshot
-from trackfeed.queries.sql_parts import PREPARED_SYNC_FEED, TIMED, report_time_sql, unquoted_sql
+from trackfeed.queries.sql_parts import (
+    PREPARED_SYNC_FEED,
+    RECODED,
+    REPORT,
+    TIMED,
+    UNQUOTED,
+    report_time_sql,
+    unquoted_sql,
+)
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
@@ -80,6 +88,36 @@ def audit_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_ids(snapshot(spark, data_dir, "status_history"), "record_id")
 
 
+LOAD_FINDINGS_SQL = f"""
+WITH unquoted AS (
+    SELECT * REPLACE ({UNQUOTED}), status NOT IN ('Good Service', 'Delay') AS is_raw,
+        [timedetails, status, reason, delay_time, route] AS as_stored
+    FROM status_history
+),
+uniform AS (
+    SELECT * REPLACE ({RECODED}),
+        as_stored IS DISTINCT FROM [timedetails, status, reason, delay_time, route] AS is_quoted
+    FROM unquoted
+)
+SELECT ingestion_timestamp, count(*) AS row_count, min(record_id) AS first_id,
+    max(record_id) AS last_id,
+    count(*) FILTER (
+        route IS NULL OR timedetails IS NULL OR regexp_matches(timedetails, '^ *$|(?i)timedetails')
+    ) AS junk,
+    count(*) FILTER (is_quoted) AS quoted, count(*) FILTER (is_raw) AS raw_statuses,
+    count(*) FILTER (copy_no > 1) AS reloaded
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY {REPORT} ORDER BY ingestion_timestamp) AS copy_no
+    FROM uniform
+) GROUP BY ALL
+"""
+
+
+def audit_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the loads of ``status_history`` left junk, quotes, raw statuses and repeats."""
+    return audits.audit_loads(snapshot(spark, data_dir, "status_history"))
+
+
 _COMPARED_SETS = {
     "feed_rows": "FROM feed",
     "db_rows": "FROM db",
@@ -90,9 +128,12 @@ _COMPARED_SETS = {
     "only_in_mirror": "FROM mirror EXCEPT FROM db",
 }
 _SET_MEMBERS = " UNION ALL ".join(
-    f"SELECT event_time, '{name}' AS member_of FROM ({rows})" for name, rows in _COMPARED_SETS.items()
+    f"SELECT event_time, '{name}' AS member_of FROM ({rows})"
+    for name, rows in _COMPARED_SETS.items()
+)
+_SET_SIZES = ", ".join(
+    f"count(*) FILTER (member_of = '{name}') AS {name}" for name in _COMPARED_SETS
 )
-_SET_SIZES = ", ".join(f"count(*) FILTER (member_of = '{name}') AS {name}" for name in _COMPARED_SETS)
 STORE_DIFFERENCES_SQL = f"""
 WITH feed AS (SELECT DISTINCT * FROM {PREPARED_SYNC_FEED}),
 db AS (SELECT DISTINCT {TIMED} FROM db_status),

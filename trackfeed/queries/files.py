@@ -11,7 +11,7 @@ from trackfeed.sources.files import write_folder
 
 
 def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the exports in one schema, traced to its file and flagged if short or long."""
+    """Every exported record in one schema, traced to its file and flagged if short or long."""
     return read_records(snapshot(spark, data_dir, "csv_exports").select("file_id", "csv_text"))
 
 

@@ -22,7 +22,9 @@ from trackfeed.sources.tables import read_table
 
 SECOND_LOAD_FROM = date(2025, 1, 6)
 
-DISTINCT_REPORTS_SQL = f"SELECT DISTINCT {REPORT} FROM (SELECT * REPLACE ({RECODED}) FROM {CLEAN_FEED})"
+DISTINCT_REPORTS_SQL = f"""
+SELECT DISTINCT {REPORT} FROM (SELECT * REPLACE ({RECODED}) FROM {CLEAN_FEED})
+"""
 
 NEW_REPORTS_SQL = f"""
 {DISTINCT_REPORTS_SQL}

@@ -46,6 +46,20 @@ def purge_target_junk(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.purge_junk(spark, Sandbox(spark, data_dir).target_table("status_history"))
 
 
+EARLIER_LOADS_SQL = """
+FROM status_history
+WHERE ingestion_timestamp < (SELECT max(ingestion_timestamp) FROM status_history)
+"""
+
+
+def roll_back_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``status_history`` after the rows of its latest load were taken out again."""
+    box = Sandbox(spark, data_dir)
+    target = box.target_table("status_history")
+    latest = box.read("status_history").agg(F.max("ingestion_timestamp")).first()[0]
+    return maintenance.roll_back_load(spark, target, latest) if latest else spark.table(target)
+
+
 REPAIRED_HISTORY_SQL = f"""
 SELECT *, count(*) OVER (PARTITION BY {REPORT}) - 1 AS removed
 FROM (SELECT * REPLACE ({RECODED}) FROM (SELECT * REPLACE ({UNQUOTED}) FROM status_history))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfeed.feeds.predictions import judge_polls
+from trackfeed.operators.partitioning import spread
 from trackfeed.plans import polls
 from trackfeed.queries.sandbox import Sandbox, snapshot
 
@@ -13,21 +14,25 @@ def load_arrival_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of all predictions in the polled snapshots."""
     box = Sandbox(spark, data_dir)
     target, quarantine = box.table("predictions"), box.path("quarantine")
-    return polls.load_polls(box.read("arrival_polls"), target, quarantine)
+    return polls.load_polls(_responses(spark, data_dir), target, quarantine)
 
 
 def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every polled response, with its missing and repeated ids."""
-    return judge_polls(snapshot(spark, data_dir, "arrival_polls")).select(
+    return judge_polls(_responses(spark, data_dir)).select(
         "poll_id", "verdict", "elements", "missing_ids", "repeated_ids"
     )
 
 
 def infer_arrival_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the responses hold, and when each field first came."""
-    return polls.infer_fields(snapshot(spark, data_dir, "arrival_polls"))
+    return polls.infer_fields(_responses(spark, data_dir))
 
 
 def diff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of predictions that appeared, moved or vanished from poll to poll."""
-    return polls.diff_snapshots(snapshot(spark, data_dir, "arrival_polls"))
+    return polls.diff_snapshots(_responses(spark, data_dir))
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(snapshot(spark, data_dir, "arrival_polls"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackfeed.plans import publishing, topics
 from trackfeed.queries.sandbox import Sandbox, snapshot
+from trackfeed.schemas import REPLAYED_MESSAGES
 from trackfeed.sources.files import store_folder
 from trackfeed.sources.record_stream import recorded_stream
+from trackfeed.sources.topics import FolderTopic
 
 STREAM_NAME = "status-records"
 SHARDS = 16
@@ -25,7 +27,7 @@ def publish_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, box.csv_folder(), stream, box.path("receipts"), box.path("quarantine")
     )
     file_id = "bigint(substring_index(file_name, '.', 1)) AS file_id"
-    return receipts.where("attempts > 0").selectExpr(file_id, *_RECORD)
+    return receipts.selectExpr(file_id, *_RECORD)
 
 
 def load_and_publish_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +64,14 @@ def route_records_to_shards(spark: SparkSession, data_dir: str, shards: int = SH
     return publishing.shard_loads(keys, shards)
 
 
+def replay_arrivals_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed JSON messages of a topic that was refilled from the archive of predictions."""
+    box = Sandbox(spark, data_dir)
+    topic = FolderTopic(box.path("topic"))
+    topics.replay_arrivals(box.read("arrivals"), topic)
+    return topic.read(spark, REPLAYED_MESSAGES)
+
+
 COMPACTED_TOPIC_SQL = """
 SELECT shard_id, msg_offset, appended_at, msg_key, msg_value FROM arrival_topic
 WHERE msg_key IS NOT NULL

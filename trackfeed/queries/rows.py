@@ -45,6 +45,27 @@ def parse_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.explain_times(snapshot(spark, data_dir, "sync_feed"))
 
 
+RECOVERED_ROWS_SQL = rf"""
+FROM (
+    SELECT * EXCLUDE (outcome) REPLACE (
+        try_strptime(
+            replace(trim(time_text, ' '), 'T', ' '),
+            ['%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S']
+        ) AS event_time
+    )
+    FROM ({TIME_OUTCOMES_SQL})
+    WHERE outcome = 'malformed' AND regexp_full_match(
+        time_text, ' *(\d+/\d+/\d{{4}} |\d{{4}}-\d+-\d+[ T])([01]?\d|2[0-3])(:[0-5]\d){{1,2}} *'
+    )
+) WHERE year(event_time) > 0
+"""
+
+
+def recover_report_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected sync feed rows whose time is sound but in another layout, with that time."""
+    return status.recover_times(snapshot(spark, data_dir, "sync_feed"))
+
+
 TYPED_ROWS_SQL = f"""
 SELECT id, event_time, line, status, reason, {MINUTES} AS delay_minutes, route,
     timedetails IS NOT NULL AND event_time IS NULL AS bad_time,
@@ -61,7 +82,8 @@ def conform_feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_VERSIONS_SQL = f"""
 SELECT *, count(*) OVER (PARTITION BY id) AS group_rows FROM status_feed
 QUALIFY row_number() OVER (
-    PARTITION BY id ORDER BY landed_at DESC, {REPORT.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST
+    PARTITION BY id
+    ORDER BY landed_at DESC, {REPORT.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST
 ) = 1
 """
 
@@ -72,6 +94,18 @@ def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.keep_last(feed, ["id"], ["landed_at", *status.REPORT_COLUMNS], "group_rows")
 
 
+FIRST_COPIES_SQL = f"""
+SELECT *, count(*) OVER (PARTITION BY {REPORT}) AS copies FROM {CLEAN_FEED}
+QUALIFY row_number() OVER (PARTITION BY {REPORT} ORDER BY landed_at, id NULLS FIRST) = 1
+"""
+
+
+def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first copy to land of each cleaned report, and how many copies the feed has of it."""
+    feed = clean_feed(spark, data_dir)
+    return dedup.keep_first(feed, status.REPORT_COLUMNS, ["landed_at", "id"], "copies")
+
+
 NEW_ROWS_BY_NULL_RULE_SQL = f"""
 SELECT id, {REPORT},
     NOT EXISTS (FROM status_history h WHERE {same_sql(REPORT, "f", "h")}) AS null_safe_new

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -11,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackfeed import schemas
-from trackfeed.operators.joins import lookup_join
 from trackfeed.sources.csv_files import write_csv_texts
 from trackfeed.sources.database import SETTINGS_PREFIX, Database, DatabaseTable, temporary_table
 from trackfeed.sources.tables import append_rows
-from trackfeed.storage import materialize, qualified, shared_root, unique_name
-from trackfeed.streaming.runs import StreamRun, watch_folder
+from trackfeed.storage import hadoop_path, qualified, shared_root, stored_bytes, unique_name
+from trackfeed.streaming.runs import StreamRun, batch_bytes, watch_folder
 
 SNAPSHOT_TABLES = {
     "status_feed": schemas.STATUS_FEED,
@@ -32,7 +32,6 @@ SNAPSHOT_TABLES = {
     "station_offsets": schemas.STATION_OFFSETS,
     "junk_literals": schemas.JUNK_LITERALS,
 }
-BATCH_BYTES_PER_CORE = 512 * 2**20
 
 StartStream = Callable[[DataFrame, StreamRun], StreamingQuery]
 
@@ -100,36 +99,36 @@ class Sandbox:
 
     def stream(self, table: str, start: StartStream) -> None:
         """Run a stream over a table's files where they lie, in bounded batches and any order."""
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         # A stream cannot watch a single file, but it can watch a pattern that matches one.
         pattern = f"{self.data_dir}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(SNAPSHOT_TABLES[table])
-        rows = reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-        start(rows, StreamRun(self.path("checkpoint"), interval=None)).awaitTermination()
+        self._work_off(watch_folder(self.spark, pattern, SNAPSHOT_TABLES[table]), start)
 
-    def stream_in_order(
-        self, table: str, position: Column, start: StartStream, per: Sequence[str] = ()
-    ) -> None:
-        """Run a stream over a table in the order of ``position``, which its files need not have.
+    def stream_in_order(self, table: str, position: Column, start: StartStream) -> None:
+        """Run a stream over a table in the order of a numeric ``position``.
 
-        The table lands in two deliveries, cut at the mean ``position`` of each ``per`` group.
+        The jobs order the rows within a batch themselves. A table that needs several batches is
+        cut into ranges of ``position``, which land one after the other.
         """
-        rows = self.read(table)
-        middles = rows.groupBy(*per).agg(F.avg(position.cast("double")).alias("_middle"))
-        if per:
-            placed = lookup_join(rows, materialize(middles), per, nulls_match=True)
-        else:
-            placed = rows.withColumn("_middle", F.lit(middles.first()[0]))
-        comes_first = F.coalesce(position <= F.col("_middle"), F.lit(False))
-        halves = [placed.where(half).drop("_middle") for half in (comes_first, ~comes_first)]
-        self.deliver(halves, start)
-
-    def deliver(self, deliveries: Sequence[DataFrame], start: StartStream) -> None:
-        """Land each delivery in a folder and restart the stream from its checkpoint to read it."""
-        landing, run = self.path("landing"), StreamRun(self.path("checkpoint"), interval=None)
-        for rows in deliveries:
-            rows.write.mode("append").parquet(landing)
-            start(watch_folder(self.spark, landing, rows.schema), run).awaitTermination()
+        size = stored_bytes(self.spark, f"{self.data_dir}/{table}.parquet")
+        batches = math.ceil(size / batch_bytes(self.spark))
+        if batches <= 1:
+            self.stream(table, start)
+            return
+        rows = self.read(table).withColumn("delivery", position.cast("double"))
+        shares = [place / batches for place in range(1, batches)]
+        cuts = rows.approxQuantile("delivery", shares, 0.1 / batches)
+        delivery = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("delivery")))
+        deliveries = rows.withColumn("delivery", delivery)
+        deliveries.write.partitionBy("delivery").parquet(self.path("due"))
+        for number in range(batches):
+            filesystem, due = hadoop_path(self.spark, self.path(f"due/delivery={number}"))
+            if filesystem.exists(due):
+                filesystem.rename(due, hadoop_path(self.spark, self.path(f"landed_{number}"))[1])
+                reader = self.spark.readStream.schema(SNAPSHOT_TABLES[table])
+                self._work_off(reader.parquet(self.path("landed_*")), start)
+
+    def _work_off(self, rows: DataFrame, start: StartStream) -> None:
+        start(rows, StreamRun(self.path("checkpoint"), interval=None)).awaitTermination()
 
     def _location(self, name: str) -> str:
         return "'" + self.path(name).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -51,10 +51,12 @@ TIMED_FEED = f"""(
 TYPED_FEED = f"""(
     SELECT *, {report_time_sql("timedetails")} AS event_time
     FROM (
-        SELECT id, {without_tokens_sql(REPORT)} FROM (SELECT * REPLACE ({UNQUOTED}) FROM status_feed)
+        SELECT id, {without_tokens_sql(REPORT)}
+        FROM (SELECT * REPLACE ({UNQUOTED}) FROM status_feed)
     )
 )"""
 
 PREPARED_SYNC_FEED = f"""(
-    SELECT {report_time_sql("time_text")} AS event_time, {without_tokens_sql(DETAILS)} FROM sync_feed
+    SELECT {report_time_sql("time_text")} AS event_time, {without_tokens_sql(DETAILS)}
+    FROM sync_feed
 )"""

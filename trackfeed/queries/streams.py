@@ -32,7 +32,9 @@ def stream_unseen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned feed rows that ``status_history`` does not hold."""
     box = Sandbox(spark, data_dir)
     history, output = box.read("status_history"), BatchFolder(box.path("unseen"))
-    box.stream("status_feed", lambda feed, run: status.start_unseen_rows(feed, history, output, run))
+    box.stream(
+        "status_feed", lambda feed, run: status.start_unseen_rows(feed, history, output, run)
+    )
     return output.read(spark, schemas.STATUS_FEED)
 
 
@@ -148,7 +150,6 @@ def stream_publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "arrival_topic",
         F.col("msg_offset"),
         lambda rows, run: messages.start_change_feed(rows, topic, run),
-        per=["shard_id"],
     )
     return topic.read(spark, schemas.TOPIC_MESSAGES).select(*MESSAGE_COLUMNS)
 
@@ -157,5 +158,7 @@ def stream_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of the topic's decodable messages, each once."""
     box = Sandbox(spark, data_dir)
     table, dead_letters = box.table("arrival_messages"), box.table("dead_letters")
-    box.stream("arrival_topic", lambda rows, run: messages.start_table_load(rows, table, dead_letters, run))
+    box.stream(
+        "arrival_topic", lambda rows, run: messages.start_table_load(rows, table, dead_letters, run)
+    )
     return read_table(spark, table).select(*messages.DECODED_COLUMNS)

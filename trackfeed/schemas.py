@@ -67,6 +67,7 @@ CSV_RECORD = declare(record_id=TEXT, timedetails=TEXT, **_DETAILS)
 
 ARRIVAL_POLLS = declare(poll_id=LONG, run_id=LONG, line_name=TEXT, polled_at=TIME, body=TEXT)
 POLL_MESSAGES = declare(poll_id=LONG, key=TEXT, value=TEXT)
+REPLAYED_MESSAGES = declare(predicted_at=TIME, key=TEXT, value=TEXT)
 POLL_OUTAGES = declare(
     run_id=LONG, silent_from=TIME, silent_until=TIME, gap_seconds=REAL, failed_polls=LONG
 )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_PROFILE = {
@@ -15,6 +18,8 @@ SESSION_PROFILE = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where an aggregation on that key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the rows themselves say which partitions of a Hive table they go to.
+    "hive.exec.dynamic.partition.mode": "nonstrict",
 }
 
 
@@ -41,6 +46,12 @@ def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix``, by the rest of their names."""
+    settings = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in settings if key.startswith(prefix)}
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block."""
@@ -60,11 +71,19 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same catalog whose extra ``settings`` no other thread can see or undo."""
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
             session.conf.set(key, value)
-    for key, value in settings.items():
-        session.conf.set(key, value)
     session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
     session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
     return session
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at the same time, so that one fills the cores another leaves idle.
+
+    Returns their results in order. An error is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackfeed.functions.times import in_utc
-from trackfeed.operators.dedup import shuffle_width
+from trackfeed.operators.partitioning import shuffle_width
 from trackfeed.schemas import BINARY_FILE, LONG, TEXT
 from trackfeed.storage import make_folder, qualified, task_filesystem, unique_name
 
@@ -34,7 +34,7 @@ def read_csv_texts(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BY
     large = files.where(is_large).select("path", "length")
     if large.count() == 0:
         return texts
-    return texts.unionByName(_pieces(large, piece_bytes).select(file_name, "csv_text"))
+    return texts.unionByName(csv_pieces(large, piece_bytes).select(file_name, "csv_text"))
 
 
 def watch_csv_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -67,8 +67,8 @@ def write_csv_texts(texts: DataFrame, folder: str) -> None:
     texts.select("file_name", "csv_text").foreachPartition(write_files)
 
 
-def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Cut files at record ends without shuffling their content.
+def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Cut files, given by ``path`` and ``length``, at record ends without shuffling their content.
 
     A line break ends a record only outside quotes. So a first pass counts the quote marks of each
     byte range, and a running sum tells the second pass in which state each range begins and ends.
@@ -113,7 +113,7 @@ def _header_end(file: pa.NativeFile) -> int:
 
 
 def _record_end(file: pa.NativeFile, position: int, quotes_before: int) -> int:
-    """The offset just past the first unquoted line break from ``position`` on, or the file's end."""
+    """The offset past the first unquoted line break from ``position`` on, or the file's end."""
     while position < file.size():
         for mark in re.finditer(rb'["\n]', file.read_at(_SCAN_BYTES, position)):
             if mark[0] == b'"':

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from trackfeed.operators.conform import SchemaMismatch, conform
-from trackfeed.storage import unique_name
+from trackfeed.session import settings_under
+from trackfeed.storage import local_rows, unique_name
 
 SETTINGS_PREFIX = "spark.trackfeed.jdbc."
 UPLOAD_ATTEMPTS = 3
@@ -30,11 +31,7 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database named by the session's ``spark.trackfeed.jdbc.*`` settings, if any."""
-        options = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
+        options = settings_under(spark, SETTINGS_PREFIX)
         url, connections = options.pop("url", None), options.pop("connections", cls.connections)
         return cls(url, options, int(connections)) if url else None
 
@@ -96,16 +93,20 @@ class DatabaseTable:
             result.next()
             return result.getLong(1)
 
-    def create(self, rows: DataFrame) -> None:
-        """Create the table, which must not exist, with exactly ``rows``."""
-        expected, mode = rows.count(), "errorifexists"
+    def create(self, schema: StructType) -> None:
+        """Create the table, which must not exist."""
+        no_rows = local_rows(self.spark, [], schema)
+        no_rows.write.jdbc(self.database.url, self.name, "errorifexists", self.database.options)
+
+    def fill(self, rows: DataFrame) -> None:
+        """Upload exactly ``rows`` to the table, which must be empty."""
+        expected = rows.count()
         options = {**self.database.options, "numPartitions": str(self.database.connections)}
         for _ in range(UPLOAD_ATTEMPTS):
-            rows.write.jdbc(self.database.url, self.name, mode, options)
+            rows.write.jdbc(self.database.url, self.name, "append", options)
             if self.count() == expected:
                 return
             self.execute(f"DELETE FROM {self.name}")
-            mode = "append"
         raise OSError(f"retried tasks wrote rows twice in each of {UPLOAD_ATTEMPTS} uploads")
 
     def append(self, rows: DataFrame) -> None:
@@ -114,7 +115,14 @@ class DatabaseTable:
             self.execute(self._insert_from(staging, rows.columns))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content at once, keeping the table's definition, indexes and grants."""
+        """Replace the content, keeping the table's definition, indexes and grants.
+
+        Stored rows give way to the new ones at once. An empty table has nothing to lose and is
+        filled directly, which halves the work of a first load.
+        """
+        if self.is_empty():
+            self.fill(rows)
+            return
         with temporary_table(self.database, rows) as staging:
             self.execute(f"DELETE FROM {self.name}", self._insert_from(staging, rows.columns))
 
@@ -127,7 +135,8 @@ class DatabaseTable:
             temporary_table(self.database, rows) as staging,
             temporary_table(self.database, stale_keys) as stale,
         ):
-            self.execute(f"CREATE INDEX {stale.name}_i ON {stale.name} ({stale._column(lookup_on)})")
+            indexed = stale._column(lookup_on)
+            self.execute(f"CREATE INDEX {stale.name}_i ON {stale.name} ({indexed})")
             same_key = " AND ".join(
                 self._equal(f"k.{stale._column(name)}", f"{self.name}.{self._column(name)}", kind)
                 for name, kind in stale_keys.dtypes
@@ -201,8 +210,9 @@ class DatabaseTable:
 def temporary_table(database: Database, rows: DataFrame) -> Iterator[DatabaseTable]:
     """A new table under a name of its own that holds ``rows`` until the block ends."""
     table = DatabaseTable(rows.sparkSession, database, unique_name("trackfeed"))
-    table.create(rows)
+    table.create(rows.schema)
     try:
+        table.fill(rows)
         yield table
     finally:
         table.execute(f"DROP TABLE {table.name}")

@@ -19,13 +19,16 @@ _RFC_4180 = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
+# Spark reads a file that may hold quoted line breaks in one task, so such files are kept small.
+_DELIMITED_FILE_ROWS = 1_000_000
 
 
 def write_folder(rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
     """Replace the folder's content; a format not named above is handed to Spark as it is."""
     writer = rows.write.mode("overwrite")
     if file_format in _SEPARATORS:
-        writer.options(**_RFC_4180, **_MICROSECONDS, sep=_SEPARATORS[file_format]).csv(folder)
+        writer = writer.options(**_RFC_4180, **_MICROSECONDS, sep=_SEPARATORS[file_format])
+        writer.option("maxRecordsPerFile", _DELIMITED_FILE_ROWS).csv(folder)
     elif file_format == "json":
         writer.options(**_MICROSECONDS).json(folder)
     else:

@@ -31,11 +31,7 @@ class Change:
     @cached_property
     def rows(self) -> DataFrame:
         """The staged rows."""
-        return self.rows_in(self.spark)
-
-    def rows_in(self, session: SparkSession) -> DataFrame:
-        """The staged rows, read through another session."""
-        return session.read.schema(StructType.fromJson(self.schema)).parquet(self.folder)
+        return self.spark.read.schema(StructType.fromJson(self.schema)).parquet(self.folder)
 
 
 class Journal:
@@ -67,10 +63,16 @@ class Journal:
         write_note(self._spark, self._note, json.dumps(entry))
         return Change(self._spark, **entry)
 
-    def finish(self) -> None:
-        """Clear the note, and drop the staged rows if this very object wrote them."""
+    def finish(self, keep_rows: bool = False) -> None:
+        """Clear the note, and drop the staged rows if this very object wrote them.
+
+        With ``keep_rows`` they stay readable until the application ends.
+        """
         write_note(self._spark, self._note, "null")
         if self._staged_here:
             filesystem, path = hadoop_path(self._spark, self._staged_here)
-            filesystem.delete(path, True)
+            if keep_rows:
+                filesystem.deleteOnExit(path)
+            else:
+                filesystem.delete(path, True)
             self._staged_here = None

@@ -46,9 +46,9 @@ class RecordStream:
         """Receipts for rows with a ``partition_key`` and ``data``; computing them sends the rows.
 
         So write the result exactly once. A receipt is the row with its ``shard`` and its number of
-        ``attempts``; a record too large for the service has no shard and 0 attempts. Delivery is
-        at least once, as a retried task sends its records again. Nothing is shuffled, so a hot
-        key does not load one task.
+        ``attempts``; a record without a key, or too large for the service, has no shard and 0
+        attempts. Delivery is at least once, as a retried task sends its records again. Nothing is
+        shuffled, so a hot key does not load one task.
         """
         return records.mapInArrow(
             self._send_batches, declare(*records.schema, shard=TEXT, attempts=INT)
@@ -70,8 +70,9 @@ class RecordStream:
     def _requests(self, records: list[dict]) -> Iterator[dict[int, dict]]:
         request, room = {}, self.request_bytes
         for place, record in enumerate(records):
-            size = len(record["Data"]) + len(record["PartitionKey"].encode())
-            if size > min(self.record_bytes, self.request_bytes):
+            key = record["PartitionKey"] or ""
+            size = len(record["Data"]) + len(key.encode())
+            if not key or size > min(self.record_bytes, self.request_bytes):
                 continue
             if size > room or len(request) == self.request_records:
                 yield request

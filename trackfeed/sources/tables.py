@@ -7,12 +7,16 @@ completes it. Each table must have one writer at a time.
 
 from __future__ import annotations
 
+import logging
+import secrets
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,6 +28,9 @@ from trackfeed.operators.ids import high_water_mark, ids_from_places, with_place
 from trackfeed.schemas import BINARY_FILE, declare
 from trackfeed.session import private_session
 from trackfeed.sources.journal import Change, Journal
+from trackfeed.storage import unique_name
+
+logger = logging.getLogger(__name__)
 
 ID_COLUMN = "record_id"
 LOAD_TIME_COLUMN = "ingestion_timestamp"
@@ -37,27 +44,18 @@ def read_table(spark: SparkSession, name: str, schema: StructType | None = None)
 
 
 def open_target(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    partition_by: Sequence[str] = (),
-    table_format: str = "parquet",
+    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Make a table ready to take rows of ``schema``, and return what it holds.
 
-    A missing table is created, a stopped change is completed, and a table with other columns is
-    refused. Any other error fails the run rather than passing for a first load.
+    A missing table is created in the session's default format, a stopped change is completed, and
+    a table with other columns is refused. Any other error fails the run rather than passing for a
+    first load.
     """
     if spark.catalog.tableExists(name):
         complete_stopped_change(spark, name)
     else:
-        columns = ", ".join(f"{backticked(f.name)} {f.dataType.simpleString()}" for f in schema)
-        layout = f" PARTITIONED BY ({', '.join(map(backticked, partition_by))})"
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {table_format}"
-            + (layout if partition_by else ""),
-            args={"name": name},
-        )
+        _create_table(spark, name, schema, partition_by)
     stored = read_table(spark, name)
     _check_columns(name, stored.schema, schema)
     return conform(stored, schema)
@@ -72,31 +70,39 @@ def append_rows(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
 def overwrite_table(rows: DataFrame, name: str) -> DataFrame:
     """Replace the whole table by ``rows`` that do not depend on it, and return it as stored."""
     open_target(rows.sparkSession, name, rows.schema)
-    partition_by = partition_columns(rows.sparkSession, name)
-    if partition_by:
-        _stage_and_apply(rows, name, action="overwrite", mode="static", partition_by=partition_by)
-    else:
-        _insert(rows, name, overwrite=True)
+    _overwrite(rows, name, "static")
     return read_table(rows.sparkSession, name, rows.schema)
 
 
-def rewrite_table(rows: DataFrame, name: str) -> None:
-    """Replace an opened table by ``rows`` that were derived from it."""
-    partition_by = partition_columns(rows.sparkSession, name)
-    _stage_and_apply(rows, name, action="overwrite", mode="static", partition_by=partition_by)
+def overwrite_partitions(rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions in which ``rows`` fall, and no other; ``rows`` come from elsewhere."""
+    open_target(rows.sparkSession, name, rows.schema, partition_by)
+    _check_partitioning(rows.sparkSession, name, partition_by)
+    _overwrite(rows, name, "dynamic")
+
+
+def rewrite_table(rows: DataFrame, name: str, unstored: Sequence[str] = ()) -> DataFrame:
+    """Replace an opened table by ``rows`` that were derived from it, and return them.
+
+    ``unstored`` names columns of ``rows`` that the table lacks; they are only returned.
+    """
+    journal = table_journal(rows.sparkSession, name)
+    change = journal.begin(rows, overwrite={"mode": "static"}, unstored=unstored)
+    _apply(change, name, resumed=False)
+    journal.finish(keep_rows=bool(unstored))
+    return change.rows if unstored else read_table(rows.sparkSession, name, rows.schema)
 
 
-def rewrite_partitions(rows: DataFrame, name: str, file_column: str | None = None) -> None:
-    """Replace those partitions of an opened table in which ``rows`` fall; others are not touched.
+def rewrite_partitions(
+    rows: DataFrame, name: str, partition_by: Sequence[str], file_column: str | None = None
+) -> None:
+    """Like :func:`overwrite_partitions` for ``rows`` that were derived from the opened table.
 
     With ``file_column``, an extra column of ``rows``, each partition gets at most one file per
     value of it.
     """
-    partition_by = partition_columns(rows.sparkSession, name)
-    if not partition_by:
-        raise SchemaMismatch(f"{name} is not partitioned")
-    notes = {"mode": "dynamic", "partition_by": partition_by, "file_column": file_column}
-    _stage_and_apply(rows, name, action="overwrite", **notes)
+    _check_partitioning(rows.sparkSession, name, partition_by)
+    _stage_and_apply(rows, name, overwrite={"mode": "dynamic", "file_column": file_column})
 
 
 @dataclass(frozen=True)
@@ -122,7 +128,7 @@ class Load:
         """
         unstored = [name for name in rows.columns if columns and name not in columns]
         placed = with_places(rows, order_by).drop(*unstored)
-        _stage_and_apply(placed, self.table, action="append", load=asdict(self))
+        _stage_and_apply(placed, self.table, load=asdict(self))
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the load time: a constant, so it is the same however often ``rows`` is computed."""
@@ -154,10 +160,20 @@ def complete_stopped_change(spark: SparkSession, name: str) -> None:
     """Finish the write that a stopped run began on this table, if there is one."""
     journal = table_journal(spark, name)
     if change := journal.pending():
+        logger.warning("%s: completing the change of a stopped run", name)
         _apply(change, name, resumed=True)
         journal.finish()
 
 
+def recover_partitions(spark: SparkSession, name: str) -> None:
+    """Enter in the catalog the partitions whose files a stopped append wrote, so that they count.
+
+    Spark refuses this for tables that cannot have any: unpartitioned and transactional ones.
+    """
+    with suppress(AnalysisException):
+        spark.catalog.recoverPartitions(name)
+
+
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """The columns by which the table is partitioned."""
     described = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", args={"name": name}).collect()
@@ -182,7 +198,7 @@ def in_partitions(values: DataFrame) -> Column | None:
 
 
 def table_files(spark: SparkSession, name: str) -> DataFrame:
-    """The ``path``, ``length`` and partition values of the table's files, none of which is opened."""
+    """The ``path``, ``length`` and partition values of the table's files; none is opened."""
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
     location = [row.data_type for row in described.collect() if row.col_name == "Location"][-1]
     schema = spark.table(name).schema
@@ -191,6 +207,20 @@ def table_files(spark: SparkSession, name: str) -> DataFrame:
     return reader.load(location).drop("modificationTime", "content")
 
 
+def _create_table(
+    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str]
+) -> None:
+    journal = table_journal(spark, name)
+    if journal.pending():
+        # That change was meant for a table of this name that has been dropped since.
+        journal.finish()
+    columns = ", ".join(f"{backticked(f.name)} {f.dataType.simpleString()}" for f in schema)
+    layout = f"USING {spark.conf.get('spark.sql.sources.default')}"
+    if partition_by:
+        layout += f" PARTITIONED BY ({', '.join(map(backticked, partition_by))})"
+    spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({columns}) {layout}", args={"name": name})
+
+
 def _stage_and_apply(rows: DataFrame, name: str, **notes) -> None:
     journal = table_journal(rows.sparkSession, name)
     _apply(journal.begin(rows, **notes), name, resumed=False)
@@ -198,32 +228,44 @@ def _stage_and_apply(rows: DataFrame, name: str, **notes) -> None:
 
 
 def _apply(change: Change, name: str, resumed: bool) -> None:
-    if change.notes["action"] == "append":
-        _append_staged(change.rows, name, Load(**change.notes["load"]), resumed)
+    notes = change.notes
+    if "load" in notes:
+        _append_staged(change.rows, name, Load(**notes["load"]), resumed)
     else:
-        _overwrite_staged(change, name)
+        _overwrite(change.rows.drop(*notes.get("unstored", ())), name, **notes["overwrite"])
 
 
 def _append_staged(staged: DataFrame, name: str, load: Load, resumed: bool) -> None:
     rows, count = ids_from_places(staged, ID_COLUMN, load.mark)
     if resumed:
+        recover_partitions(staged.sparkSession, name)
         arrived = read_table(staged.sparkSession, name).where(F.col(ID_COLUMN) > load.mark)
         rows = rows.join(arrived.select(ID_COLUMN), ID_COLUMN, "left_anti")
     if count:
         _insert(load.stamp(rows), name)
+    logger.info("%s: loaded %d rows after id %d", name, count, load.mark)
 
 
-def _overwrite_staged(change: Change, name: str) -> None:
+def _overwrite(rows: DataFrame, name: str, mode: str, file_column: str | None = None) -> None:
+    spark = rows.sparkSession
+    partition_by = partition_columns(spark, name)
+    if file_column:
+        rows = rows.repartition(*partition_by, file_column).drop(file_column)
+    else:
+        rows = _clustered(rows, partition_by)
+    if not partition_by:
+        _insert(rows, name, overwrite=True)
+        return
     # For catalog tables the overwrite mode is a session setting, and the wrong one drops
     # partitions. It is therefore set in a session that nothing else uses.
-    spark, notes = change.rows.sparkSession, change.notes
-    session = private_session(spark, {"spark.sql.sources.partitionOverwriteMode": notes["mode"]})
-    rows = change.rows_in(session)
-    if file_column := notes.get("file_column"):
-        rows = rows.repartition(*notes["partition_by"], file_column).drop(file_column)
-    else:
-        rows = _clustered(rows, notes["partition_by"])
-    _insert(rows, name, overwrite=True)
+    session = private_session(spark, {"spark.sql.sources.partitionOverwriteMode": mode})
+    view = unique_name("rows")
+    rows.createGlobalTempView(view)
+    try:
+        shared_views = spark.conf.get("spark.sql.globalTempDatabase")
+        _insert(session.table(f"{shared_views}.{view}"), name, overwrite=True)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
     spark.catalog.refreshTable(name)
 
 
@@ -233,11 +275,22 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def _insert(rows: DataFrame, name: str, overwrite: bool = False) -> None:
-    stored_schema = rows.sparkSession.table(name).schema
+    spark = rows.sparkSession
+    stored_schema = spark.table(name).schema
     _check_columns(name, stored_schema, rows.schema)
+    # A killed write leaves its finished tasks in the table's "_temporary/<attempt>" folder, and
+    # Hadoop would commit them along with the next write that has the same attempt number.
+    spark.conf.set("mapreduce.job.application.attempt.id", str(secrets.randbits(31)))
     conform(rows, stored_schema).write.insertInto(name, overwrite=overwrite)
 
 
+def _check_partitioning(spark: SparkSession, name: str, partition_by: Sequence[str]) -> None:
+    # Replacing partitions of another layout would take rows with it that nobody meant to replace.
+    stored = partition_columns(spark, name)
+    if {column.lower() for column in stored} != {column.lower() for column in partition_by}:
+        raise SchemaMismatch(f"{name} is partitioned by {stored}, not by {list(partition_by)}")
+
+
 def _check_columns(name: str, stored: StructType, offered: StructType) -> None:
     def described(schema: StructType) -> set[str]:
         # Hive has a single timestamp type, so the two kinds are not told apart.

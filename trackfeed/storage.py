@@ -67,6 +67,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, path = hadoop_path(spark, location)

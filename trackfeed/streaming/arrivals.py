@@ -14,6 +14,7 @@ from trackfeed.operators.cleaning import require
 from trackfeed.operators.sequences import with_previous
 from trackfeed.plans.merges import merge_latest
 from trackfeed.schemas import LONG, TIME, declare
+from trackfeed.sources.tables import open_target
 from trackfeed.sources.topics import BatchFolder, Topic
 from trackfeed.streaming.runs import StreamRun, computed_once
 from trackfeed.streaming.state import KeyedMemory, first_sightings
@@ -48,6 +49,7 @@ def start_board(arrivals: DataFrame, table: str, run: StreamRun) -> StreamingQue
     predictions = require(arrivals, ["id", "predicted_at"]).select(
         "id", *BOARD_VALUES, F.to_date("predicted_at").alias("first_seen_on")
     )
+    open_target(arrivals.sparkSession, table, predictions.schema, ["first_seen_on"])
     return run.start(
         predictions,
         lambda batch, _: merge_latest(batch, table, ["id"], BOARD_VALUES, "first_seen_on"),

@@ -14,7 +14,13 @@ from trackfeed.operators.sequences import with_previous
 from trackfeed.operators.sets import new_rows
 from trackfeed.plans.topics import MESSAGE_COLUMNS
 from trackfeed.schemas import ARRIVALS, LONG, TEXT, declare
-from trackfeed.sources.tables import append_rows, in_partitions, open_target
+from trackfeed.sources.tables import (
+    append_rows,
+    in_partitions,
+    open_target,
+    read_table,
+    recover_partitions,
+)
 from trackfeed.sources.topics import Topic
 from trackfeed.streaming.runs import StreamRun, computed_once
 from trackfeed.streaming.state import KeyedMemory
@@ -35,21 +41,27 @@ def start_table_load(
     Both are partitioned by ``appended_on``. Copies of a message share that date, so the tables'
     partitions for the batch's dates tell what is stored already, and the stream needs no state.
     """
+    dated = require(messages, ["msg_value"]).withColumn("appended_on", F.to_date("appended_at"))
+
+    def outputs(decoded: DataFrame) -> dict[str, DataFrame]:
+        return {
+            table: decoded.where("decodable").select(*DECODED_COLUMNS, "appended_on"),
+            dead_letters: decoded.where("NOT decodable").select(*dated.columns),
+        }
 
     def load(batch: DataFrame, _: int) -> None:
-        dated = batch.withColumn("appended_on", F.to_date("appended_at"))
-        same_dates = in_partitions(dated.select("appended_on"))
+        same_dates = in_partitions(batch.select("appended_on"))
         if same_dates is None:
             return
-        with computed_once(decode_messages(dated.distinct())) as decoded:
-            typed = decoded.where("decodable").select(*DECODED_COLUMNS, "appended_on")
-            broken = decoded.where("NOT decodable").select(*dated.columns)
-            for rows, name in ((typed, table), (broken, dead_letters)):
-                stored = open_target(batch.sparkSession, name, rows.schema, ["appended_on"])
-                unseen = new_rows(rows, stored.where(same_dates), _POSITION)
-                append_rows(unseen, name, ["appended_on"])
-
-    return run.start(require(messages, ["msg_value"]), load)
+        with computed_once(decode_messages(batch.distinct())) as decoded:
+            for name, rows in outputs(decoded).items():
+                stored = read_table(batch.sparkSession, name).where(same_dates)
+                append_rows(new_rows(rows, stored, _POSITION), name, ["appended_on"])
+
+    for name, rows in outputs(decode_messages(dated)).items():
+        open_target(messages.sparkSession, name, rows.schema, ["appended_on"])
+        recover_partitions(messages.sparkSession, name)
+    return run.start(dated, load)
 
 
 def start_change_feed(messages: DataFrame, topic: Topic, run: StreamRun) -> StreamingQuery:

@@ -11,17 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trackfeed.session import unset_among, using_settings
-from trackfeed.storage import make_folder
 
 PUBLISH_INTERVAL = "10 seconds"
+BATCH_BYTES_SETTING = "spark.trackfeed.stream.batchBytes"
+BATCH_BYTES_PER_CORE = 512 * 2**20
 
-# State lives off the heap and is saved as a log of changes. No job here emits rows on a timer,
-# so batches without data are not run.
+# State lives off the heap and is saved as a log of changes; counting its rows would add a lookup
+# to every write. No job here emits rows on a timer, so batches without data are not run.
 STREAM_PROFILE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -42,7 +44,7 @@ class StreamRun:
         handle: Callable[[DataFrame, int], object],
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``handle`` with each micro-batch and its number; after a stop, the last one again."""
+        """Call ``handle`` with each micro-batch and its number; a stopped batch comes again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
         spark = stream.sparkSession
@@ -50,16 +52,18 @@ class StreamRun:
             return writer.start(checkpointLocation=self.checkpoint)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one micro-batch takes, so that a backlog is worked off in parts."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
 def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    **options: str,
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """The files landing in a folder as a stream; ``maxBytesPerTrigger`` bounds its batches."""
-    make_folder(spark, folder)
-    return spark.readStream.schema(schema).format(file_format).options(**options).load(folder)
+    """The files landing in a folder, or matching a pattern, as a stream in the order they land."""
+    reader = spark.readStream.schema(schema).format(file_format)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).load(folder)
 
 
 @contextmanager
