@@ -7,6 +7,9 @@ from tests.odd_snapshot import odd_tables, write_snapshot
 from trackfeed.queries.sandbox import Sandbox
 from trackfeed.session import build_session
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.enabled": "false",

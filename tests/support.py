@@ -1,24 +1,69 @@
 """Helpers for comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
+from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
 
 from trackfeed.queries.sandbox import SNAPSHOT_TABLES
+from trackfeed.sources.tables import append_rows
+from trackfeed.storage import local_rows
+
+NOON = datetime(2025, 1, 1, 12)
 
 
 class Stopped(Exception):
     """Raised in place of a write to act out a run that dies there."""
 
 
-def stop(*args, **kwargs):
-    raise Stopped
+@contextmanager
+def dying_at(target, last_act=None):
+    """Expect the block to die on calling ``target``, after ``last_act`` got the same arguments."""
+
+    def die(*args, **kwargs):
+        if last_act:
+            last_act(*args, **kwargs)
+        raise Stopped
+
+    with patch(target, die), pytest.raises(Stopped):
+        yield
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples, with a schema given as a StructType or as DDL text."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return local_rows(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def stored_table(box, name, rows, schema):
+    """The full name of a catalog table to which the tuples were appended."""
+    append_rows(frame(box.spark, rows, schema).coalesce(1), box.table(name))
+    return box.table(name)
+
+
+def report(route, status="Halted", time="01/01/2025 12:00"):
+    """The six values of a status report."""
+    return time, "Red", status, None, "5", route
+
+
+def feed_row(route, landed_at=NOON, **values):
+    """A row of the raw status feed."""
+    return 1, *report(route, **values), landed_at
+
+
+def plan_of(rows):
+    """The physical plan of a DataFrame as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def tuples(frame):
+def tuples(rows):
     """All rows of a DataFrame as tuples."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
 
 def table_rows(data_dir, table):

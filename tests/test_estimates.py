@@ -1,21 +1,18 @@
 """The sketch-based estimates stay within their stated errors of the exact answers."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.odd_snapshot import write_snapshot
-from tests.support import duckdb_rows, tuples
+from tests.support import NOON, duckdb_rows, tuples
 from trackfeed.feeds.status import TIMED_COLUMNS
 from trackfeed.operators.sketches import bloom_filter, row_digest
 from trackfeed.queries import estimates
 from trackfeed.queries.sandbox import snapshot
 from trackfeed.queries.sql_parts import PREPARED_SYNC_FEED, TIMED, unquoted_sql
 
-NOON = datetime(2025, 1, 1, 12)
-
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfeed.storage import materialize
@@ -33,6 +33,11 @@ def assign_sparse_ids(rows: DataFrame, column: str, mark: int = 0) -> DataFrame:
     return rows.select((F.monotonically_increasing_id() + (mark + 1)).alias(column), "*")
 
 
+def place_in_partition(increasing_id: Column) -> Column:
+    """The row's place in its partition, from 0, given its ``monotonically_increasing_id``."""
+    return increasing_id.bitwiseAND(2**_ROW_BITS - 1)
+
+
 def with_places(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """First step of numbering: note each row's partition and place. Store the result.
 
@@ -55,5 +60,5 @@ def ids_from_places(stored: DataFrame, column: str, mark: int) -> tuple[DataFram
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     first_ids = ",".join(map(str, accumulate(in_order, initial=mark + 1)))
     first_id = F.split(F.lit(first_ids), ",").cast("array<bigint>")[partition]
-    row_id = first_id + F.col(_PLACE).bitwiseAND(2**_ROW_BITS - 1)
+    row_id = first_id + place_in_partition(F.col(_PLACE))
     return stored.select(row_id.alias(column), "*").drop(_PLACE), sum(sizes.values())

@@ -34,6 +34,7 @@ logger = logging.getLogger(__name__)
 
 ID_COLUMN = "record_id"
 LOAD_TIME_COLUMN = "ingestion_timestamp"
+FILE_COLUMN = "_file"
 
 
 def read_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
@@ -94,15 +95,15 @@ def rewrite_table(rows: DataFrame, name: str, unstored: Sequence[str] = ()) -> D
 
 
 def rewrite_partitions(
-    rows: DataFrame, name: str, partition_by: Sequence[str], file_column: str | None = None
+    rows: DataFrame, name: str, partition_by: Sequence[str], files: int | None = None
 ) -> None:
     """Like :func:`overwrite_partitions` for ``rows`` that were derived from the opened table.
 
-    With ``file_column``, an extra column of ``rows``, each partition gets at most one file per
-    value of it.
+    With ``files``, an extra ``FILE_COLUMN`` of ``rows`` says which of that many tasks writes a row,
+    and so decides how many files each partition gets.
     """
     _check_partitioning(rows.sparkSession, name, partition_by)
-    _stage_and_apply(rows, name, overwrite={"mode": "dynamic", "file_column": file_column})
+    _stage_and_apply(rows, name, overwrite={"mode": "dynamic", "files": files})
 
 
 @dataclass(frozen=True)
@@ -201,10 +202,14 @@ def table_files(spark: SparkSession, name: str) -> DataFrame:
     """The ``path``, ``length`` and partition values of the table's files; none is opened."""
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
     location = [row.data_type for row in described.collect() if row.col_name == "Location"][-1]
-    schema = spark.table(name).schema
-    partition_fields = [schema[column] for column in partition_columns(spark, name)]
-    reader = spark.read.format("binaryFile").schema(declare(*BINARY_FILE, *partition_fields))
-    return reader.load(location).drop("modificationTime", "content")
+    stored = read_table(spark, name)
+    schema = declare(*BINARY_FILE, *(stored.schema[key] for key in partition_columns(spark, name)))
+    # Spark takes declared columns for partition columns only if it finds a partition.
+    if stored.isEmpty():
+        files = local_rows(spark, [], schema)
+    else:
+        files = spark.read.format("binaryFile").schema(schema).load(location)
+    return files.drop("modificationTime", "content")
 
 
 def _create_table(
@@ -246,11 +251,11 @@ def _append_staged(staged: DataFrame, name: str, load: Load, resumed: bool) -> N
     logger.info("%s: loaded %d rows after id %d", name, count, load.mark)
 
 
-def _overwrite(rows: DataFrame, name: str, mode: str, file_column: str | None = None) -> None:
+def _overwrite(rows: DataFrame, name: str, mode: str, files: int | None = None) -> None:
     spark = rows.sparkSession
     partition_by = partition_columns(spark, name)
-    if file_column:
-        rows = rows.repartition(*partition_by, file_column).drop(file_column)
+    if files:
+        rows = rows.repartitionById(files, FILE_COLUMN).drop(FILE_COLUMN)
     else:
         rows = _clustered(rows, partition_by)
     if not partition_by:
