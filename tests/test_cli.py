@@ -12,9 +12,10 @@ from trackfeed.cli import endpoints
 from trackfeed.cli.parser import JOBS, build_parser, run_job
 from trackfeed.schemas import CSV_FILE_LOG, STATUS_FEED, SYNC_FEED, TIMED_REPORT
 from trackfeed.session import using_settings
+from trackfeed.sources.batch_folder import BatchFolder
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.database import SETTINGS_PREFIX
-from trackfeed.sources.tables import read_table
-from trackfeed.sources.topics import BatchFolder, KafkaTopic
+from trackfeed.sources.topics import KafkaTopic
 
 
 def run(spark, job, **options):

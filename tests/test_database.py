@@ -11,8 +11,9 @@ from tests.support import NOON, assert_same_rows, dying_at, frame, report, store
 from trackfeed.plans import sync
 from trackfeed.schemas import SYNC_FEED, TIMED_REPORT
 from trackfeed.session import using_settings
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.database import SETTINGS_PREFIX, Database, DatabaseTable
-from trackfeed.sources.tables import append_rows, read_table
+from trackfeed.sources.tables import append_rows
 
 MIRROR_WRITE = "trackfeed.plans.sync.append_rows"
 

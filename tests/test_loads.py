@@ -12,8 +12,8 @@ from trackfeed.operators.conform import SchemaMismatch
 from trackfeed.plans import loads, publishing
 from trackfeed.plans.backfill import backfill_by_landing_day
 from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY, declare
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.record_stream import read_recorded, recorded_stream
-from trackfeed.sources.tables import read_table
 
 INSERT = "trackfeed.sources.tables._insert"
 OLD_ROW = (40, *report("A", "Delay"), NOON)
@@ -72,7 +72,6 @@ def test_finished_tasks_of_a_killed_write_never_show(spark, box, source, target)
     leftover = folder / "_temporary/0/task_202501010000_0001_m_000000/part-00000.parquet"
     leftover.parent.mkdir(parents=True)
     leftover.write_bytes(next(folder.glob("*.parquet")).read_bytes())
-    spark.conf.unset("mapreduce.job.application.attempt.id")
     loads.incremental_load(spark, source, target)
     assert_loaded_once(spark, target)
 

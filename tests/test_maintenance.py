@@ -11,7 +11,8 @@ from trackfeed.feeds.status import with_event_date
 from trackfeed.operators.conform import SchemaMismatch
 from trackfeed.plans import maintenance, merges
 from trackfeed.schemas import STATUS_HISTORY, SYNC_FEED, TIMED_REPORT
-from trackfeed.sources.tables import append_rows, overwrite_table, read_table, table_files
+from trackfeed.sources.catalog import read_table, table_files
+from trackfeed.sources.tables import append_rows, overwrite_table
 
 INSERT = "trackfeed.sources.tables._insert"
 NEXT_NOON = NOON + timedelta(days=1)
@@ -59,8 +60,11 @@ def test_purge_rewrites_only_partitions_with_junk(spark, box):
 
 
 def test_purge_empties_a_partition_of_only_junk(spark, box):
-    table = by_route(box, [*GOOD, (3, *report(None, time=None), NOON)])
+    junk = [(3, *report(route, time=None), NOON) for route in (None, "it's a/b\\")]
+    table = by_route(box, GOOD + junk)
+    untouched = files_of(spark, table, "route=A") | files_of(spark, table, "route=B")
     assert_same_rows(maintenance.purge_junk(spark, table).select(*STATUS_HISTORY.names), GOOD)
+    assert untouched <= files_of(spark, table)
 
 
 def test_rolling_back_twice_takes_one_load(spark, box):

@@ -22,7 +22,7 @@ from trackfeed.queries import loads, streams, sync
 from trackfeed.queries.sandbox import Sandbox
 from trackfeed.schemas import ARRIVAL_POLLS, LONG, STATUS_FEED, TEXT, declare
 from trackfeed.session import using_settings
-from trackfeed.sources.topics import BatchFolder
+from trackfeed.sources.batch_folder import BatchFolder
 from trackfeed.streaming.arrivals import start_dedup
 from trackfeed.streaming.polling import ArrivalsService, start_polling
 from trackfeed.streaming.runs import BATCH_BYTES_SETTING, StreamRun, watch_folder

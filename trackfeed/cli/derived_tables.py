@@ -14,7 +14,8 @@ from trackfeed.feeds.predictions import judge_polls
 from trackfeed.feeds.status import prepare_sync_feed, recover_times, type_feed
 from trackfeed.models import arrivals, causes, delays, statuses
 from trackfeed.plans import audits, estimates, network, polls, reports, topics
-from trackfeed.sources.tables import overwrite_table, read_table
+from trackfeed.sources.catalog import read_table
+from trackfeed.sources.tables import overwrite_table
 
 
 def from_one_table(derive: Callable[[DataFrame], DataFrame], schema: StructType) -> Callable:

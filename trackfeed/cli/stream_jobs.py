@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackfeed import schemas
 from trackfeed.cli import endpoints
+from trackfeed.sources.batch_folder import BatchFolder
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.csv_files import watch_csv_files
-from trackfeed.sources.tables import read_table
-from trackfeed.sources.topics import BatchFolder, KafkaTopic
+from trackfeed.sources.topics import KafkaTopic
 from trackfeed.streaming import arrivals, exports, messages, polling, status
 from trackfeed.streaming.runs import PUBLISH_INTERVAL, StreamRun, batch_bytes, watch_folder
 

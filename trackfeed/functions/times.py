@@ -33,9 +33,9 @@ def epoch_seconds(time: Column | str) -> Column:
     return seconds_between(time_literal(_EPOCH), time)
 
 
-def as_instant(time: Column | str) -> Column:
-    """A UTC time without zone as a zoned timestamp, which watermarks require."""
-    return F.timestamp_seconds(epoch_seconds(time))
+def watermark_time(time: Column | str) -> Column:
+    """A UTC time as a watermark needs it: zoned, and after 1970, or it is late from the start."""
+    return F.timestamp_seconds(F.greatest(epoch_seconds(time), F.lit(1)))
 
 
 def parse_report_time(text: Column | str) -> Column:

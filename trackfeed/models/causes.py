@@ -30,7 +30,7 @@ PLACE_AND_TIME_WORDS = ("near", "at", "between", "outside", "until", "since", "w
 FILLER_WORDS = ("a", "an", "the", "some", "earlier", "on", "in", "of", "with", "to", "is", "are")
 
 _CAUSE = (
-    rf"\b(?i:{'|'.join(CAUSE_CUES)})\s+([\p{{L}}\p{{N}}' -]+?)"
+    rf"(?<![A-Za-z])(?i:{'|'.join(CAUSE_CUES)})\s+([\p{{L}}\p{{N}}' -]+?)"
     rf"(?= +(?:(?i:{'|'.join(PLACE_AND_TIME_WORDS)})\b|\p{{Lu}}\p{{Ll}})|[^\p{{L}}\p{{N}}' -]|\z)"
 )
 

@@ -16,6 +16,7 @@ from trackfeed.functions.times import time_literal
 from trackfeed.models.scores import ModelRun, report_scores
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.joins import join_on, lookup_join
+from trackfeed.operators.partitioning import shuffle_width
 from trackfeed.sources.files import write_folder
 from trackfeed.storage import materialize
 
@@ -42,7 +43,7 @@ def restore_statuses(
 
     held_out = examples.where("NOT earlier")
     collapsed = history.where(has_reason & (F.col("status") == DELAY))
-    reasons = held_out.select("reason").union(collapsed.select("reason")).distinct()
+    reasons = held_out.select("reason").union(collapsed.select("reason"))
     predicted = materialize(predict(reasons, model_folder))
     hits = (F.expr(f"int({name} <=> status)") for name in ("model", "baseline"))
     assessed = lookup_join(held_out, predicted, ["reason"])
@@ -82,19 +83,23 @@ def predict(reasons: DataFrame, folder: str) -> DataFrame:
     text. The shares of a word add up to 1 over its statuses, which is how those are counted.
     """
     weights = reasons.sparkSession.read.parquet(f"{folder}/weights")
-    known_words = F.sum("word_share").over(Window.partitionBy("reason", "variant"))
+    # A text's words carry its digest, since carrying the text would square its length.
+    texts = reasons.repartition(shuffle_width(reasons), "reason").distinct()
+    texts = texts.withColumn("digest", F.unhex(F.sha2("reason", 256)))
+    known_words = F.sum("word_share").over(Window.partitionBy("digest", "variant"))
     choices = (
         F.expr(f"max(if(variant = '{name}', struct(score, status), NULL)).status AS {name}")
         for name in WORD_PATTERNS
     )
-    return (
-        lookup_join(_words(reasons), weights, ["variant", "word"], "left")
-        .groupBy("reason", "variant", "status", "cost_per_word")
+    chosen = (
+        lookup_join(_words(texts).drop("reason"), weights, ["variant", "word"])
+        .groupBy("digest", "variant", "status", "cost_per_word")
         .agg(F.sum("gain").alias("gain"), F.sum("word_share").alias("word_share"))
         .withColumn("score", F.round(F.col("gain") - known_words * F.col("cost_per_word"), 6))
-        .groupBy("reason")
+        .groupBy("digest")
         .agg(*choices)
     )
+    return texts.join(chosen, "digest", "left").drop("digest")
 
 
 def _words(texts: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackfeed.functions.columns import backticked
 from trackfeed.functions.text import NULL_TOKENS, null_if_token, unquoted
 from trackfeed.operators.joins import lookup_join
 
 
 def strip_quotes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove the quote marks around the values of ``columns``; inner ones stay."""
-    return rows.withColumns({name: unquoted(name) for name in columns})
+    return rows.withColumns({name: unquoted(backticked(name)) for name in columns})
 
 
 def null_tokens(
@@ -22,7 +23,7 @@ def null_tokens(
     """Turn ``tokens`` into nulls, by default in every text column."""
     if columns is None:
         columns = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: null_if_token(name, tokens) for name in columns})
+    return rows.withColumns({name: null_if_token(backticked(name), tokens) for name in columns})
 
 
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,8 +18,9 @@ from trackfeed.functions.times import time_literal
 from trackfeed.operators.cleaning import broken_rule
 from trackfeed.operators.sets import new_rows
 from trackfeed.schemas import LOAD_LOG, STATUS_FEED, STATUS_HISTORY
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.journal import Journal
-from trackfeed.sources.tables import Load, append_rows, open_target, read_table, table_journal
+from trackfeed.sources.tables import Load, append_rows, open_target, table_journal
 from trackfeed.storage import local_rows, materialize
 
 # The days on which a report landed are kept as the bits of one positive 64-bit number.

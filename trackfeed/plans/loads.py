@@ -17,6 +17,7 @@ from trackfeed.operators.joins import possible_matches
 from trackfeed.operators.sets import difference, difference_with_repeats
 from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY, STATUS_REPORT
 from trackfeed.session import side_by_side
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.files import store_folder, write_folder
 from trackfeed.sources.tables import (
     ID_COLUMN,
@@ -24,7 +25,6 @@ from trackfeed.sources.tables import (
     append_rows,
     open_target,
     overwrite_table,
-    read_table,
     table_journal,
 )
 from trackfeed.storage import materialize

@@ -24,20 +24,19 @@ from trackfeed.operators.ids import place_in_partition
 from trackfeed.operators.joins import lookup_join
 from trackfeed.operators.sets import difference
 from trackfeed.schemas import LONG, SYNC_FEED, declare
+from trackfeed.sources.catalog import in_partitions, partition_columns, read_table, table_files
 from trackfeed.sources.tables import (
     FILE_COLUMN,
     ID_COLUMN,
     LOAD_TIME_COLUMN,
     complete_stopped_change,
-    in_partitions,
+    empty_partitions,
     overwrite_partitions,
-    partition_columns,
-    read_table,
     rewrite_partitions,
     rewrite_table,
-    table_files,
+    was_loaded_at,
 )
-from trackfeed.storage import local_rows
+from trackfeed.storage import local_rows, materialize
 
 TARGET_FILE_BYTES = 512 * 2**20
 _INT_MAX = 2**31 - 1
@@ -65,23 +64,20 @@ def high_water_marks(
 
 
 def delete_rows(spark: SparkSession, table: str, condition: Column) -> DataFrame:
-    """Delete the rows for which ``condition`` holds, rewriting only the partitions that have any.
-
-    An overwrite cannot empty a single partition, so if one loses all its rows, the whole table is
-    rewritten.
-    """
+    """Delete the rows for which ``condition`` holds, rewriting only partitions that have any."""
     complete_stopped_change(spark, table)
     stored, partition_by = read_table(spark, table), partition_columns(spark, table)
     doomed, kept = stored.where(condition), stored.where(~condition.eqNullSafe(True))
     if doomed.isEmpty():
         return stored
-    if partition_by:
-        touched = doomed.select(*partition_by)
-        survivors = kept.where(in_partitions(touched))
-        if difference(touched, survivors).isEmpty():
-            rewrite_partitions(survivors, table, partition_by)
-            return read_table(spark, table)
-    return rewrite_table(kept, table)
+    if not partition_by:
+        return rewrite_table(kept, table)
+    touched = materialize(doomed.select(*partition_by).distinct())
+    survivors = kept.where(in_partitions(touched))
+    emptied = materialize(difference(touched, survivors))
+    rewrite_partitions(survivors, table, partition_by)
+    empty_partitions(table, emptied)
+    return read_table(spark, table)
 
 
 def purge_junk(
@@ -96,7 +92,7 @@ def roll_back_load(spark: SparkSession, table: str, loaded_at: datetime) -> Data
 
     The load is named by its time rather than as "the last one", so a rerun takes no second load.
     """
-    return delete_rows(spark, table, F.col(LOAD_TIME_COLUMN) == time_literal(loaded_at))
+    return delete_rows(spark, table, was_loaded_at(loaded_at))
 
 
 def repair_repeats(spark: SparkSession, table: str) -> DataFrame:

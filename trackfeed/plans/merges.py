@@ -11,7 +11,8 @@ from trackfeed.operators.cleaning import require
 from trackfeed.operators.dedup import keep_last
 from trackfeed.operators.joins import possible_matches
 from trackfeed.operators.sets import stack
-from trackfeed.sources.tables import in_partitions, open_target, rewrite_partitions, rewrite_table
+from trackfeed.sources.catalog import in_partitions
+from trackfeed.sources.tables import open_target, rewrite_partitions, rewrite_table
 
 ROUTE_KEY = ("line", "route")
 _NEWEST_REPORT = ("event_time", "status", "reason", "delay_time")

@@ -15,10 +15,10 @@ from trackfeed.operators.messages import to_messages
 from trackfeed.plans.loads import new_reports, resumable_load
 from trackfeed.schemas import STATUS_HISTORY, STATUS_REPORT
 from trackfeed.session import side_by_side
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.csv_files import read_csv_texts
 from trackfeed.sources.files import store_folder, write_folder
 from trackfeed.sources.record_stream import RecordStream
-from trackfeed.sources.tables import read_table
 
 _PUBLISHED = [name.lower() for name in PUBLISHED_COLUMNS]
 

@@ -18,7 +18,7 @@ from trackfeed.queries.sql_parts import (
     same_sql,
     unquoted_sql,
 )
-from trackfeed.sources.tables import read_table
+from trackfeed.sources.catalog import read_table
 
 SECOND_LOAD_FROM = date(2025, 1, 6)
 

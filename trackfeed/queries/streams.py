@@ -11,8 +11,9 @@ from trackfeed.operators.ids import high_water_mark
 from trackfeed.plans.topics import MESSAGE_COLUMNS
 from trackfeed.queries.sandbox import Sandbox
 from trackfeed.queries.sql_parts import CLEAN_FEED, REPORT, TIMED, TIMED_FEED, same_sql
-from trackfeed.sources.tables import read_table
-from trackfeed.sources.topics import BatchFolder, FolderTopic
+from trackfeed.sources.batch_folder import BatchFolder
+from trackfeed.sources.catalog import read_table
+from trackfeed.sources.topics import FolderTopic
 from trackfeed.streaming import arrivals, exports, messages, status
 
 

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from trackfeed.storage import unique_name
 
 SESSION_PROFILE = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,15 +70,22 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same catalog whose extra ``settings`` no other thread can see or undo."""
+@contextmanager
+def in_private_session(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """``rows`` in a copy of their session, with ``settings`` that no other thread can undo."""
+    spark = rows.sparkSession
     session = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             session.conf.set(key, value)
     session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
     session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
-    return session
+    view = unique_name("rows")
+    rows.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

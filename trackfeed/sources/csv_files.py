@@ -53,18 +53,21 @@ def write_csv_texts(texts: DataFrame, folder: str) -> None:
     make_folder(texts.sparkSession, folder)
     location = qualified(texts.sparkSession, folder)
 
-    def write_files(rows: Iterator) -> None:
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = task_filesystem(location)
-        for file_name, csv_text in rows:
-            if "/" in file_name:
-                raise ValueError(f"{file_name!r} is not a plain file name")
-            # Readers skip names that start with a dot, so a lost task leaves no half file.
-            hidden = f"{path}/.{unique_name('landing')}"
-            with filesystem.open_output_stream(hidden, compression=None) as file:
-                file.write(csv_text.encode())
-            filesystem.move(hidden, f"{path}/{file_name}")
-
-    texts.select("file_name", "csv_text").foreachPartition(write_files)
+        for batch in batches:
+            for file_name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
+                if "/" in file_name:
+                    raise ValueError(f"{file_name!r} is not a plain file name")
+                # Readers skip names that start with a dot, so a lost task leaves no half file.
+                hidden = f"{path}/.{unique_name('landing')}"
+                with filesystem.open_output_stream(hidden, compression=None) as file:
+                    file.write(text.as_buffer())
+                filesystem.move(hidden, f"{path}/{file_name}")
+            yield batch.select(["file_name"])
+
+    written = texts.select("file_name", "csv_text").mapInArrow(write_files, "file_name string")
+    written.write.format("noop").mode("append").save()
 
 
 def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:

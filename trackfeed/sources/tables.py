@@ -1,4 +1,4 @@
-"""Catalog tables: checked reads, and writes that survive a stop.
+"""Writes to catalog tables that survive a stop.
 
 Plain Parquet and Hive tables have no transactions. A change that must not be left half done is
 therefore staged in the table's journal first, and whichever job next opens the table for writing
@@ -10,25 +10,28 @@ from __future__ import annotations
 import logging
 import secrets
 from collections.abc import Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
-from functools import reduce
-from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackfeed.functions.columns import backticked
-from trackfeed.functions.times import time_literal
-from trackfeed.operators.conform import SchemaMismatch, conform
+from trackfeed.functions.times import seconds_between, time_literal
+from trackfeed.operators.conform import conform
 from trackfeed.operators.ids import high_water_mark, ids_from_places, with_places
-from trackfeed.schemas import BINARY_FILE, declare
-from trackfeed.session import private_session
+from trackfeed.operators.sets import difference
+from trackfeed.session import in_private_session, using_settings
+from trackfeed.sources.catalog import (
+    check_columns,
+    check_partitioning,
+    partition_columns,
+    read_table,
+    recover_partitions,
+    table_detail,
+)
 from trackfeed.sources.journal import Change, Journal
-from trackfeed.storage import unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -37,13 +40,6 @@ LOAD_TIME_COLUMN = "ingestion_timestamp"
 FILE_COLUMN = "_file"
 
 
-def read_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
-    """The table's current rows, projected onto ``schema`` if one is declared."""
-    spark.catalog.refreshTable(name)
-    rows = spark.table(name)
-    return rows if schema is None else conform(rows, schema)
-
-
 def open_target(
     spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -58,7 +54,7 @@ def open_target(
     else:
         _create_table(spark, name, schema, partition_by)
     stored = read_table(spark, name)
-    _check_columns(name, stored.schema, schema)
+    check_columns(name, stored.schema, schema)
     return conform(stored, schema)
 
 
@@ -78,7 +74,7 @@ def overwrite_table(rows: DataFrame, name: str) -> DataFrame:
 def overwrite_partitions(rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions in which ``rows`` fall, and no other; ``rows`` come from elsewhere."""
     open_target(rows.sparkSession, name, rows.schema, partition_by)
-    _check_partitioning(rows.sparkSession, name, partition_by)
+    check_partitioning(rows.sparkSession, name, partition_by)
     _overwrite(rows, name, "dynamic")
 
 
@@ -102,10 +98,22 @@ def rewrite_partitions(
     With ``files``, an extra ``FILE_COLUMN`` of ``rows`` says which of that many tasks writes a row,
     and so decides how many files each partition gets.
     """
-    _check_partitioning(rows.sparkSession, name, partition_by)
+    check_partitioning(rows.sparkSession, name, partition_by)
     _stage_and_apply(rows, name, overwrite={"mode": "dynamic", "files": files})
 
 
+def empty_partitions(name: str, partitions: DataFrame) -> None:
+    """Remove all rows of the ``partitions``, of which each row gives the values of one."""
+    spark = partitions.sparkSession
+    spec = ", ".join(f"{backticked(key)} = :p{n}" for n, key in enumerate(partitions.columns))
+    nulls = ", ".join(["NULL"] * (len(spark.table(name).columns) - len(partitions.columns)))
+    for values in partitions.collect():
+        spark.sql(
+            f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) SELECT {nulls} WHERE false",
+            args={"name": name, **{f"p{n}": value for n, value in enumerate(values)}},
+        )
+
+
 @dataclass(frozen=True)
 class Load:
     """One numbered append: its rows take the ids after ``mark`` and the time ``loaded_at``."""
@@ -141,10 +149,17 @@ class Load:
 
     def stored_rows(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """This load's rows, read back from the table."""
-        return read_table(spark, self.table, schema).where(
-            (F.col(ID_COLUMN) > self.mark)
-            & (F.col(LOAD_TIME_COLUMN) == time_literal(self.loaded_at))
-        )
+        stored = read_table(spark, self.table, schema)
+        return stored.where((F.col(ID_COLUMN) > self.mark) & was_loaded_at(self.loaded_at))
+
+
+def was_loaded_at(time: datetime | str) -> Column:
+    """Whether a row belongs to the load that ran at ``time``.
+
+    A plain equality would reach the ORC reader, which skips matching files if the time has
+    microseconds.
+    """
+    return seconds_between(time_literal(time), LOAD_TIME_COLUMN) == 0
 
 
 def table_journal(spark: SparkSession, name: str, job: str = "table") -> Journal:
@@ -166,52 +181,6 @@ def complete_stopped_change(spark: SparkSession, name: str) -> None:
         journal.finish()
 
 
-def recover_partitions(spark: SparkSession, name: str) -> None:
-    """Enter in the catalog the partitions whose files a stopped append wrote, so that they count.
-
-    Spark refuses this for tables that cannot have any: unpartitioned and transactional ones.
-    """
-    with suppress(AnalysisException):
-        spark.catalog.recoverPartitions(name)
-
-
-def partition_columns(spark: SparkSession, name: str) -> list[str]:
-    """The columns by which the table is partitioned."""
-    described = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", args={"name": name}).collect()
-    lines = [row.col_name for row in described]
-    if "# Partition Information" not in lines:
-        return []
-    section = lines[lines.index("# Partition Information") :]
-    return [line for line in section if line and not line.startswith("#")]
-
-
-def in_partitions(values: DataFrame) -> Column | None:
-    """A pruning filter: each partition column has one of its ``values``, which may be null.
-
-    One row per distinct partition is collected. The result is None if there is none.
-    """
-    partitions = values.distinct().collect()
-    filters = []
-    for name, listed in zip(values.columns, map(set, zip(*partitions))):
-        is_listed = F.col(name).isin(sorted(listed - {None}))
-        filters.append(is_listed | F.isnull(name) if None in listed else is_listed)
-    return reduce(and_, filters) if filters else None
-
-
-def table_files(spark: SparkSession, name: str) -> DataFrame:
-    """The ``path``, ``length`` and partition values of the table's files; none is opened."""
-    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
-    location = [row.data_type for row in described.collect() if row.col_name == "Location"][-1]
-    stored = read_table(spark, name)
-    schema = declare(*BINARY_FILE, *(stored.schema[key] for key in partition_columns(spark, name)))
-    # Spark takes declared columns for partition columns only if it finds a partition.
-    if stored.isEmpty():
-        files = local_rows(spark, [], schema)
-    else:
-        files = spark.read.format("binaryFile").schema(schema).load(location)
-    return files.drop("modificationTime", "content")
-
-
 def _create_table(
     spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str]
 ) -> None:
@@ -252,26 +221,29 @@ def _append_staged(staged: DataFrame, name: str, load: Load, resumed: bool) -> N
 
 
 def _overwrite(rows: DataFrame, name: str, mode: str, files: int | None = None) -> None:
-    spark = rows.sparkSession
-    partition_by = partition_columns(spark, name)
-    if files:
-        rows = rows.repartitionById(files, FILE_COLUMN).drop(FILE_COLUMN)
-    else:
-        rows = _clustered(rows, partition_by)
+    def write(bound: DataFrame) -> None:
+        if files:
+            placed = bound.repartitionById(files, FILE_COLUMN).drop(FILE_COLUMN)
+        else:
+            placed = _clustered(bound, partition_by)
+        _insert(placed, name, overwrite=True)
+
+    partition_by = partition_columns(rows.sparkSession, name)
     if not partition_by:
-        _insert(rows, name, overwrite=True)
+        write(rows)
         return
     # For catalog tables the overwrite mode is a session setting, and the wrong one drops
-    # partitions. It is therefore set in a session that nothing else uses.
-    session = private_session(spark, {"spark.sql.sources.partitionOverwriteMode": mode})
-    view = unique_name("rows")
-    rows.createGlobalTempView(view)
-    try:
-        shared_views = spark.conf.get("spark.sql.globalTempDatabase")
-        _insert(session.table(f"{shared_views}.{view}"), name, overwrite=True)
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-    spark.catalog.refreshTable(name)
+    # partitions. Rebalancing needs adaptive execution, which stateful streams switch off.
+    settings = {
+        "spark.sql.sources.partitionOverwriteMode": mode,
+        "spark.sql.adaptive.enabled": "true",
+    }
+    with in_private_session(rows, settings) as private_rows:
+        write(private_rows)
+    stored = read_table(rows.sparkSession, name)
+    if mode == "static" and table_detail(rows.sparkSession, name, "Provider") == "hive":
+        # Hive tables ignore the mode, and keep every partition that got no rows.
+        empty_partitions(name, difference(stored.select(*partition_by), rows))
 
 
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -282,31 +254,9 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def _insert(rows: DataFrame, name: str, overwrite: bool = False) -> None:
     spark = rows.sparkSession
     stored_schema = spark.table(name).schema
-    _check_columns(name, stored_schema, rows.schema)
+    check_columns(name, stored_schema, rows.schema)
     # A killed write leaves its finished tasks in the table's "_temporary/<attempt>" folder, and
     # Hadoop would commit them along with the next write that has the same attempt number.
-    spark.conf.set("mapreduce.job.application.attempt.id", str(secrets.randbits(31)))
-    conform(rows, stored_schema).write.insertInto(name, overwrite=overwrite)
-
-
-def _check_partitioning(spark: SparkSession, name: str, partition_by: Sequence[str]) -> None:
-    # Replacing partitions of another layout would take rows with it that nobody meant to replace.
-    stored = partition_columns(spark, name)
-    if {column.lower() for column in stored} != {column.lower() for column in partition_by}:
-        raise SchemaMismatch(f"{name} is partitioned by {stored}, not by {list(partition_by)}")
-
-
-def _check_columns(name: str, stored: StructType, offered: StructType) -> None:
-    def described(schema: StructType) -> set[str]:
-        # Hive has a single timestamp type, so the two kinds are not told apart.
-        return {
-            f"{field.name.lower()} {field.dataType.simpleString().removesuffix('_ntz')}"
-            for field in schema
-        }
-
-    has, needs = described(stored), described(offered)
-    if has != needs:
-        raise SchemaMismatch(
-            f"the columns of {name} differ from the output's: it lacks {sorted(needs - has)}"
-            f" and has {sorted(has - needs)} besides"
-        )
+    attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+    with using_settings(spark, attempt):
+        conform(rows, stored_schema).write.insertInto(name, overwrite=overwrite)

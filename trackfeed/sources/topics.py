@@ -1,4 +1,4 @@
-"""Where streaming jobs put each micro-batch: a Kafka topic, or a folder."""
+"""Message topics: Kafka, or a folder standing in for it."""
 
 from __future__ import annotations
 
@@ -7,42 +7,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trackfeed.functions.times import in_utc
-from trackfeed.schemas import LONG, declare
-from trackfeed.storage import make_folder, read_note, write_note
-
-
-@dataclass(frozen=True)
-class BatchFolder:
-    """A Parquet table with one partition per micro-batch, which a replay simply writes again."""
-
-    folder: str
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored."""
-        self._claim(rows.sparkSession)
-        partition = f"{self.folder}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(partition)
-        return rows.sparkSession.read.schema(rows.schema).parquet(partition)
-
-    def read(self, spark: SparkSession, schema: StructType, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` a given one."""
-        make_folder(spark, self.folder)
-        rows = spark.read.schema(declare(*schema, batch_id=LONG)).parquet(self.folder)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.drop("batch_id")
-
-    def _claim(self, spark: SparkSession) -> None:
-        """Refuse a stream with another checkpoint, whose batch numbers would replace these."""
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-        owner = read_note(spark, f"{self.folder}/_stream")
-        if not owner:
-            write_note(spark, f"{self.folder}/_stream", stream_id)
-        elif owner != stream_id:
-            raise ValueError(f"{self.folder} holds the batches of a stream with another checkpoint")
+from trackfeed.schemas import LONG
+from trackfeed.sources.batch_folder import BatchFolder
 
 
 @dataclass(frozen=True)

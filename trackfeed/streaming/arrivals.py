@@ -14,8 +14,9 @@ from trackfeed.operators.cleaning import require
 from trackfeed.operators.sequences import with_previous
 from trackfeed.plans.merges import merge_latest
 from trackfeed.schemas import LONG, TIME, declare
+from trackfeed.sources.batch_folder import BatchFolder
 from trackfeed.sources.tables import open_target
-from trackfeed.sources.topics import BatchFolder, Topic
+from trackfeed.sources.topics import Topic
 from trackfeed.streaming.runs import StreamRun, computed_once
 from trackfeed.streaming.state import KeyedMemory, first_sightings
 

@@ -10,7 +10,7 @@ from trackfeed.feeds.exports import read_records
 from trackfeed.operators.dedup import keep_first
 from trackfeed.operators.joins import join_on, lookup_join, possible_matches
 from trackfeed.schemas import CSV_FILE_LOG
-from trackfeed.sources.topics import BatchFolder
+from trackfeed.sources.batch_folder import BatchFolder
 from trackfeed.streaming.runs import StreamRun, computed_once
 
 

@@ -14,13 +14,8 @@ from trackfeed.operators.sequences import with_previous
 from trackfeed.operators.sets import new_rows
 from trackfeed.plans.topics import MESSAGE_COLUMNS
 from trackfeed.schemas import ARRIVALS, LONG, TEXT, declare
-from trackfeed.sources.tables import (
-    append_rows,
-    in_partitions,
-    open_target,
-    read_table,
-    recover_partitions,
-)
+from trackfeed.sources.catalog import in_partitions, read_table, recover_partitions
+from trackfeed.sources.tables import append_rows, open_target
 from trackfeed.sources.topics import Topic
 from trackfeed.streaming.runs import StreamRun, computed_once
 from trackfeed.streaming.state import KeyedMemory
