@@ -1,4 +1,4 @@
-"""Helpers for comparing results."""
+"""Helpers for building rows, stopping jobs and comparing results."""
 
 from collections import Counter
 from contextlib import contextmanager
@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from trackfeed.cli.parser import build_parser, run_job
 from trackfeed.queries.sandbox import SNAPSHOT_TABLES
 from trackfeed.sources.tables import append_rows
 from trackfeed.storage import local_rows
@@ -56,6 +57,12 @@ def feed_row(route, landed_at=NOON, **values):
     return 1, *report(route, **values), landed_at
 
 
+def run_command(spark, job, **options):
+    """Run a job as the command line would."""
+    flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
+    run_job(spark, build_parser().parse_args([job, *flags]))
+
+
 def plan_of(rows):
     """The physical plan of a DataFrame as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

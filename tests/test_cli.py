@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import NOON, feed_row, frame, report, stored_table, tuples
+from tests.support import NOON, feed_row, frame, report, run_command, stored_table, tuples
 from trackfeed.cli import endpoints
-from trackfeed.cli.parser import JOBS, build_parser, run_job
+from trackfeed.cli.parser import JOBS
 from trackfeed.schemas import CSV_FILE_LOG, STATUS_FEED, SYNC_FEED, TIMED_REPORT
 from trackfeed.session import using_settings
 from trackfeed.sources.batch_folder import BatchFolder
@@ -18,11 +18,6 @@ from trackfeed.sources.database import SETTINGS_PREFIX
 from trackfeed.sources.topics import KafkaTopic
 
 
-def run(spark, job, **options):
-    flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
-    run_job(spark, build_parser().parse_args([job, *flags]))
-
-
 def test_help_lists_every_job():
     shown = subprocess.run(
         [sys.executable, "-m", "trackfeed", "--help"],
@@ -39,15 +34,15 @@ def test_options_are_typed_and_may_have_defaults(spark, box):
     source = stored_table(box, "feed", [feed_row("A")], STATUS_FEED)
     tables = {"source": source, "target": box.table("history"), "log_table": box.table("log")}
     for before, loaded in {"2025-01-01": 0, "2025-01-02": 1}.items():
-        run(spark, "backfill", **tables, before=before)
+        run_command(spark, "backfill", **tables, before=before)
         assert read_table(spark, box.table("log")).count() == loaded
     with pytest.raises(SystemExit):
-        run(spark, "backfill", source=source)
+        run_command(spark, "backfill", source=source)
 
 
 def test_report_is_stored_as_a_table(spark, box):
     source = stored_table(box, "feed", [feed_row("A")], STATUS_FEED)
-    run(spark, "daily-line-report", source=source, output=box.table("daily"))
+    run_command(spark, "daily-line-report", source=source, output=box.table("daily"))
     assert tuples(spark.table(box.table("daily"))) == [(NOON.date(), "Red", 1, 1, 1.0, 5.0)]
 
 
@@ -56,9 +51,9 @@ def test_sync_takes_its_database_from_the_settings(spark, box):
     options = {"source": source, "mirror": box.table("mirror"), "quarantine": box.path("rejects")}
     with box.database_table(frame(spark, [], TIMED_REPORT)) as table:
         with pytest.raises(ValueError, match=SETTINGS_PREFIX):
-            run(spark, "sync", table=table.name, **options)
+            run_command(spark, "sync", table=table.name, **options)
         with using_settings(spark, {f"{SETTINGS_PREFIX}url": table.database.url}):
-            run(spark, "sync", table=table.name, **options)
+            run_command(spark, "sync", table=table.name, **options)
         assert table.count() == 1
 
 
@@ -66,7 +61,7 @@ def test_stream_run_once_picks_up_only_new_files(spark, box, tmp_path):
     folders = {name: box.path(name) for name in ("records", "file_log", "checkpoint")}
     for name in ("first.csv", "again.csv"):
         (tmp_path / name).write_text('Line,Reason\nRed,"two\nlines"\n')
-        run(spark, "stream-load-exports", input_folder=tmp_path, interval="once", **folders)
+        run_command(spark, "stream-load-exports", input_folder=tmp_path, interval="once", **folders)
     log = BatchFolder(folders["file_log"]).read(spark, CSV_FILE_LOG)
     first, again = log.orderBy("duplicate_of").collect()
     assert (first.records_loaded, again.records_loaded) == (1, 0)

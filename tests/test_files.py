@@ -1,5 +1,6 @@
 """Folders of files: large CSV files, reruns, and the versioned table."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,13 @@ def test_delimited_files_with_different_headers_fail_the_read(spark, tmp_path):
         read_folder(spark, str(tmp_path), "csv").collect()
 
 
+def test_delimited_files_keep_every_mix_of_special_characters(spark, tmp_path):
+    texts = ["".join(letters) for letters in product('\r\n\0\ufeff"\\,\t #a', repeat=3)]
+    rows = frame(spark, [(text, text) for text in texts], "first string, last string")
+    copies = conversion.export_formats(rows, str(tmp_path), ["csv", "tsv"])
+    assert_same_rows(copies.drop("format"), tuples(rows) * 2)
+
+
 def test_second_export_replaces_the_first_and_loses_no_row_as_a_header(spark, tmp_path):
     rows = spark.range(0, 6, 1, 2)
     conversion.export_formats(spark.range(100, 103), str(tmp_path), ["tsv", "json"])

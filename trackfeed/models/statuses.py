@@ -84,8 +84,8 @@ def predict(reasons: DataFrame, folder: str) -> DataFrame:
     """
     weights = reasons.sparkSession.read.parquet(f"{folder}/weights")
     # A text's words carry its digest, since carrying the text would square its length.
-    texts = reasons.repartition(shuffle_width(reasons), "reason").distinct()
-    texts = texts.withColumn("digest", F.unhex(F.sha2("reason", 256)))
+    texts = reasons.distinct().withColumn("digest", F.unhex(F.sha2("reason", 256)))
+    texts = texts.repartition(shuffle_width(texts), "digest")
     known_words = F.sum("word_share").over(Window.partitionBy("digest", "variant"))
     choices = (
         F.expr(f"max(if(variant = '{name}', struct(score, status), NULL)).status AS {name}")

@@ -15,6 +15,8 @@ _MICROSECONDS = {
 _RFC_4180 = {
     "header": "true",
     "escape": '"',
+    # This one defaults to the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
