@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, tuples
+from tests.support import NOON, feed_row, frame, plan_of, report, tuples
 from trackfeed.operators import joins, sets
 from trackfeed.operators.partitioning import spread
 from trackfeed.plans import loads
 from trackfeed.plans import reports as report_plans
 from trackfeed.queries import audits, estimates, polls, publishing, reports, rows
+from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY
 from trackfeed.session import using_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -49,6 +50,14 @@ def test_new_reports_take_one_shuffle_and_filter_in_the_scan(box):
     assert "landed_at" not in plan and "record_id" not in plan
 
 
+def test_small_feed_is_compared_with_only_its_minutes_of_the_target(spark):
+    history = [(n, *report("old", time=f"01/01/2025 12:{n:02}"), NOON) for n in range(60)]
+    feed = frame(spark, [feed_row("old", time="'01/01/2025 12:07'"), feed_row("new")], STATUS_FEED)
+    new = loads.new_reports(feed, frame(spark, history, STATUS_HISTORY))
+    assert "LeftSemi" in plan_of(new)
+    assert tuples(new) == [report("new", "Delay")]
+
+
 def test_daily_report_has_no_window_or_join(box):
     plan = plan_of(report_plans.daily_line_report(box.read("status_feed")))
     assert "Window" not in plan and "Join" not in plan

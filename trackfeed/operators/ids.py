@@ -58,6 +58,7 @@ def ids_from_places(stored: DataFrame, column: str, mark: int) -> tuple[DataFram
     partition = F.shiftright(_PLACE, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    # One text literal reaches the JVM in one call, where a list would take a call per partition.
     first_ids = ",".join(map(str, accumulate(in_order, initial=mark + 1)))
     first_id = F.split(F.lit(first_ids), ",").cast("array<bigint>")[partition]
     row_id = first_id + place_in_partition(F.col(_PLACE))

@@ -83,6 +83,15 @@ def lookup_add(
     return joined.withColumn(result, F.try_add(value, F.zeroifnull("_amount"))).drop("_amount")
 
 
+def is_much_smaller(batch: DataFrame, stored: DataFrame) -> bool:
+    """Whether Spark expects ``batch`` to have under half the bytes of ``stored``; no job is run."""
+
+    def estimated_bytes(rows: DataFrame) -> int:
+        return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    return 2 * estimated_bytes(batch) < estimated_bytes(stored)
+
+
 def possible_matches(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

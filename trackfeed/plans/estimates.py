@@ -42,19 +42,14 @@ def wait_quantiles(
     arrivals: DataFrame, quantiles: Mapping[str, float] = WAIT_QUANTILES
 ) -> DataFrame:
     """Per line, the number of non-negative predicted waits and estimates of their quantiles."""
-    sketches = (
-        arrivals.where("time_to_station >= 0")
-        .groupBy("line_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.kll_sketch_agg_bigint("time_to_station", QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
-    )
+    build = F.kll_sketch_agg_bigint("time_to_station", QUANTILE_SKETCH_SIZE)
+    merge = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    sketches = summarize(arrivals.where("time_to_station >= 0"), ["line_name"], build, merge)
     estimates = (
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name)
         for name, rank in quantiles.items()
     )
-    return sketches.select("line_name", "n", *estimates)
+    return sketches.select("line_name", F.kll_sketch_get_n_bigint("sketch").alias("n"), *estimates)
 
 
 def frequent_reasons(feed: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:

@@ -13,7 +13,7 @@ from trackfeed.feeds.status import REPORT_COLUMNS, clean_feed, collapse_status,
 from trackfeed.functions.times import parse_report_time
 from trackfeed.operators.cleaning import reject_literals, require, strip_quotes
 from trackfeed.operators.ids import assign_sparse_ids, high_water_mark
-from trackfeed.operators.joins import possible_matches
+from trackfeed.operators.joins import is_much_smaller, possible_matches
 from trackfeed.operators.sets import difference, difference_with_repeats
 from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY, STATUS_REPORT
 from trackfeed.session import side_by_side
@@ -38,26 +38,23 @@ def incremental_load(spark: SparkSession, source: str, target: str) -> DataFrame
     return load_new_reports(read_table(spark, source, STATUS_REPORT), target)
 
 
-def load_new_reports(feed: DataFrame, target: str, small_batch: bool = False) -> DataFrame:
-    """:func:`incremental_load` for raw rows from anywhere.
-
-    Set ``small_batch`` when ``feed`` covers far less time than the target: only the target's
-    reports of the same minutes are then shuffled.
-    """
+def load_new_reports(feed: DataFrame, target: str) -> DataFrame:
+    """:func:`incremental_load` for raw rows from anywhere."""
     stored = open_target(feed.sparkSession, target, STATUS_HISTORY)
     load = Load.following(target, stored)
-    load.append(new_reports(feed, stored, small_batch))
+    load.append(new_reports(feed, stored))
     return load.stored_rows(feed.sparkSession, STATUS_HISTORY)
 
 
-def new_reports(feed: DataFrame, stored: DataFrame, small_batch: bool = False) -> DataFrame:
+def new_reports(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct cleaned, two-valued reports of ``feed`` that are not ``stored``.
 
     Both sides are recoded before comparing. Otherwise a report stored as 'Delay' would look new
-    each time the feed offered it again as 'Halted'.
+    each time the feed offered it again as 'Halted'. Of a table far larger than the feed, only the
+    reports of the feed's minutes are shuffled.
     """
     reports = collapse_status(clean_feed(feed)).select(*REPORT_COLUMNS)
-    if small_batch:
+    if is_much_smaller(feed, stored):
         stored = possible_matches(stored, reports, ["timedetails"])
     return difference(reports, collapse_status(stored))
 
@@ -120,7 +117,10 @@ def full_refresh(
 
 
 def append_by_day(feed: DataFrame, target: str) -> None:
-    """Append cleaned rows to a table partitioned by report date; late rows join their own day."""
+    """Append cleaned rows to a table partitioned by report date; late rows join their own day.
+
+    The rows carry no mark of their load, so offer each only once: a repeated call repeats them.
+    """
     event_date = F.to_date(parse_report_time("timedetails"))
     append_rows(clean_feed(feed).withColumn("event_date", event_date), target, ["event_date"])
 
