@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import NOON, assert_same_rows, dying_at, frame, report, stored_table, tuples
 from trackfeed.feeds.status import with_event_date
 from trackfeed.operators.conform import SchemaMismatch
-from trackfeed.plans import maintenance, merges
+from trackfeed.plans import compaction, maintenance, merges
 from trackfeed.schemas import STATUS_HISTORY, SYNC_FEED, TIMED_REPORT
 from trackfeed.sources.catalog import read_table, table_files
 from trackfeed.sources.tables import append_rows, overwrite_table
@@ -113,26 +113,34 @@ class TestCompaction:
         allowed = dict(tuples(table_files(spark, table).groupBy("day").agg(needed)))
         rows = tuples(spark.table(table))
 
-        assert_same_rows(maintenance.compact_files(spark, table, self.FILE_BYTES), rows)
+        assert_same_rows(compaction.compact_files(spark, table, self.FILE_BYTES), rows)
         files = Counter(day for (day,) in tuples(table_files(spark, table).select("day")))
         assert files[None] == 1 and 1 < files[date(2025, 1, 1)] <= allowed[date(2025, 1, 1)] < 8
 
         compacted = files_of(spark, table)
-        maintenance.compact_files(spark, table, self.FILE_BYTES)
+        compaction.compact_files(spark, table, self.FILE_BYTES)
         assert files_of(spark, table) == compacted
 
     def test_survives_a_stop(self, spark, table):
         rows = tuples(spark.table(table))
         with dying_at(INSERT, emptying(spark, table)):
-            maintenance.compact_files(spark, table)
-        assert_same_rows(maintenance.compact_files(spark, table), rows)
+            compaction.compact_files(spark, table)
+        assert_same_rows(compaction.compact_files(spark, table), rows)
         assert len(files_of(spark, table)) == 2
 
 
+def test_compaction_goes_on_while_the_files_shrink(spark, box):
+    table = box.table("repetitive")
+    spark.range(0, 20_000, 1, 20).select(F.lit("same").alias("text")).write.saveAsTable(table)
+    quarter = table_files(spark, table).agg(F.sum("length")).first()[0] // 4
+    assert compaction.compact_files(spark, table, quarter).count() == 20_000
+    assert len(files_of(spark, table)) == 1
+
+
 def test_table_without_partitions_is_compacted_as_a_whole(spark, box):
     for row in GOOD:
         table = stored_table(box, "history", [row], STATUS_HISTORY)
-    assert_same_rows(maintenance.compact_files(spark, table), GOOD)
+    assert_same_rows(compaction.compact_files(spark, table), GOOD)
     assert len(files_of(spark, table)) == 1
 
 

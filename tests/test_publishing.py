@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import assert_same_rows, duckdb_rows, frame, tuples
+from tests.support import NOON, assert_same_rows, duckdb_rows, frame, tuples
 from trackfeed.feeds.predictions import decode_messages
 from trackfeed.plans import publishing
 from trackfeed.queries.publishing import replay_arrivals_to_topic
-from trackfeed.schemas import ARRIVALS
+from trackfeed.schemas import ARRIVALS, TOPIC_MESSAGES
+from trackfeed.session import using_settings
 from trackfeed.sources.record_stream import RecordStream, read_recorded, recorded_stream
 from trackfeed.sources.topics import KafkaTopic
+from trackfeed.streaming.runs import StreamRun
 
 RECORD = "partition_key string, data string"
 
@@ -83,3 +85,19 @@ def test_kafka_gets_key_and_value_in_each_keys_order(spark, tmp_path):
     topic.publish(frame(spark, rows, "n int, id string, text string"), 0, "id", "text", ["n"])
     lines = [line for file in Path(tmp_path).glob("*.json") for line in file.read_text().split()]
     assert list(map(json.loads, lines)) == [{"key": "k", "value": value} for value in "123"]
+
+
+def test_kafka_records_are_read_as_topic_messages(spark, box):
+    # Parquet files with the connector's columns stand in for a made-up broker.
+    spark.sql(
+        "SELECT binary('7') AS key, binary('é') AS value, 3 AS partition, 9L AS offset,"
+        " TIMESTAMP '2025-01-01 12:00:00Z' AS timestamp"
+    ).write.parquet(box.path("records"))
+    topic = KafkaTopic("broker.invalid:9092", "arrivals", {"path": box.path("records")}, "parquet")
+    with using_settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
+        messages = topic.subscribe(spark)
+    received = []
+    run = StreamRun(box.path("checkpoint"), interval=None)
+    run.start(messages, lambda batch, _: received.extend(tuples(batch))).awaitTermination()
+    assert messages.schema == TOPIC_MESSAGES
+    assert received == [(9, 3, NOON, "7", "é")]

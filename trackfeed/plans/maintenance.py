@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, datetime
 from functools import reduce
 
@@ -20,13 +20,10 @@ from trackfeed.feeds.status import (
 from trackfeed.functions.times import time_literal
 from trackfeed.operators.cleaning import strip_quotes
 from trackfeed.operators.dedup import keep_first
-from trackfeed.operators.ids import place_in_partition
-from trackfeed.operators.joins import lookup_join
 from trackfeed.operators.sets import difference
-from trackfeed.schemas import LONG, SYNC_FEED, declare
-from trackfeed.sources.catalog import in_partitions, partition_columns, read_table, table_files
+from trackfeed.schemas import SYNC_FEED
+from trackfeed.sources.catalog import in_partitions, partition_columns, read_table
 from trackfeed.sources.tables import (
-    FILE_COLUMN,
     ID_COLUMN,
     LOAD_TIME_COLUMN,
     complete_stopped_change,
@@ -36,11 +33,9 @@ from trackfeed.sources.tables import (
     rewrite_table,
     was_loaded_at,
 )
-from trackfeed.storage import local_rows, materialize
+from trackfeed.storage import materialize
 
-TARGET_FILE_BYTES = 512 * 2**20
 _INT_MAX = 2**31 - 1
-_RUN_BITS = 10
 
 
 def high_water_marks(
@@ -114,44 +109,3 @@ def restate_days(spark: SparkSession, source: str, target: str, since: date) ->
     batch = with_event_date(reports.where(F.col("event_time") >= time_literal(since)))
     overwrite_partitions(batch, target, ["event_date"])
     return read_table(spark, target, batch.schema)
-
-
-def compact_files(
-    spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
-    """Rewrite the partitions that have more files than their bytes need at ``file_bytes`` each."""
-    complete_stopped_change(spark, table)
-    partition_by = partition_columns(spark, table)
-    layout, files = _compact_layout(table_files(spark, table), partition_by, file_bytes)
-    if files:
-        stored = read_table(spark, table)
-        if partition_by:
-            stored = stored.where(in_partitions(layout.select(*partition_by)))
-        # Rows move in the runs in which they were read, which keeps them as compressible as they
-        # were and deals even identical rows out to the new files in turn.
-        run = F.shiftright(place_in_partition(F.monotonically_increasing_id()), _RUN_BITS)
-        rows = stored.withColumn("_turn", F.spark_partition_id() + run)
-        file = F.pmod("_turn", F.lit(files))
-        if partition_by:
-            rows = lookup_join(rows, layout, partition_by, nulls_match=True)
-            file = F.col("_first_file") + F.pmod("_turn", "_files")
-        placed = rows.select(*stored.columns, file.cast("int").alias(FILE_COLUMN))
-        rewrite_partitions(placed, table, partition_by, files)
-    return read_table(spark, table)
-
-
-def _compact_layout(
-    files: DataFrame, partition_by: Sequence[str], file_bytes: int
-) -> tuple[DataFrame, int]:
-    """Each crowded partition with its new ``_files`` from ``_first_file`` on, and their total."""
-    crowded = (
-        files.groupBy(*partition_by)
-        .agg(F.count("*").alias("_now"), F.ceil(F.sum("length") / file_bytes).alias("_files"))
-        .where("_now > _files AND _files > 0")
-        .select(*partition_by, "_files")
-    )
-    layout, total = [], 0
-    for partition in crowded.collect():
-        layout.append({**partition.asDict(), "_first_file": total})
-        total += partition["_files"]
-    return local_rows(files.sparkSession, layout, declare(*crowded.schema, _first_file=LONG)), total

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfeed.feeds.status import prepare_sync_feed, with_event_date
-from trackfeed.plans import maintenance, merges
+from trackfeed.plans import compaction, maintenance, merges
 from trackfeed.queries.sandbox import Sandbox
 from trackfeed.queries.sql_parts import PREPARED_SYNC_FEED, RECODED, REPORT, TIMED, UNQUOTED
 from trackfeed.sources.tables import append_rows
@@ -105,7 +105,7 @@ def compact_target_files(spark: SparkSession, data_dir: str) -> DataFrame:
     history = box.read("status_history").withColumn("load_date", F.to_date("ingestion_timestamp"))
     writers = SMALL_FILES_PER_DAY * max(1, history.rdd.getNumPartitions())
     history.repartition(writers).write.saveAsTable(target, "parquet", partitionBy="load_date")
-    return maintenance.compact_files(spark, target)
+    return compaction.compact_files(spark, target)
 
 
 _LATEST_PER_ROUTE = """
