@@ -13,7 +13,7 @@ from tests.support import NOON, assert_same_rows, frame, plan_of, tuples
 from trackfeed.functions.shards import shard_of
 from trackfeed.functions.text import null_if_token, unquoted, whole_number
 from trackfeed.functions.times import parse_loose_time, parse_report_time, parse_utc_time
-from trackfeed.operators import cleaning, dedup, graphs, ids, joins, sequences, sets
+from trackfeed.operators import cleaning, dedup, graphs, ids, joins, narrowing, sequences, sets
 from trackfeed.operators.conform import SchemaMismatch, conform
 from trackfeed.operators.messages import to_messages
 from trackfeed.schemas import INT, LONG, TEXT, declare
@@ -114,11 +114,17 @@ def test_unordered_ids_skip_empty_partitions(spark):
 def test_possible_matches_narrows_only_for_a_small_batch(spark):
     stored = frame(spark, [(1, "a"), (2, None), (3, "c")], PAIR)
     batch = frame(spark, [(9, "a"), (9, None)], PAIR)
-    assert_same_rows(joins.possible_matches(stored, batch, ["text"]), [(1, "a"), (2, None)])
-    whole = joins.possible_matches(stored, batch, ["text"], max_bytes=10)
+    assert_same_rows(narrowing.possible_matches(stored, batch, ["text"]), [(1, "a"), (2, None)])
+    whole = narrowing.possible_matches(stored, batch, ["text"], max_bytes=10)
     assert "Broadcast" not in plan_of(whole) and whole.count() == 3
 
 
+def test_possible_matches_broadcasts_keys_that_are_too_many_to_list(spark):
+    narrowed = narrowing.possible_matches(spark.range(9000), spark.range(8000, 12_000), ["id"])
+    assert "LeftSemi" in plan_of(narrowed)
+    assert_same_rows(narrowed, [(number,) for number in range(8000, 9000)])
+
+
 def test_asof_join_looks_back_over_empty_blocks(spark):
     def at(minutes):
         return NOON + timedelta(minutes=minutes)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, feed_row, frame, plan_of, report, tuples
+from tests.support import NOON, feed_row, frame, plan_of, report, stored_table, tuples
 from trackfeed.operators import joins, sets
 from trackfeed.operators.partitioning import spread
 from trackfeed.plans import loads
@@ -50,11 +50,12 @@ def test_new_reports_take_one_shuffle_and_filter_in_the_scan(box):
     assert "landed_at" not in plan and "record_id" not in plan
 
 
-def test_small_feed_is_compared_with_only_its_minutes_of_the_target(spark):
+def test_small_feed_is_compared_with_only_its_minutes_of_the_target(spark, box):
     history = [(n, *report("old", time=f"01/01/2025 12:{n:02}"), NOON) for n in range(60)]
     feed = frame(spark, [feed_row("old", time="'01/01/2025 12:07'"), feed_row("new")], STATUS_FEED)
-    new = loads.new_reports(feed, frame(spark, history, STATUS_HISTORY))
-    assert "LeftSemi" in plan_of(new)
+    target = stored_table(box, "history", history, STATUS_HISTORY)
+    new = loads.new_reports(feed, spark.table(target))
+    assert "PushedFilters: [In(timedetails" in plan_of(new)
     assert tuples(new) == [report("new", "Delay")]
 
 

@@ -16,10 +16,15 @@ BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether ``rows`` take at most ``max_bytes`` in memory; this runs one job."""
+def measured_bytes(rows: DataFrame) -> int:
+    """At least the bytes that ``rows`` take in memory; this runs one job."""
     row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_value_bytes, rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= max_bytes
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether ``rows`` take at most ``max_bytes``."""
+    return measured_bytes(rows) <= max_bytes
 
 
 def _value_bytes(field: StructField) -> str:
@@ -83,31 +88,6 @@ def lookup_add(
     return joined.withColumn(result, F.try_add(value, F.zeroifnull("_amount"))).drop("_amount")
 
 
-def is_much_smaller(batch: DataFrame, stored: DataFrame) -> bool:
-    """Whether Spark expects ``batch`` to have under half the bytes of ``stored``; no job is run."""
-
-    def estimated_bytes(rows: DataFrame) -> int:
-        return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-    return 2 * estimated_bytes(batch) < estimated_bytes(stored)
-
-
-def possible_matches(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """At least those ``stored`` rows that share their ``keys`` with a row of ``batch``.
-
-    Comparing a small batch with a large table then shuffles a sliver of the table. A batch with
-    too many keys to broadcast gets the whole table.
-    """
-    digest = F.xxhash64(*keys).alias("_digest")
-    wanted = batch.select(digest).distinct()
-    if not fits_broadcast(wanted, max_bytes):
-        return stored
-    narrowed = stored.select("*", digest).join(F.broadcast(wanted), "_digest", "left_semi")
-    return narrowed.drop("_digest")
-
-
 def asof_join(
     rows: DataFrame,
     timeline: DataFrame,

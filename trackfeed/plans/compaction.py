@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from trackfeed.operators.ids import place_in_partition
 from trackfeed.operators.joins import lookup_join
+from trackfeed.operators.narrowing import is_among
 from trackfeed.schemas import LONG, declare
-from trackfeed.sources.catalog import in_partitions, partition_columns, read_table, table_files
+from trackfeed.sources.catalog import partition_columns, read_table, table_files
 from trackfeed.sources.tables import FILE_COLUMN, complete_stopped_change, rewrite_partitions
 from trackfeed.storage import local_rows
 
@@ -83,7 +84,7 @@ def _dealt_to_files(stored: DataFrame, layout: _Layout, partition_by: Sequence[s
     turn = F.spark_partition_id() + run
     if not partition_by:
         return stored.withColumn(FILE_COLUMN, F.pmod(turn, F.lit(layout.files)).cast("int"))
-    crowded = stored.where(in_partitions(layout.partitions.select(*partition_by)))
+    crowded = stored.where(is_among(layout.partitions.select(*partition_by)))
     rows = lookup_join(
         crowded.withColumn("_turn", turn), layout.partitions, partition_by, nulls_match=True
     )

@@ -13,7 +13,7 @@ from trackfeed.feeds.status import REPORT_COLUMNS, clean_feed, collapse_status,
 from trackfeed.functions.times import parse_report_time
 from trackfeed.operators.cleaning import reject_literals, require, strip_quotes
 from trackfeed.operators.ids import assign_sparse_ids, high_water_mark
-from trackfeed.operators.joins import is_much_smaller, possible_matches
+from trackfeed.operators.narrowing import is_much_smaller, possible_matches
 from trackfeed.operators.sets import difference, difference_with_repeats
 from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY, STATUS_REPORT
 from trackfeed.session import side_by_side

@@ -20,9 +20,10 @@ from trackfeed.feeds.status import (
 from trackfeed.functions.times import time_literal
 from trackfeed.operators.cleaning import strip_quotes
 from trackfeed.operators.dedup import keep_first
+from trackfeed.operators.narrowing import is_among
 from trackfeed.operators.sets import difference
 from trackfeed.schemas import SYNC_FEED
-from trackfeed.sources.catalog import in_partitions, partition_columns, read_table
+from trackfeed.sources.catalog import partition_columns, read_table
 from trackfeed.sources.tables import (
     ID_COLUMN,
     LOAD_TIME_COLUMN,
@@ -68,7 +69,7 @@ def delete_rows(spark: SparkSession, table: str, condition: Column) -> DataFrame
     if not partition_by:
         return rewrite_table(kept, table)
     touched = materialize(doomed.select(*partition_by).distinct())
-    survivors = kept.where(in_partitions(touched))
+    survivors = kept.where(is_among(touched))
     emptied = materialize(difference(touched, survivors))
     rewrite_partitions(survivors, table, partition_by)
     empty_partitions(table, emptied)

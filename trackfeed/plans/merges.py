@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.dedup import keep_last
-from trackfeed.operators.joins import possible_matches
+from trackfeed.operators.narrowing import is_among, possible_matches
 from trackfeed.operators.sets import stack
-from trackfeed.sources.catalog import in_partitions
 from trackfeed.sources.tables import open_target, rewrite_partitions, rewrite_table
 
 ROUTE_KEY = ("line", "route")
@@ -30,7 +29,7 @@ def merge_latest(
     touched = rows.select(partition)
     if partition not in keys:
         touched = touched.union(possible_matches(stored, rows, keys).select(partition))
-    is_touched = in_partitions(touched)
+    is_touched = is_among(touched)
     if is_touched is None:
         return
     values = [name for name in rows.columns if name not in (*keys, *order_by, partition)]

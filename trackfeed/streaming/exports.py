@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackfeed.feeds.exports import read_records
 from trackfeed.operators.dedup import keep_first
-from trackfeed.operators.joins import join_on, lookup_join, possible_matches
+from trackfeed.operators.joins import join_on, lookup_join
+from trackfeed.operators.narrowing import possible_matches
 from trackfeed.schemas import CSV_FILE_LOG
 from trackfeed.sources.batch_folder import BatchFolder
 from trackfeed.streaming.runs import StreamRun, computed_once

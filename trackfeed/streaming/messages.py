@@ -10,11 +10,12 @@ from trackfeed.feeds.predictions import decode_messages
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.dedup import keep_last
 from trackfeed.operators.joins import join_on
+from trackfeed.operators.narrowing import is_among
 from trackfeed.operators.sequences import with_previous
 from trackfeed.operators.sets import new_rows
 from trackfeed.plans.topics import MESSAGE_COLUMNS
 from trackfeed.schemas import ARRIVALS, LONG, TEXT, declare
-from trackfeed.sources.catalog import in_partitions, read_table, recover_partitions
+from trackfeed.sources.catalog import read_table, recover_partitions
 from trackfeed.sources.tables import append_rows, open_target
 from trackfeed.sources.topics import Topic
 from trackfeed.streaming.runs import StreamRun, computed_once
@@ -45,7 +46,7 @@ def start_table_load(
         }
 
     def load(batch: DataFrame, _: int) -> None:
-        same_dates = in_partitions(batch.select("appended_on"))
+        same_dates = is_among(batch.select("appended_on"))
         if same_dates is None:
             return
         with computed_once(decode_messages(batch.distinct())) as decoded:

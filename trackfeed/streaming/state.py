@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from trackfeed.operators.conform import conform
 from trackfeed.operators.dedup import keep_last
-from trackfeed.operators.joins import possible_matches
+from trackfeed.operators.narrowing import possible_matches
 from trackfeed.schemas import LONG, declare
 from trackfeed.storage import local_rows
 
