@@ -17,7 +17,8 @@ pytestmark = pytest.mark.slow
 # The commands whose main input is not the raw status feed.
 INPUTS = {
     "sync_feed": """merge-current-status sync upsert-corrections restate-days recover-times
-        reconcile predict-next-delay impute-delay-minutes restore-statuses stream-sync""",
+        reconcile predict-next-delay impute-delay-minutes restore-statuses stream-sync
+        screen-new-reports store-overlap""",
     "db_status": "validity-periods",
     "status_history": "audit-loads audit-ids",
     "arrivals": """replay-arrivals attach-line-status platform-headways travel-times
@@ -33,6 +34,7 @@ SOURCE_OPTIONS = {
     "lines": "line_lookup",
     "extract": "db_status",
     "history": "status_history",
+    "tables": "status_history",
     "snapshot": "status_history",
     "status_feed": "status_feed",
     "sync_feed": "sync_feed",

@@ -2,8 +2,10 @@
 
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.support import assert_same_rows, dying_at, frame, table_rows, tuples
@@ -70,3 +72,11 @@ def test_versioned_table_shows_only_whole_commits(spark, tmp_path):
     commit("second")
     assert tuples(read_versioned(spark, str(tmp_path))) == [("second",)]
     assert tuples(read_versioned(spark, str(tmp_path), version=0)) == [("first",)]
+
+
+def test_delta_table_is_left_to_the_delta_writer(spark, tmp_path):
+    (tmp_path / "_delta_log").mkdir()
+    with patch.object(DataFrameWriter, "format") as chosen_format:
+        overwrite_versioned(spark.range(1), str(tmp_path))
+    chosen_format.assert_called_once_with("delta")
+    assert [entry.name for entry in tmp_path.iterdir()] == ["_delta_log"]

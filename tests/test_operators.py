@@ -106,6 +106,11 @@ def test_ordered_ids_do_not_depend_on_the_partitioning(spark, partitions):
     assert_same_rows(numbered, [(2**40 + 1 + value, value) for value in range(5000)])
 
 
+def test_high_water_mark_is_right_whatever_id_was_known(spark):
+    assert [ids.high_water_mark(spark.range(10), "id", known) for known in (None, 3, 99)] == [9] * 3
+    assert ids.high_water_mark(spark.range(0), "id", 5) == 0
+
+
 def test_unordered_ids_skip_empty_partitions(spark):
     rows = spark.range(0, 100, 1, 10).where("id BETWEEN 15 AND 24 OR id >= 90")
     assert sorted(number for number, _ in tuples(ids.assign_ids(rows, "n"))) == list(range(1, 21))

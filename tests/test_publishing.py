@@ -1,8 +1,10 @@
 """Sending to record streams and topics."""
 
 import json
+import sys
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PythonException
@@ -13,7 +15,12 @@ from trackfeed.plans import publishing
 from trackfeed.queries.publishing import replay_arrivals_to_topic
 from trackfeed.schemas import ARRIVALS, TOPIC_MESSAGES
 from trackfeed.session import using_settings
-from trackfeed.sources.record_stream import RecordStream, read_recorded, recorded_stream
+from trackfeed.sources.record_stream import (
+    RecordStream,
+    kinesis_stream,
+    read_recorded,
+    recorded_stream,
+)
 from trackfeed.sources.topics import KafkaTopic
 from trackfeed.streaming.runs import StreamRun
 
@@ -55,6 +62,15 @@ def test_service_that_accepts_nothing_fails_the_job(spark, box):
         replace(stream, max_stalls=2).send(numbered_records(spark, 3)).collect()
 
 
+def test_kinesis_client_is_made_only_when_a_task_connects():
+    stream = kinesis_stream("reports", "some-region")
+    with patch.dict(sys.modules, boto3=None), pytest.raises(ImportError, match="every executor"):
+        stream.connect()
+    with patch.dict(sys.modules, boto3=Mock()):
+        stream.connect()
+        sys.modules["boto3"].client.assert_called_once_with("kinesis", region_name="some-region")
+
+
 def test_unsendable_files_and_records_are_quarantined(spark, box, tmp_path):
     header = "Record_id,TimeDetails,Line,Status,Reason"
     (tmp_path / "good.csv").write_text(f"{header}\n1,,Red\n,,No key\n3,,Too large,,{'x' * 200}\n")

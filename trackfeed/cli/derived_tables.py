@@ -10,11 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackfeed import schemas
+from trackfeed.feeds.exports import check_headers
 from trackfeed.feeds.predictions import judge_polls
 from trackfeed.feeds.status import prepare_sync_feed, recover_times, type_feed
 from trackfeed.models import arrivals, causes, delays, statuses
-from trackfeed.plans import audits, estimates, network, polls, reports, topics
+from trackfeed.plans import (
+    audits,
+    estimates,
+    maintenance,
+    network,
+    polls,
+    publishing,
+    reports,
+    topics,
+)
 from trackfeed.sources.catalog import read_table
+from trackfeed.sources.csv_files import read_csv_texts
+from trackfeed.sources.files import store_folder
 from trackfeed.sources.tables import overwrite_table
 
 
@@ -46,10 +58,54 @@ def unmatched_keys(spark: SparkSession, source: str, lookup: str, key: str, outp
 
 def reconcile(spark: SparkSession, source: str, extract: str, mirror: str, output: str) -> None:
     """Compare the sync feed, an extract of the database table and the mirror day by day."""
-    stores = (read_table(spark, table, schemas.TIMED_REPORT) for table in (extract, mirror))
+    stores = (_stored_reports(spark, table) for table in (extract, mirror))
     overwrite_table(audits.reconcile(_timed_reports(spark, source), *stores), output)
 
 
+def high_water_marks(
+    spark: SparkSession, tables: list[str], output: str, column: str = "record_id"
+) -> None:
+    """Say of each table whether it exists, how many rows it has, and its greatest id."""
+    overwrite_table(maintenance.high_water_marks(spark, dict.fromkeys(tables, column)), output)
+
+
+def check_exports(spark: SparkSession, input_folder: str, output: str) -> None:
+    """Judge the header of each landed CSV export that is not an empty file."""
+    overwrite_table(check_headers(read_csv_texts(spark, input_folder)).distinct(), output)
+
+
+def shard_loads(spark: SparkSession, source: str, key: str, output: str, shards: int = 16) -> None:
+    """Show how publishing a table by a key column would load each shard of a stream."""
+    overwrite_table(publishing.shard_loads(read_table(spark, source).select(key), shards), output)
+
+
+def distinct_reports(spark: SparkSession, source: str, summary_folder: str, output: str) -> None:
+    """Store a sketch per line and landing day, and estimate each line's different reports."""
+    sketches = estimates.daily_report_sketches(read_table(spark, source, schemas.STATUS_FEED))
+    overwrite_table(estimates.distinct_reports(store_folder(sketches, summary_folder)), output)
+
+
+def screen_new_reports(
+    spark: SparkSession, source: str, extract: str, summary_folder: str, output: str
+) -> None:
+    """Mark the sync feed's reports that an extract of the database table certainly lacks."""
+    offered, stored = _timed_reports(spark, source), _stored_reports(spark, extract)
+    overwrite_table(estimates.screen_new_reports(offered, stored, summary_folder), output)
+
+
+def store_overlap(
+    spark: SparkSession, source: str, extract: str, mirror: str, summary_folder: str, output: str
+) -> None:
+    """Estimate how many reports the sync feed, a database extract and the mirror share."""
+    stores = {
+        "feed": _timed_reports(spark, source),
+        "database": _stored_reports(spark, extract),
+        "mirror": _stored_reports(spark, mirror),
+    }
+    sketches = store_folder(estimates.store_sketches(**stores), summary_folder)
+    overwrite_table(estimates.store_overlap(sketches, list(stores)), output)
+
+
 def unify_sources(spark: SparkSession, status_feed: str, sync_feed: str, output: str) -> None:
     """Combine both status feeds into one typed table without repeats."""
     raw = read_table(spark, status_feed, schemas.STATUS_FEED)
@@ -102,6 +158,10 @@ def _timed_reports(spark: SparkSession, sync_feed: str) -> DataFrame:
     return prepare_sync_feed(read_table(spark, sync_feed, schemas.SYNC_FEED))
 
 
+def _stored_reports(spark: SparkSession, table: str) -> DataFrame:
+    return read_table(spark, table, schemas.TIMED_REPORT)
+
+
 DERIVED_TABLE_JOBS = {
     "type-feed": from_one_table(type_feed, schemas.STATUS_FEED),
     "recover-times": from_one_table(recover_times, schemas.SYNC_FEED),
@@ -114,6 +174,12 @@ DERIVED_TABLE_JOBS = {
     "travel-times": from_one_table(network.travel_times, schemas.ARRIVALS),
     "wait-quantiles": from_one_table(estimates.wait_quantiles, schemas.ARRIVALS),
     "frequent-reasons": from_one_table(estimates.frequent_reasons, schemas.STATUS_FEED),
+    "distinct-reports": distinct_reports,
+    "screen-new-reports": screen_new_reports,
+    "store-overlap": store_overlap,
+    "high-water-marks": high_water_marks,
+    "check-exports": check_exports,
+    "shard-loads": shard_loads,
     "validate-polls": from_one_table(judge_polls, schemas.ARRIVAL_POLLS),
     "infer-poll-fields": from_one_table(polls.infer_fields, schemas.ARRIVAL_POLLS),
     "diff-snapshots": from_one_table(polls.diff_snapshots, schemas.ARRIVAL_POLLS),

@@ -15,8 +15,15 @@ _ROW_BITS = 33
 _PLACE = "_place"
 
 
-def high_water_mark(rows: DataFrame, column: str) -> int:
-    """The greatest id in use, or 0 if there is none."""
+def high_water_mark(rows: DataFrame, column: str, known_id: int | None = None) -> int:
+    """The greatest id in use, or 0 if there is none.
+
+    With a ``known_id`` that was in use not long ago, the scan skips the files of older loads.
+    """
+    if known_id is not None:
+        recent = rows.where(F.col(column) >= known_id).agg(F.max(column)).first()[0]
+        if recent is not None:
+            return recent
     return rows.agg(F.max(column)).first()[0] or 0
 
 

@@ -6,14 +6,15 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfeed.feeds.status import REPORT_COLUMNS, TIMED_COLUMNS
 from trackfeed.functions.text import NULL_TOKENS, unquoted
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.sets import stack
-from trackfeed.operators.sketches import row_digest, summarize
+from trackfeed.operators.sketches import bloom_filter, row_digest, screen, summarize
+from trackfeed.sources.files import store_folder
 
 # 2**14 registers or hashes give a standard error below 1%.
 SKETCH_LOG_SIZE = 14
@@ -78,6 +79,16 @@ def frequent_reasons(feed: DataFrame, share: float = 0.005, error: float = 0.000
     )
 
 
+def screen_new_reports(reports: DataFrame, stored: DataFrame, summary_folder: str) -> DataFrame:
+    """Each distinct timed report with ``maybe_loaded``, which is false only for new ones.
+
+    The ``stored`` reports are reduced to a Bloom filter in ``summary_folder``, which alone answers.
+    """
+    summary = bloom_filter(require(stored, ["event_time"]), TIMED_COLUMNS)
+    offered = require(reports, ["event_time"]).distinct()
+    return screen(offered, store_folder(summary, summary_folder), TIMED_COLUMNS, "maybe_loaded")
+
+
 def store_sketches(**stores: DataFrame) -> DataFrame:
     """One theta sketch of the timed reports of each named ``store``."""
     return summarize(
@@ -99,7 +110,7 @@ def store_overlap(sketches: DataFrame, stores: Sequence[str]) -> DataFrame:
         )
     )
 
-    def compare(left: str, right: str):
+    def compare(left: str, right: str) -> Column:
         sizes = F.theta_sketch_estimate(left), F.theta_sketch_estimate(right)
         shared = F.theta_sketch_estimate(F.theta_intersection(left, right))
         return F.struct(

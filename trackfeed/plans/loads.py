@@ -35,15 +35,19 @@ def incremental_load(spark: SparkSession, source: str, target: str) -> DataFrame
 
     They take consecutive ids after the target's greatest. A missing target is created.
     """
-    return load_new_reports(read_table(spark, source, STATUS_REPORT), target)
+    load = load_new_reports(read_table(spark, source, STATUS_REPORT), target)
+    return load.stored_rows(spark, STATUS_HISTORY)
+
 
+def load_new_reports(feed: DataFrame, target: str, previous: Load | None = None) -> Load:
+    """:func:`incremental_load` for raw rows from anywhere.
 
-def load_new_reports(feed: DataFrame, target: str) -> DataFrame:
-    """:func:`incremental_load` for raw rows from anywhere."""
+    Given the target's ``previous`` load, the greatest id is found without reading older rows.
+    """
     stored = open_target(feed.sparkSession, target, STATUS_HISTORY)
-    load = Load.following(target, stored)
+    load = Load.following(target, stored, previous.mark if previous else None)
     load.append(new_reports(feed, stored))
-    return load.stored_rows(feed.sparkSession, STATUS_HISTORY)
+    return load
 
 
 def new_reports(feed: DataFrame, stored: DataFrame) -> DataFrame:

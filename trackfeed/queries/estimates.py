@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackfeed.feeds.status import TIMED_COLUMNS, prepare_sync_feed
-from trackfeed.operators.cleaning import require
-from trackfeed.operators.sketches import bloom_filter, screen
+from trackfeed.feeds.status import prepare_sync_feed
 from trackfeed.plans import estimates
 from trackfeed.queries.sandbox import Sandbox, snapshot
 from trackfeed.sources.files import store_folder
@@ -32,10 +30,8 @@ def approx_frequent_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_new_row_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sync feed report with ``maybe_loaded``; false means certainly new."""
     box = Sandbox(spark, data_dir)
-    stored = require(box.read("db_status"), ["event_time"])
-    bloom = store_folder(bloom_filter(stored, TIMED_COLUMNS), box.path("bloom_filter"))
-    reports = require(prepare_sync_feed(box.read("sync_feed")), ["event_time"]).distinct()
-    return screen(reports, bloom, TIMED_COLUMNS, "maybe_loaded")
+    reports = prepare_sync_feed(box.read("sync_feed"))
+    return estimates.screen_new_reports(reports, box.read("db_status"), box.path("bloom_filter"))
 
 
 def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

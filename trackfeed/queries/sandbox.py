@@ -118,7 +118,7 @@ class Sandbox:
         shares = [place / batches for place in range(1, batches)]
         cuts = rows.approxQuantile("delivery", shares, 0.1 / batches)
         delivery = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("delivery")))
-        deliveries = rows.withColumn("delivery", delivery)
+        deliveries = rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
         deliveries.write.partitionBy("delivery").parquet(self.path("due"))
         for number in range(batches):
             filesystem, due = hadoop_path(self.spark, self.path(f"due/delivery={number}"))

@@ -123,10 +123,10 @@ class Load:
     loaded_at: str
 
     @classmethod
-    def following(cls, table: str, stored: DataFrame) -> Load:
+    def following(cls, table: str, stored: DataFrame, known_id: int | None = None) -> Load:
         """The next load of a table that holds ``stored``, timed now."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        return cls(table, high_water_mark(stored, ID_COLUMN), now.isoformat())
+        return cls(table, high_water_mark(stored, ID_COLUMN, known_id), now.isoformat())
 
     def append(
         self, rows: DataFrame, order_by: Sequence[str] = (), columns: Sequence[str] = ()
