@@ -116,6 +116,18 @@ def test_unordered_ids_skip_empty_partitions(spark):
     assert sorted(number for number, _ in tuples(ids.assign_ids(rows, "n"))) == list(range(1, 21))
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_of_a_join(spark, how, nulls_match):
+    hot_keys = ["matched", "unmatched", None]
+    rows = frame(spark, list(enumerate(hot_keys * 3000 + ["cold", "lone"])), PAIR)
+    partners = [("matched", 1), ("matched", 2), (None, 3), ("cold", 4), ("unused", 5)]
+    arguments = rows, frame(spark, partners, "text string, value int"), ["text"], how, nulls_match
+    salted = joins.salted_join(*arguments)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted, joins.join_on(*arguments))
+
+
 def test_possible_matches_narrows_only_for_a_small_batch(spark):
     stored = frame(spark, [(1, "a"), (2, None), (3, "c")], PAIR)
     batch = frame(spark, [(9, "a"), (9, None)], PAIR)

@@ -86,12 +86,21 @@ def test_hot_key_is_split_in_a_join_with_an_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with using_settings(spark, NO_AUTOMATIC_BROADCAST | small_thresholds):
-        new = sets.new_rows(offered, spark.range(1000).toDF("key"), ["key"])
+        new = joins.join_on(offered, spark.range(1000).toDF("key").distinct(), ["key"], "left_anti")
         tasks = new.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key < 0)"), F.max("x"))
         hot_rows = [count for _, count, _ in tuples(tasks)]
     assert sum(hot_rows) == 80_000 and max(hot_rows) < 25_000
 
 
+def test_identical_rows_are_dealt_out_without_adaptive_execution(spark):
+    offered = spark.range(0, 90_000, 1, 64).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    with using_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        new = sets.new_rows(offered, spark.range(1000).toDF("key"), ["key"])
+        tasks = new.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key < 0)"))
+        hot_rows = [count for _, count in tuples(tasks)]
+    assert sum(hot_rows) == 30_000 and max(hot_rows) < 12_000
+
+
 def test_only_a_narrow_scan_is_spread(spark):
     wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide

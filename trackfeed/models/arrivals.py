@@ -13,7 +13,7 @@ from trackfeed.models.effects import EffectsModel
 from trackfeed.models.scores import ModelRun
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.dedup import keep_last
-from trackfeed.operators.joins import join_on
+from trackfeed.operators.joins import salted_join
 
 # A call's last estimate counts as its true arrival if the train was at most this close.
 SETTLED_WAIT_SECONDS = 120
@@ -39,7 +39,7 @@ def correct_estimates(arrivals: DataFrame, cutoff: date, model_folder: str) -> M
         F.col("predicted_at") < F.col("final_at")
     )
     slip = seconds_between("expected_arrival", "final_arrival").cast("double")
-    rows = join_on(estimates, finals, ["id"]).withColumns(
+    rows = salted_join(estimates, finals, ["id"], counted_on=arrivals).withColumns(
         {
             "label": F.when(is_labelled, slip),
             "wait_minutes": F.floor(seconds_between(*estimate[1:]).cast("double") / 60),

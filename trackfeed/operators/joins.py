@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -14,6 +14,8 @@ from trackfeed.functions.times import time_block
 
 BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+_KEY_BUCKETS = 2**13
+_LEAST_SALTED_ROWS = 1000
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -57,6 +59,47 @@ def join_on(
     return rows.join(other, F.expr(condition), how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`join_on` that deals the ``rows`` of hot keys out, and copies their partners along.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a large group of nearly
+    identical rows. One job therefore counts the keys of ``rows`` first, or those of a cheaper
+    input, ``counted_on``. The keys must have the same types on both sides to be salted.
+    """
+    bucket = F.pmod(F.xxhash64(*map(backticked, keys)), F.lit(_KEY_BUCKETS))
+    key_types = [side.select(*map(backticked, keys)).dtypes for side in (rows, other)]
+    hot = {}
+    if key_types[0] == key_types[1] and not rows.isStreaming:
+        hot = _salts_per_hot_bucket(rows if counted_on is None else counted_on, bucket)
+    if not hot:
+        return join_on(rows, other, keys, how, nulls_match)
+    listed = ", ".join(f"{number}L, {salts}L" for number, salts in hot.items())
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({listed})"), bucket), F.lit(1))
+    # The partition tells identical rows apart, and unlike a random salt is the same on a retry.
+    spreader = F.xxhash64(F.struct("*"), F.spark_partition_id())
+    salted = rows.withColumn("_salt", F.pmod(spreader, salts))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
+
+
+def _salts_per_hot_bucket(rows: DataFrame, bucket: Column) -> dict[int, int]:
+    """Into how many parts to cut each overfull bucket of keys.
+
+    A part holds as many rows as four average buckets, so the copies of an evenly spread other
+    side add at most about a quarter to it.
+    """
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    part = max(4 * sum(sizes.values()) // _KEY_BUCKETS, _LEAST_SALTED_ROWS)
+    return {number: size // part for number, size in sizes.items() if size >= 2 * part}
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -65,10 +108,10 @@ def lookup_join(
     nulls_match: bool = False,
     max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """:func:`join_on` that broadcasts ``lookup`` if it measures small, and shuffles otherwise."""
+    """:func:`join_on` that broadcasts ``lookup`` if it measures small, and is salted otherwise."""
     if fits_broadcast(lookup, max_bytes):
-        lookup = F.broadcast(lookup)
-    return join_on(rows, lookup, keys, how, nulls_match)
+        return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
+    return salted_join(rows, lookup, keys, how, nulls_match)
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -123,7 +166,7 @@ def asof_join(
     )
     reached = F.filter("_entries", lambda entry: entry[timeline_time] <= F.col(row_time))
     return (
-        join_on(rows, blocks, [key, "_block"], "left")
+        salted_join(rows, blocks, [key, "_block"], "left")
         .withColumn("_entry", F.coalesce(F.array_max(reached), "_opening"))
         .select(*rows.columns[:-1], "_entry.*")
     )

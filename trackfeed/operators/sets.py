@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfeed.operators.dedup import repeat_rows
-from trackfeed.operators.joins import join_on
+from trackfeed.operators.joins import salted_join
 
 
 def stack(label: str, **sides: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def new_rows(
 
     With ``nulls_match=False`` a row with a null key is new every time it is offered.
     """
-    return join_on(rows, stored.select(*keys).distinct(), keys, "left_anti", nulls_match)
+    return salted_join(rows, stored.select(*keys).distinct(), keys, "left_anti", nulls_match)
 
 
 def new_rows_by_null_rule(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,7 +59,7 @@ def new_rows_by_null_rule(rows: DataFrame, stored: DataFrame, keys: Sequence[str
     known = stored.select(*keys).distinct().withColumn("_known", F.lit(True))
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     return (
-        join_on(rows, known, keys, "left", nulls_match=True)
+        salted_join(rows, known, keys, "left", nulls_match=True)
         .where(F.isnull("_known") | has_null_key)
         .select(*rows.columns, F.isnull("_known").alias("null_safe_new"))
     )

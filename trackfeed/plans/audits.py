@@ -22,7 +22,7 @@ from trackfeed.functions.text import NULL_TOKENS, is_blank, unquoted
 from trackfeed.functions.times import seconds_between
 from trackfeed.operators.cleaning import broken_rule, null_tokens, require, strip_quotes
 from trackfeed.operators.graphs import connected_components
-from trackfeed.operators.joins import join_on
+from trackfeed.operators.joins import salted_join
 from trackfeed.operators.sequences import unused_ranges
 from trackfeed.operators.sets import tally
 
@@ -167,7 +167,7 @@ def link_resends(feed: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("least_id"), F.max("id").alias("greatest_id"))
         .where("least_id < greatest_id")
     )
-    edges = join_on(rows, resent, REPORT_COLUMNS, nulls_match=True).select("id", "least_id")
+    edges = salted_join(rows, resent, REPORT_COLUMNS, nulls_match=True).select("id", "least_id")
     members = connected_components(edges).toDF("id", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     groups = (
@@ -176,4 +176,5 @@ def link_resends(feed: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.min("group_id").alias("group_id"))
     )
-    return join_on(groups, sizes, ["group_id"], "left").fillna({"group_size": 1})
+    sized = salted_join(groups, sizes, ["group_id"], "left", counted_on=members)
+    return sized.fillna({"group_size": 1})

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trackfeed.feeds.predictions import decode_messages
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.dedup import keep_last
-from trackfeed.operators.joins import join_on
+from trackfeed.operators.joins import join_on, salted_join
 from trackfeed.operators.narrowing import is_among
 from trackfeed.operators.sequences import with_previous
-from trackfeed.operators.sets import new_rows
 from trackfeed.plans.topics import MESSAGE_COLUMNS
 from trackfeed.schemas import ARRIVALS, LONG, TEXT, declare
 from trackfeed.sources.catalog import read_table, recover_partitions
@@ -51,8 +50,8 @@ def start_table_load(
             return
         with computed_once(decode_messages(batch.distinct())) as decoded:
             for name, rows in outputs(decoded).items():
-                stored = read_table(batch.sparkSession, name).where(same_dates)
-                append_rows(new_rows(rows, stored, _POSITION), name, ["appended_on"])
+                stored = read_table(batch.sparkSession, name).where(same_dates).select(*_POSITION)
+                append_rows(join_on(rows, stored, _POSITION, "left_anti"), name, ["appended_on"])
 
     for name, rows in outputs(decode_messages(dated)).items():
         open_target(messages.sparkSession, name, rows.schema, ["appended_on"])
@@ -79,7 +78,7 @@ def start_change_feed(messages: DataFrame, topic: Topic, run: StreamRun) -> Stre
 def _unseen(batch: DataFrame, remembered: DataFrame) -> DataFrame:
     """The distinct messages that no earlier batch held, with their key's ``remembered`` value."""
     last = remembered.selectExpr(*_KEY, "msg_offset AS seen_to", "struct(msg_value) AS remembered")
-    joined = join_on(batch.distinct(), last, _KEY, "left", nulls_match=True)
+    joined = salted_join(batch.distinct(), last, _KEY, "left", nulls_match=True, counted_on=batch)
     return joined.where("seen_to IS NULL OR msg_offset > seen_to")
 
 
