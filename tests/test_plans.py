@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NOON, feed_row, frame, plan_of, report, stored_table, tuples
+from trackfeed.feeds.exports import check_headers, raw_records
 from trackfeed.operators import joins, sets
 from trackfeed.operators.partitioning import spread
 from trackfeed.plans import loads
@@ -59,6 +60,14 @@ def test_small_feed_is_compared_with_only_its_minutes_of_the_target(spark, box):
     assert tuples(new) == [report("new", "Delay")]
 
 
+def test_filters_do_not_split_a_csv_file_again(box):
+    files = box.read("csv_exports")
+    records = raw_records(files).where("has_all_columns")
+    refused = check_headers(files).where("missing_columns <> ''")
+    assert plan_of(records).count("regexp_extract_all(csv_text") == 1
+    assert "csv_text" not in next(line for line in plan_of(refused).split("\n") if "Filter" in line)
+
+
 def test_daily_report_has_no_window_or_join(box):
     plan = plan_of(report_plans.daily_line_report(box.read("status_feed")))
     assert "Window" not in plan and "Join" not in plan

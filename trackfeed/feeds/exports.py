@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackfeed.functions.columns import evaluated_once
 from trackfeed.functions.csv import csv_fields, csv_header, csv_records
 
 # The exporters' column names in their usual order; the first five make up a published record.
@@ -29,7 +30,7 @@ def raw_records(files: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> Da
     surplus = F.size("_fields") - F.col("_width")
     return (
         files.select(*carried, csv_records("csv_text").alias("_records"))
-        .withColumn("_header", csv_fields(F.get("_records", 0)))
+        .withColumn("_header", evaluated_once(csv_fields(F.get("_records", 0))))
         .select("*", F.array(*places).alias("_places"), F.size("_header").alias("_width"))
         .selectExpr(
             *carried,
@@ -70,7 +71,7 @@ def check_headers(files: DataFrame, expected: Sequence[str] = EXPORT_COLUMNS) ->
         .otherwise("ok")
     )
     return (
-        files.withColumn("_header", F.coalesce(csv_header("csv_text"), F.array()))
+        files.withColumn("_header", evaluated_once(F.coalesce(csv_header("csv_text"), F.array())))
         .withColumn("_missing", F.array_except(names, "_header"))
         .withColumn("_extra", F.array_except("_header", names))
         .select(

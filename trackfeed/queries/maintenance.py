@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,8 +104,13 @@ def compact_target_files(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     target = box.table("history_by_day")
     history = box.read("status_history").withColumn("load_date", F.to_date("ingestion_timestamp"))
-    writers = SMALL_FILES_PER_DAY * max(1, history.rdd.getNumPartitions())
-    history.repartition(writers).write.saveAsTable(target, "parquet", partitionBy="load_date")
+    rows_per_day = history.groupBy("load_date").count().agg(F.avg("count")).first()[0] or 0
+    history.hint("rebalance", "load_date").write.saveAsTable(
+        target,
+        "parquet",
+        partitionBy="load_date",
+        maxRecordsPerFile=math.ceil(rows_per_day / SMALL_FILES_PER_DAY),
+    )
     return compaction.compact_files(spark, target)
 
 
