@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfeed.feeds.status import DELAY, is_delayed
+from trackfeed.functions.columns import evaluated_once
 from trackfeed.functions.times import time_literal
 from trackfeed.models.scores import ModelRun, report_scores
 from trackfeed.operators.cleaning import require
@@ -84,7 +85,7 @@ def predict(reasons: DataFrame, folder: str) -> DataFrame:
     """
     weights = reasons.sparkSession.read.parquet(f"{folder}/weights")
     # A text's words carry its digest, since carrying the text would square its length.
-    texts = reasons.distinct().withColumn("digest", F.unhex(F.sha2("reason", 256)))
+    texts = reasons.distinct().withColumn("digest", evaluated_once(F.unhex(F.sha2("reason", 256))))
     texts = texts.repartition(shuffle_width(texts), "digest")
     known_words = F.sum("word_share").over(Window.partitionBy("digest", "variant"))
     choices = (

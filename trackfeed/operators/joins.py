@@ -90,7 +90,7 @@ def salted_join(
 
 
 def _salts_per_hot_bucket(rows: DataFrame, bucket: Column) -> dict[int, int]:
-    """Into how many parts to cut each overfull bucket of keys.
+    """Into how many parts to cut each overfull bucket of keys; one count per bucket is collected.
 
     A part holds as many rows as four average buckets, so the copies of an evenly spread other
     side add at most about a quarter to it.
