@@ -15,7 +15,7 @@ from trackfeed.functions.times import time_block
 BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 _KEY_BUCKETS = 2**13
-_LEAST_SALTED_ROWS = 1000
+_LEAST_SALTED_ROWS = 100
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -73,15 +73,12 @@ def salted_join(
     identical rows. One job therefore counts the keys of ``rows`` first, or those of a cheaper
     input, ``counted_on``. The keys must have the same types on both sides to be salted.
     """
-    bucket = F.pmod(F.xxhash64(*map(backticked, keys)), F.lit(_KEY_BUCKETS))
     key_types = [side.select(*map(backticked, keys)).dtypes for side in (rows, other)]
-    hot = {}
+    salts = None
     if key_types[0] == key_types[1] and not rows.isStreaming:
-        hot = _salts_per_hot_bucket(rows if counted_on is None else counted_on, bucket)
-    if not hot:
+        salts = hot_key_salts(rows if counted_on is None else counted_on, keys)
+    if salts is None:
         return join_on(rows, other, keys, how, nulls_match)
-    listed = ", ".join(f"{number}L, {salts}L" for number, salts in hot.items())
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({listed})"), bucket), F.lit(1))
     # The partition tells identical rows apart, and unlike a random salt is the same on a retry.
     spreader = F.xxhash64(F.struct("*"), F.spark_partition_id())
     salted = rows.withColumn("_salt", F.pmod(spreader, salts))
@@ -89,15 +86,20 @@ def salted_join(
     return join_on(salted, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def _salts_per_hot_bucket(rows: DataFrame, bucket: Column) -> dict[int, int]:
-    """Into how many parts to cut each overfull bucket of keys; one count per bucket is collected.
+def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to cut the rows of each key, or None if no key is hot.
 
-    A part holds as many rows as four average buckets, so the copies of an evenly spread other
-    side add at most about a quarter to it.
+    The keys are hashed into a fixed number of buckets, and one count per bucket is collected. A
+    part holds as many rows as four average buckets, so the copies of an evenly spread other side
+    add at most about a quarter to it.
     """
+    bucket = F.pmod(F.xxhash64(*map(backticked, keys)), F.lit(_KEY_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     part = max(4 * sum(sizes.values()) // _KEY_BUCKETS, _LEAST_SALTED_ROWS)
-    return {number: size // part for number, size in sizes.items() if size >= 2 * part}
+    hot = [f"{number}L, {size // part}L" for number, size in sizes.items() if size >= 2 * part]
+    if not hot:
+        return None
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1))
 
 
 def lookup_join(

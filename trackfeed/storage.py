@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+import posixpath
 import uuid
-from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,12 +15,18 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """This library's corner of the folder that the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_DIR, None)
+    """This library's corner of the folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Without that setting it lies in the context's checkpoint folder, or else in the warehouse.
+    """
+    context = spark.sparkContext
+    # Spark adds a level per application to a checkpoint folder; restart notes must outlast that.
+    checkpoints = posixpath.dirname(context.getCheckpointDir() or "")
+    root = spark.conf.get(CHECKPOINT_DIR, None) or checkpoints
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        root = qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if root.startswith("file:") and not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = Path(tempfile.gettempdir()).as_uri()
     return f"{root.rstrip('/')}/trackfeed"
 
 
@@ -30,17 +35,24 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared storage, which is removed when the application ends."""
+    folder = f"{shared_root(spark)}/scratch/{unique_name(label)}"
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the stored copy.
 
     Unlike a cache, the copy outlives lost executors and does not change when the tables it
-    came from do. Its folder is new, and is removed when the application ends.
+    came from do. It lies in a :func:`scratch_folder`.
     """
     spark = rows.sparkSession
-    folder = f"{shared_root(spark)}/scratch/{unique_name('rows')}"
-    rows.write.parquet(folder)
-    filesystem, path = hadoop_path(spark, folder)
-    filesystem.deleteOnExit(path)
+    folder = scratch_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
