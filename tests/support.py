@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from datetime import datetime
 from unittest.mock import patch
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
@@ -78,10 +77,12 @@ def table_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def duckdb_result(data_dir, sql):
+def duckdb_result(data_dir, sql, tables=SNAPSHOT_TABLES):
     """The column names and rows of DuckDB SQL over a snapshot."""
+    import duckdb
+
     with duckdb.connect() as connection:
-        for table in SNAPSHOT_TABLES:
+        for table in tables:
             connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
