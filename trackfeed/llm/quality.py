@@ -22,6 +22,7 @@ def classify_quality(
     trusted: DataFrame,
     quantile: float = 0.99,
     margin: float = 0.25,
+    short_text: int = 10,
     order: int = 3,
     vocabulary_size: int = 900,
     min_trusted: int = 10,
@@ -30,9 +31,10 @@ def classify_quality(
 
     The models learn from all documents whose ``doc_id`` is in ``trusted``. Texts are hashed into
     two folds, each scored by a model of the other, so no text is judged by a model that saw it.
-    A language's threshold is the ``quantile`` of its trusted documents' log perplexities, moved
-    away from their median by a further ``margin`` of the distance. The share of good documents
-    that is lost therefore does not depend on how much junk the corpus holds.
+    A language's threshold is the ``quantile`` of its trusted documents' log perplexities, so the
+    share of good documents that is lost does not depend on how much junk the corpus holds. It is
+    moved away from their median by a further ``margin`` of the distance, and, as the mean of a
+    few tokens is noisy, by ``short_text`` / tokens of it.
 
     Returns per document ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and
     ``keep``; a perplexity at the threshold is kept. A null, empty or blank text has no perplexity
@@ -66,14 +68,16 @@ def classify_quality(
     scores = stored(texts.select("doc_id", "lang", "has_words").join(entropies, "doc_id", "left"))
 
     held_out = scores.join(trusted_ids, "doc_id", "left_semi").where("entropy IS NOT NULL")
-    limits = F.broadcast(stored(_entropy_limits(held_out, quantile, margin)))
-    return join_on(scores, limits, ["lang"], "left", nulls_match=True).selectExpr(
+    quantiles = F.broadcast(stored(_entropy_quantiles(held_out, quantile)))
+    slack = margin + short_text / (F.col("n_words") + 1)
+    limit = F.col("high") + slack * (F.col("high") - F.col("median"))
+    return join_on(scores, quantiles, ["lang"], "left", nulls_match=True).select(
         "doc_id",
         "lang",
-        "if(has_words, n_words, 0) AS n_words",
-        "exp(entropy) AS perplexity",
-        "exp(most_entropy) AS threshold",
-        "has_words AND coalesce(entropy <= most_entropy, true) AS keep",
+        F.expr("if(has_words, n_words, 0) AS n_words"),
+        F.exp("entropy").alias("perplexity"),
+        F.exp(limit).alias("threshold"),
+        (F.col("has_words") & F.coalesce(F.col("entropy") <= limit, F.lit(True))).alias("keep"),
     )
 
 
@@ -87,11 +91,11 @@ def _languages(examples: DataFrame, min_trusted: int) -> list[str | None]:
     return [row.lang for row in found]
 
 
-def _entropy_limits(scores: DataFrame, quantile: float, margin: float) -> DataFrame:
-    """Each language's ``most_entropy``, from a fine histogram that stays small for any corpus."""
+def _entropy_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
+    """Each language's ``median`` and ``high`` quantile, from a fine histogram of bounded size."""
     step = (F.ceil(F.col("entropy") * _STEPS_PER_NAT) / _STEPS_PER_NAT).alias("step")
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
     histogram = scores.groupBy("lang", step).count().withColumn("share", share)
-    high, median = (F.min(F.when(F.col("share") >= q, F.col("step"))) for q in (quantile, 0.5))
-    return histogram.groupBy("lang").agg((high + margin * (high - median)).alias("most_entropy"))
+    median, high = (F.min(F.when(F.col("share") >= q, F.col("step"))) for q in (0.5, quantile))
+    return histogram.groupBy("lang").agg(median.alias("median"), high.alias("high"))

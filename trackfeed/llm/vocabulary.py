@@ -51,19 +51,17 @@ def token_count(vocabulary: list[str]) -> int:
 def ngrams(texts: pa.Array, vocabulary: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """For each word and each end of a text: the text's row, and the last ``order`` tokens.
 
-    A word that repeats the one before it is a token of its own, so that stuttering is improbable
-    however common the word.
+    A shape would hide that a word repeats the one before it, so that is a token of its own.
     """
     words = Words(texts)
     known = pc.index_in(words.distinct, pa.array(vocabulary, words.distinct.type))
     of_word = pc.coalesce(pc.add(known, _FIRST_WORD), _FIRST_SHAPE + _shapes(words.distinct))
-    rows = np.arange(len(texts))
-    is_new = opens_run(words.codes, words.each(rows))
+    rows, tokens = np.arange(len(texts)), of_word.to_numpy().astype(TOKEN)[words.codes]
+    tokens[(tokens < _FIRST_WORD) & ~opens_run(words.codes, words.each(rows))] = _SAME_AGAIN
 
     bounds = bounds_of(words.counts + order)
     padded = np.full(bounds[-1], _START, TOKEN)
-    places = np.arange(len(words.codes)) + words.each(rows * order + order - 1)
-    padded[places] = np.where(is_new, of_word.to_numpy()[words.codes], _SAME_AGAIN)
+    padded[np.arange(len(tokens)) + words.each(rows * order + order - 1)] = tokens
     padded[bounds[1:] - 1] = _END
     predicted = np.flatnonzero(padded != _START)
     grams = np.column_stack([padded[predicted - back] for back in reversed(range(order))])
