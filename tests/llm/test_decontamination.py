@@ -25,7 +25,8 @@ def test_odd_rows(spark, odd_docs, odd_texts, block_bytes):
     items = [(0, None), (1, ""), (2, "Two Words"), (None, " ".join(words[:30]))]
     for item_id in range(3, 150):
         start, length = writer.randrange(len(words) - 99), writer.choice([5, 6, 14, 40, 90])
-        items.append((item_id, writer.edited(" ".join(words[start : start + length]), length // 14)))
+        passage = " ".join(words[start : start + length])
+        items.append((item_id, writer.edited(passage, length // 14)))
     items += [(150, " ".join(text.split(" ")[50:75])) for text in list(odd_texts.values())[:9]]
     benchmark = with_clashing_columns(frame(spark, items + items[:9], ITEM))
 

@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpora import Writer, documents, shingles_of
 from tests.support import assert_same_rows, tuples
 from trackfeed.llm import near_dedup, queries
-from trackfeed.llm.near_dedup import near_duplicate_groups
+from trackfeed.llm.near_dedup import near_duplicate_groups, similar_pairs
 
 
 def groups_of(texts, threshold=0.75, width=5):
@@ -42,6 +42,16 @@ def test_sets_of_nothing_but_frequent_tokens(spark, threshold, class_limits):
     assert_same_rows(result, groups_of(dict(enumerate(texts)), threshold, 1))
 
 
+def test_pairs_lose_no_link_between_different_sets(odd_docs, odd_texts):
+    sets = {doc_id: frozenset(shingles_of(text)) for doc_id, text in odd_texts.items()}
+    leaders = {held: doc_id for doc_id, held in reversed(sets.items()) if held}
+    jaccards = ((a, b, len(a & b) / len(a | b)) for a, b in combinations(leaders, 2))
+    pairs, membership = similar_pairs(odd_docs, class_limits=(3, 100), block_tokens=20_000)
+    expected = [(*sorted((leaders[a], leaders[b])), j) for a, b, j in jaccards if j >= 0.75]
+    assert_same_rows(pairs, expected)
+    assert_same_rows(membership, [(n, leaders.get(held, n)) for n, held in sets.items()])
+
+
 def test_similarity_at_the_threshold_links(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "k l m n o p", "k l m n o p q"]
     result = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id")

@@ -51,7 +51,8 @@ def test_entropies_equal_the_textbook_model(spark, order, tasks):
         result = sorted(tuples(cross_entropies(frame(spark, scored, schema), models)))
 
     def grams_of(*texts):
-        return list(map(tuple, ngrams(pa.array(texts), models.layout.vocabulary, order)[1].tolist()))
+        _, grams = ngrams(pa.array(texts), models.layout.vocabulary, order)
+        return list(map(tuple, grams.tolist()))
 
     tokens = token_count(models.layout.vocabulary)
     chance = [textbook_model(grams_of(*(r[1] for r in training[n::2])), tokens) for n in (0, 1)]
@@ -97,7 +98,8 @@ def test_empty_table(no_docs):
 
 def test_accuracy_on_labels_that_were_not_used(spark, sample_dir):
     trusted = queries.trusted_ids(spark, sample_dir).where("doc_id % 3 > 0")
-    verdicts = classify_quality(queries.table(spark, sample_dir, "documents"), trusted, min_trusted=5)
+    docs = queries.table(spark, sample_dir, "documents")
+    verdicts = classify_quality(docs, trusted, min_trusted=5)
     keep = dict(tuples(verdicts.select("doc_id", "keep")))
     labels = table_rows(sample_dir, "labels")
     assert fmean(keep[r["doc_id"]] for r in labels if r["quality"] and r["doc_id"] % 3 == 0) > 0.97

@@ -59,7 +59,8 @@ def test_fewer_documents_than_shards(spark, no_docs):
 
 def test_query(spark, sample_dir, sample_texts):
     rows = tuples(queries.balanced_shards(spark, sample_dir))
-    expected = [(n, len(t.encode()) + 1, crc32(t.encode()), "bytes") for n, t in sample_texts.items()]
+    encoded = {doc_id: text.encode() for doc_id, text in sample_texts.items()}
+    expected = [(doc_id, len(data) + 1, crc32(data), "bytes") for doc_id, data in encoded.items()]
     assert_same_rows([row[:4] for row in rows], expected)
     sizes = shard_sizes((doc_id, size, shard, slot) for doc_id, size, _, _, shard, slot, _ in rows)
     assert sorted(sizes) == list(range(16)) and max(sizes.values()) < 1.1 * sizes.total() / 16

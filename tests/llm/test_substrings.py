@@ -42,7 +42,8 @@ def test_passage_of_exactly_one_window_is_found_at_every_alignment(spark):
 
     cases = [(a, b, length) for a in range(13) for b in range(13) for length in (19, 20)]
     texts = [text(n, case[copy], case[2], copy) for copy in (0, 1) for n, case in enumerate(cases)]
-    spans = remove_repeated_passages(documents(spark, texts)).selectExpr("doc_id", "inline(removed)")
+    result = remove_repeated_passages(documents(spark, texts))
+    spans = result.selectExpr("doc_id", "inline(removed)")
     expected = [(len(cases) + n, b, b + 20) for n, (_, b, size) in enumerate(cases) if size == 20]
     assert_same_rows(spans, expected)
 

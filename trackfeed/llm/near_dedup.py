@@ -5,7 +5,7 @@ near the front of both. A frequent token would bring together many sets that are
 frequent tokens are indexed only in combinations of two or three, and the prefix is extended to
 make up for it; see Wang et al., "Local Similarity Search for Unstructured Text" (2016).
 
-No step lists all pairs of a group. The sets under a signature are first verified against one
+Groups are found without listing pairs. The sets under a signature are first verified against one
 pivot, which connects most of a group of near copies. Only sets that then lie outside the
 component of their pivot are compared with all the others, block by block.
 """
@@ -27,7 +27,7 @@ from trackfeed.llm.arrays import Batches, opens_run, rows_of
 from trackfeed.llm.corpus import stored, texts_of
 from trackfeed.llm.parcels import bucket_of_hash, in_loads, records_of
 from trackfeed.llm.shingle_order import ordered_shingle_sets
-from trackfeed.llm.verification import BLOCK_TOKENS, verified_links
+from trackfeed.llm.verification import BLOCK_TOKENS, verified_links, verified_pairs
 from trackfeed.llm.words import SHINGLE_WORDS
 from trackfeed.operators.graphs import connected_components
 from trackfeed.operators.joins import salted_join
@@ -57,16 +57,10 @@ def near_duplicate_groups(
     pairs, and so on. ``block_tokens`` bounds the sets that a task verifies at once. Neither
     changes the result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    similarity, class_limits = Fraction(threshold).limit_denominator(10**6), sorted(class_limits)
+    similarity, class_limits = _as_fraction(threshold), sorted(class_limits)
     sets = ordered_shingle_sets(texts_of(docs), shingle_words, class_limits, similarity)
-
     linkable = sets.where("digest IS NOT NULL")
-    twins = linkable.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    )
-    distinct = stored(linkable.join(twins.drop("digest"), "doc_id"))
+    distinct = _distinct_sets(linkable)
     roots = _components(distinct, similarity, class_limits, block_tokens)
 
     classes = _with_components(distinct.select("doc_id", "digest", "copies"), roots)
@@ -81,6 +75,44 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = SHINGLE_WORDS,
+    class_limits: Sequence[int] = CLASS_LIMITS,
+    block_tokens: int = BLOCK_TOKENS,
+) -> tuple[DataFrame, DataFrame]:
+    """All links of :func:`near_duplicate_groups`: pairs of representatives, and the membership.
+
+    The least id among documents with equal sets is their representative, so copies add no pairs.
+    A pair has ``doc_id``, a greater ``other_id`` and ``jaccard``. The membership has each
+    document's ``doc_id`` and ``representative``. Near copies that all differ do link pairwise, so
+    prefer the groups where those are all that is needed.
+    """
+    similarity, class_limits = _as_fraction(threshold), sorted(class_limits)
+    sets = ordered_shingle_sets(texts_of(docs), shingle_words, class_limits, similarity)
+    distinct = _distinct_sets(sets.where("digest IS NOT NULL"))
+    members = stored(_candidates(distinct, similarity, class_limits))
+    leaders = distinct.selectExpr("digest", "doc_id AS leader")
+    membership = salted_join(sets.select("doc_id", "digest"), leaders, ["digest"], "left")
+    return (
+        verified_pairs(members, distinct, similarity, block_tokens),
+        membership.selectExpr("doc_id", "coalesce(leader, doc_id) AS representative"),
+    )
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """Each set once, under its least ``doc_id``, with its number of ``copies``."""
+    twins = sets.groupBy("digest").agg(F.expr("min(doc_id) doc_id"), F.expr("count(*) copies"))
+    return stored(sets.join(twins.drop("digest"), "doc_id"))
+
+
 def _components(
     sets: DataFrame, similarity: Fraction, class_limits: Sequence[int], block_tokens: int
 ) -> DataFrame:

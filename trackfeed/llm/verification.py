@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackfeed.llm.arrays import Batches, bounds_of, rows_of
 from trackfeed.llm.corpus import stored
@@ -21,7 +21,9 @@ from trackfeed.operators.partitioning import shuffle_width
 BLOCK_TOKENS = 400_000
 
 _FEW_BLOCKS = 32
+_TILE = ("pivot", "low", "high")
 _LINK = pa.struct({"one": pa.int64(), "other": pa.int64()})
+_PAIR = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
 
 def verified_links(
@@ -30,9 +32,24 @@ def verified_links(
     """Pairs of components that hold two similar sets, enough to connect all that do.
 
     ``members`` has ``doc_id``, ``size`` and ``component`` by ``pivot``; each one that ``probes``
-    is compared with all others of its pivot, by the ``tokens`` in ``sets``. The probing members
-    and the rest are each hashed into blocks, and a tile pairs a probing block with any block. A
-    few blocks are made well before they are full, to spread a group over several tasks.
+    is compared with all others of its pivot, by the ``tokens`` in ``sets``.
+    """
+    return _per_tile(_tiles(members, sets, block_tokens), _Tile.links, similarity, _LINK)
+
+
+def verified_pairs(
+    members: DataFrame, sets: DataFrame, similarity: Fraction, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """Every two similar ``members`` of a pivot, the smaller id first, with their ``jaccard``."""
+    probing = members.selectExpr("*", "doc_id AS component", "true AS probes")
+    return _per_tile(_tiles(probing, sets, block_tokens), _Tile.pairs, similarity, _PAIR).distinct()
+
+
+def _tiles(members: DataFrame, sets: DataFrame, block_tokens: int) -> DataFrame:
+    """The members with their tokens, tile by tile.
+
+    The probing members and the rest are each hashed into blocks, and a tile pairs a probing block
+    with any block. A few blocks are made well before they are full, to spread a group over tasks.
     """
 
     def blocks(side: str) -> Column:
@@ -47,55 +64,70 @@ def verified_links(
         F.expr("min(component) < max(component) AS mixed"),
     )
     block = "if(probes, pmod(hash(doc_id), probing), probing + pmod(hash(doc_id), resting))"
-    tile = ("pivot", "low", "high")
-    tiles = (
+    return (
         salted_join(members, grids.where("probers > 0 AND mixed"), ["pivot"])
         .join(sets.select("doc_id", "tokens"), "doc_id")
         .selectExpr("*", f"{block} AS block")
         .selectExpr("*", "explode(sequence(0, probing + if(probes, resting, 0) - 1)) AS facing")
         .where("facing <> block OR probers > 1")
         .selectExpr("*", "least(block, facing) AS low", "greatest(block, facing) AS high")
-        .select(*tile, "block", "component", "size", "tokens")
-        .repartition(shuffle_width(members), *tile)
-        .sortWithinPartitions(*tile)
+        .select(*_TILE, "block", "component", "size", "tokens")
+        .repartition(shuffle_width(members), *_TILE)
+        .sortWithinPartitions(*_TILE)
     )
-    return stored(tiles.mapInArrow(partial(_verify, similarity=similarity), "one long, other long"))
-
-
-def _verify(batches: Batches, similarity: Fraction) -> Batches:
-    links = []
-    for (_, low, high), rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
-        blocks, components, sizes, tokens = zip(*(row[3:] for row in rows))
-        sides = (np.flatnonzero(np.equal(blocks, block)) for block in (low, high))
-        sets = [np.frombuffer(held, np.uint64) for held in tokens]
-        links += _links_in_tile(sets, np.array(sizes), np.array(components), *sides, similarity)
-    yield pa.RecordBatch.from_struct_array(pa.array(links, _LINK))
-
-
-def _links_in_tile(
-    sets: list[np.ndarray],
-    sizes: np.ndarray,
-    components: np.ndarray,
-    probes: np.ndarray,
-    targets: np.ndarray,
-    similarity: Fraction,
-) -> Iterator[tuple[int, int]]:
-    """Compare each probe with all targets, and yield only links that join two components."""
-    if not (len(probes) and len(targets)):
-        return
-    distinct, codes = np.unique(np.concatenate([sets[t] for t in targets]), return_inverse=True)
-    starts = bounds_of([len(sets[target]) for target in targets])[:-1]
-    for probe in probes:
-        apart = components[targets] != components[probe]
-        if not apart.any():
-            continue
-        places = np.searchsorted(distinct, sets[probe]) % len(distinct)
-        held = np.zeros(len(distinct), np.int32)
-        held[places[distinct[places] == sets[probe]]] = 1
-        shared = np.add.reduceat(held[codes], starts, dtype=np.int64)
-        union = sizes[probe] + sizes[targets] - shared
-        linked = apart & (shared * similarity.denominator >= union * similarity.numerator)
-        if linked.any():
-            root, *merged = np.unique(components[[probe, *targets[linked]]]).tolist()
-            components[np.isin(components, merged)] = root
-            yield from ((component, root) for component in merged)
+
+
+def _per_tile(
+    tiles: DataFrame, find: Callable, similarity: Fraction, result: pa.StructType
+) -> DataFrame:
+    def verify(batches: Batches) -> Batches:
+        groups = groupby(rows_of(batches), itemgetter(0, 1, 2))
+        found = (row for _, rows in groups for row in find(_Tile(rows, similarity)))
+        while some := list(islice(found, 2**14)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, result))
+
+    return stored(tiles.mapInArrow(verify, from_arrow_schema(pa.schema(result))))
+
+
+class _Tile:
+    """The sets of two blocks; each probe of the one is compared with all targets of the other."""
+
+    def __init__(self, rows: Iterator[tuple], similarity: Fraction) -> None:
+        _, low, high, blocks, components, sizes, tokens = zip(*rows)
+        self._similarity = similarity
+        self._components, self._sizes = np.array(components), np.array(sizes)
+        self._sets = [np.frombuffer(held, np.uint64) for held in tokens]
+        self._probes = np.flatnonzero(np.equal(blocks, low))
+        self._targets = np.flatnonzero(np.equal(blocks, high))
+        targeted = [self._sets[target] for target in self._targets]
+        all_tokens = np.concatenate([np.empty(0, np.uint64), *targeted])
+        self._distinct, self._codes = np.unique(all_tokens, return_inverse=True)
+        self._starts = bounds_of([len(held) for held in targeted])[:-1]
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Only such links as join two components, which are merged on the way."""
+        components, targets = self._components, self._targets
+        for probe in self._probes:
+            apart = components[targets] != components[probe]
+            if apart.any() and (linked := apart & (self._jaccards(probe) > 0)).any():
+                root, *merged = np.unique(components[[probe, *targets[linked]]]).tolist()
+                components[np.isin(components, merged)] = root
+                yield from ((component, root) for component in merged)
+
+    def pairs(self) -> Iterator[tuple[int, int, float]]:
+        """All similar pairs, by their components."""
+        others = self._components[self._targets]
+        for probe in self._probes if len(others) else ():
+            own, jaccards = self._components[probe], self._jaccards(probe)
+            for place in np.flatnonzero((jaccards > 0) & (others != own)):
+                yield *sorted((own, others[place])), jaccards[place]
+
+    def _jaccards(self, probe: int) -> np.ndarray:
+        """The probe's similarity with each target, or 0 where it is below the threshold."""
+        tokens, least = self._sets[probe], self._similarity
+        places = np.searchsorted(self._distinct, tokens) % len(self._distinct)
+        held = np.zeros(len(self._distinct), np.int32)
+        held[places[self._distinct[places] == tokens]] = 1
+        shared = np.add.reduceat(held[self._codes], self._starts, dtype=np.int64)
+        union = self._sizes[probe] + self._sizes[self._targets] - shared
+        return shared / union * (shared * least.denominator >= union * least.numerator)
