@@ -15,8 +15,9 @@ from trackfeed.llm.corpus import keep_documents, stored
 from trackfeed.llm.decontamination import contamination
 from trackfeed.llm.exact_dedup import exact_duplicates
 from trackfeed.llm.near_dedup import near_duplicate_groups
+from trackfeed.llm.packing import pack_pieces
 from trackfeed.llm.quality import classify_quality
-from trackfeed.llm.queries import packed_digests, table, trusted_ids
+from trackfeed.llm.queries import SEQUENCE_TOKENS, checked_pieces, table, trusted_ids
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence; an empty text is one separator."""
-    return packed_digests(docs)
+    """Every piece's token ids and its place in a sequence; an empty text is one separator."""
+    return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -86,7 +86,7 @@ def test_awkward_text_gets_the_ids_of_the_tokenizer(spark, name):
 
 
 def test_empty_table(no_docs):
-    assert queries.packed_digests(no_docs).isEmpty()
+    assert pack_pieces(queries.checked_pieces(no_docs), 2048).isEmpty()
 
 
 def test_query(spark, sample_dir, sample_texts):

@@ -45,11 +45,11 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
 
 
-def packed_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of ``docs`` in a training sequence, and the CRC-32 of its ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ``ids`` of ``docs`` in pieces that fit a sequence, each with its ``ids_crc32``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 2,048 tokens."""
-    return packed_digests(table(spark, data_dir, "documents"))
+    pieces = checked_pieces(table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
