@@ -2,7 +2,9 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
+from itertools import product
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from trackfeed.cli.parser import build_parser, run_job
 from trackfeed.queries.sandbox import SNAPSHOT_TABLES
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.tables import append_rows
 from trackfeed.storage import local_rows
 
@@ -56,6 +59,34 @@ def feed_row(route, landed_at=NOON, **values):
     return 1, *report(route, **values), landed_at
 
 
+def awkward_history():
+    """Rows of the target with every mix of the characters that text storage has to escape."""
+    texts = [None, "", *map("".join, product('\r\n\x01"\\,\t Né', repeat=2))]
+    loaded_at = NOON.replace(microsecond=123456)
+    return [(2**62 + n, *[text] * 6, loaded_at) for n, text in enumerate(texts)]
+
+
+def files_of(spark, table, partition=""):
+    """The paths of a table's files, or of those whose path holds ``partition``."""
+    return {path for path in read_table(spark, table).inputFiles() if partition in path}
+
+
+def throttled(stream, quota):
+    """The stream behind a made-up service that takes the last ``quota`` records of a request."""
+
+    class ThrottlingClient:
+        def __init__(self):
+            self.recorder = stream.connect()
+            self.close = self.recorder.close
+
+        def put_records(self, *, StreamName, Records):
+            refused = max(len(Records) - quota, 0)
+            taken = self.recorder.put_records(StreamName=StreamName, Records=Records[refused:])
+            return {"Records": [{"ErrorCode": "Throttled"}] * refused + taken["Records"]}
+
+    return replace(stream, connect=ThrottlingClient, pause_seconds=0.001)
+
+
 def run_command(spark, job, **options):
     """Run a job as the command line would."""
     flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())

@@ -3,17 +3,28 @@
 import json
 import sys
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import NOON, assert_same_rows, duckdb_rows, frame, tuples
-from trackfeed.feeds.predictions import decode_messages
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    duckdb_rows,
+    feed_row,
+    frame,
+    stored_table,
+    throttled,
+    tuples,
+)
+from trackfeed.feeds.predictions import decode_messages, poll_messages
 from trackfeed.plans import publishing
+from trackfeed.plans.topics import replay_arrivals
 from trackfeed.queries.publishing import replay_arrivals_to_topic
-from trackfeed.schemas import ARRIVALS, TOPIC_MESSAGES
+from trackfeed.schemas import ARRIVALS, POLL_MESSAGES, STATUS_FEED, TOPIC_MESSAGES
 from trackfeed.session import using_settings
 from trackfeed.sources.record_stream import (
     RecordStream,
@@ -21,7 +32,8 @@ from trackfeed.sources.record_stream import (
     read_recorded,
     recorded_stream,
 )
-from trackfeed.sources.topics import KafkaTopic
+from trackfeed.sources.topics import FolderTopic, KafkaTopic
+from trackfeed.streaming.arrivals import start_publishing
 from trackfeed.streaming.runs import StreamRun
 
 RECORD = "partition_key string, data string"
@@ -32,13 +44,30 @@ def numbered_records(spark, count):
 
 
 def test_only_refused_records_are_sent_again(spark, box):
-    stream = recorded_stream(spark, "busy", box.path("stream"), shards=2, shard_quota=10)
+    stream = throttled(recorded_stream(spark, "busy", box.path("stream")), quota=20)
     records = numbered_records(spark, 100)
     receipts = tuples(stream.send(records))
-    assert max(attempts for *_, attempts in receipts) >= 5
-    accepted = read_recorded(spark, box.path("stream")).select("partition_key", "data", "shard")
-    assert_same_rows(accepted, [receipt[:3] for receipt in receipts])
-    assert_same_rows(accepted.drop("shard"), records)
+    assert [attempts for *_, attempts in receipts] == [5 - n // 20 for n in range(100)]
+    assert_same_rows(read_recorded(spark, box.path("stream")).drop("stream"), records)
+
+
+def test_row_too_large_for_the_service_keeps_its_load_open_until_it_is_sent(spark, box):
+    large = (1, "01/01/2025 12:00", "Red", "Halted", "x" * 6 * 2**20, "5", "B", NOON)
+    source = stored_table(box, "feed", [feed_row("A"), large], STATUS_FEED)
+    publish = partial(publishing.load_and_publish, spark, source, box.table("history"))
+    strict = replace(recorded_stream(spark, "reports", box.path("strict")), record_bytes=2**20)
+    with pytest.raises(PythonException, match=r"cannot take the records over \d+ bytes: \['2'\]"):
+        publish(strict, box.path("receipts"))
+
+    publish(recorded_stream(spark, "reports", box.path("stream")), box.path("receipts"))
+    sent = read_recorded(spark, box.path("stream")).selectExpr("partition_key", "len(data) > 6e6")
+    assert_same_rows(sent, [("1", False), ("2", True)])
+
+
+def test_record_without_a_key_fails_the_job(spark, box):
+    stream = recorded_stream(spark, "keyed", box.path("stream"))
+    with pytest.raises(PythonException, match="without a partition key"):
+        stream.send(frame(spark, [(None, "x")], RECORD)).collect()
 
 
 @pytest.mark.parametrize("limit", [{"request_records": 4}, {"request_bytes": 45}])
@@ -57,7 +86,7 @@ def test_requests_stay_within_the_limits_of_the_service(spark, limit):
 
 
 def test_service_that_accepts_nothing_fails_the_job(spark, box):
-    stream = recorded_stream(spark, "closed", box.path("stream"), shard_quota=0)
+    stream = throttled(recorded_stream(spark, "closed", box.path("stream")), quota=0)
     with pytest.raises(PythonException, match="closed keeps refusing"):
         replace(stream, max_stalls=2).send(numbered_records(spark, 3)).collect()
 
@@ -73,17 +102,28 @@ def test_kinesis_client_is_made_only_when_a_task_connects():
 
 def test_unsendable_files_and_records_are_quarantined(spark, box, tmp_path):
     header = "Record_id,TimeDetails,Line,Status,Reason"
-    (tmp_path / "good.csv").write_text(f"{header}\n1,,Red\n,,No key\n3,,Too large,,{'x' * 200}\n")
+    (tmp_path / "good.csv").write_text(f"{header}\n1,,Red\n,,No key\n3,,Large,,{'x' * 200}\n")
     (tmp_path / "bad.csv").write_text("Record_id,TimeDetails,Line\n4,,Red\n")
-    stream = replace(recorded_stream(spark, "small", box.path("stream")), record_bytes=200)
+    (tmp_path / "no bytes%20.csv").touch()
+    stream = replace(recorded_stream(spark, "small", box.path("stream")), request_bytes=200)
     quarantine = box.path("quarantine")
     sent = publishing.publish_csv(spark, str(tmp_path), stream, box.path("receipts"), quarantine)
 
-    assert tuples(sent.select("partition_key")) == [("1",)]
-    assert tuples(read_recorded(spark, box.path("stream")).select("partition_key")) == [("1",)]
+    for keys in (sent, read_recorded(spark, box.path("stream"))):
+        assert_same_rows(keys.select("partition_key"), [("1",), ("3",)])
     files, records = (spark.read.parquet(f"{quarantine}/{name}") for name in ("files", "records"))
-    assert tuples(files.select("file_name", "missing_columns")) == [("bad.csv", "Status,Reason")]
-    assert_same_rows(records.select("line"), [("No key",), ("Too large",)])
+    refused = [("bad.csv", "Status,Reason"), ("no bytes%20.csv", header)]
+    assert_same_rows(files.select("file_name", "missing_columns"), refused)
+    assert tuples(records.select("line")) == [("No key",)]
+
+
+def test_replays_and_a_publisher_share_a_folder_topic(spark, box):
+    topic, archive = FolderTopic(box.path("topic")), box.read("arrivals")
+    replay_arrivals(archive, topic)
+    box.stream("arrival_polls", lambda polls, run: start_publishing(polls, topic, run))
+    replay_arrivals(archive, topic)
+    expected = 2 * archive.distinct().count() + poll_messages(box.read("arrival_polls")).count()
+    assert topic.read(spark, POLL_MESSAGES).count() == expected
 
 
 def test_replayed_messages_decode_to_the_archive(spark, data_dir):

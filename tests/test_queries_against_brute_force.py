@@ -1,14 +1,16 @@
 """The queries on CSV, JSON and graphs equal plain Python versions of them."""
 
 import json
+from unittest.mock import patch
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, duckdb_rows, table_rows, tuples
+from tests.support import assert_same_rows, duckdb_rows, table_rows, throttled, tuples
 from trackfeed.feeds.exports import PUBLISHED_COLUMNS
 from trackfeed.queries import audits, files, polls, publishing, reports, streams
 from trackfeed.queries.sql_parts import CLEAN_FEED, REPORT
+from trackfeed.sources.record_stream import read_recorded, recorded_stream
 
 VERSIONS = {
     files.read_csv_by_header: (brute_force.csv_records, "csv_exports"),
@@ -58,12 +60,18 @@ def test_published_csv_records(spark, data_dir):
 
 
 def test_throttled_publishing_delivers_every_row(spark, data_dir):
-    receipts = publishing.publish_with_throttled_retries(spark, data_dir).collect()
-    assert_same_rows(
-        [(receipt.record_id, receipt.shard is not None) for receipt in receipts],
-        [(row["record_id"], True) for row in table_rows(data_dir, "status_history")],
-    )
-    assert {1, 2} <= {receipt.attempts for receipt in receipts}
+    folders = []
+
+    def busy_stream(spark, name, folder):
+        folders.append(folder)
+        return throttled(recorded_stream(spark, name, folder), quota=200)
+
+    with patch.object(publishing, "recorded_stream", busy_stream):
+        receipts = publishing.publish_with_throttled_retries(spark, data_dir)
+    keys = [(str(row["record_id"]),) for row in table_rows(data_dir, "status_history")]
+    for sent in (receipts, read_recorded(spark, *folders)):
+        assert_same_rows(sent.select("partition_key"), keys)
+    assert {(1,), (2,)} <= set(tuples(receipts.select("attempts")))
 
 
 def test_resend_groups(spark, data_dir):

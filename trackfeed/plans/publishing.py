@@ -35,8 +35,8 @@ def publish_csv(
 ) -> DataFrame:
     """Send every record of landed CSV exports. A restart sends all again, so none is lost.
 
-    Files that lack a published column go to ``quarantine/files``, and records without an id or too
-    large for the service to ``quarantine/records``. Only the other receipts are returned.
+    Files that lack a published column, empty ones too, go to ``quarantine/files``, and records
+    without an id to ``quarantine/records``. Only the other receipts are returned.
     """
     files = read_csv_texts(spark, input_folder)
     refused = check_headers(files, PUBLISHED_COLUMNS).where("missing_columns <> ''").distinct()
@@ -45,7 +45,7 @@ def publish_csv(
     _, stored = side_by_side(
         spark,
         lambda: write_folder(refused, f"{quarantine}/files"),
-        lambda: store_folder(stream.send(outgoing), receipts),
+        lambda: store_folder(stream.send(outgoing, skip_keyless=True), receipts),
     )
     write_folder(stored.where("attempts = 0").drop("shard", "attempts"), f"{quarantine}/records")
     return stored.where("attempts > 0")

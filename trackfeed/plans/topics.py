@@ -15,7 +15,7 @@ MESSAGE_COLUMNS = ("shard_id", "msg_offset", "appended_at", "msg_key", "msg_valu
 
 def replay_arrivals(arrivals: DataFrame, topic: Topic) -> None:
     """Refill a topic from the archive: each distinct prediction once, a call's in time order."""
-    topic.publish(encode_arrivals(arrivals.distinct()), batch_id=0, order_by=["predicted_at"])
+    topic.publish(encode_arrivals(arrivals.distinct()), batch_id=None, order_by=["predicted_at"])
 
 
 def compact_messages(messages: DataFrame) -> DataFrame:

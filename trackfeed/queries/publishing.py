@@ -13,8 +13,6 @@ from trackfeed.sources.topics import FolderTopic
 
 STREAM_NAME = "status-records"
 SHARDS = 16
-# Below the 31 records that a full request brings each shard, so that resending is needed.
-THROTTLED_SHARD_QUOTA = 24
 
 _RECORD = ("partition_key", "data", "timedetails", "line", "status", "reason")
 
@@ -22,7 +20,7 @@ _RECORD = ("partition_key", "data", "timedetails", "line", "status", "reason")
 def publish_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records sent to the stream from the landed exports."""
     box = Sandbox(spark, data_dir)
-    stream = recorded_stream(spark, STREAM_NAME, box.path("stream"), SHARDS)
+    stream = recorded_stream(spark, STREAM_NAME, box.path("stream"))
     receipts = publishing.publish_csv(
         spark, box.csv_folder(), stream, box.path("receipts"), box.path("quarantine")
     )
@@ -34,18 +32,18 @@ def load_and_publish_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records sent to the stream for the reports that a load added to ``status_history``."""
     box = Sandbox(spark, data_dir)
     source, target = box.source_table("status_feed"), box.target_table("status_history")
-    stream = recorded_stream(spark, STREAM_NAME, box.path("stream"), SHARDS)
+    stream = recorded_stream(spark, STREAM_NAME, box.path("stream"))
     receipts = publishing.load_and_publish(spark, source, target, stream, box.path("receipts"))
-    return receipts.where("attempts > 0").select("record_id", *_RECORD)
+    return receipts.select("record_id", *_RECORD)
 
 
 def publish_with_throttled_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A receipt per ``status_history`` row from a throttling stream: its shard and attempts."""
+    """A receipt per ``status_history`` row that was published: the record and its attempts."""
     box = Sandbox(spark, data_dir)
-    stream = recorded_stream(spark, STREAM_NAME, box.path("stream"), SHARDS, THROTTLED_SHARD_QUOTA)
+    stream = recorded_stream(spark, STREAM_NAME, box.path("stream"))
     table = box.source_table("status_history")
     receipts = publishing.publish_table(spark, table, stream, box.path("receipts"))
-    return receipts.select("record_id", "partition_key", "data", "shard", "attempts")
+    return receipts.select("record_id", "partition_key", "data", "attempts")
 
 
 SHARD_LOADS_SQL = """

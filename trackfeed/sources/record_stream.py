@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
+import math
 import random
 import time
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
@@ -32,33 +31,41 @@ class StreamClient(Protocol):
 
 @dataclass(frozen=True)
 class RecordStream:
-    """A stream, how a task connects to it, and the service's limits on a request."""
+    """A stream, how a task connects to it, and the service's limits on a request.
+
+    A record over ``request_bytes`` travels in a request of its own. One over ``record_bytes``,
+    which the service could never take, fails the job with its key rather than being left out.
+    """
 
     name: str
     connect: Callable[[], StreamClient]
     request_records: int = 500
     request_bytes: int = 5 * 2**20
-    record_bytes: int = 5 * 2**20
+    record_bytes: int | None = None
     pause_seconds: float = 0.1
     max_stalls: int = 8
 
-    def send(self, records: DataFrame) -> DataFrame:
+    def send(self, records: DataFrame, skip_keyless: bool = False) -> DataFrame:
         """Receipts for rows with a ``partition_key`` and ``data``; computing them sends the rows.
 
         So write the result exactly once. A receipt is the row with its ``shard`` and its number of
-        ``attempts``; a record without a key, or too large for the service, has no shard and 0
-        attempts. Delivery is at least once, as a retried task sends its records again. Nothing is
-        shuffled, so a hot key does not load one task.
+        ``attempts``. A record without a key fails the job or, with ``skip_keyless``, gets no shard
+        and 0 attempts. Delivery is at least once, as a retried task sends its records again.
+        Nothing is shuffled, so a hot key does not load one task.
         """
         return records.mapInArrow(
-            self._send_batches, declare(*records.schema, shard=TEXT, attempts=INT)
+            partial(self._send_batches, skip_keyless=skip_keyless),
+            declare(*records.schema, shard=TEXT, attempts=INT),
         )
 
-    def _send_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _send_batches(
+        self, batches: Iterator[pa.RecordBatch], skip_keyless: bool
+    ) -> Iterator[pa.RecordBatch]:
         with closing(self.connect()) as client:
             for batch in batches:
                 pairs = zip(batch["partition_key"].to_pylist(), batch["data"].to_pylist())
                 records = [{"PartitionKey": key, "Data": data.encode()} for key, data in pairs]
+                self._check_sendable(records, skip_keyless)
                 receipts = [(None, 0)] * len(records)
                 for request in self._requests(records):
                     for place, shard, attempts in self._deliver(client, request):
@@ -67,14 +74,21 @@ class RecordStream:
                 tries = pa.array((attempts for _, attempts in receipts), pa.int32())
                 yield batch.append_column("shard", shards).append_column("attempts", tries)
 
+    def _check_sendable(self, records: list[dict], skip_keyless: bool) -> None:
+        keyed = [record for record in records if record["PartitionKey"]]
+        if len(keyed) < len(records) and not skip_keyless:
+            raise ValueError(f"{self.name} cannot take records without a partition key")
+        limit = self.record_bytes or math.inf
+        if keys := [record["PartitionKey"] for record in keyed if _size(record) > limit]:
+            raise ValueError(f"{self.name} cannot take the records over {limit} bytes: {keys}")
+
     def _requests(self, records: list[dict]) -> Iterator[dict[int, dict]]:
         request, room = {}, self.request_bytes
         for place, record in enumerate(records):
-            key = record["PartitionKey"] or ""
-            size = len(record["Data"]) + len(key.encode())
-            if not key or size > min(self.record_bytes, self.request_bytes):
+            if not record["PartitionKey"]:
                 continue
-            if size > room or len(request) == self.request_records:
+            size = _size(record)
+            if request and (size > room or len(request) == self.request_records):
                 yield request
                 request, room = {}, self.request_bytes
             request[place] = record
@@ -102,6 +116,10 @@ class RecordStream:
             waiting = refused
 
 
+def _size(record: dict) -> int:
+    return len(record["Data"]) + len(record["PartitionKey"].encode())
+
+
 def kinesis_stream(name: str, region: str | None = None) -> RecordStream:
     """A Kinesis stream. Executors need boto3, and take credentials from their environment."""
     return RecordStream(name.strip(), partial(_kinesis_client, region), record_bytes=2**20)
@@ -115,47 +133,30 @@ def _kinesis_client(region: str | None) -> StreamClient:
     return boto3.client("kinesis", region_name=region)
 
 
-def recorded_stream(
-    spark: SparkSession, name: str, folder: str, shards: int = 16, shard_quota: int | None = None
-) -> RecordStream:
-    """A stream for dry runs, which keeps what it accepts in a shared folder.
-
-    With ``shard_quota`` it refuses the records of a request beyond that many per shard, as a
-    throttling service does.
-    """
+def recorded_stream(spark: SparkSession, name: str, folder: str) -> RecordStream:
+    """A stream for dry runs, which accepts every record and keeps it in a shared folder."""
     make_folder(spark, folder)
-    connect = partial(_Recorder, qualified(spark, folder), shards, shard_quota)
-    return RecordStream(name, connect, pause_seconds=0.001)
+    return RecordStream(name, partial(_Recorder, qualified(spark, folder)))
 
 
 def read_recorded(spark: SparkSession, folder: str) -> DataFrame:
     """The records that a :func:`recorded_stream` accepted, less lines cut off by a lost task."""
-    schema = declare(stream=TEXT, shard=TEXT, partition_key=TEXT, data=TEXT)
+    schema = declare(stream=TEXT, partition_key=TEXT, data=TEXT)
     return spark.read.json(folder, schema, mode="DROPMALFORMED")
 
 
 class _Recorder:
-    def __init__(self, folder: str, shards: int, shard_quota: int | None) -> None:
+    def __init__(self, folder: str) -> None:
         filesystem, path = task_filesystem(folder)
         self._file = filesystem.open_output_stream(f"{path}/{unique_name('records')}.json")
-        self._shards = shards
-        self._shard_quota = shard_quota
 
     def put_records(self, *, StreamName: str, Records: list[dict]) -> dict:
-        answers, lines, load = [], [], Counter()
-        for record in Records:
-            key = record["PartitionKey"]
-            digest = int(hashlib.md5(key.encode(), usedforsecurity=False).hexdigest(), 16)
-            shard = f"shardId-{digest * self._shards >> 128:012d}"
-            load[shard] += 1
-            if self._shard_quota is not None and load[shard] > self._shard_quota:
-                answers.append({"ErrorCode": "ProvisionedThroughputExceededException"})
-                continue
-            kept = {"stream": StreamName, "shard": shard, "partition_key": key}
-            lines.append(json.dumps({**kept, "data": record["Data"].decode()}) + "\n")
-            answers.append({"ShardId": shard})
-        self._file.write("".join(lines).encode())
-        return {"Records": answers}
+        kept = (
+            {"stream": StreamName, "partition_key": r["PartitionKey"], "data": r["Data"].decode()}
+            for r in Records
+        )
+        self._file.write("".join(f"{json.dumps(record)}\n" for record in kept).encode())
+        return {"Records": [{"ShardId": "recorded"}] * len(Records)}
 
     def close(self) -> None:
         self._file.close()

@@ -20,13 +20,16 @@ class FolderTopic(BatchFolder):
     def publish(
         self,
         messages: DataFrame,
-        batch_id: int,
+        batch_id: int | None,
         key: str = "key",
         value: str = "value",
         order_by: Sequence[str] = (),
     ) -> None:
-        """Store a batch of messages; the columns themselves tell their order."""
-        self.write(messages, batch_id)
+        """Store a stream's batch, or with None any other messages; the columns tell their order."""
+        if batch_id is None:
+            self.add(messages)
+        else:
+            self.write(messages, batch_id)
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class KafkaTopic:
     def publish(
         self,
         messages: DataFrame,
-        batch_id: int,
+        batch_id: int | None,
         key: str = "key",
         value: str = "value",
         order_by: Sequence[str] = (),
