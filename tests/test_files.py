@@ -1,7 +1,9 @@
 """Folders of files: large CSV files, reruns, and the versioned table."""
 
+from functools import partial
 from itertools import product
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -33,11 +35,42 @@ def test_join_reads_a_large_csv_file_in_pieces(spark, box):
     write_folder(box.read("line_lookup"), lookup, "csv")
     Path(data, "small.csv").write_text("id,timedetails,line,status,reason,delay_time,route\n1,,Red")
     whole = conversion.enrich_csv(spark, data, lookup, "line")
-    in_pieces = conversion.enrich_csv(spark, data, lookup, "line", whole_file_bytes=5000)
+    in_pieces = conversion.enrich_csv(spark, data, lookup, "line", piece_bytes=5000)
     assert in_pieces.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
     assert_same_rows(in_pieces, whole)
 
 
+def test_broken_quoting_reads_the_same_whole_and_in_pieces(spark, tmp_path):
+    # The files are corrupted on purpose.
+    random = Random(1)
+    records = [f'{n},"two\nlines",x' if n != 7 else '7,5" pipe,x' for n in range(200)]
+    (tmp_path / "stray").write_text("\n".join(["Line,Reason,Route", *records]))
+    for number in range(60):
+        lead = random.choice(["", "\ufeff", "\r\n", '"x\n",', '\ufeff"x\n",', '"', 'x",'])
+        noise = "".join(random.choices('"",,\n\n\raé', k=200))
+        (tmp_path / f"{number}.txt").write_bytes(f"{lead}Line,Reason,Route\n{noise}".encode())
+    whole, cut = (read_csv_texts(spark, str(tmp_path), size) for size in (10**6, 23))
+    whole, cut = (read_records(texts).drop("record_no") for texts in (whole, cut))
+    assert whole.where("file_name = 'stray'").count() == 200
+    assert_same_rows(cut, whole)
+
+
+@pytest.mark.parametrize("piece_bytes", [10**6, 200])
+def test_join_has_one_header_rule_for_every_size_and_name(spark, tmp_path, piece_bytes):
+    data, lookup = tmp_path / "data", tmp_path / "lookup"
+    rows = "Red,1,2\n" * 100
+    files = {data / "a.csv": f"line,,v\n{rows}", data / "b.txt": f"Line,,V\n{rows}", data / "c": ""}
+    for path, text in {**files, lookup / "lines": "line,code\nRed,007"}.items():
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(text)
+    join = partial(conversion.enrich_csv, spark, str(data), str(lookup), "line", piece_bytes)
+    assert_same_rows(join().select("line", "_c1", "v", "code"), [("Red", "1", "2", "007")] * 200)
+    assert len(join().columns) == 4
+    (data / "d.csv").write_text(f"v,,line\n{rows}")
+    with pytest.raises(Exception, match="does not have the header"):
+        join().collect()
+
+
 def test_delimited_files_with_different_headers_fail_the_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

@@ -70,7 +70,7 @@ def high_water_marks(
 
 
 def check_exports(spark: SparkSession, input_folder: str, output: str) -> None:
-    """Judge the header of each landed CSV export that is not an empty file."""
+    """Judge the header of each landed CSV export."""
     overwrite_table(check_headers(read_csv_texts(spark, input_folder)).distinct(), output)
 
 

@@ -118,7 +118,7 @@ def lookup_join(
 
 def enrich(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Every pair of a row and a lookup row with equal ``key``, which comes first."""
-    key_first = [key, *(name for name in rows.columns if name != key)]
+    key_first = [key, *(name for name in rows.columns if name.lower() != key.lower())]
     return lookup_join(rows.select(*map(backticked, key_first)), lookup, [key])
 
 

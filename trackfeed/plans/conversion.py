@@ -5,22 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from trackfeed.feeds.exports import raw_records, read_records
+from trackfeed.feeds.exports import read_records, uniform_records
 from trackfeed.operators.cleaning import null_tokens
 from trackfeed.operators.joins import enrich
 from trackfeed.operators.sets import stack
 from trackfeed.schemas import CSV_RECORD
 from trackfeed.session import side_by_side
-from trackfeed.sources.csv_files import PIECE_BYTES, csv_pieces, read_csv_texts
-from trackfeed.sources.files import read_folder, store_folder
+from trackfeed.sources.csv_files import PIECE_BYTES, read_csv_texts
+from trackfeed.sources.files import store_folder
 from trackfeed.sources.versioned import overwrite_versioned, read_versioned
 
 CONVERSION_FORMATS = ("parquet", "orc", "json", "tsv")
 EXPORT_FORMATS = ("parquet", "orc", "json", "csv", "tsv")
-WHOLE_FILE_BYTES = 512 * 2**20
 
 
 def export_formats(
@@ -54,32 +52,18 @@ def enrich_csv(
     data_folder: str,
     lookup_folder: str,
     key: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Join two CSV data sets on their shared column; all values are text and empty ones null.
 
-    A ``.csv`` file over ``whole_file_bytes`` is read by many tasks, despite quoted line breaks.
+    A file over ``piece_bytes`` is read by many tasks, despite quoted line breaks.
     """
     data, lookup = (
-        null_tokens(_text_columns(spark, folder, whole_file_bytes), tokens=[""])
+        null_tokens(uniform_records(read_csv_texts(spark, folder, piece_bytes)), tokens=[""])
         for folder in (data_folder, lookup_folder)
     )
     return enrich(data, lookup, key)
 
 
-def _text_columns(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
-    def is_large(path: str, length: str) -> Column:
-        return F.col(path).endswith(".csv") & (F.col(length) > whole_file_bytes)
-
-    rows = read_folder(spark, folder, "csv")
-    files = spark.read.format("binaryFile").load(folder).select("path", "length")
-    large = files.where(is_large("path", "length"))
-    if large.count() == 0:
-        return rows
-    pieces = csv_pieces(large, min(PIECE_BYTES, whole_file_bytes)).select("csv_text")
-    records = raw_records(pieces, rows.columns).drop("record_no", "shape", "has_all_columns")
-    return rows.where(~is_large("_metadata.file_path", "_metadata.file_size")).union(records)
-
-
 def _landed_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(read_csv_texts(spark, folder)).select(*CSV_RECORD.names)

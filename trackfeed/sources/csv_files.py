@@ -6,7 +6,9 @@ Files are read as rows of ``(file_name, csv_text)`` for :mod:`trackfeed.feeds.ex
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,27 +16,39 @@ from pyspark.sql import functions as F
 
 from trackfeed.functions.times import in_utc
 from trackfeed.operators.partitioning import shuffle_width
-from trackfeed.schemas import BINARY_FILE, LONG, TEXT
-from trackfeed.storage import make_folder, qualified, task_filesystem, unique_name
+from trackfeed.schemas import BINARY_FILE, FLAG, LONG, TEXT, declare
+from trackfeed.storage import local_rows, make_folder, qualified, task_filesystem, unique_name
 
-PIECE_BYTES = 16 * 2**20
+PIECE_BYTES = 4 * 2**20
 _SCAN_BYTES = 2**16
+_PROBED = declare(path=TEXT, start=LONG, end=LONG, opens=FLAG, stays=FLAG)
+# Text in which every quoted field is closed. As in the parser, a quote mark opens a field only at
+# its start, and is an ordinary character anywhere else.
+_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+')
+_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+_HEADER = re.compile(rb"(?:%b)?+[\r\n]*+%b(?:,%b)*+[\r\n]" % (BOM_UTF8, _FIELD, _FIELD))
 
 
 def read_csv_texts(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The UTF-8 files of a folder as ``file_name`` and ``csv_text``; empty files give no row.
+    """The UTF-8 files of a folder, empty ones too, as ``file_name`` and ``csv_text``.
 
     A file over ``piece_bytes`` gives several rows, each the header followed by whole records,
-    which many tasks read at once.
+    which many tasks read at once. They parse to the same records as the whole file.
     """
     files = spark.read.format("binaryFile").load(folder)
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     is_large = F.col("length") > piece_bytes
     texts = files.where(~is_large).select(file_name, F.expr("string(content) AS csv_text"))
-    large = files.where(is_large).select("path", "length")
-    if large.count() == 0:
-        return texts
-    return texts.unionByName(csv_pieces(large, piece_bytes).select(file_name, "csv_text"))
+    scanned, large = files.agg(F.count("*"), F.count_if(is_large)).first()
+    if large:
+        pieces = csv_pieces(files.where(is_large).select("path", "length"), piece_bytes)
+        texts = texts.unionByName(pieces.select(file_name, "csv_text"))
+    # Spark lists files of no bytes, but gives no row for them.
+    if len(listed := files.inputFiles()) > scanned:
+        names = [{"file_name": unquote(path.rpartition("/")[2])} for path in listed]
+        empty = local_rows(spark, names, declare(file_name=TEXT)).exceptAll(files.select(file_name))
+        texts = texts.unionByName(empty.withColumn("csv_text", F.lit("")))
+    return texts
 
 
 def watch_csv_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -73,55 +87,87 @@ def write_csv_texts(texts: DataFrame, folder: str) -> None:
 def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Cut files, given by ``path`` and ``length``, at record ends without shuffling their content.
 
-    A line break ends a record only outside quotes. So a first pass counts the quote marks of each
-    byte range, and a running sum tells the second pass in which state each range begins and ends.
+    A line break ends a record only outside quotes. So a first pass finds, for the lines of each
+    byte range, whether they end in quotes if they begin outside and if they begin inside. Chaining
+    those answers tells the second pass how each range really begins and ends.
     """
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes).cast(LONG))
     tasks = shuffle_width(files)
-    count_quotes = F.udf(_count_quotes, LONG, useArrow=False)
+    # A range that ends the same way however it begins starts a new chain; any other keeps or
+    # flips the state.
+    so_far = Window.partitionBy("path").orderBy("start")
+    chain = Window.partitionBy("path", "chain").orderBy("start")
     return (
-        files.withColumn("start", F.explode(starts))
-        .withColumn("end", F.least(F.col("start") + piece_bytes, "length"))
+        files.select("path", F.explode(starts).alias("start"))
+        .withColumn("end", F.col("start") + piece_bytes)
         .repartition(tasks, "path", "start")
-        .withColumn("quotes", count_quotes("path", "start", "end"))
-        .withColumn("by_end", F.sum("quotes").over(Window.partitionBy("path").orderBy("start")))
+        .mapInArrow(_probe_ranges, _PROBED)
+        .withColumn("chain", F.count_if(F.col("opens") == F.col("stays")).over(so_far))
+        .withColumn("ends_quoted", F.count_if("opens").over(chain) % 2 == 1)
+        .withColumn("starts_quoted", F.lag("ends_quoted", 1, False).over(so_far))
         .repartition(tasks, "path", "start")
         .mapInArrow(_read_pieces, "path string, csv_text binary")
         .withColumn("csv_text", F.col("csv_text").cast(TEXT))
     )
 
 
-def _count_quotes(location: str, start: int, end: int) -> int:
-    filesystem, path = task_filesystem(location)
-    with filesystem.open_input_file(path) as file:
-        return file.read_at(end - start, start).count(b'"')
+def _probe_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per range of whole lines: does it leave a quote open, and does it stay in one that is?"""
+    for piece, file in _opened(batches):
+        start, end = _line_start(file, piece["start"]), _line_start(file, piece["end"])
+        lines = file.read_at(end - start, start)
+        lines = lines if start else lines.removeprefix(BOM_UTF8)
+        found = [piece["path"], start, end, _ends_quoted(lines, False), _ends_quoted(lines, True)]
+        yield pa.record_batch([[value] for value in found], _PROBED.names)
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece, file in _opened(batches):
+        body = _header_end(file)
+        start = max(_record_start(file, piece["start"], piece["starts_quoted"]), body)
+        end = max(_record_start(file, piece["end"], piece["ends_quoted"]), body)
+        text = file.read_at(body, 0) + file.read_at(end - start, start)
+        yield pa.record_batch({"path": [piece["path"]], "csv_text": [text]})
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
     for batch in batches:
         for piece in batch.to_pylist():
             filesystem, path = task_filesystem(piece["path"])
             with filesystem.open_input_file(path) as file:
-                body = _header_end(file)
-                start = _record_end(file, piece["start"], piece["by_end"] - piece["quotes"])
-                end = _record_end(file, piece["end"], piece["by_end"])
-                start, end = max(start, body), max(end, body)
-                text = file.read_at(body, 0) + file.read_at(end - start, start)
-            yield pa.record_batch({"path": [piece["path"]], "csv_text": [text]})
+                yield piece, file
+
+
+def _ends_quoted(lines: bytes, starts_quoted: bool) -> bool:
+    return not _CLOSED.fullmatch(b'"' + lines if starts_quoted else lines)
+
+
+def _lines(file: pa.NativeFile, position: int) -> Iterator[bytes]:
+    parts = []
+    for offset in range(position, file.size(), _SCAN_BYTES):
+        *ended, rest = file.read_at(_SCAN_BYTES, offset).split(b"\n")
+        for part in ended:
+            yield b"".join([*parts, part, b"\n"])
+            parts = []
+        parts.append(rest)
+    yield b"".join(parts)
+
+
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """The first offset from ``position`` on at which a line starts, or the file's end."""
+    return position and min(position - 1 + len(next(_lines(file, position - 1))), file.size())
+
+
+def _record_start(file: pa.NativeFile, line_start: int, quoted: bool) -> int:
+    """The first line start from this one on that lies outside quotes, or the file's end."""
+    lines = _lines(file, line_start)
+    while quoted and (line := next(lines, b"")):
+        line_start, quoted = line_start + len(line), _ends_quoted(line, True)
+    return line_start
 
 
 def _header_end(file: pa.NativeFile) -> int:
-    lead = re.match(rb"(?:\xef\xbb\xbf)?[\r\n]*", file.read_at(_SCAN_BYTES, 0))
-    return _record_end(file, lead.end(), 0)
-
-
-def _record_end(file: pa.NativeFile, position: int, quotes_before: int) -> int:
-    """The offset past the first unquoted line break from ``position`` on, or the file's end."""
-    while position < file.size():
-        for mark in re.finditer(rb'["\n]', file.read_at(_SCAN_BYTES, position)):
-            if mark[0] == b'"':
-                quotes_before += 1
-            elif quotes_before % 2 == 0:
-                return position + mark.end()
-        position += _SCAN_BYTES
-    return file.size()
+    size = _SCAN_BYTES
+    while not (header := _HEADER.match(file.read_at(size, 0))) and size < file.size():
+        size *= 2
+    return header.end() if header else file.size()
