@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.support import NOON, assert_same_rows, duckdb_rows, frame, tuples
 from trackfeed.feeds.status import prepare_sync_feed
 from trackfeed.functions.times import time_literal
-from trackfeed.models import causes, delays, effects
+from trackfeed.models import causes, delays, effects, statuses
 from trackfeed.queries import models
+from trackfeed.queries.sandbox import snapshot
 from trackfeed.queries.sql_parts import PREPARED_SYNC_FEED, TIMED
 from trackfeed.schemas import STATUS_FEED
 
@@ -129,6 +130,16 @@ def test_restored_statuses_keep_up_with_naive_bayes(spark, data_dir, sample_dir)
         assert model >= baseline - 0.02
 
 
+@pytest.mark.parametrize(
+    "recased", ["initcap(reason)", "upper(left(reason, 1)) || lower(substr(reason, 2))"]
+)
+def test_restored_statuses_keep_up_whatever_the_capitals(spark, sample_dir, tmp_path, recased):
+    feed, history = (snapshot(spark, sample_dir, name) for name in ("sync_feed", "status_history"))
+    reports = prepare_sync_feed(feed).withColumn("reason", F.expr(recased))
+    scores = statuses.restore_statuses(reports, history, models.CUTOFF, str(tmp_path)).scores
+    assert scores.model >= scores.baseline - 0.02 > 0.5
+
+
 def test_imputation_reads_no_delay_of_the_rows_it_predicts(box):
     reports = prepare_sync_feed(box.read("sync_feed"))
     is_earlier = F.col("event_time") < time_literal(models.CUTOFF)

@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from trackfeed.feeds.status import DELAY, is_delayed
 from trackfeed.functions.columns import evaluated_once
-from trackfeed.functions.times import time_literal
+from trackfeed.functions.times import epoch_seconds, time_literal
 from trackfeed.models.scores import ModelRun, report_scores
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.joins import join_on, lookup_join
 from trackfeed.operators.partitioning import shuffle_width
 from trackfeed.sources.files import write_folder
-from trackfeed.storage import materialize
+from trackfeed.storage import materialize, read_note, write_note
 
-# The baseline counts every run of ASCII letters. The model skips capitalised words, which are
-# mostly names of lines and stations and only tie a text to incidents seen in training.
-WORD_PATTERNS = {"baseline": r"[A-Za-z]+", "model": r"(?<!\p{L})(?!\p{Lu}\p{Ll})\p{L}+"}
+# The baseline counts every run of ASCII letters. The other variant skips capitalised words: where
+# those are names of lines and stations, they only tie a text to incidents seen in training.
+WORD_PATTERNS = {"baseline": r"[A-Za-z]+", "nameless": r"(?<!\p{L})(?!\p{Lu}\p{Ll})\p{L}+"}
+TRIAL_SHARE = 0.25
 
 # Every text holds this word once, so its count per status is the number of examples.
 _EVERY_TEXT = ""
@@ -38,7 +39,8 @@ def restore_statuses(
         require(reports, ["event_time"])
         .where(has_reason & is_delayed())
         .distinct()
-        .select("reason", "status", (F.col("event_time") < time_literal(cutoff)).alias("earlier"))
+        .select("reason", "status", "event_time")
+        .withColumn("earlier", F.col("event_time") < time_literal(cutoff))
     )
     fit(examples.where("earlier"), model_folder)
 
@@ -53,7 +55,35 @@ def restore_statuses(
 
 
 def fit(examples: DataFrame, folder: str) -> None:
-    """Learn ``status`` from ``reason`` for model and baseline, and save both in ``folder``."""
+    """Learn ``status`` from ``reason`` in every variant; save all, and which is the best."""
+    write_folder(_weights(examples), f"{folder}/weights")
+    write_note(examples.sparkSession, f"{folder}/variant", _best_variant(examples))
+
+
+def predict(reasons: DataFrame, folder: str) -> DataFrame:
+    """For each distinct ``reason``, the status chosen by the saved ``model`` and ``baseline``."""
+    spark = reasons.sparkSession
+    choices = _choices(reasons, spark.read.parquet(f"{folder}/weights"))
+    model = F.col(read_note(spark, f"{folder}/variant")).alias("model")
+    return choices.select("reason", "baseline", model)
+
+
+def _best_variant(examples: DataFrame) -> str:
+    """The variant that does best on the latest examples when it learns from the earlier ones.
+
+    Whether capitals mark names depends on who writes the reasons. A tie goes to the baseline.
+    """
+    timed = examples.withColumn("second", epoch_seconds("event_time").cast("double"))
+    cut = next(iter(timed.approxQuantile("second", [1 - TRIAL_SHARE], 0.001)), 0.0)
+    earlier, later = timed.where(F.col("second") < cut), timed.where(F.col("second") >= cut)
+    trial = later.groupBy("reason", "status").count()
+    choices = _choices(trial.select("reason"), _weights(earlier))
+    hits = (F.expr(f"sum(if({name} <=> status, count, 0)) AS {name}") for name in WORD_PATTERNS)
+    scores = trial.join(choices, "reason").agg(*hits).first()
+    return max(WORD_PATTERNS, key=lambda name: scores[name] or 0)
+
+
+def _weights(examples: DataFrame) -> DataFrame:
     texts = examples.groupBy("reason", "status").count()
     counts = materialize(
         _words(texts).groupBy("variant", "word", "status").agg(F.sum("count").alias("uses"))
@@ -66,7 +96,7 @@ def fit(examples: DataFrame, folder: str) -> None:
     )
     rows = join_on(counts, per_word, ["variant", "word"])
     rows = join_on(rows, join_on(per_status, vocabulary, ["variant"]), ["variant", "status"])
-    weights = rows.select(
+    return rows.select(
         "variant",
         "word",
         "status",
@@ -74,16 +104,14 @@ def fit(examples: DataFrame, folder: str) -> None:
         F.when(is_word, 1 / F.col("statuses")).otherwise(0).alias("word_share"),
         F.expr("ln(greatest(all_uses + vocabulary, 1)) AS cost_per_word"),
     )
-    write_folder(weights, f"{folder}/weights")
 
 
-def predict(reasons: DataFrame, folder: str) -> DataFrame:
-    """For each distinct ``reason``, the status chosen by the saved ``model`` and ``baseline``.
+def _choices(reasons: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each distinct ``reason``, the status that each variant chooses.
 
     A status scores the gains of the words it has seen, less its cost for every known word of the
     text. The shares of a word add up to 1 over its statuses, which is how those are counted.
     """
-    weights = reasons.sparkSession.read.parquet(f"{folder}/weights")
     # A text's words carry its digest, since carrying the text would square its length.
     texts = reasons.distinct().withColumn("digest", evaluated_once(F.unhex(F.sha2("reason", 256))))
     texts = texts.repartition(shuffle_width(texts), "digest")
