@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from trackfeed.functions.times import time_literal
 from trackfeed.operators.joins import BROADCAST_BYTES, measured_bytes
 
 LISTED_BYTES = 32 * 2**10
+MAX_LISTED_ROWS = 100_000
+MAX_PREFIXES = 128
+MAX_SPANS = 32
+
+TimeSpan = tuple[datetime, datetime]
 
 
 def is_much_smaller(batch: DataFrame, stored: DataFrame) -> bool:
@@ -23,20 +31,69 @@ def is_much_smaller(batch: DataFrame, stored: DataFrame) -> bool:
     return 2 * estimated_bytes(batch) < estimated_bytes(stored)
 
 
+def few_rows(rows: DataFrame) -> list[Row]:
+    """Collect a summary with a row per day or partition, refusing one that is out of bounds."""
+    found = rows.take(MAX_LISTED_ROWS + 1)
+    if len(found) > MAX_LISTED_ROWS:
+        raise ValueError(f"more than {MAX_LISTED_ROWS} values of {rows.columns} cannot be listed")
+    return found
+
+
 def is_among(values: DataFrame) -> Column | None:
     """A filter that reaches the scan: each column has one of its ``values``, which may be null.
 
-    The distinct rows are collected, so they must be few, such as a table's partitions. The result
-    is None if there are none.
+    The distinct rows are collected, so they must be few, such as a table's partitions; more than
+    ``MAX_LISTED_ROWS`` are refused. The result is None if there are none.
     """
-    rows = values.distinct().collect()
+    rows = few_rows(values.distinct())
     filters = []
-    for name, listed in zip(values.columns, map(set, zip(*rows))):
-        is_listed = F.col(name).isin(sorted(listed - {None}))
+    for (name, kind), listed in zip(values.dtypes, map(set, zip(*rows))):
+        # Spark would take a bare datetime for a time in the machine's zone.
+        literal = time_literal if kind == "timestamp_ntz" else F.lit
+        is_listed = F.col(name).isin(list(map(literal, sorted(listed - {None}))))
         filters.append(is_listed | F.isnull(name) if None in listed else is_listed)
     return reduce(and_, filters) if filters else None
 
 
+def starts_like(texts: DataFrame, lengths: Iterable[int]) -> Column:
+    """A filter that reaches the scan: the one column of ``texts`` starts as one of its values does.
+
+    The prefixes have the first of the ``lengths`` that leaves no more than ``MAX_PREFIXES``.
+    """
+    text = F.col(*texts.columns)
+    for length in (*lengths, 0):
+        prefixes = texts.select(F.substring(text, 1, length)).distinct().take(MAX_PREFIXES + 1)
+        if len(prefixes) <= MAX_PREFIXES:
+            break
+    tests = [text.isNull() if prefix is None else text.startswith(prefix) for (prefix,) in prefixes]
+    return _any_of(tests)
+
+
+def time_spans(times: DataFrame) -> list[TimeSpan]:
+    """Up to ``MAX_SPANS`` first and last times that cover a column, without its longest gaps.
+
+    One stray date thus adds a span of its own, instead of all the time in between.
+    """
+    time = F.col(*times.columns)
+    per_day = times.where(time.isNotNull()).groupBy(F.to_date(time)).agg(F.min(time), F.max(time))
+    days = sorted(day[1:] for day in few_rows(per_day))
+    gaps = sorted((days[n][0] - days[n - 1][1], n) for n in range(1, len(days)))
+    cuts = sorted(n for gap, n in gaps[1 - MAX_SPANS :] if gap > timedelta(days=1))
+    return [(days[a][0], days[b - 1][1]) for a, b in pairwise([0, *cuts, len(days)]) if a < b]
+
+
+def is_within(column: str, spans: Sequence[TimeSpan]) -> Column:
+    """A filter that reaches the scan: the time lies in one of the spans."""
+    return _any_of([F.col(column).between(*map(time_literal, span)) for span in spans])
+
+
+def _any_of(tests: Sequence[Column]) -> Column:
+    """The disjunction as a balanced tree, since the planner recurses as deep as the tree is."""
+    if half := len(tests) // 2:
+        return _any_of(tests[:half]) | _any_of(tests[half:])
+    return tests[0] if tests else F.lit(False)
+
+
 def possible_matches(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

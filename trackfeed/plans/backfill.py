@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, time
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trackfeed.feeds.status import REPORT_COLUMNS, clean_feed, collapse_status, feed_rules
 from trackfeed.functions.times import time_literal
 from trackfeed.operators.cleaning import broken_rule
+from trackfeed.operators.narrowing import few_rows
 from trackfeed.operators.sets import new_rows
 from trackfeed.schemas import LOAD_LOG, STATUS_FEED, STATUS_HISTORY
 from trackfeed.sources.catalog import read_table
@@ -68,7 +69,7 @@ def _open_days(feed: DataFrame, log: DataFrame) -> list[Row]:
     days = feed.groupBy("landing_date").agg(
         F.count("*").alias("rows_read"), F.count(broken_rule(feed_rules())).alias("rejected")
     )
-    return sorted(days.join(log, "landing_date", "left_anti").collect())
+    return sorted(few_rows(days.join(log, "landing_date", "left_anti")))
 
 
 def _load_days(
@@ -92,8 +93,9 @@ def _sightings(feed: DataFrame, dates: Sequence[date], stored: DataFrame) -> Dat
     ``new_on`` is the lowest of those bits, or 0 for a report that is stored already.
     """
     listed = ", ".join(f"DATE '{day}'" for day in dates)
+    start, end = time_literal(dates[0]), time_literal(f"{dates[-1]} {time.max}")
     landed = (
-        clean_feed(feed.where(f"landing_date BETWEEN DATE '{dates[0]}' AND DATE '{dates[-1]}'"))
+        clean_feed(feed.where(F.col("landed_at").between(start, end)))
         .withColumn("place", F.expr(f"int(array_position(array({listed}), landing_date))"))
         .where("place > 0")
         .selectExpr(*REPORT_COLUMNS, "shiftleft(1L, place - 1) AS day")

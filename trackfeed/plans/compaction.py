@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackfeed.operators.ids import place_in_partition
 from trackfeed.operators.joins import lookup_join
-from trackfeed.operators.narrowing import is_among
+from trackfeed.operators.narrowing import few_rows, is_among
 from trackfeed.schemas import LONG, declare
 from trackfeed.sources.catalog import partition_columns, read_table, table_files
 from trackfeed.sources.tables import FILE_COLUMN, complete_stopped_change, rewrite_partitions
@@ -67,7 +67,7 @@ def _plan_layout(files: DataFrame, partition_by: Sequence[str], file_bytes: int)
         .drop("_is_crowded")
     )
     entries, total = [], 0
-    for partition in crowded.collect():
+    for partition in few_rows(crowded):
         entries.append({**partition.asDict(), "_first_file": total})
         total += partition["_files"]
     schema = declare(*crowded.schema, _first_file=LONG)

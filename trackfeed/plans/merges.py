@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.dedup import keep_last
-from trackfeed.operators.narrowing import is_among, possible_matches
+from trackfeed.operators.joins import lookup_join
+from trackfeed.operators.narrowing import is_among
 from trackfeed.operators.sets import stack
 from trackfeed.sources.tables import open_target, rewrite_partitions, rewrite_table
 
@@ -23,12 +24,13 @@ def merge_latest(
     """Upsert ``rows``: per key the greatest row by ``order_by`` wins, so a replay changes nothing.
 
     A key stays in the ``partition`` it was first stored in, and only partitions that hold one of
-    the keys are rewritten. With a date as partition, a merge costs what the recent days hold.
+    the keys are rewritten, however many the keys are. Of the others only the keys are read.
     """
     stored = open_target(rows.sparkSession, table, rows.schema, [partition])
     touched = rows.select(partition)
     if partition not in keys:
-        touched = touched.union(possible_matches(stored, rows, keys).select(partition))
+        held = lookup_join(stored, rows.select(*keys).distinct(), keys, "left_semi", True)
+        touched = touched.union(held.select(partition))
     is_touched = is_among(touched)
     if is_touched is None:
         return
