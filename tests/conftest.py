@@ -9,6 +9,7 @@ from trackfeed.session import build_session
 
 # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+IN_UTC = "-Duser.timezone=UTC"
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +21,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} {IN_UTC} -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.enabled": "false",
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

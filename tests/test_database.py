@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, dying_at, frame, report, stored_table, tuples
+from trackfeed.operators.narrowing import time_spans
 from trackfeed.plans import sync
 from trackfeed.schemas import SYNC_FEED, TIMED_REPORT
 from trackfeed.session import using_settings
@@ -139,6 +140,38 @@ def test_connections_share_the_rows_despite_stray_and_missing_times(spark, box):
             assert len(shares) == connections and max(shares) < 1.1 * len(rows) / connections
 
 
+def test_stray_date_does_not_widen_the_read(spark, box):
+    days = [NOON + timedelta(days=step) for step in range(10)]
+    offered = frame(spark, [report("A", time=t) for t in (*days[:2], days[9], None)], TIMED_REPORT)
+    spans = time_spans(offered.select("event_time"))
+    assert spans == [(days[0], days[1]), (days[9], days[9])]
+    with holding(box, [report("A", time=day) for day in days]) as table:
+        assert_same_rows(table.read(TIMED_REPORT, "event_time", spans), offered.dropna(thresh=5))
+
+
+def test_sync_refuses_a_jvm_whose_zone_would_shift_the_times(spark, box, run_sync):
+    zones = getattr(spark._jvm, "java.util.TimeZone")
+    with holding(box, timed("A")) as table:
+        usual = zones.getDefault()
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        try:
+            with pytest.raises(ValueError, match="user.timezone=UTC"):
+                run_sync(table)
+        finally:
+            zones.setDefault(usual)
+        assert_same_rows(content(table), timed("A"))
+
+
+def test_purge_takes_only_nulls_and_the_exact_header_word(spark, box):
+    look_alikes = ("It's ", " It's", "it's", "It'sIt's", "", "N/A", "3")
+    kept = [report("A", time=time) for time in look_alikes]
+    junk = [report("A", time=time) for time in ("It's", "It's", None)]
+    with box.database_table(frame(spark, kept * 2 + junk, SYNC_FEED)) as table:
+        for _ in range(2):
+            sync.purge_database(spark, table.database, table.name, "time_text", header="It's")
+            assert_same_rows(table.read_texts(SYNC_FEED, "time_text"), kept * 2)
+
+
 def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
     # The address and the password are made up for the test.
     settings = {"url": "jdbc:postgresql://db.invalid/x", "password": "made-up", "connections": "9"}

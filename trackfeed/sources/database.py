@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from trackfeed.operators.conform import SchemaMismatch, conform
+from trackfeed.operators.narrowing import TimeSpan, few_rows, time_spans
 from trackfeed.session import settings_under
 from trackfeed.storage import local_rows, unique_name
 
@@ -54,31 +55,34 @@ class DatabaseTable:
         self.spark = spark
         self.database = database
         self.name = name
+        self._check_time_zone()
 
     def read(
-        self, schema: StructType, split_on: str, between: tuple[datetime, datetime] | None = None
+        self, schema: StructType, split_on: str, spans: Sequence[TimeSpan] | None = None
     ) -> DataFrame:
         """Each row once, over at most the allowed number of connections.
 
         The connections take ranges of the time column ``split_on`` that hold about equally many
-        rows. ``between`` keeps the rows within two times, inclusive, and filters in the database.
+        rows. ``spans`` keeps the rows within those times, inclusive, and filters in the database.
         """
         column = self._column(split_on)
-        wanted = "1 = 1"
-        if between:
-            wanted = f"{column} BETWEEN {_timestamp(between[0])} AND {_timestamp(between[1])}"
+        wanted = "1 = 1" if spans is None else _within(column, spans)
         days = self._select(
             f"SELECT MIN({column}) AS earliest, MAX({column}) AS latest, COUNT(*) AS held"
             f" FROM {self.name} WHERE {wanted} GROUP BY CAST({column} AS DATE)"
         )
         shares = time_ranges(column, days, self.database.connections)
-        rows = self.spark.read.jdbc(
-            self.database.url,
-            self.name,
-            predicates=[f"({share}) AND {wanted}" for share in shares],
-            properties=self.database.options,
-        )
-        return conform(rows, schema)
+        return self._read_shares(schema, [f"({share}) AND {wanted}" for share in shares])
+
+    def read_texts(self, schema: StructType, split_on: str) -> DataFrame:
+        """Like :meth:`read` where the times are text; the connections go by their last digit."""
+        column, connections = self._column(split_on), min(self.database.connections, 10)
+        shares = [
+            " OR ".join(f"{column} LIKE '%{digit}'" for digit in range(first, 10, connections))
+            for first in range(1, connections)
+        ]
+        rest = f"{column} IS NULL OR NOT ({' OR '.join(shares) or '1 = 0'})"
+        return self._read_shares(schema, [rest, *shares])
 
     def is_empty(self) -> bool:
         """Whether the table has no row; at most one is fetched."""
@@ -129,8 +133,12 @@ class DatabaseTable:
     def upsert(self, rows: DataFrame, stale_keys: DataFrame, lookup_on: str) -> None:
         """At once, delete the rows that match one of ``stale_keys`` and add ``rows``.
 
-        ``lookup_on`` is a selective key column that the database can index.
+        ``lookup_on`` is a time column of the key, to whose spans the deletion is confined.
         """
+        spans = time_spans(stale_keys.select(lookup_on))
+        if not spans:
+            self.append(rows)
+            return
         with (
             temporary_table(self.database, rows) as staging,
             temporary_table(self.database, stale_keys) as stale,
@@ -142,14 +150,18 @@ class DatabaseTable:
                 for name, kind in stale_keys.dtypes
             )
             self.execute(
-                f"DELETE FROM {self.name}"
-                f" WHERE EXISTS (SELECT 1 FROM {stale.name} k WHERE {same_key})",
+                f"DELETE FROM {self.name} WHERE {_within(self._column(lookup_on), spans)}"
+                f" AND EXISTS (SELECT 1 FROM {stale.name} k WHERE {same_key})",
                 self._insert_from(staging, rows.columns),
             )
 
-    def delete_nulls(self, column: str) -> None:
-        """Delete, in the database itself, the rows that have no value in ``column``."""
-        self.execute(f"DELETE FROM {self.name} WHERE {self._column(column)} IS NULL")
+    def delete_junk(self, column: str, header: str | None = None) -> None:
+        """Delete at once the rows whose ``column`` is null, or exactly the text ``header``."""
+        column = self._column(column)
+        junk = [f"{column} IS NULL"]
+        if header is not None:
+            junk.append(self._equal(self._dialect.compileValue(header), column, "string"))
+        self.execute(f"DELETE FROM {self.name} WHERE {' OR '.join(junk)}")
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements as one transaction."""
@@ -189,9 +201,22 @@ class DatabaseTable:
             raise SchemaMismatch(f"{self.name} lacks the column {name}")
         return self._quoted_columns[name.lower()]
 
+    def _check_time_zone(self) -> None:
+        """Refuse a JVM in whose zone Spark would store other times than the SQL here asks for."""
+        local_time = getattr(self.spark._jvm, "java.time.LocalDateTime")
+        for noon in ("2025-01-01T12:00", "2025-07-01T12:00"):
+            sent = self._dialect.convertTimestampNTZToJavaTimestamp(local_time.parse(noon))
+            if sent.toLocalDateTime().toString() != noon:
+                raise ValueError("this database needs -Duser.timezone=UTC in all of Spark's JVMs")
+
+    def _read_shares(self, schema: StructType, shares: list[str]) -> DataFrame:
+        url, options = self.database.url, self.database.options
+        rows = self.spark.read.jdbc(url, self.name, predicates=shares, properties=options)
+        return conform(rows, schema)
+
     def _select(self, query: str) -> list[Row]:
         reader = self.spark.read.format("jdbc").options(**self.database.options)
-        return reader.options(url=self.database.url, query=query).load().collect()
+        return few_rows(reader.options(url=self.database.url, query=query).load())
 
     def _insert_from(self, staging: DatabaseTable, columns: Sequence[str]) -> str:
         return (
@@ -246,6 +271,11 @@ def time_ranges(column: str, days: Sequence[tuple], connections: int) -> list[st
     return [f"{column} IS NULL OR {ranges[0]}", *ranges[1:]]
 
 
+def _within(column: str, spans: Sequence[TimeSpan]) -> str:
+    tests = [f"{column} BETWEEN {_timestamp(a)} AND {_timestamp(b)}" for a, b in spans]
+    return f"({' OR '.join(tests) or '1 = 0'})"
+
+
 def _timestamp(time: datetime) -> str:
     """A time in JDBC's escape syntax, which every database understands."""
     return f"{{ts '{time.isoformat(sep=' ')}'}}"
