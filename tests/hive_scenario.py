@@ -4,11 +4,12 @@ from datetime import date
 from pathlib import Path
 
 from tests.conftest import QUICK_START
-from tests.support import NOON, assert_same_rows, frame, report
+from tests.support import NOON, assert_same_rows, awkward_history, frame, report
 from trackfeed.plans import loads, maintenance
-from trackfeed.schemas import SYNC_FEED
+from trackfeed.schemas import STATUS_HISTORY, SYNC_FEED
 from trackfeed.session import build_session
-from trackfeed.sources.catalog import read_table
+from trackfeed.sources.catalog import read_table, table_detail
+from trackfeed.sources.tables import append_rows
 
 DETAILS = "line string, status string, reason string, delay_time string, route string"
 FEED_LINES = """timedetails,line,status,reason,delay_time,route,id
@@ -51,6 +52,19 @@ def change_partitioned_text_table(spark):
     assert_same_rows(read_table(spark, "by_day").select("event_date"), [(NOON.date(),)])
 
 
+def create_hive_targets(spark):
+    rows = awkward_history()
+    for storage, partition_by in {"text": [], "orc": ["load_date"]}.items():
+        assert loads.create_target(spark, f"as_{storage}", "hive", storage, partition_by) == "hive"
+        assert table_detail(spark, f"as_{storage}", "Provider") == "hive"
+        append_rows(frame(spark, rows, STATUS_HISTORY), f"as_{storage}")
+        assert_same_rows(read_table(spark, f"as_{storage}", STATUS_HISTORY), rows)
+    assert maintenance.roll_back_load(spark, "as_orc", rows[0][-1]).isEmpty()
+    layout = {"table_format": "hive", "storage": "orc", "partition_by": ["load_date"]}
+    assert loads.incremental_load(spark, "feed", "by_load", **layout).count() == 2
+    assert table_detail(spark, "by_load", "Provider") == "hive"
+
+
 if __name__ == "__main__":
     settings = {
         "spark.sql.shuffle.partitions": "2",
@@ -61,3 +75,4 @@ if __name__ == "__main__":
     with build_session(master="local[2]", hive=True, settings=settings) as session:
         load_text_table_into_orc(session, Path.cwd())
         change_partitioned_text_table(session)
+        create_hive_targets(session)

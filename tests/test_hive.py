@@ -7,10 +7,11 @@ from pathlib import Path
 
 
 def test_jobs_on_hive_tables(tmp_path):
+    import_path = os.pathsep.join([str(Path(__file__).parents[1]), *map(os.path.abspath, sys.path)])
     scenario = subprocess.run(
         [sys.executable, "-m", "tests.hive_scenario"],
         cwd=tmp_path,
-        env={**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])},
+        env={**os.environ, "PYTHONPATH": import_path},
         capture_output=True,
         text=True,
         timeout=600,

@@ -5,15 +5,27 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
-
-from tests.support import NOON, assert_same_rows, dying_at, feed_row, report, stored_table, tuples
+from pyspark.sql.conf import RuntimeConfig
+
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    awkward_history,
+    dying_at,
+    feed_row,
+    report,
+    stored_table,
+    tuples,
+)
 from trackfeed.operators.conform import SchemaMismatch
-from trackfeed.plans import loads, publishing
+from trackfeed.plans import loads, publishing, star
 from trackfeed.plans.backfill import backfill_by_landing_day
 from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY, declare
-from trackfeed.sources.catalog import read_table
+from trackfeed.sources.catalog import partition_columns, read_table, table_detail
 from trackfeed.sources.record_stream import read_recorded, recorded_stream
+from trackfeed.storage import shared_root
 
 INSERT = "trackfeed.sources.tables._insert"
 OLD_ROW = (40, *report("A", "Delay"), NOON)
@@ -142,6 +154,40 @@ def test_restart_between_append_and_send_publishes_the_same_ids(spark, box, sour
     assert_same_rows(sent, [(str(number),) for number in range(41, 46)])
 
 
+@pytest.mark.parametrize("storage, partition_by", [("text", []), ("orc", ["load_date"])])
+def test_new_target_keeps_its_layout_and_every_value(spark, box, source, storage, partition_by):
+    target, rows = box.table("created"), awkward_history()
+    assert loads.create_target(spark, target, "hive", storage, partition_by) == "spark"
+    stored_table(box, "created", rows, STATUS_HISTORY)
+    loaded = tuples(loads.incremental_load(spark, source, target, storage="json"))
+    assert len(loaded) == 6
+    assert_same_rows(read_table(spark, target, STATUS_HISTORY), rows + loaded)
+    assert partition_columns(spark, target) == partition_by
+    assert table_detail(spark, target, "Provider") == storage.replace("text", "csv")
+
+
+@pytest.mark.parametrize(
+    "step, last_act", [(INSERT, insert_some), ("trackfeed.plans.star.append_rows", None)]
+)
+def test_star_load_survives_a_stop_and_keeps_its_keys(spark, box, source, step, last_act):
+    feed, tables = spark.table(source), list(map(box.table, ("facts", "routes", "reasons")))
+    star.load_star(feed.where("route = 'D'"), *tables)
+    with dying_at(step, last_act):
+        star.load_star(feed, *tables)
+    star.load_star(feed, *tables)
+    facts = star.read_star(spark, *tables).select("route_key", "reason_key", "route")
+    assert_same_rows(facts, [(key, 1, route) for key, route in enumerate("DABCEF", 1)])
+
+
+def test_scratch_data_falls_back_to_the_warehouse(spark):
+    settings = {"spark.sql.warehouse.dir": "file:/shared/warehouse"}
+    with patch.object(RuntimeConfig, "get", lambda _, key, *default: settings.get(key)):
+        with patch.object(SparkContext, "getCheckpointDir", return_value="file:/saved/one-run"):
+            assert shared_root(spark) == "file:/saved/trackfeed"
+        with patch.object(SparkContext, "getCheckpointDir", return_value=None):
+            assert shared_root(spark) == "file:/shared/warehouse/trackfeed"
+
+
 class TestBackfill:
     LOG = [
         (date(2025, 1, 1), 4, 1, 1, 1, 1, 41, 41),

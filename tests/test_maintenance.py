@@ -2,15 +2,31 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, dying_at, frame, report, stored_table, tuples
+from tests.odd_snapshot import write_snapshot
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    dying_at,
+    feed_row,
+    files_of,
+    frame,
+    report,
+    stored_table,
+    tuples,
+)
 from trackfeed.feeds.status import with_event_date
 from trackfeed.operators.conform import SchemaMismatch
-from trackfeed.plans import compaction, maintenance, merges
-from trackfeed.schemas import STATUS_HISTORY, SYNC_FEED, TIMED_REPORT
+from trackfeed.operators.joins import fits_broadcast
+from trackfeed.plans import compaction, loads, maintenance, merges
+from trackfeed.plans.archive import archive_reports
+from trackfeed.queries import maintenance as queries
+from trackfeed.queries.sandbox import Sandbox
+from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY, SYNC_FEED, TIMED_REPORT
 from trackfeed.sources.catalog import read_table, table_files
 from trackfeed.sources.tables import append_rows, overwrite_table
 
@@ -24,10 +40,6 @@ def emptying(spark, table):
     return lambda *args, **kwargs: spark.sql(f"TRUNCATE TABLE {table}")
 
 
-def files_of(spark, table, partition=""):
-    return {path for path in read_table(spark, table).inputFiles() if partition in path}
-
-
 def by_route(box, rows):
     append_rows(frame(box.spark, rows, STATUS_HISTORY), box.table("by_route"), ["route"])
     return box.table("by_route")
@@ -48,6 +60,58 @@ def test_stopped_rewrite_loses_no_row(spark, box, job, surplus):
     assert_same_rows(read_table(spark, table), GOOD)
 
 
+def test_table_restored_after_a_stop_keeps_its_rows(spark, box):
+    junk = (3, *report("A", time=None), NOON)
+    table = stored_table(box, "history", [GOOD[0], junk], STATUS_HISTORY)
+    with dying_at(INSERT):
+        maintenance.purge_junk(spark, table)
+    spark.sql(f"DROP TABLE {table}")
+    frame(spark, GOOD * 3, STATUS_HISTORY).write.saveAsTable(table)
+    assert_same_rows(maintenance.purge_junk(spark, table), GOOD * 3)
+
+
+@pytest.mark.parametrize("query", [queries.purge_target_junk, queries.roll_back_last_load])
+def test_deleting_queries_leave_other_days_alone_and_survive_a_stop(spark, tmp_path, query):
+    doomed = (3, *report("C", time=None), NEXT_NOON + timedelta(microseconds=1))
+    data_dir = write_snapshot(tmp_path, status_history=[*GOOD, doomed])
+    table = Sandbox(spark, data_dir).history_by_load_date()
+    untouched = files_of(spark, table, "=2025-01-01")
+    with patch.object(Sandbox, "history_by_load_date", lambda _: table):
+        with dying_at(INSERT, emptying(spark, f"{table} PARTITION (load_date = '2025-01-02')")):
+            query(spark, data_dir)
+        assert_same_rows(query(spark, data_dir), GOOD)
+    assert untouched and files_of(spark, table, "=2025-01-01") == untouched
+
+
+def test_merge_too_large_to_broadcast_leaves_other_days_alone(spark, box):
+    table = box.table("board")
+    one_a_day = spark.range(3).selectExpr("string(id) AS id", "0 AS v", "id AS day")
+    append_rows(one_a_day, table, ["day"])
+    untouched = files_of(spark, table) - files_of(spark, table, "day=2")
+    batch = spark.range(2, 800_000).selectExpr("string(id) AS id", "1 AS v", "9L AS day")
+    assert not fits_broadcast(batch.select("id"))
+    merges.merge_latest(batch, table, ["id"], ["v"], "day")
+    assert len(untouched) == 2 and untouched < files_of(spark, table)
+    stored = read_table(spark, table).groupBy("day", "v").count()
+    assert_same_rows(stored, [(0, 0, 1), (1, 0, 1), (2, 1, 1), (9, 1, 799_997)])
+
+
+@pytest.mark.parametrize("step", [INSERT, "trackfeed.plans.archive.delete_rows"])
+def test_stopped_move_to_the_archive_is_completed_by_the_next_load(spark, box, step):
+    recent, old = (5, *report("C", time="02/01/2025 12:00"), NOON), (9, *report("B", "Delay"), NOON)
+    target, archive = stored_table(box, "history", GOOD[:1], STATUS_HISTORY), box.table("archive")
+    archive_reports(spark, target, archive, NEXT_NOON.date())
+    stored_table(box, "history", [recent, old, old, GOOD[0]], STATUS_HISTORY)
+    with dying_at(step, emptying(spark, archive) if step == INSERT else None):
+        archive_reports(spark, target, archive, NEXT_NOON.date())
+
+    source = stored_table(box, "feed", [feed_row(route) for route in "ABD"], STATUS_FEED)
+    loaded = loads.incremental_load(spark, source, target, archive)
+    assert tuples(loaded.select("record_id", "route")) == [(10, "D")]
+    assert_same_rows(read_table(spark, target).select("record_id"), [(5,), (10,)])
+    assert_same_rows(read_table(spark, archive, STATUS_HISTORY), [GOOD[0], old] * 2)
+
+
 def test_purge_rewrites_only_partitions_with_junk(spark, box):
     table = by_route(box, [*GOOD, (3, *report("B", time=None), NOON)])
     untouched = files_of(spark, table, "route=A")

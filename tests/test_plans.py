@@ -1,6 +1,7 @@
 """The physical plans have the shape that large inputs need."""
 
-from datetime import date
+import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from trackfeed.plans import reports as report_plans
 from trackfeed.queries import audits, estimates, polls, publishing, reports, rows
 from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY
 from trackfeed.session import using_settings
+from trackfeed.sources.tables import was_loaded_at
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -56,10 +58,26 @@ def test_small_feed_is_compared_with_only_its_minutes_of_the_target(spark, box):
     feed = frame(spark, [feed_row("old", time="'01/01/2025 12:07'"), feed_row("new")], STATUS_FEED)
     target = stored_table(box, "history", history, STATUS_HISTORY)
     new = loads.new_reports(feed, spark.table(target))
-    assert "PushedFilters: [In(timedetails" in plan_of(new)
+    assert re.search(r"PushedFilters: \[.*\bIn\(timedetails", plan_of(new))
     assert tuples(new) == [report("new", "Delay")]
 
 
+def test_batch_of_many_minutes_still_pushes_its_days_into_the_scan(spark, box):
+    times = [f"{NOON + timedelta(minutes=n):%d/%m/%Y %H:%M}" for n in range(5000)] + ["soon"]
+    feed = frame(spark, [feed_row("A", time=time) for time in times], STATUS_FEED)
+    history = [(1, *report("A", time=time), NOON) for time in (*times[-2:], "09/01/2025 12:00")]
+    target = stored_table(box, "history", history, STATUS_HISTORY)
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        new = loads.new_reports(feed, spark.table(target), is_batch=True)
+        pushed = set(re.findall(r"StringStartsWith\(timedetails,(.*?)\)", plan_of(new)))
+    assert pushed == {time[:10] for time in times} and new.count() == 4999
+
+
+def test_rows_of_one_load_are_filtered_in_the_scan(box):
+    plan = plan_of(box.read("status_history").where(was_loaded_at(NOON)))
+    assert "GreaterThanOrEqual(ingestion_timestamp" in plan
+
+
 def test_filters_do_not_split_a_csv_file_again(box):
     files = box.read("csv_exports")
     records = raw_records(files).where("has_all_columns")

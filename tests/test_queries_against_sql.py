@@ -22,6 +22,8 @@ WHOLE_RESULTS = {
     loads.append_partitioned_by_day: loads.REPORTS_BY_DAY_SQL,
     loads.quarantine_rejects: loads.REJECTED_ROWS_SQL,
     loads.backfill_by_landing_day: loads.LOAD_LOG_SQL,
+    loads.create_hive_target: loads.HISTORY_PER_STORAGE_SQL,
+    loads.load_facts_and_dimensions: loads.FACTS_WITH_KEYS_SQL,
     rows.clean_feed: rows.CLEAN_ROWS_SQL,
     rows.parse_event_times: rows.TIME_OUTCOMES_SQL,
     rows.recover_report_times: rows.RECOVERED_ROWS_SQL,
@@ -40,6 +42,8 @@ WHOLE_RESULTS = {
     maintenance.overwrite_touched_days: maintenance.RESTATED_MIRROR_SQL,
     maintenance.compact_target_files: maintenance.HISTORY_BY_LOAD_DATE_SQL,
     maintenance.upsert_current_status: maintenance.CURRENT_STATUS_SQL,
+    maintenance.archive_old_reports: maintenance.ARCHIVED_HISTORY_SQL,
+    sync.purge_database_junk: sync.PURGED_DATABASE_SQL,
     sync.sync_stores: sync.SYNCED_STORES_SQL,
     sync.sync_first_load: sync.FIRST_SYNC_SQL,
     sync.stream_sync_stores: sync.GAINED_ROWS_SQL,

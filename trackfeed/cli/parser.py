@@ -59,10 +59,10 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    """How to parse a parameter annotated as ``X``, ``X | None`` or ``list[X]``."""
+    """How to parse a parameter annotated as ``X``, ``X | None``, ``list[X]`` or ``Sequence[X]``."""
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     option = {"type": _FROM_TEXT.get(kind, kind)}
-    if get_origin(parameter.annotation) is list:
+    if get_origin(parameter.annotation) in (list, Sequence):
         option["nargs"] = "+"
     if parameter.default is parameter.empty:
         return {**option, "required": True}

@@ -16,6 +16,11 @@ def backticked(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A text as a literal of Spark SQL, for the places in DDL that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a top-level column that later filters test instead of computing it again.
 

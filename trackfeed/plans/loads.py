@@ -9,18 +9,27 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackfeed.feeds.status import REPORT_COLUMNS, clean_feed, collapse_status, split_feed
+from trackfeed.feeds.status import (
+    REPORT_COLUMNS,
+    clean_feed,
+    collapse_status,
+    of_same_times,
+    split_feed,
+)
 from trackfeed.functions.times import parse_report_time
 from trackfeed.operators.cleaning import reject_literals, require, strip_quotes
 from trackfeed.operators.ids import assign_sparse_ids, high_water_mark
-from trackfeed.operators.narrowing import is_much_smaller, possible_matches
+from trackfeed.operators.narrowing import is_much_smaller
 from trackfeed.operators.sets import difference, difference_with_repeats
-from trackfeed.schemas import STATUS_FEED, STATUS_HISTORY, STATUS_REPORT
+from trackfeed.plans.archive import open_archive
+from trackfeed.schemas import DATE, STATUS_FEED, STATUS_HISTORY, STATUS_REPORT, declare
 from trackfeed.session import side_by_side
 from trackfeed.sources.catalog import read_table
 from trackfeed.sources.files import store_folder, write_folder
+from trackfeed.sources.layouts import SPARK, create_table
 from trackfeed.sources.tables import (
     ID_COLUMN,
+    LOAD_DATE_COLUMN,
     Load,
     append_rows,
     open_target,
@@ -30,45 +39,94 @@ from trackfeed.sources.tables import (
 from trackfeed.storage import materialize
 
 
-def incremental_load(spark: SparkSession, source: str, target: str) -> DataFrame:
+def create_target(
+    spark: SparkSession,
+    target: str,
+    table_format: str = SPARK,
+    storage: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> str | None:
+    """Create the loads' target unless it exists, and return the table format that it got.
+
+    ``table_format`` is 'spark' or, where the session has a Hive catalog, 'hive'. ``storage`` is
+    'text' or a file format. ``partition_by`` may name ``load_date``, the day of a row's load, which
+    lets purges and rollbacks leave all other days alone.
+    """
+    if spark.catalog.tableExists(target):
+        return None
+    derived = {LOAD_DATE_COLUMN: DATE} if LOAD_DATE_COLUMN in partition_by else {}
+    schema = declare(*STATUS_HISTORY, **derived)
+    return create_table(spark, target, schema, partition_by, table_format, storage)
+
+
+def incremental_load(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    archive: str | None = None,
+    table_format: str = SPARK,
+    storage: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Append the source table's reports that the target lacks, and return them as stored.
 
-    They take consecutive ids after the target's greatest. A missing target is created.
+    They take consecutive ids after the target's greatest. Reports and ids that were moved to an
+    ``archive`` still count as the target's. A missing target is made as by :func:`create_target`.
     """
-    load = load_new_reports(read_table(spark, source, STATUS_REPORT), target)
+    create_target(spark, target, table_format, storage, partition_by)
+    load = load_new_reports(read_table(spark, source, STATUS_REPORT), target, archive=archive)
     return load.stored_rows(spark, STATUS_HISTORY)
 
 
-def load_new_reports(feed: DataFrame, target: str, previous: Load | None = None) -> Load:
+def load_new_reports(
+    feed: DataFrame,
+    target: str,
+    previous: Load | None = None,
+    archive: str | None = None,
+    is_batch: bool = False,
+) -> Load:
     """:func:`incremental_load` for raw rows from anywhere.
 
     Given the target's ``previous`` load, the greatest id is found without reading older rows.
     """
-    stored = open_target(feed.sparkSession, target, STATUS_HISTORY)
+    spark = feed.sparkSession
+    archived = open_archive(spark, target, archive) if archive else None
+    stored = open_target(spark, target, STATUS_HISTORY)
+    if archived is not None:
+        stored = stored.union(archived.select(*stored.columns))
     load = Load.following(target, stored, previous.mark if previous else None)
-    load.append(new_reports(feed, stored))
+    load.append(new_reports(feed, stored, is_batch))
     return load
 
 
-def new_reports(feed: DataFrame, stored: DataFrame) -> DataFrame:
+def new_reports(feed: DataFrame, stored: DataFrame, is_batch: bool = False) -> DataFrame:
     """The distinct cleaned, two-valued reports of ``feed`` that are not ``stored``.
 
     Both sides are recoded before comparing. Otherwise a report stored as 'Delay' would look new
-    each time the feed offered it again as 'Halted'. Of a table far larger than the feed, only the
-    reports of the feed's minutes are shuffled.
+    each time the feed offered it again as 'Halted'. For a stream's batch, and for any feed far
+    smaller than the table, only the reports of the feed's days are read.
     """
     reports = collapse_status(clean_feed(feed)).select(*REPORT_COLUMNS)
-    if is_much_smaller(feed, stored):
-        stored = possible_matches(stored, reports, ["timedetails"])
+    if is_batch or is_much_smaller(feed, stored):
+        stored = of_same_times(stored, reports)
     return difference(reports, collapse_status(stored))
 
 
-def append_load(spark: SparkSession, database: str, source: str, target: str) -> DataFrame:
+def append_load(
+    spark: SparkSession,
+    database: str,
+    source: str,
+    target: str,
+    table_format: str = SPARK,
+    storage: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Append every source row that has a route, unquoted, and return those rows as stored.
 
     The ids have gaps, so the job is one pass without a shuffle. A restart subtracts whatever the
     stopped run had already written, and appends the rest under that run's load time.
     """
+    create_target(spark, f"{database}.{target}", table_format, storage, partition_by)
     feed = read_table(spark, f"{database}.{source}", STATUS_REPORT)
     rows = strip_quotes(require(feed, ["route"]), ["route"])
     with resumable_load(spark, f"{database}.{target}", "append") as (load, has_begun):
@@ -101,12 +159,19 @@ def resumable_load(spark: SparkSession, target: str, job: str) -> Iterator[tuple
 
 
 def full_refresh(
-    spark: SparkSession, source: str, target: str, junk: DataFrame | Sequence[str]
+    spark: SparkSession,
+    source: str,
+    target: str,
+    junk: DataFrame | Sequence[str],
+    table_format: str = SPARK,
+    storage: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the target by the source's rows that have a route and a time that is not ``junk``.
 
     The new ids lie above the old ones, with gaps, so the job is one pass without a shuffle.
     """
+    create_target(spark, target, table_format, storage, partition_by)
     feed = require(read_table(spark, source, STATUS_REPORT), ["route", "timedetails"])
     rows = reject_literals(feed, "timedetails", junk)
     load = Load.following(target, open_target(spark, target, STATUS_HISTORY))

@@ -26,6 +26,7 @@ from trackfeed.schemas import SYNC_FEED
 from trackfeed.sources.catalog import partition_columns, read_table
 from trackfeed.sources.tables import (
     ID_COLUMN,
+    LOAD_DATE_COLUMN,
     LOAD_TIME_COLUMN,
     complete_stopped_change,
     empty_partitions,
@@ -60,7 +61,10 @@ def high_water_marks(
 
 
 def delete_rows(spark: SparkSession, table: str, condition: Column) -> DataFrame:
-    """Delete the rows for which ``condition`` holds, rewriting only partitions that have any."""
+    """Delete the rows for which ``condition`` holds, rewriting only partitions that have any.
+
+    A table without partitions is rewritten whole, so partition a large target by ``load_date``.
+    """
     complete_stopped_change(spark, table)
     stored, partition_by = read_table(spark, table), partition_columns(spark, table)
     doomed, kept = stored.where(condition), stored.where(~condition.eqNullSafe(True))
@@ -88,7 +92,10 @@ def roll_back_load(spark: SparkSession, table: str, loaded_at: datetime) -> Data
 
     The load is named by its time rather than as "the last one", so a rerun takes no second load.
     """
-    return delete_rows(spark, table, was_loaded_at(loaded_at))
+    of_load = was_loaded_at(loaded_at)
+    if LOAD_DATE_COLUMN in partition_columns(spark, table):
+        of_load &= F.col(LOAD_DATE_COLUMN) == loaded_at.date()
+    return delete_rows(spark, table, of_load)
 
 
 def repair_repeats(spark: SparkSession, table: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfeed.functions.times import time_literal
-from trackfeed.plans import backfill, loads
+from trackfeed.operators.sets import stack
+from trackfeed.plans import backfill, loads, star
 from trackfeed.queries.sandbox import Sandbox
 from trackfeed.queries.sql_parts import (
     CLEAN_FEED,
@@ -18,9 +19,13 @@ from trackfeed.queries.sql_parts import (
     same_sql,
     unquoted_sql,
 )
+from trackfeed.schemas import DATE, STATUS_HISTORY, declare
 from trackfeed.sources.catalog import read_table
+from trackfeed.sources.layouts import HIVE
+from trackfeed.sources.tables import append_rows
 
 SECOND_LOAD_FROM = date(2025, 1, 6)
+SECOND_APPEND_FROM = date(2024, 12, 25)
 
 DISTINCT_REPORTS_SQL = f"""
 SELECT DISTINCT {REPORT} FROM (SELECT * REPLACE ({RECODED}) FROM {CLEAN_FEED})
@@ -89,6 +94,54 @@ def append_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
+HISTORY_PER_STORAGE_SQL = """
+SELECT unnest(['text', 'orc']) AS storage, *, ingestion_timestamp::DATE AS load_date
+FROM status_history
+"""
+
+
+def create_hive_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two new targets, of delimited text and of ORC by load date, after two appends to each.
+
+    They are Hive tables if the session has a Hive catalog; the log says which format they got.
+    """
+    box = Sandbox(spark, data_dir)
+    history, stored = box.read("status_history"), {}
+    loaded_early = F.col("ingestion_timestamp") < time_literal(SECOND_APPEND_FROM)
+    for storage, partition_by in {"text": [], "orc": ["load_date"]}.items():
+        target = box.table(f"history_as_{storage}")
+        loads.create_target(spark, target, HIVE, storage, partition_by)
+        for part in (loaded_early, ~loaded_early):
+            append_rows(history.where(part), target, partition_by)
+        schema = declare(*STATUS_HISTORY, **dict.fromkeys(partition_by, DATE))
+        stored[storage] = read_table(spark, target, schema)
+    stored["text"] = stored["text"].withColumn("load_date", F.to_date("ingestion_timestamp"))
+    return stack("storage", **stored)
+
+
+_DIMENSION = """(
+    SELECT {0}, row_number() OVER (ORDER BY min(is_second), {1}) AS member FROM cleaned GROUP BY {0}
+)"""
+FACTS_WITH_KEYS_SQL = f"""
+WITH cleaned AS (SELECT *, landed_at >= '{SECOND_LOAD_FROM}' AS is_second FROM {CLEAN_FEED})
+SELECT a.member AS route_key, b.member AS reason_key, f.*
+FROM (SELECT DISTINCT {REPORT} FROM cleaned) f
+JOIN {_DIMENSION.format("line, route", "line NULLS FIRST, route")} a
+    ON {same_sql("line, route", "f", "a")}
+JOIN {_DIMENSION.format("reason", "reason NULLS FIRST")} b ON {same_sql("reason", "f", "b")}
+"""
+
+
+def load_facts_and_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with their route and reason keys, after the feed was loaded in two parts."""
+    box = Sandbox(spark, data_dir)
+    feed, tables = box.read("status_feed"), list(map(box.table, ("facts", "routes", "reasons")))
+    landed_early = F.col("landed_at") < time_literal(SECOND_LOAD_FROM)
+    for part in (landed_early, ~landed_early):
+        star.load_star(feed.where(part), *tables)
+    return star.read_star(spark, *tables)
+
+
 REJECTED_ROWS_SQL = f"""
 SELECT * FROM (
     SELECT *, CASE

@@ -9,12 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfeed.feeds.status import prepare_sync_feed, with_event_date
-from trackfeed.plans import compaction, maintenance, merges
+from trackfeed.operators.sets import stack
+from trackfeed.plans import archive, compaction, maintenance, merges
 from trackfeed.queries.sandbox import Sandbox
-from trackfeed.queries.sql_parts import PREPARED_SYNC_FEED, RECODED, REPORT, TIMED, UNQUOTED
+from trackfeed.queries.sql_parts import (
+    PREPARED_SYNC_FEED,
+    RECODED,
+    REPORT,
+    TIMED,
+    UNQUOTED,
+    report_time_sql,
+    unquoted_sql,
+)
+from trackfeed.schemas import STATUS_HISTORY
+from trackfeed.sources.catalog import read_table
 from trackfeed.sources.tables import append_rows
 
 RESTATE_FROM = date(2025, 1, 1)
+ARCHIVE_CUTOFFS = (date(2024, 12, 23), date(2024, 12, 30))
 SMALL_FILES_PER_DAY = 3
 
 HIGH_WATER_MARKS_SQL = """
@@ -44,7 +56,8 @@ PURGED_HISTORY_SQL = "FROM status_history WHERE timedetails <> 'timedetails'"
 
 def purge_target_junk(spark: SparkSession, data_dir: str) -> DataFrame:
     """``status_history`` after its header rows and rows without a time were deleted."""
-    return maintenance.purge_junk(spark, Sandbox(spark, data_dir).target_table("status_history"))
+    target = Sandbox(spark, data_dir).history_by_load_date()
+    return maintenance.purge_junk(spark, target).select(*STATUS_HISTORY.names)
 
 
 EARLIER_LOADS_SQL = """
@@ -56,9 +69,30 @@ WHERE ingestion_timestamp < (SELECT max(ingestion_timestamp) FROM status_history
 def roll_back_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """``status_history`` after the rows of its latest load were taken out again."""
     box = Sandbox(spark, data_dir)
-    target = box.target_table("status_history")
-    latest = box.read("status_history").agg(F.max("ingestion_timestamp")).first()[0]
-    return maintenance.roll_back_load(spark, target, latest) if latest else spark.table(target)
+    target = box.history_by_load_date()
+    if latest := box.read("status_history").agg(F.max("ingestion_timestamp")).first()[0]:
+        maintenance.roll_back_load(spark, target, latest)
+    return read_table(spark, target, STATUS_HISTORY)
+
+
+ARCHIVED_HISTORY_SQL = f"""
+SELECT if(report_date < '{ARCHIVE_CUTOFFS[-1]}', 'archive', 'target') AS store, * FROM (
+    SELECT *, coalesce({report_time_sql(unquoted_sql("timedetails"))}, ingestion_timestamp)::DATE
+        AS report_date
+    FROM status_history
+)
+"""
+
+
+def archive_old_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``status_history`` and of its archive after two weekly moves of old reports."""
+    box = Sandbox(spark, data_dir)
+    target, old = box.history_by_load_date(), box.table("status_archive")
+    for cutoff in ARCHIVE_CUTOFFS:
+        archive.archive_reports(spark, target, old, cutoff)
+    kept = read_table(spark, target, STATUS_HISTORY)
+    kept = kept.withColumn("report_date", archive.report_date())
+    return stack("store", target=kept, archive=read_table(spark, old))
 
 
 REPAIRED_HISTORY_SQL = f"""

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackfeed import schemas
+from trackfeed.functions.columns import sql_text
+from trackfeed.plans.loads import create_target
 from trackfeed.sources.csv_files import write_csv_texts
 from trackfeed.sources.database import SETTINGS_PREFIX, Database, DatabaseTable, temporary_table
-from trackfeed.sources.tables import append_rows
+from trackfeed.sources.tables import LOAD_DATE_COLUMN, append_rows
 from trackfeed.storage import hadoop_path, qualified, shared_root, stored_bytes, unique_name
 from trackfeed.streaming.runs import StreamRun, batch_bytes, watch_folder
 
@@ -60,7 +62,7 @@ class Sandbox:
     @cached_property
     def database(self) -> str:
         """The catalog database, created on first use."""
-        self.spark.sql(f"CREATE DATABASE {self._name} LOCATION {self._location('warehouse')}")
+        self.spark.sql(f"CREATE DATABASE {self._name} LOCATION {sql_text(self.path('warehouse'))}")
         return self._name
 
     def table(self, name: str) -> str:
@@ -80,6 +82,13 @@ class Sandbox:
         append_rows(self.read(table), self.table(table))
         return self.table(table)
 
+    def history_by_load_date(self) -> str:
+        """Copy ``status_history`` into a table in which a day's loads can be changed alone."""
+        table = self.table("status_history")
+        create_target(self.spark, table, partition_by=[LOAD_DATE_COLUMN])
+        append_rows(self.read("status_history"), table, [LOAD_DATE_COLUMN])
+        return table
+
     def csv_folder(self) -> str:
         """Unpack ``csv_exports`` into a landing folder of ``<file_id>.csv`` files."""
         files = self.read("csv_exports").selectExpr("file_id || '.csv' AS file_name", "csv_text")
@@ -130,9 +139,6 @@ class Sandbox:
     def _work_off(self, rows: DataFrame, start: StartStream) -> None:
         start(rows, StreamRun(self.path("checkpoint"), interval=None)).awaitTermination()
 
-    def _location(self, name: str) -> str:
-        return "'" + self.path(name).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
     def _embedded_database(self) -> Database:
         context = self.spark.sparkContext
         root = qualified(self.spark, shared_root(self.spark))

@@ -34,10 +34,17 @@ _DETAILS = {"line": TEXT, "status": TEXT, "reason": TEXT, "delay_time": TEXT, "r
 STATUS_FEED = declare(id=LONG, timedetails=TEXT, **_DETAILS, landed_at=TIME)
 STATUS_REPORT = declare(timedetails=TEXT, **_DETAILS)
 STATUS_HISTORY = declare(record_id=LONG, timedetails=TEXT, **_DETAILS, ingestion_timestamp=TIME)
+STATUS_ARCHIVE = declare(*STATUS_HISTORY, report_date=DATE)
 SYNC_FEED = declare(time_text=TEXT, **_DETAILS)
 TIMED_REPORT = declare(event_time=TIME, **_DETAILS)
 FIRST_LANDINGS = declare(*TIMED_REPORT, first_landed_at=TIME)
 
+ROUTE_DIMENSION = declare(route_key=LONG, line=TEXT, route=TEXT)
+REASON_DIMENSION = declare(reason_key=LONG, reason=TEXT)
+REPORT_FACTS = declare(
+    route_key=LONG, reason_key=LONG, timedetails=TEXT, status=TEXT, delay_time=TEXT
+)
+
 TYPED_STATUS = declare(
     id=LONG,
     event_time=TIME,

@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trackfeed.functions.columns import sql_text
 from trackfeed.operators.conform import SchemaMismatch, conform
 from trackfeed.schemas import BINARY_FILE, declare
-from trackfeed.storage import local_rows
+from trackfeed.storage import local_rows, unique_name
 
 
 def read_table(spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
@@ -27,6 +28,24 @@ def table_detail(spark: SparkSession, name: str, detail: str) -> str | None:
     return {row.col_name: row.data_type for row in described.collect()}.get(detail)
 
 
+def lasting_property(spark: SparkSession, name: str, key: str, first_value: str) -> str:
+    """A property of the table, which is set to ``first_value`` unless the table has it already."""
+    table = {"name": name}
+    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args=table).collect())
+    if key not in properties:
+        entry = f"{sql_text(key)} = {sql_text(first_value)}"
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({entry})", args=table)
+    return properties.get(key, first_value)
+
+
+def table_identity(spark: SparkSession, name: str) -> str | None:
+    """What tells a table from an earlier or later one of the same name; None if there is none."""
+    if not spark.catalog.tableExists(name):
+        return None
+    mark = lasting_property(spark, name, "trackfeed.identity", unique_name("table"))
+    return f"{mark} at {table_detail(spark, name, 'Location')}"
+
+
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """The columns by which the table is partitioned."""
     described = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", args={"name": name}).collect()

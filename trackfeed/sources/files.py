@@ -59,6 +59,11 @@ def read_folder(
     ).csv(folder)
 
 
+def delimited_table_options() -> dict[str, str]:
+    """The options of a CSV table that reads back as written; null gets a mark that no text has."""
+    return {**_RFC_4180, **_MICROSECONDS, "multiLine": "true", "nullValue": unique_name("null")}
+
+
 def store_folder(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Replace the folder's content by ``rows`` and return them as stored."""
     write_folder(rows, folder, file_format)

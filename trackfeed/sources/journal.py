@@ -8,6 +8,8 @@ same rows instead of computing them again from stores that are half changed.
 from __future__ import annotations
 
 import json
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -18,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from trackfeed.storage import hadoop_path, read_note, shared_root, unique_name, write_note
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -25,6 +29,7 @@ class Change:
 
     spark: SparkSession
     notes: dict[str, Any]
+    subject: str | None = None
     folder: str | None = None
     schema: dict[str, Any] | None = None
 
@@ -35,10 +40,15 @@ class Change:
 
 
 class Journal:
-    """The unfinished change, if any, of the one writer that goes by ``name``."""
+    """The unfinished change, if any, of the one writer that goes by ``name``.
+
+    ``subject`` tells which table that name means at present. A change is only ever completed on
+    the table it was begun on, and not on one that has been restored or rebuilt in its place.
+    """
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, subject: Callable[[], str | None]) -> None:
         self._spark = spark
+        self._subject = subject
         self._folder = f"{shared_root(spark)}/journal/{quote(name, safe='').replace('%', '+')}"
         self._note = f"{self._folder}/pending.json"
         self._staged_here: str | None = None
@@ -51,11 +61,18 @@ class Journal:
             # The note is written before the first write and after the last one, so a stop
             # that tears it has left nothing half done.
             return None
-        return Change(self._spark, **entry) if entry else None
+        if not entry:
+            return None
+        change = Change(self._spark, **entry)
+        if change.subject == self._subject():
+            return change
+        logger.warning("not completing a change to a table that is gone: %s", entry)
+        self.finish()
+        return None
 
     def begin(self, rows: DataFrame | None = None, **notes: Any) -> Change:
         """Stage ``rows`` and record ``notes``; from here on a restart sees the change."""
-        entry: dict[str, Any] = {"notes": notes}
+        entry: dict[str, Any] = {"notes": notes, "subject": self._subject()}
         if rows is not None:
             self._staged_here = f"{self._folder}/{unique_name('rows')}"
             rows.write.parquet(self._staged_here)

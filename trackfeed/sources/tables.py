@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import secrets
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from trackfeed.functions.columns import backticked
 from trackfeed.functions.times import seconds_between, time_literal
 from trackfeed.operators.conform import conform
 from trackfeed.operators.ids import high_water_mark, ids_from_places, with_places
+from trackfeed.operators.narrowing import few_rows
 from trackfeed.operators.sets import difference
 from trackfeed.session import in_private_session, using_settings
 from trackfeed.sources.catalog import (
@@ -30,13 +31,16 @@ from trackfeed.sources.catalog import (
     read_table,
     recover_partitions,
     table_detail,
+    table_identity,
 )
 from trackfeed.sources.journal import Change, Journal
+from trackfeed.sources.layouts import create_table
 
 logger = logging.getLogger(__name__)
 
 ID_COLUMN = "record_id"
 LOAD_TIME_COLUMN = "ingestion_timestamp"
+LOAD_DATE_COLUMN = "load_date"
 FILE_COLUMN = "_file"
 
 
@@ -47,13 +51,15 @@ def open_target(
 
     A missing table is created in the session's default format, a stopped change is completed, and
     a table with other columns is refused. Any other error fails the run rather than passing for a
-    first load.
+    first load. A table may have a ``load_date`` besides, which writes derive from the load time.
     """
     if spark.catalog.tableExists(name):
         complete_stopped_change(spark, name)
     else:
-        _create_table(spark, name, schema, partition_by)
+        create_table(spark, name, schema, partition_by)
     stored = read_table(spark, name)
+    if _lacks_load_date(schema):
+        stored = stored.drop(LOAD_DATE_COLUMN)
     check_columns(name, stored.schema, schema)
     return conform(stored, schema)
 
@@ -61,7 +67,13 @@ def open_target(
 def append_rows(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Append by column name, creating the table if it is missing."""
     open_target(rows.sparkSession, name, rows.schema, partition_by)
-    _insert(_clustered(rows, partition_by), name)
+    _insert(_clustered(_with_load_date(rows, partition_by), partition_by), name)
+
+
+def append_numbered(rows: DataFrame, name: str, column: str, order_by: Sequence[str]) -> None:
+    """Append ``rows`` to an opened table, continuing the numbers in ``column`` by ``order_by``."""
+    mark = high_water_mark(read_table(rows.sparkSession, name), column)
+    _stage_and_apply(with_places(rows, order_by), name, append={"column": column, "mark": mark})
 
 
 def overwrite_table(rows: DataFrame, name: str) -> DataFrame:
@@ -107,7 +119,7 @@ def empty_partitions(name: str, partitions: DataFrame) -> None:
     spark = partitions.sparkSession
     spec = ", ".join(f"{backticked(key)} = :p{n}" for n, key in enumerate(partitions.columns))
     nulls = ", ".join(["NULL"] * (len(spark.table(name).columns) - len(partitions.columns)))
-    for values in partitions.collect():
+    for values in few_rows(partitions):
         spark.sql(
             f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) SELECT {nulls} WHERE false",
             args={"name": name, **{f"p{n}": value for n, value in enumerate(values)}},
@@ -137,7 +149,8 @@ class Load:
         """
         unstored = [name for name in rows.columns if columns and name not in columns]
         placed = with_places(rows, order_by).drop(*unstored)
-        _stage_and_apply(placed, self.table, load=asdict(self))
+        numbering = {"column": ID_COLUMN, "mark": self.mark}
+        _stage_and_apply(self.stamp(placed), self.table, append=numbering)
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the load time: a constant, so it is the same however often ``rows`` is computed."""
@@ -156,10 +169,12 @@ class Load:
 def was_loaded_at(time: datetime | str) -> Column:
     """Whether a row belongs to the load that ran at ``time``.
 
-    A plain equality would reach the ORC reader, which skips matching files if the time has
-    microseconds.
+    The scan is given the seconds around that time, by which it skips the files of other loads. A
+    plain equality would make the ORC reader skip matching files if the time has microseconds.
     """
-    return seconds_between(time_literal(time), LOAD_TIME_COLUMN) == 0
+    moment, second = time_literal(time), F.expr("INTERVAL 1 SECOND")
+    is_near = F.col(LOAD_TIME_COLUMN).between(moment - second, moment + second)
+    return is_near & (seconds_between(moment, LOAD_TIME_COLUMN) == 0)
 
 
 def table_journal(spark: SparkSession, name: str, job: str = "table") -> Journal:
@@ -169,7 +184,7 @@ def table_journal(spark: SparkSession, name: str, job: str = "table") -> Journal
         parts.insert(0, spark.catalog.currentDatabase())
     if len(parts) == 2:
         parts.insert(0, spark.catalog.currentCatalog())
-    return Journal(spark, f"{'.'.join(parts)}-{job}")
+    return Journal(spark, f"{'.'.join(parts)}-{job}", lambda: table_identity(spark, name))
 
 
 def complete_stopped_change(spark: SparkSession, name: str) -> None:
@@ -181,20 +196,6 @@ def complete_stopped_change(spark: SparkSession, name: str) -> None:
         journal.finish()
 
 
-def _create_table(
-    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str]
-) -> None:
-    journal = table_journal(spark, name)
-    if journal.pending():
-        # That change was meant for a table of this name that has been dropped since.
-        journal.finish()
-    columns = ", ".join(f"{backticked(f.name)} {f.dataType.simpleString()}" for f in schema)
-    layout = f"USING {spark.conf.get('spark.sql.sources.default')}"
-    if partition_by:
-        layout += f" PARTITIONED BY ({', '.join(map(backticked, partition_by))})"
-    spark.sql(f"CREATE TABLE IDENTIFIER(:name) ({columns}) {layout}", args={"name": name})
-
-
 def _stage_and_apply(rows: DataFrame, name: str, **notes) -> None:
     journal = table_journal(rows.sparkSession, name)
     _apply(journal.begin(rows, **notes), name, resumed=False)
@@ -203,21 +204,21 @@ def _stage_and_apply(rows: DataFrame, name: str, **notes) -> None:
 
 def _apply(change: Change, name: str, resumed: bool) -> None:
     notes = change.notes
-    if "load" in notes:
-        _append_staged(change.rows, name, Load(**notes["load"]), resumed)
+    if "append" in notes:
+        _append_staged(change.rows, name, resumed, **notes["append"])
     else:
         _overwrite(change.rows.drop(*notes.get("unstored", ())), name, **notes["overwrite"])
 
 
-def _append_staged(staged: DataFrame, name: str, load: Load, resumed: bool) -> None:
-    rows, count = ids_from_places(staged, ID_COLUMN, load.mark)
+def _append_staged(staged: DataFrame, name: str, resumed: bool, column: str, mark: int) -> None:
+    rows, count = ids_from_places(staged, column, mark)
     if resumed:
         recover_partitions(staged.sparkSession, name)
-        arrived = read_table(staged.sparkSession, name).where(F.col(ID_COLUMN) > load.mark)
-        rows = rows.join(arrived.select(ID_COLUMN), ID_COLUMN, "left_anti")
+        arrived = read_table(staged.sparkSession, name).where(F.col(column) > mark)
+        rows = rows.join(arrived.select(column), column, "left_anti")
     if count:
-        _insert(load.stamp(rows), name)
-    logger.info("%s: loaded %d rows after id %d", name, count, load.mark)
+        _insert(rows, name)
+    logger.info("%s: loaded %d rows after id %d", name, count, mark)
 
 
 def _overwrite(rows: DataFrame, name: str, mode: str, files: int | None = None) -> None:
@@ -251,9 +252,20 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _lacks_load_date(schema: StructType) -> bool:
+    return LOAD_TIME_COLUMN in schema.names and LOAD_DATE_COLUMN not in schema.names
+
+
+def _with_load_date(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    if LOAD_DATE_COLUMN in wanted and _lacks_load_date(rows.schema):
+        return rows.withColumn(LOAD_DATE_COLUMN, F.to_date(LOAD_TIME_COLUMN))
+    return rows
+
+
 def _insert(rows: DataFrame, name: str, overwrite: bool = False) -> None:
     spark = rows.sparkSession
     stored_schema = spark.table(name).schema
+    rows = _with_load_date(rows, stored_schema.names)
     check_columns(name, stored_schema, rows.schema)
     # A killed write leaves its finished tasks in the table's "_temporary/<attempt>" folder, and
     # Hadoop would commit them along with the next write that has the same attempt number.
