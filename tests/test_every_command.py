@@ -27,7 +27,10 @@ INPUTS = {
         stream-publish-polls stream-outage-alerts stream-poll-arrivals""",
     "arrival_topic": "compact-topic audit-topic stream-topic-to-table stream-publish-changes",
 }
-DATABASE_JOBS = {"sync", "repair-mirror", "extract-table", "upsert-corrections", "stream-sync"}
+DATABASE_TABLES = dict.fromkeys(
+    ("sync", "repair-mirror", "extract-table", "upsert-corrections", "stream-sync"), "db_status"
+) | {"purge-database": "sync_feed"}
+NEW_TABLES = "target log_table dead_letters memory archive facts routes reasons".split()
 SOURCE_OPTIONS = {
     "junk_table": "junk_literals",
     "lookup": "line_lookup",
@@ -42,6 +45,7 @@ SOURCE_OPTIONS = {
 PLAIN_OPTIONS = {
     "key": "line",
     "columns": "line",
+    "column": "time_text",
     "since": "2025-01-01",
     "cutoff": "2025-01-13",
     "loaded_at": "2024-12-31T22:00",
@@ -76,7 +80,7 @@ def option_value(box, job, name):
     if name == "input_folder":
         return box.csv_folder()
     is_output_table = name == "output" and not job.startswith("stream-")
-    if is_output_table or name in ("target", "log_table", "dead_letters"):
+    if is_output_table or name in NEW_TABLES:
         return box.table(name)
     return PLAIN_OPTIONS.get(name) or box.path(name)
 
@@ -89,8 +93,8 @@ def test_command_runs(spark, box, job):
         options["interval"] = "once"
     settings = {ARRIVALS_URL_SETTING: "file:///nowhere/{line}"}
     with ExitStack() as held:
-        if job in DATABASE_JOBS:
-            table = held.enter_context(box.database_table(box.read("db_status")))
+        if job in DATABASE_TABLES:
+            table = held.enter_context(box.database_table(box.read(DATABASE_TABLES[job])))
             options["table"], settings[f"{SETTINGS_PREFIX}url"] = table.name, table.database.url
         with using_settings(spark, settings):
             run_command(spark, job, **options)

@@ -1,11 +1,12 @@
 """Streams give the same result however they are cut into batches, stopped and restarted."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import (
@@ -14,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     duckdb_rows,
     feed_row,
+    files_of,
     frame,
     table_rows,
     tuples,
@@ -23,10 +25,11 @@ from trackfeed.queries.sandbox import Sandbox
 from trackfeed.schemas import ARRIVAL_POLLS, LONG, STATUS_FEED, TEXT, declare
 from trackfeed.session import using_settings
 from trackfeed.sources.batch_folder import BatchFolder
+from trackfeed.sources.catalog import read_table
 from trackfeed.streaming.arrivals import start_dedup
 from trackfeed.streaming.polling import ArrivalsService, start_polling
 from trackfeed.streaming.runs import BATCH_BYTES_SETTING, StreamRun, watch_folder
-from trackfeed.streaming.state import KeyedMemory
+from trackfeed.streaming.state import LastRows
 from trackfeed.streaming.status import start_bounded_dedup
 
 BATCHES = 3
@@ -100,36 +103,43 @@ def test_continuous_load_keeps_its_ids_unbroken(spark, odd_dir):
     assert len({row[7] for row in rows}) == BATCHES
 
 
-def test_bounded_dedup_forgets_old_reports_and_ignores_future_dates(spark, box):
+def test_bounded_dedup_forgets_old_days_and_diverts_what_it_cannot_check(spark, box):
     output, diverted = BatchFolder(box.path("reports")), BatchFolder(box.path("diverted"))
+    memory, run = box.table("memory"), StreamRun(box.path("state"), None)
 
-    def land(*rows):
+    def remembered_after(*rows):
         frame(spark, rows, STATUS_FEED).write.mode("append").parquet(box.path("landing"))
         feed = watch_folder(spark, box.path("landing"), STATUS_FEED)
-        query = start_bounded_dedup(feed, output, diverted, StreamRun(box.path("state"), None))
-        query.awaitTermination()
-        return query.lastProgress["stateOperators"][0]["numRowsRemoved"]
+        start_bounded_dedup(feed, output, diverted, memory, run).awaitTermination()
+        return sorted(str(day) for (day,) in tuples(read_table(spark, memory).select("event_date")))
 
-    later = NOON + timedelta(days=3)
-    assert land(feed_row("A"), feed_row("future", time="01/01/2099 00:00")) == 0
+    later, future = NOON + timedelta(days=3), feed_row("future", time="01/01/2099 00:00")
+    assert remembered_after(feed_row("A"), future) == ["2025-01-01", "2099-01-01"]
     repeat = feed_row("A", NOON + timedelta(hours=24))
-    assert land(repeat, feed_row("B", later, time="04/01/2025 12:00")) == 0
-    assert land(feed_row("A", later), feed_row("C", later, time="soon")) == 1
+    assert len(remembered_after(repeat, feed_row("B", later, time="04/01/2025 12:00"))) == 3
+    last_file = [feed_row("A", later), feed_row("C", later, time="soon"), feed_row("D"), future]
+    assert remembered_after(*last_file) == ["2025-01-04", "2099-01-01"]
 
     assert_same_rows(output.read(spark, declare(route=TEXT)), [("A",), ("future",), ("B",)])
     refused = diverted.read(spark, declare(route=TEXT, rule=TEXT))
-    assert_same_rows(refused, [("A", "late"), ("C", "time_unreadable")])
+    assert_same_rows(refused, [("A", "late"), ("C", "time_unreadable"), ("D", "forgotten")])
 
 
-def test_memory_keeps_every_key_while_its_folders_are_reused(spark, tmp_path):
-    schema = declare(key=TEXT, value=LONG)
-    memory = KeyedMemory(str(tmp_path), schema, ["key"], snapshot_every=2)
-    for batch_id, key in enumerate(["a", None, "b", "b", "c", "b"]):
-        memory.remember(frame(spark, [(key, batch_id)], schema), batch_id)
+def test_memory_replaces_only_the_days_of_its_keys_and_can_be_replayed(spark, box):
+    schema, table = declare(key=TEXT, value=LONG), box.table("memory")
+    memory = LastRows(table, schema, ["key"])
+    for batch_id, key in [(0, "a"), (1, None), (2, "b"), (3, "b"), (3, "b")]:
+        rows, day = frame(spark, [(key, batch_id)], schema), F.lit(date(2025, 1, 1 + batch_id))
+        memory.remember(rows, day, memory.recall(rows, batch_id), batch_id)
+        if batch_id == 1:
+            untouched = files_of(spark, table)
     asked = frame(spark, [("a", 0), ("b", 0), (None, 0)], schema)
-    assert_same_rows(memory.recall(asked, 6), [("a", 0), (None, 1), ("b", 5)])
-    assert_same_rows(memory.recall(asked, 5), [("a", 0), (None, 1), ("b", 3)])
-    assert len(list(tmp_path.iterdir())) == 4
+    assert_same_rows(memory.recall(asked, 4), [("a", 0), (None, 1), ("b", 3)])
+    assert_same_rows(memory.recall(asked, 3), [("a", 0), (None, 1), ("b", 2)])
+    assert len(untouched) == 2 and untouched < files_of(spark, table)
+    with patch("trackfeed.streaming.state.running_stream", lambda _: "other"):
+        with pytest.raises(ValueError, match="another checkpoint"):
+            memory.recall(asked, 0)
 
 
 def test_output_folder_refuses_a_stream_with_another_checkpoint(spark, box):

@@ -1,7 +1,7 @@
 """Commands that start streams.
 
 ``landing`` is a folder in which Parquet files arrive. ``interval`` is how often to look for input,
-or "once" to work off what is there and end.
+or "once" to work off what is there and end. ``memory`` is a table that the stream keeps for itself.
 """
 
 from __future__ import annotations
@@ -63,6 +63,7 @@ def dedup_reports(
     landing: str,
     output: str,
     diverted: str,
+    memory: str,
     checkpoint: str,
     lateness_hours: float = 24,
     interval: str = "1 minute",
@@ -70,7 +71,7 @@ def dedup_reports(
     """Emit each status report once, and divert rows that land too late to be checked."""
     feed, run = watch_folder(spark, landing, schemas.STATUS_FEED), _run(checkpoint, interval)
     folders = BatchFolder(output), BatchFolder(diverted)
-    return status.start_bounded_dedup(feed, *folders, run, timedelta(hours=lateness_hours))
+    return status.start_bounded_dedup(feed, *folders, memory, run, timedelta(hours=lateness_hours))
 
 
 def hourly_delays(
@@ -115,6 +116,7 @@ def outage_alerts(
     spark: SparkSession,
     landing: str,
     alerts: str,
+    memory: str,
     checkpoint: str,
     silence_seconds: float = 30,
     interval: str = PUBLISH_INTERVAL,
@@ -122,7 +124,7 @@ def outage_alerts(
     """Append an alert to a folder whenever a polling run had no usable snapshot for too long."""
     polls, run = watch_folder(spark, landing, schemas.ARRIVAL_POLLS), _run(checkpoint, interval)
     silence = timedelta(seconds=silence_seconds)
-    return arrivals.start_outage_alerts(polls, BatchFolder(alerts), run, silence)
+    return arrivals.start_outage_alerts(polls, BatchFolder(alerts), memory, run, silence)
 
 
 def dedup_arrivals(
@@ -155,11 +157,16 @@ def topic_to_table(
 
 
 def publish_changes(
-    spark: SparkSession, topic: str, to: str, checkpoint: str, interval: str = PUBLISH_INTERVAL
+    spark: SparkSession,
+    topic: str,
+    to: str,
+    memory: str,
+    checkpoint: str,
+    interval: str = PUBLISH_INTERVAL,
 ) -> StreamingQuery:
     """Forward to a second topic only the messages whose value changed."""
-    run = _run(checkpoint, interval)
-    return messages.start_change_feed(_subscribe(spark, topic), endpoints.topic(spark, to), run)
+    source, run = _subscribe(spark, topic), _run(checkpoint, interval)
+    return messages.start_change_feed(source, endpoints.topic(spark, to), memory, run)
 
 
 def _run(checkpoint: str, interval: str) -> StreamRun:

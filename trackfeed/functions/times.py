@@ -33,11 +33,6 @@ def epoch_seconds(time: Column | str) -> Column:
     return seconds_between(time_literal(_EPOCH), time)
 
 
-def watermark_time(time: Column | str) -> Column:
-    """A UTC time as a watermark needs it: zoned, and after 1970, or it is late from the start."""
-    return F.timestamp_seconds(F.greatest(epoch_seconds(time), F.lit(1)))
-
-
 def parse_report_time(text: Column | str) -> Column:
     """The time written exactly ``dd/MM/yyyy HH:mm``; null if impossible or in another layout."""
     text = as_column(text)

@@ -49,10 +49,11 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report that landed within a day of its time, once."""
     box = Sandbox(spark, data_dir)
     output, diverted = BatchFolder(box.path("reports")), BatchFolder(box.path("diverted"))
+    memory = box.table("recent_reports")
     box.stream_in_order(
         "status_feed",
         epoch_seconds("landed_at"),
-        lambda feed, run: status.start_bounded_dedup(feed, output, diverted, run),
+        lambda feed, run: status.start_bounded_dedup(feed, output, diverted, memory, run),
     )
     return output.read(spark, schemas.FIRST_LANDINGS)
 
@@ -95,11 +96,11 @@ def publish_arrival_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for polling runs that went over 30 seconds without a usable snapshot."""
     box = Sandbox(spark, data_dir)
-    alerts = BatchFolder(box.path("alerts"))
+    alerts, memory = BatchFolder(box.path("alerts")), box.table("last_usable_polls")
     box.stream_in_order(
         "arrival_polls",
         epoch_seconds("polled_at"),
-        lambda polls, run: arrivals.start_outage_alerts(polls, alerts, run),
+        lambda polls, run: arrivals.start_outage_alerts(polls, alerts, memory, run),
     )
     return alerts.read(spark, schemas.POLL_OUTAGES)
 
@@ -146,11 +147,11 @@ QUALIFY msg_key IS NULL OR row_number() OVER of_key = 1
 def stream_publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages forwarded to a second topic because their value changed."""
     box = Sandbox(spark, data_dir)
-    topic = FolderTopic(box.path("changes"))
+    topic, memory = FolderTopic(box.path("changes")), box.table("last_messages")
     box.stream_in_order(
         "arrival_topic",
         F.col("msg_offset"),
-        lambda rows, run: messages.start_change_feed(rows, topic, run),
+        lambda rows, run: messages.start_change_feed(rows, topic, memory, run),
     )
     return topic.read(spark, schemas.TOPIC_MESSAGES).select(*MESSAGE_COLUMNS)
 

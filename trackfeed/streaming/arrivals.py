@@ -18,7 +18,7 @@ from trackfeed.sources.batch_folder import BatchFolder
 from trackfeed.sources.tables import open_target
 from trackfeed.sources.topics import Topic
 from trackfeed.streaming.runs import StreamRun, computed_once
-from trackfeed.streaming.state import KeyedMemory, first_sightings
+from trackfeed.streaming.state import LastRows, first_sightings
 
 MAX_SILENCE = timedelta(seconds=30)
 
@@ -58,21 +58,25 @@ def start_board(arrivals: DataFrame, table: str, run: StreamRun) -> StreamingQue
 
 
 def start_outage_alerts(
-    polls: DataFrame, alerts: BatchFolder, run: StreamRun, max_silence: timedelta = MAX_SILENCE
+    polls: DataFrame,
+    alerts: BatchFolder,
+    memory: str,
+    run: StreamRun,
+    max_silence: timedelta = MAX_SILENCE,
 ) -> StreamingQuery:
     """Alert when two consecutive usable polls of a run lie more than ``max_silence`` apart.
 
-    Polls must come in the order of their time. One row per polling run is remembered.
+    Polls must come in the order of their time. The table ``memory`` holds a row per polling run.
     """
-    memory = KeyedMemory(f"{run.checkpoint}/last_usable_poll", _LAST_USABLE_POLL, ["run_id"])
+    last_polls = LastRows(memory, _LAST_USABLE_POLL, ["run_id"])
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
-            stretches = _stretches(batch, memory.recall(batch, batch_id))
-            with computed_once(stretches):
+            recalled = last_polls.recall(batch, batch_id)
+            with computed_once(_stretches(batch, recalled)) as stretches:
                 alerts.write(_outages(stretches, max_silence), batch_id)
-                still_open = stretches.where("silent_until IS NULL")
-                memory.remember(still_open.select("run_id", "since.*", "failed_since"), batch_id)
+                still_open = stretches.where("silent_until IS NULL").select("*", "since.*")
+                last_polls.remember(still_open, F.to_date("polled_at"), recalled, batch_id)
 
     judged = polls.select("run_id", "polled_at", "poll_id", is_usable().alias("usable"))
     return run.start(judged, alert)

@@ -18,7 +18,7 @@ from trackfeed.sources.catalog import read_table, recover_partitions
 from trackfeed.sources.tables import append_rows, open_target
 from trackfeed.sources.topics import Topic
 from trackfeed.streaming.runs import StreamRun, computed_once
-from trackfeed.streaming.state import KeyedMemory
+from trackfeed.streaming.state import LastRows
 
 _POSITION = ("shard_id", "msg_offset")
 _KEY = ("shard_id", "msg_key")
@@ -59,18 +59,21 @@ def start_table_load(
     return run.start(dated, load)
 
 
-def start_change_feed(messages: DataFrame, topic: Topic, run: StreamRun) -> StreamingQuery:
+def start_change_feed(
+    messages: DataFrame, topic: Topic, memory: str, run: StreamRun
+) -> StreamingQuery:
     """Forward only messages whose value differs from their key's previous one, or have no key.
 
-    Each shard must come in offset order. The last message of each key is remembered.
+    Each shard must come in offset order. The table ``memory`` holds each key's last message.
     """
-    memory = KeyedMemory(f"{run.checkpoint}/last_message", _LAST_MESSAGE, _KEY)
+    last_messages = LastRows(memory, _LAST_MESSAGE, _KEY)
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(_unseen(batch, memory.recall(batch, batch_id))) as unseen:
+        recalled = last_messages.recall(batch, batch_id)
+        with computed_once(_unseen(batch, recalled)) as unseen:
             topic.publish(_changes(unseen), batch_id, "msg_key", "msg_value", _POSITION)
-            latest = keep_last(unseen.select(*_LAST_MESSAGE.names), _KEY, ["msg_offset"])
-            memory.remember(latest, batch_id)
+            latest = keep_last(unseen.select(*MESSAGE_COLUMNS), _KEY, ["msg_offset"])
+            last_messages.remember(latest, F.to_date("appended_at"), recalled, batch_id)
 
     return run.start(messages, forward)
 

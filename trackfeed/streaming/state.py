@@ -9,68 +9,71 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackfeed.operators.conform import conform
-from trackfeed.operators.dedup import keep_last
+from trackfeed.operators.joins import join_on
 from trackfeed.operators.narrowing import possible_matches
-from trackfeed.schemas import LONG, declare
-from trackfeed.storage import local_rows
+from trackfeed.plans.merges import merge_latest
+from trackfeed.schemas import DATE, LONG, declare
+from trackfeed.sources.batch_folder import running_stream
+from trackfeed.sources.catalog import lasting_property
+from trackfeed.sources.tables import open_target
+from trackfeed.streaming.runs import computed_once
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct value of ``keys`` in the micro-batch that first holds it; use update mode.
 
-    ``dropDuplicates`` would ship every copy to the task that owns the key and keep an arbitrary
-    one. An aggregation merges copies before the shuffle, and can add ``aggregates`` over them. A
-    key is new while all its copies carry the same batch time. Keys with a watermark are forgotten
-    once it passes them.
+    ``dropDuplicates`` would ship every copy to the task that owns the key. An aggregation merges
+    copies before the shuffle. A key is new while all its copies carry the same batch time.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"), *aggregates)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
         .where("_is_new")
         .drop("_is_new")
     )
 
 
-@dataclass(frozen=True)
-class KeyedMemory:
-    """The latest row per key, for logic that needs a key's rows in order.
+def open_memory(spark: SparkSession, table: str, schema: StructType, partition: str) -> DataFrame:
+    """What the running stream's ``table`` holds; another stream's batch numbers would mislead."""
+    stored = open_target(spark, table, schema, [partition])
+    stream = running_stream(spark)
+    if lasting_property(spark, table, "trackfeed.stream", stream) != stream:
+        raise ValueError(f"{table} is the memory of a stream with another checkpoint")
+    return stored
+
 
-    Spark's per-key state functions hand all rows of a key to one Python task. Keeping the state
-    in Parquet instead lets a batch be handled by windows that split a hot key.
+@dataclass(frozen=True)
+class LastRows:
+    """A catalog table of the last row per key, for logic that needs a key's rows in order.
 
-    A batch writes only the keys it changed, and every ``snapshot_every`` batches all of them. The
-    folders are reused in a ring twice that long, so storage is bounded and a replayed batch still
-    finds the state that it saw the first time.
+    Spark's per-key state functions hand all rows of a key to one Python task. With the state in a
+    table, a batch can be handled by windows that split a hot key. The table is partitioned by the
+    day a key was first seen, and a batch replaces only the partitions of its own keys. Each key
+    also keeps its ``previous`` row, which is what a replay of the batch must see.
     """
 
-    folder: str
+    table: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 20
 
     def recall(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches remembered, at least for the keys in ``batch``."""
-        rows = self._before(batch.sparkSession, batch_id)
-        if batch_id > 0:
-            rows = possible_matches(rows, batch, self.keys)
-        return keep_last(rows, self.keys, ["_batch_id"]).drop("_batch_id")
-
-    def remember(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one row per changed key."""
-        rows = conform(rows, self.schema).withColumn("_batch_id", F.lit(batch_id).cast(LONG))
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            everything = rows.unionByName(self._before(rows.sparkSession, batch_id))
-            rows = keep_last(everything, self.keys, ["_batch_id"])
-        rows.write.mode("overwrite").parquet(self._slot(batch_id))
-
-    def _before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        schema = declare(*self.schema, _batch_id=LONG)
-        if batch_id == 0:
-            return local_rows(spark, [], schema)
-        snapshot = (batch_id - 1) // self.snapshot_every * self.snapshot_every
-        return spark.read.schema(schema).parquet(*map(self._slot, range(snapshot, batch_id)))
-
-    def _slot(self, batch_id: int) -> str:
-        return f"{self.folder}/slot_{batch_id % (2 * self.snapshot_every)}"
+        keys, values = (self.schema[key] for key in self.keys), self._values()
+        schema = declare(*keys, latest=values, previous=values, batch_id=LONG, first_seen_on=DATE)
+        stored = open_memory(batch.sparkSession, self.table, schema, "first_seen_on")
+        nearby = possible_matches(stored, batch, self.keys) if batch_id else stored.limit(0)
+        earlier = nearby.selectExpr("*", f"if(batch_id < {batch_id}, latest, previous) AS earlier")
+        return earlier.where("earlier IS NOT NULL").select(*self.keys, "earlier.*")
+
+    def remember(self, rows: DataFrame, day: Column, recalled: DataFrame, batch_id: int) -> None:
+        """Store one row per changed key; a key that is new goes to the partition of ``day``."""
+        values = F.struct(*self._values().names)
+        latest = rows.select(*self.keys, values.alias("latest"), day.alias("first_seen_on"))
+        previous = recalled.select(*self.keys, values.alias("previous"))
+        changed = join_on(latest, previous, self.keys, "left", nulls_match=True)
+        with computed_once(changed.withColumn("batch_id", F.lit(batch_id).cast(LONG))) as changed:
+            merge_latest(changed, self.table, self.keys, ["batch_id"], "first_seen_on")
+
+    def _values(self) -> StructType:
+        return declare(*(field for field in self.schema if field.name not in self.keys))
