@@ -95,8 +95,8 @@ def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     tasks = shuffle_width(files)
     # A range that ends the same way however it begins starts a new chain; any other keeps or
     # flips the state.
-    so_far = Window.partitionBy("path").orderBy("start")
-    chain = Window.partitionBy("path", "chain").orderBy("start")
+    so_far = Window.partitionBy("path").orderBy("start", "end")
+    chain = Window.partitionBy("path", "chain").orderBy("start", "end")
     return (
         files.select("path", F.explode(starts).alias("start"))
         .withColumn("end", F.col("start") + piece_bytes)
