@@ -74,10 +74,15 @@ def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark):
     assert_same_rows(grouped(maximal_repeats(documents(spark, texts), 11)), repeats_of(texts, 11))
 
 
-def test_crowded_repeats_are_listed_in_pieces(spark):
-    repeats = maximal_repeats(documents(spark, ["abcdefghij"] * 3), min_bytes=8, max_part=2)
-    pieces = [(8, 3, frozenset((doc_id, start) for doc_id in range(3))) for start in range(3)]
-    assert_same_rows(grouped(repeats), pieces)
+def test_crowded_repeats_end_only_where_their_occurrences_change(spark):
+    texts = ["abcdefghijklmnop"] * 3 + ["0123456789-x"] * 3 + ["+0123456789"]
+    repeats = maximal_repeats(documents(spark, texts), min_bytes=8, max_part=2)
+    expected = [
+        (16, 3, frozenset({(0, 0), (1, 0), (2, 0)})),
+        (10, 4, frozenset({(3, 0), (4, 0), (5, 0), (6, 1)})),
+        (9, 3, frozenset({(3, 3), (4, 3), (5, 3)})),
+    ]
+    assert_same_rows(grouped(repeats), expected)
 
 
 @pytest.mark.parametrize("bounds", [{}, {"segment_bytes": 300, "max_part": 20}])

@@ -35,7 +35,8 @@ def audit_replicas(
     the readable version, or the absence, that most replicas agree on; in a tie, that of the
     replica named first. Bytes that are damaged alike everywhere are 'corrupt' in every replica.
 
-    An absent or empty file lacks all of its records, and folders without archives give no rows.
+    Records are matched by offset, so those behind inserted or lost bytes differ as well. An absent
+    or empty file lacks all of its records, and folders without archives give no rows.
     """
     if not replicas or range_bytes < 1 or fan_out < 2:
         raise ValueError("an audit needs a replica, a positive range and a fan-out of at least 2")

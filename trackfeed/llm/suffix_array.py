@@ -9,8 +9,8 @@ Two bounds keep a part small, and neither changes which bytes count as repeated:
 
 * Texts are cut into overlapping segments, and a repeat is reported in pieces where it leaves one.
 * The suffixes of an anchor that occurs more than ``max_part`` times are compared to a depth of
-  ``min_bytes`` only, by 128-bit fingerprints, which many tasks can share. Their repeats come as
-  overlapping pieces of that length, and the repeats next to them end there.
+  ``min_bytes`` only, by 128-bit fingerprints, which many tasks can share. Their repeats are
+  reported in pieces that end where an occurrence joins or leaves, as do the repeats next to them.
 """
 
 from __future__ import annotations
@@ -80,12 +80,7 @@ def maximal_repeats(
         .selectExpr("repeat_id", "length", "size(members) AS occurrences", "inline(members)")
         .drop("longest")
     )
-    windows = _crowded(fragments).mapInArrow(
-        partial(_named_windows, min_bytes=min_bytes), "repeat_id string, doc_id long, start int"
-    )
-    sizes = windows.groupBy("repeat_id").agg(F.count("*").alias("occurrences"))
-    pieces = salted_join(windows, sizes.where("occurrences > 1"), ["repeat_id"])
-    return groups.unionByName(pieces.withColumn("length", F.lit(min_bytes)))
+    return groups.unionByName(_crowded_repeats(fragments, min_bytes))
 
 
 def remove_repeats(
@@ -210,6 +205,29 @@ def _crowded(fragments: DataFrame) -> DataFrame:
     return fragments.where("crowded").select("doc_id", "start", "data")
 
 
+def _crowded_repeats(fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """The repeated windows of crowded anchors, joined up while their occurrences stay the same."""
+    in_text = Window.partitionBy("doc_id").orderBy("start")
+    follows = F.lag("start").over(in_text) == F.col("start") - 1
+    named = _crowded(fragments).mapInArrow(
+        partial(_named_windows, min_bytes=min_bytes), "name string, doc_id long, start int"
+    )
+    windows = stored(named.withColumn("previous", F.when(follows, F.lag("name").over(in_text))))
+    intervals = windows.groupBy("name").agg(
+        F.count("*").alias("occurrences"),
+        F.expr("count(previous) < count(*) OR min(previous) < max(previous) AS left_diverse"),
+    )
+    opens = F.col("left_diverse") | (F.lag("occurrences").over(in_text) != F.col("occurrences"))
+    return (
+        salted_join(windows.drop("previous"), intervals.where("occurrences > 1"), ["name"])
+        .withColumn("opener", F.when(opens, F.struct("start", "name")))
+        .withColumn("head", F.max("opener").over(in_text))
+        .groupBy("doc_id", "head", "occurrences")
+        .agg((F.count("*") + (min_bytes - 1)).cast("int").alias("length"))
+        .selectExpr("head.name AS repeat_id", "length", "occurrences", "doc_id", "head.start")
+    )
+
+
 def _windows(data: bytes, size: int) -> list[bytes]:
     return [data[start : start + size] for start in range(len(data) - size + 1)]
 
@@ -227,7 +245,7 @@ def _named_windows(batches: Batches, min_bytes: int) -> Batches:
     for doc_id, start, data in rows_of(batches):
         names = list(map(xxhash.xxh3_128_hexdigest, _windows(data, min_bytes)))
         columns = [names, [doc_id] * len(names), np.arange(len(names), dtype=np.int32) + start]
-        yield pa.record_batch(columns, ["repeat_id", "doc_id", "start"])
+        yield pa.record_batch(columns, ["name", "doc_id", "start"])
 
 
 def _cut_spans(batches: Batches) -> Batches:
