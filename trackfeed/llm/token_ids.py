@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from trackfeed.llm.arrays import Batches, chunks
 from trackfeed.llm.corpus import byte_blocks, texts_of
@@ -23,7 +23,9 @@ ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 2000
-_PROBE = " It's  a\ttest,\r\nof 12 words: née\x0bO'Neil ?!\x0c<a b>\n\nend. "
+# A word of Latin letters, which Unicode normalisation leaves alone, and the marks after it.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
+_PROBE = " It's  a\tTest,\r\nof 12 WORDS: Née\x0bO'Neil ?!\x0c<a b>\n\nÉtéß*** end. "
 
 
 def token_pieces(
@@ -55,49 +57,60 @@ def _encode(batches: Batches, definition: Broadcast) -> Batches:
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _ignores_white_space(tokenizer)
-    encode = _WordEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer)
+    # Going word by word is many times faster, and right for a lower-casing tokenizer that drops
+    # white space. A probe with all of its special tokens tells whether this is one.
+    special = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = pa.array([_PROBE + " ".join(special)])
+    by_word, whole = _WordEncoder(tokenizer), partial(_encode_whole, tokenizer)
+    encode = by_word if by_word(probe) == whole(probe) else whole
     for chunk in chunks(batches):
         yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": encode(chunk["text"])})
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are those of its words, one after the other."""
-    whole = tokenizer.encode(_PROBE, add_special_tokens=False)
-    split = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    return whole.ids == split.ids
-
-
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
     return pa.array([np.array(encoding.ids, ID).tobytes() for encoding in encodings], pa.binary())
 
 
 class _WordEncoder:
-    """Encodes texts word by word and remembers the words, most of which come again and again."""
+    """Encodes texts word by word; a plain word is lowered and goes straight to the BPE model."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        model_only = Tokenizer(tokenizer.model)
+        model_only.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._stems, self._others = _Remembered(model_only), _Remembered(tokenizer)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        ids = self._ids_of(words.spellings())
+        stems, marks = pc.extract_regex(words.distinct, _PLAIN_WORD).flatten()
+        ids = pc.binary_join_element_wise(
+            self._stems.ids_of(pc.utf8_lower(stems.fill_null(""))),
+            self._others.ids_of(pc.coalesce(marks, words.distinct)),
+            b"",
+        )
         return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids.take(words.codes)), b"")
 
-    def _ids_of(self, spellings: list[bytes]) -> pa.Array:
+
+class _Remembered:
+    """A tokenizer with a bounded memory of words, most of which come again and again."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._known: dict[str, bytes] = {}
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
             # The words that were met first are the frequent ones.
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        unknown = [word for word in spellings if word not in self._known]
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unknown = [word for word in distinct if word not in self._known]
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return pa.array(list(map(self._known.get, spellings)), pa.binary())
+        return pa.array(list(map(self._known.get, distinct)), pa.binary()).take(encoded.indices)
 
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
+    def _learn(self, words: list[str]) -> None:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID).tobytes()
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID.itemsize
         self._known.update(zip(words, (ids[a:b] for a, b in pairwise(bounds.tolist()))))
