@@ -71,6 +71,12 @@ def test_join_has_one_header_rule_for_every_size_and_name(spark, tmp_path, piece
         join().collect()
 
 
+def test_large_file_that_only_spark_can_open_is_read_whole(spark, tmp_path):
+    (tmp_path / "far.csv").write_text(text := "Line\n" + "Red\n" * 100)
+    with patch("trackfeed.storage.task_filesystem", side_effect=OSError):
+        assert tuples(read_csv_texts(spark, str(tmp_path), piece_bytes=50)) == [("far.csv", text)]
+
+
 def test_delimited_files_with_different_headers_fail_the_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from trackfeed.functions.times import in_utc
 from trackfeed.operators.partitioning import shuffle_width
 from trackfeed.schemas import BINARY_FILE, FLAG, LONG, TEXT, declare
-from trackfeed.storage import local_rows, make_folder, qualified, task_filesystem, unique_name
+from trackfeed.storage import (
+    local_rows,
+    make_folder,
+    qualified,
+    task_filesystem,
+    tasks_can_open,
+    unique_name,
+)
 
 PIECE_BYTES = 4 * 2**20
 _SCAN_BYTES = 2**16
@@ -33,14 +40,15 @@ def read_csv_texts(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BY
     """The UTF-8 files of a folder, empty ones too, as ``file_name`` and ``csv_text``.
 
     A file over ``piece_bytes`` gives several rows, each the header followed by whole records,
-    which many tasks read at once. They parse to the same records as the whole file.
+    which many tasks read at once. They parse to the same records as the whole file, which is what
+    one gets from a store that only Spark itself can open.
     """
     files = spark.read.format("binaryFile").load(folder)
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     is_large = F.col("length") > piece_bytes
     texts = files.where(~is_large).select(file_name, F.expr("string(content) AS csv_text"))
-    scanned, large = files.agg(F.count("*"), F.count_if(is_large)).first()
-    if large:
+    scanned, a_large_file = files.agg(F.count("*"), F.max(F.when(is_large, F.col("path")))).first()
+    if a_large_file and tasks_can_open(a_large_file):
         pieces = csv_pieces(files.where(is_large).select("path", "length"), piece_bytes)
         texts = texts.unionByName(pieces.select(file_name, "csv_text"))
     # Spark lists files of no bytes, but gives no row for them.

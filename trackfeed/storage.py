@@ -119,3 +119,13 @@ def task_filesystem(location: str):
     if scheme == "file":
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+def tasks_can_open(location: str) -> bool:
+    """Whether :func:`task_filesystem`, which lacks Spark's Hadoop settings, reaches a file."""
+    try:
+        filesystem, path = task_filesystem(location)
+        filesystem.open_input_file(path).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
