@@ -46,11 +46,12 @@ def read_csv_texts(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BY
     files = spark.read.format("binaryFile").load(folder)
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     is_large = F.col("length") > piece_bytes
-    texts = files.where(~is_large).select(file_name, F.expr("string(content) AS csv_text"))
+    texts = files.selectExpr("path", "string(content) AS csv_text")
     scanned, a_large_file = files.agg(F.count("*"), F.max(F.when(is_large, F.col("path")))).first()
     if a_large_file and tasks_can_open(a_large_file):
         pieces = csv_pieces(files.where(is_large).select("path", "length"), piece_bytes)
-        texts = texts.unionByName(pieces.select(file_name, "csv_text"))
+        texts = texts.where(~is_large).unionByName(pieces)
+    texts = texts.select(file_name, "csv_text")
     # Spark lists files of no bytes, but gives no row for them.
     if len(listed := files.inputFiles()) > scanned:
         names = [{"file_name": unquote(path.rpartition("/")[2])} for path in listed]
