@@ -59,19 +59,20 @@ def read_records(files: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> D
     return records.withColumns({name: F.nullif(name, F.lit("")) for name in names})
 
 
-def uniform_records(files: DataFrame) -> DataFrame:
-    """The records of files that share one layout, as a text column per name in their header.
+def uniform_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records of files that all have the header ``names``, as a text column per name.
 
-    Names are compared in any case, and one that is empty becomes ``_c<place>``. A file with
+    Names are compared in any case, and one that is empty counts as ``_c<place>``. A file with
     another header fails the read instead of filling the wrong columns.
     """
-    first = files.select(csv_header("csv_text")).dropna().first()
-    names = first[0] if first else []
-    expected = F.transform(F.lit(names).cast("array<string>"), F.lower)
-    fits = F.transform(csv_fields(F.get("_records", 0)), F.lower) == expected
+    header = F.transform(
+        csv_fields(F.get("_records", 0)),
+        lambda name, n: F.when(name != "", F.lower(name)).otherwise(F.concat(F.lit("_c"), n)),
+    )
+    fits = header == F.transform(F.lit(list(names)), F.lower)
     complaint = F.raise_error(F.concat("file_name", F.lit(f" does not have the header {names}")))
     body = F.when(~fits, complaint).otherwise(F.slice("_records", 2, F.size("_records")))
-    columns = (F.get("_fields", n).alias(name or f"_c{n}") for n, name in enumerate(names))
+    columns = (F.get("_fields", place).alias(name) for place, name in enumerate(names))
     return (
         files.select("file_name", evaluated_once(csv_records("csv_text")).alias("_records"))
         .select(F.explode(body).alias("_record"))

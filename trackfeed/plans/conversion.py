@@ -14,7 +14,7 @@ from trackfeed.operators.sets import stack
 from trackfeed.schemas import CSV_RECORD
 from trackfeed.session import side_by_side
 from trackfeed.sources.csv_files import PIECE_BYTES, read_csv_texts
-from trackfeed.sources.files import store_folder
+from trackfeed.sources.files import read_folder, store_folder
 from trackfeed.sources.versioned import overwrite_versioned, read_versioned
 
 CONVERSION_FORMATS = ("parquet", "orc", "json", "tsv")
@@ -58,12 +58,15 @@ def enrich_csv(
 
     A file over ``piece_bytes`` is read by many tasks, despite quoted line breaks.
     """
-    data, lookup = (
-        null_tokens(uniform_records(read_csv_texts(spark, folder, piece_bytes)), tokens=[""])
-        for folder in (data_folder, lookup_folder)
-    )
+    data, lookup = (_text_columns(spark, f, piece_bytes) for f in (data_folder, lookup_folder))
     return enrich(data, lookup, key)
 
 
+def _text_columns(spark: SparkSession, folder: str, piece_bytes: int) -> DataFrame:
+    names = [name.removeprefix("\ufeff") for name in read_folder(spark, folder, "csv").columns]
+    records = uniform_records(read_csv_texts(spark, folder, piece_bytes), names)
+    return null_tokens(records, tokens=[""])
+
+
 def _landed_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(read_csv_texts(spark, folder)).select(*CSV_RECORD.names)
