@@ -4,13 +4,14 @@ import math
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import Writer, documents, shingles_of
 from tests.support import assert_same_rows, tuples
-from trackfeed.llm import near_dedup, queries
+from trackfeed.llm import near_dedup, queries, verification
 from trackfeed.llm.near_dedup import near_duplicate_groups, similar_pairs
 
 
@@ -52,6 +53,17 @@ def test_pairs_lose_no_link_between_different_sets(odd_docs, odd_texts):
     assert_same_rows(membership, [(n, leaders.get(held, n)) for n, held in sets.items()])
 
 
+def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+    words = [f"w{n}" for n in range(140)]
+    texts = [" ".join([*words, f"own{n}"]) for n in range(3000)]
+    texts += [" ".join(words[:100]), " ".join(words[40:])]
+    with patch.object(verification, "_per_tile", wraps=verification._per_tile) as verified:
+        result = near_duplicate_groups(documents(spark, texts), class_limits=(32, 1000))
+    groups = result.select("component_id", "component_size").distinct()
+    assert_same_rows(groups, [(0, 3000), (3000, 1), (3001, 1)])
+    assert sum(call.args[0].count() for call in verified.call_args_list) < 5 * len(texts)
+
+
 def test_similarity_at_the_threshold_links(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "k l m n o p", "k l m n o p q"]
     result = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id")

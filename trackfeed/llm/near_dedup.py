@@ -6,8 +6,8 @@ frequent tokens are indexed only in combinations of two or three, and the prefix
 make up for it; see Wang et al., "Local Similarity Search for Unstructured Text" (2016).
 
 Groups are found without listing pairs. The sets under a signature are first verified against one
-pivot, which connects most of a group of near copies. Only sets that then lie outside the
-component of their pivot are compared with all the others, block by block.
+pivot, which connects most of a group of near copies. Only sets that then lie outside the largest
+component around their pivot are compared with all the others there, block by block.
 """
 
 from __future__ import annotations
@@ -122,11 +122,11 @@ def _components(
     stars = members.selectExpr("*", "doc_id AS component", "doc_id = pivot AS probes")
     roots = connected_components(verify(stars))
 
-    others = _with_components(members.where("doc_id <> pivot"), roots)
-    pivots = roots.toDF("pivot", "pivot_root")
-    others = salted_join(others, pivots, ["pivot"], "left", counted_on=members)
-    outside = F.col("component") != F.coalesce("pivot_root", "pivot")
-    further = verify(stored(others.withColumn("probes", outside).drop("pivot_root")))
+    others = stored(_with_components(members.where("doc_id <> pivot"), roots))
+    weights = others.groupBy("pivot", "component").agg(F.sum("size").alias("weight"))
+    largest = weights.groupBy("pivot").agg(F.expr("max(struct(weight, component)).component main"))
+    others = salted_join(others, largest, ["pivot"]).selectExpr("*", "component <> main AS probes")
+    further = verify(stored(others.drop("main")))
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
