@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -50,10 +52,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives lost executors and does not change when the tables it
     came from do. It lies in a :func:`scratch_folder`.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, after which the copy is removed."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _store(rows, folder)
+    finally:
+        filesystem, path = hadoop_path(rows.sparkSession, folder)
+        filesystem.delete(path, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def local_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
