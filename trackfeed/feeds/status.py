@@ -16,7 +16,7 @@ from trackfeed.functions.text import (
 from trackfeed.functions.times import parse_loose_time, parse_report_time
 from trackfeed.operators.cleaning import null_tokens, require, split_rejects, strip_quotes
 from trackfeed.operators.conform import conform
-from trackfeed.operators.narrowing import possible_matches, starts_like
+from trackfeed.operators.narrowing import is_much_smaller, possible_matches, starts_like
 from trackfeed.schemas import LONG, STATUS_REPORT, TIMED_REPORT, TYPED_STATUS, declare
 
 # The two statuses that the warehouse keeps, and the header words that leak into the time columns.
@@ -56,9 +56,12 @@ def of_same_times(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """At least those ``stored`` reports that have the ``timedetails`` of one of the ``reports``.
 
     However many those are, their days reach the scan, which then skips the files of other days.
+    Reports that are few beside the table narrow it further, to their minutes.
     """
-    same_days = starts_like(reports.select("timedetails"), map(len, ("dd/MM/yyyy", "dd/MM", "dd")))
-    return possible_matches(stored, reports, ["timedetails"]).where(same_days)
+    same_days = starts_like(reports.select("timedetails"), len("dd/MM/yyyy"))
+    if is_much_smaller(reports, stored):
+        stored = possible_matches(stored, reports, ["timedetails"])
+    return stored.where(same_days)
 
 
 def with_event_time(rows: DataFrame, text: str = "timedetails") -> DataFrame:

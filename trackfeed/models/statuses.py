@@ -18,6 +18,7 @@ from trackfeed.models.scores import ModelRun, report_scores
 from trackfeed.operators.cleaning import require
 from trackfeed.operators.joins import join_on, lookup_join
 from trackfeed.operators.partitioning import shuffle_width
+from trackfeed.session import side_by_side
 from trackfeed.sources.files import write_folder
 from trackfeed.storage import materialize, read_note, write_note
 
@@ -56,8 +57,12 @@ def restore_statuses(
 
 def fit(examples: DataFrame, folder: str) -> None:
     """Learn ``status`` from ``reason`` in every variant; save all, and which is the best."""
-    write_folder(_weights(examples), f"{folder}/weights")
-    write_note(examples.sparkSession, f"{folder}/variant", _best_variant(examples))
+    spark = examples.sparkSession
+    side_by_side(
+        spark,
+        lambda: write_folder(_weights(examples), f"{folder}/weights"),
+        lambda: write_note(spark, f"{folder}/variant", _best_variant(examples)),
+    )
 
 
 def predict(reasons: DataFrame, folder: str) -> DataFrame:

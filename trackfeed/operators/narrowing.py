@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from itertools import pairwise
@@ -55,18 +55,20 @@ def is_among(values: DataFrame) -> Column | None:
     return reduce(and_, filters) if filters else None
 
 
-def starts_like(texts: DataFrame, lengths: Iterable[int]) -> Column:
+def starts_like(texts: DataFrame, length: int) -> Column:
     """A filter that reaches the scan: the one column of ``texts`` starts as one of its values does.
 
-    The prefixes have the first of the ``lengths`` that leaves no more than ``MAX_PREFIXES``.
+    The prefixes have ``length`` characters, or as many as leave no more than ``MAX_PREFIXES``.
     """
     text = F.col(*texts.columns)
-    for length in (*lengths, 0):
-        prefixes = texts.select(F.substring(text, 1, length)).distinct().take(MAX_PREFIXES + 1)
-        if len(prefixes) <= MAX_PREFIXES:
-            break
-    tests = [text.isNull() if prefix is None else text.startswith(prefix) for (prefix,) in prefixes]
-    return _any_of(tests)
+    found = texts.select(F.substring(text, 1, length)).distinct().take(MAX_LISTED_ROWS + 1)
+    if len(found) > MAX_LISTED_ROWS:
+        return starts_like(texts, length // 2)
+    prefixes = {prefix for (prefix,) in found}
+    while len(prefixes) > MAX_PREFIXES:
+        length -= 1
+        prefixes = {prefix and prefix[:length] for prefix in prefixes}
+    return _any_of([text.isNull() if p is None else text.startswith(p) for p in prefixes])
 
 
 def time_spans(times: DataFrame) -> list[TimeSpan]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,12 @@ from trackfeed.operators.dedup import keep_last
 from trackfeed.operators.joins import lookup_join
 from trackfeed.operators.narrowing import is_among
 from trackfeed.operators.sets import stack
-from trackfeed.sources.tables import open_target, rewrite_partitions, rewrite_table
+from trackfeed.sources.tables import (
+    open_target,
+    overwrite_partitions,
+    rewrite_partitions,
+    rewrite_table,
+)
 
 ROUTE_KEY = ("line", "route")
 _NEWEST_REPORT = ("event_time", "status", "reason", "delay_time")
@@ -27,17 +33,26 @@ def merge_latest(
     the keys are rewritten, however many the keys are. Of the others only the keys are read.
     """
     stored = open_target(rows.sparkSession, table, rows.schema, [partition])
+    newest = partial(_newest, keys=keys, order_by=order_by, partition=partition)
+    if stored.isEmpty():
+        overwrite_partitions(newest(stored.limit(0), rows), table, [partition])
+        return
     touched = rows.select(partition)
     if partition not in keys:
         held = lookup_join(stored, rows.select(*keys).distinct(), keys, "left_semi", True)
         touched = touched.union(held.select(partition))
     is_touched = is_among(touched)
-    if is_touched is None:
-        return
+    if is_touched is not None:
+        rewrite_partitions(newest(stored.where(is_touched), rows), table, [partition])
+
+
+def _newest(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], partition: str
+) -> DataFrame:
     values = [name for name in rows.columns if name not in (*keys, *order_by, partition)]
     stored_partition = F.when(F.col("_origin") == "stored", F.col(partition))
-    merged = (
-        stack("_origin", stored=stored.where(is_touched), offered=rows)
+    return (
+        stack("_origin", stored=stored, offered=rows)
         .groupBy(*keys)
         .agg(
             F.max(F.struct(*order_by, *values)).alias("_newest"),
@@ -45,8 +60,8 @@ def merge_latest(
         )
         .select(*keys, "_newest.*", "_partition")
         .withColumn(partition, F.col("_partition"))
+        .select(*rows.columns)
     )
-    rewrite_partitions(merged.select(*rows.columns), table, [partition])
 
 
 def current_status(reports: DataFrame) -> DataFrame:
