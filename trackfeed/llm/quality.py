@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,10 +92,10 @@ def _languages(examples: DataFrame, min_trusted: int) -> list[str | None]:
 
 
 def _entropy_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
-    """Each language's ``median`` and ``high`` quantile, from a fine histogram of bounded size."""
-    step = (F.ceil(F.col("entropy") * _STEPS_PER_NAT) / _STEPS_PER_NAT).alias("step")
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scores.groupBy("lang", step).count().withColumn("share", share)
-    median, high = (F.min(F.when(F.col("share") >= q, F.col("step"))) for q in (0.5, quantile))
-    return histogram.groupBy("lang").agg(median.alias("median"), high.alias("high"))
+    """Each language's ``median`` and ``high`` quantile.
+
+    The aggregate keeps a count per distinct value, so rounding bounds it for any corpus.
+    """
+    rounded = F.ceil(F.col("entropy") * _STEPS_PER_NAT) / _STEPS_PER_NAT
+    found = scores.groupBy("lang").agg(F.percentile(rounded, [0.5, float(quantile)]).alias("found"))
+    return found.selectExpr("lang", "found[0] AS median", "found[1] AS high")
