@@ -6,7 +6,8 @@ from unittest.mock import patch
 
 from tests.llm.corpora import documents, lowered
 from tests.support import assert_same_rows, duckdb_result, plan_of
-from trackfeed.llm import corpus, queries
+from trackfeed import storage
+from trackfeed.llm import queries
 from trackfeed.llm.exact_dedup import exact_duplicates
 
 
@@ -18,7 +19,7 @@ def groups_of(texts):
 
 
 def test_odd_rows_are_grouped_without_python(odd_docs, odd_texts):
-    with patch.object(corpus, "materialize", wraps=corpus.materialize) as steps:
+    with patch.object(storage, "_store", wraps=storage._store) as steps:
         result = exact_duplicates(odd_docs)
     assert_same_rows(result, groups_of(odd_texts))
     for step in (result, *(call.args[0] for call in steps.call_args_list)):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfeed.session import using_settings
-from trackfeed.storage import materialize
+from trackfeed.storage import materialize, materialized
 
 _STEP_SETTINGS = {
     # A stored step is never computed again, so its shuffle files need not wait for the collector.
@@ -21,6 +24,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stored` for a large step, whose space is given back when the ``with`` block ends."""
+    with ExitStack() as held:
+        with using_settings(rows.sparkSession, _STEP_SETTINGS):
+            copy = held.enter_context(materialized(rows))
+        yield copy
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have a ``key``; of those that share one, that with the greatest ``content``.
 

@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackfeed.llm.corpus import byte_blocks, stored, texts_of
+from trackfeed.llm.corpus import byte_blocks, stored, stored_meanwhile, texts_of
 from trackfeed.operators.joins import hot_key_salts, salted_join
 
 BLOCK_BYTES = 2048
@@ -52,7 +52,8 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     """``doc_id`` with a ``level`` and ``name`` that exactly the equal texts of this call share."""
     data = ascii_lower(F.col("text")).cast("binary")
     blocks = byte_blocks(texts_of(docs), data, block_bytes).withColumnRenamed("origin", "place")
-    levels = [_named_in_order(stored(blocks), ["block"])]
+    with stored_meanwhile(blocks) as blocks:
+        levels = [_named_in_order(blocks, ["block"])]
     most_names = levels[0].agg(F.max(F.size("names"))).first()[0] or 1
     for _ in range((most_names - 1).bit_length()):
         levels.append(_named_in_order(_adjacent_pairs(levels[-1]), ["head", "tail"]))

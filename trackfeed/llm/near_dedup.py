@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfeed.llm.arrays import Batches, opens_run, rows_of
-from trackfeed.llm.corpus import stored, texts_of
+from trackfeed.llm.corpus import stored, stored_meanwhile, texts_of
 from trackfeed.llm.parcels import bucket_of_hash, in_loads, records_of
 from trackfeed.llm.shingle_order import ordered_shingle_sets
 from trackfeed.llm.verification import BLOCK_TOKENS, verified_links, verified_pairs
@@ -59,20 +59,9 @@ def near_duplicate_groups(
     """
     similarity, class_limits = _as_fraction(threshold), sorted(class_limits)
     sets = ordered_shingle_sets(texts_of(docs), shingle_words, class_limits, similarity)
-    linkable = sets.where("digest IS NOT NULL")
-    distinct = _distinct_sets(linkable)
-    roots = _components(distinct, similarity, class_limits, block_tokens)
-
-    classes = _with_components(distinct.select("doc_id", "digest", "copies"), roots)
-    sizes = classes.groupBy("component").agg(F.sum("copies").alias("members"))
-    classes = salted_join(classes.select("digest", "component"), sizes, ["component"])
-    grouped = salted_join(linkable.select("doc_id", "size", "digest"), classes, ["digest"])
-    alone = sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id AS component", "1L")
-    return (
-        grouped.select("doc_id", "size", "component", "members")
-        .union(alone)
-        .toDF("doc_id", "n_shingles", "component_id", "component_size")
-    )
+    with stored_meanwhile(sets) as sets, stored_meanwhile(_distinct_sets(sets)) as distinct:
+        roots = _components(distinct, similarity, class_limits, block_tokens)
+        return stored(_per_document(sets, distinct, roots))
 
 
 def similar_pairs(
@@ -91,14 +80,14 @@ def similar_pairs(
     """
     similarity, class_limits = _as_fraction(threshold), sorted(class_limits)
     sets = ordered_shingle_sets(texts_of(docs), shingle_words, class_limits, similarity)
-    distinct = _distinct_sets(sets.where("digest IS NOT NULL"))
-    members = stored(_candidates(distinct, similarity, class_limits))
-    leaders = distinct.selectExpr("digest", "doc_id AS leader")
-    membership = salted_join(sets.select("doc_id", "digest"), leaders, ["digest"], "left")
-    return (
-        verified_pairs(members, distinct, similarity, block_tokens),
-        membership.selectExpr("doc_id", "coalesce(leader, doc_id) AS representative"),
-    )
+    with stored_meanwhile(sets) as sets, stored_meanwhile(_distinct_sets(sets)) as distinct:
+        members = stored(_candidates(distinct, similarity, class_limits))
+        leaders = distinct.selectExpr("digest", "doc_id AS leader")
+        membership = salted_join(sets.select("doc_id", "digest"), leaders, ["digest"], "left")
+        return (
+            verified_pairs(members, distinct, similarity, block_tokens),
+            stored(membership.selectExpr("doc_id", "coalesce(leader, doc_id) AS representative")),
+        )
 
 
 def _as_fraction(threshold: float) -> Fraction:
@@ -108,9 +97,25 @@ def _as_fraction(threshold: float) -> Fraction:
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """Each set once, under its least ``doc_id``, with its number of ``copies``."""
-    twins = sets.groupBy("digest").agg(F.expr("min(doc_id) doc_id"), F.expr("count(*) copies"))
-    return stored(sets.join(twins.drop("digest"), "doc_id"))
+    """Each set that may have a link, once, under its least ``doc_id`` and with its ``copies``."""
+    linkable = sets.where("digest IS NOT NULL")
+    twins = linkable.groupBy("digest").agg(F.expr("min(doc_id) doc_id"), F.expr("count(*) copies"))
+    return linkable.join(twins.drop("digest"), "doc_id")
+
+
+def _per_document(sets: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """Hand the components of the distinct sets on to all documents."""
+    classes = _with_components(distinct.select("doc_id", "digest", "copies"), roots)
+    sizes = classes.groupBy("component").agg(F.sum("copies").alias("members"))
+    classes = salted_join(classes.select("digest", "component"), sizes, ["component"])
+    linkable = sets.where("digest IS NOT NULL").select("doc_id", "size", "digest")
+    alone = sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id AS component", "1L")
+    return (
+        salted_join(linkable, classes, ["digest"])
+        .select("doc_id", "size", "component", "members")
+        .union(alone)
+        .toDF("doc_id", "n_shingles", "component_id", "component_size")
+    )
 
 
 def _components(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackfeed.llm.corpus import stored, texts_of
+from trackfeed.llm.corpus import stored, stored_meanwhile, texts_of
 from trackfeed.llm.language_model import cross_entropies, train_models
 from trackfeed.operators.joins import join_on, lookup_join
 from trackfeed.storage import local_rows
@@ -50,21 +50,12 @@ def classify_quality(
         r"text RLIKE '[^ \\t-\\r]' AS has_words",
     )
     trusted_ids = trusted.selectExpr("bigint(doc_id) AS doc_id").distinct()
-    examples = stored(lookup_join(texts.where("has_words"), trusted_ids, ["doc_id"], "left_semi"))
-    languages = _languages(examples, min_trusted)
-    numbers = local_rows(
-        docs.sparkSession,
-        [{"lang": lang, "first_model": n * _FOLDS} for n, lang in enumerate(languages)],
-        StructType.fromDDL("lang string, first_model int"),
-    )
-
-    def with_models(rows: DataFrame, fold: str) -> DataFrame:
-        known = join_on(rows.where("has_words"), F.broadcast(numbers), ["lang"], nulls_match=True)
-        return known.selectExpr("doc_id", "text", f"first_model + {fold} AS model")
-
-    count = _FOLDS * len(languages)
-    models = train_models(with_models(examples, "fold"), count, order, vocabulary_size)
-    entropies = cross_entropies(with_models(texts, f"(fold + 1) % {_FOLDS}"), models)
+    examples = lookup_join(texts.where("has_words"), trusted_ids, ["doc_id"], "left_semi")
+    with stored_meanwhile(examples) as examples:
+        languages = _languages(examples, min_trusted)
+        training = _with_models(examples, languages, "fold")
+        models = train_models(training, _FOLDS * len(languages), order, vocabulary_size)
+    entropies = cross_entropies(_with_models(texts, languages, f"(fold + 1) % {_FOLDS}"), models)
     scores = stored(texts.select("doc_id", "lang", "has_words").join(entropies, "doc_id", "left"))
 
     held_out = scores.join(trusted_ids, "doc_id", "left_semi").where("entropy IS NOT NULL")
@@ -91,6 +82,17 @@ def _languages(examples: DataFrame, min_trusted: int) -> list[str | None]:
     return [row.lang for row in found]
 
 
+def _with_models(texts: DataFrame, languages: list[str | None], fold: str) -> DataFrame:
+    """The texts with words in one of the ``languages``, with its ``model`` for that ``fold``."""
+    numbers = local_rows(
+        texts.sparkSession,
+        [{"lang": lang, "first_model": n * _FOLDS} for n, lang in enumerate(languages)],
+        StructType.fromDDL("lang string, first_model int"),
+    )
+    known = join_on(texts.where("has_words"), F.broadcast(numbers), ["lang"], nulls_match=True)
+    return known.selectExpr("doc_id", "text", f"first_model + {fold} AS model")
+
+
 def _entropy_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     """Each language's ``median`` and ``high`` quantile.
 

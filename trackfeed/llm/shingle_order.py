@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackfeed.llm import parcels
 from trackfeed.llm.arrays import Batches, chunks, opens_run, rows_of, run_starts
-from trackfeed.llm.corpus import stored, text_bytes
+from trackfeed.llm.corpus import text_bytes
 from trackfeed.llm.words import shingle_sets
 
 _USE = np.dtype([("token", "<u8"), ("doc_id", "<i8"), ("count", "<u4"), ("home", "<i4")])
@@ -54,7 +54,7 @@ def ordered_shingle_sets(
     )
     answered = parcels.deliver(asked, buckets).mapInArrow(_answer, parcels.PARCELS)
     assemble = partial(_assemble, class_limits=class_limits, least_share=least_share)
-    return stored(parcels.deliver(answered, buckets).mapInArrow(assemble, from_arrow_schema(_SET)))
+    return parcels.deliver(answered, buckets).mapInArrow(assemble, from_arrow_schema(_SET))
 
 
 def _ask(batches: Batches, width: int, buckets: int) -> Batches:
