@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tests import brute_force
 from tests.support import assert_same_rows, dying_at, frame, table_rows, tuples
 from trackfeed.feeds.exports import read_records
+from trackfeed.operators.partitioning import shuffle_width
 from trackfeed.plans import conversion
 from trackfeed.schemas import CSV_RECORD
 from trackfeed.sources.csv_files import read_csv_texts
@@ -29,6 +30,13 @@ def test_files_cut_into_pieces_give_the_same_records(spark, box, odd_dir):
     )
 
 
+def test_pieces_of_a_file_are_dealt_evenly_to_the_tasks(spark, tmp_path):
+    tasks = shuffle_width(spark.range(1))
+    (tmp_path / "large.csv").write_text("Red\n" * 25 * tasks)
+    pieces = read_csv_texts(spark, str(tmp_path), piece_bytes=100)
+    assert len(set(tuples(pieces.selectExpr("spark_partition_id()")))) == tasks
+
+
 def test_join_reads_a_large_csv_file_in_pieces(spark, box):
     data, lookup = box.path("data"), box.path("lookup")
     write_folder(box.read("status_feed").drop("landed_at"), data, "csv")

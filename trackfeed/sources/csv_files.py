@@ -102,6 +102,8 @@ def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes).cast(LONG))
     tasks = shuffle_width(files)
+    # A file's ranges go to the tasks in turn, as hashing a few large ranges leaves tasks idle.
+    in_turn = F.expr(f"int(pmod(hash(path) + start DIV {piece_bytes}, {tasks}))")
     # A range that ends the same way however it begins starts a new chain; any other keeps or
     # flips the state.
     so_far = Window.partitionBy("path").orderBy("start", "end")
@@ -109,12 +111,12 @@ def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     return (
         files.select("path", F.explode(starts).alias("start"))
         .withColumn("end", F.col("start") + piece_bytes)
-        .repartition(tasks, "path", "start")
+        .repartitionById(tasks, in_turn)
         .mapInArrow(_probe_ranges, _PROBED)
         .withColumn("chain", F.count_if(F.col("opens") == F.col("stays")).over(so_far))
         .withColumn("ends_quoted", F.count_if("opens").over(chain) % 2 == 1)
         .withColumn("starts_quoted", F.lag("ends_quoted", 1, False).over(so_far))
-        .repartition(tasks, "path", "start")
+        .repartitionById(tasks, in_turn)
         .mapInArrow(_read_pieces, "path string, csv_text binary")
         .withColumn("csv_text", F.col("csv_text").cast(TEXT))
     )
