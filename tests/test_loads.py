@@ -15,6 +15,7 @@ from tests.support import (
     awkward_history,
     dying_at,
     feed_row,
+    frame,
     report,
     stored_table,
     tuples,
@@ -135,6 +136,24 @@ def test_finished_append_is_not_taken_for_a_stopped_one(spark, box, source, targ
     assert len(set(column(spark, target, "record_id"))) == 15
 
 
+@pytest.mark.parametrize("landed_at", [NOON, None])
+@pytest.mark.parametrize(
+    "step, last_act", [(INSERT, insert_some), ("trackfeed.sources.journal.Journal.finish", None)]
+)
+def test_restarted_daily_append_tells_its_rows_from_earlier_copies(
+    spark, box, step, last_act, landed_at
+):
+    def append(routes):
+        rows = [feed_row(route, landed_at) for route in routes]
+        loads.append_by_day(frame(spark, rows, STATUS_FEED), box.table("by_day"))
+
+    append("AC")
+    with dying_at(step, last_act):
+        append("ACFF")
+    append("ACFFG")
+    assert column(spark, box.table("by_day"), "route") == list("AACCFFG")
+
+
 def test_restarted_refresh_keeps_its_ids_above_the_lost_ones(spark, source, target):
     with dying_at(INSERT, lambda *args, **kwargs: spark.sql(f"TRUNCATE TABLE {target}")):
         loads.full_refresh(spark, source, target, ["timedetails"])

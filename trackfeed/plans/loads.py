@@ -16,18 +16,19 @@ from trackfeed.feeds.status import (
     of_same_times,
     split_feed,
 )
-from trackfeed.functions.times import parse_report_time
+from trackfeed.functions.times import parse_report_time, time_literal
 from trackfeed.operators.cleaning import reject_literals, require, strip_quotes
 from trackfeed.operators.ids import assign_sparse_ids, high_water_mark
 from trackfeed.operators.narrowing import is_much_smaller
-from trackfeed.operators.sets import difference, difference_with_repeats
+from trackfeed.operators.sets import difference, difference_with_repeats, new_rows
 from trackfeed.plans.archive import open_archive
 from trackfeed.schemas import DATE, STATUS_FEED, STATUS_HISTORY, STATUS_REPORT, declare
 from trackfeed.session import side_by_side
-from trackfeed.sources.catalog import read_table
+from trackfeed.sources.catalog import read_table, recover_partitions
 from trackfeed.sources.files import store_folder, write_folder
 from trackfeed.sources.layouts import SPARK, create_table
 from trackfeed.sources.tables import (
+    FILE_COLUMN,
     ID_COLUMN,
     LOAD_DATE_COLUMN,
     Load,
@@ -188,10 +189,31 @@ def full_refresh(
 def append_by_day(feed: DataFrame, target: str) -> None:
     """Append cleaned rows to a table partitioned by report date; late rows join their own day.
 
-    The rows carry no mark of their load, so offer each only once: a repeated call repeats them.
+    The rows carry no mark of their load, so the job first notes which files could hold equal rows.
+    A restart, with the same feed or one that has grown, takes what any other file holds for the
+    stopped run's work and appends the rest. A call after a finished one appends all its rows.
     """
-    event_date = F.to_date(parse_report_time("timedetails"))
-    append_rows(clean_feed(feed).withColumn("event_date", event_date), target, ["event_date"])
+    spark = feed.sparkSession
+    rows = clean_feed(feed).withColumn("event_date", F.to_date(parse_report_time("timedetails")))
+    stored = open_target(spark, target, rows.schema, ["event_date"])
+    journal = table_journal(spark, target, "by-day")
+    if stopped := journal.pending():
+        recover_partitions(spark, target)
+        recent = _landed_since(read_table(spark, target), stopped.notes["since"])
+        written = new_rows(materialize(recent), stopped.rows, [FILE_COLUMN])
+        rows = difference_with_repeats(rows, written).drop("absent")
+    else:
+        since = feed.agg(F.min("landed_at").cast("string")).first()[0]
+        journal.begin(_landed_since(stored, since).select(FILE_COLUMN).distinct(), since=since)
+    append_rows(rows, target, ["event_date"])
+    journal.finish()
+
+
+def _landed_since(stored: DataFrame, since: str | None) -> DataFrame:
+    """The rows that did not land before ``since``, each with its file; older files are skipped."""
+    if since:
+        stored = stored.where(F.isnull("landed_at") | (F.col("landed_at") >= time_literal(since)))
+    return stored.withColumn(FILE_COLUMN, F.input_file_name())
 
 
 def quarantine_rejects(
