@@ -57,11 +57,18 @@ def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark):
     words = [f"w{n}" for n in range(140)]
     texts = [" ".join([*words, f"own{n}"]) for n in range(3000)]
     texts += [" ".join(words[:100]), " ".join(words[40:])]
-    with patch.object(verification, "_per_tile", wraps=verification._per_tile) as verified:
+    per_tile, tile_rows = verification._per_tile, []
+
+    # The tiles can be read only while the operator holds the sets that they are made of.
+    def counting(tiles, *args):
+        tile_rows.append(tiles.count())
+        return per_tile(tiles, *args)
+
+    with patch.object(verification, "_per_tile", counting):
         result = near_duplicate_groups(documents(spark, texts), class_limits=(32, 1000))
     groups = result.select("component_id", "component_size").distinct()
     assert_same_rows(groups, [(0, 3000), (3000, 1), (3001, 1)])
-    assert sum(call.args[0].count() for call in verified.call_args_list) < 5 * len(texts)
+    assert 3000 <= sum(tile_rows) < 5 * len(texts)
 
 
 def test_similarity_at_the_threshold_links(spark):
