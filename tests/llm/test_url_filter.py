@@ -1,5 +1,8 @@
 """The trie chooses the same rule as trying all of them. All addresses are made up."""
 
+from itertools import product
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +53,17 @@ def test_empty_table_default_verdict_and_size_bound(spark):
         judge_urls(pages, queries.URL_RULES, max_rule_bytes=10)
 
 
+def test_rules_beyond_one_broadcast_give_the_same_verdicts(spark):
+    hosts, paths = ["a", "a.a", "b.a", "a.b.a"], ["", "/", "/a", "/a/", "/ab", "/a/b"]
+    rules = [UrlRule(*parts) for parts in product([ALLOW, BLOCK], hosts, paths)]
+    rules = Random(3).sample(rules, 24)
+    urls = [f"x://{host}{path}" for host, path in product([*hosts, "b"], paths)]
+    pages = frame(spark, list(enumerate([*urls, None])), PAGE)
+    in_passes = judge_urls(pages, rules, max_rule_bytes=12)
+    assert in_passes.inputFiles()
+    assert_same_rows(in_passes, judge_urls(pages, rules))
+
+
 def test_query_equals_its_sql(spark, sample_dir):
     columns, expected = duckdb_result(sample_dir, queries.URL_VERDICTS_SQL, ["pages"])
     result = queries.url_verdicts(spark, sample_dir)

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfeed.llm.arrays import Batches, rows_of
+from trackfeed.llm.corpus import stored
 from trackfeed.llm.exact_dedup import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
 MAX_RULE_BYTES = 32 * 2**20
 
+_JUDGED = "page_id long, host string, path string, rule string, verdict string"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Trie keys that no label or segment can have: the way from a host to its paths, and from a path
 # to the rules that end in its next segment.
@@ -45,25 +47,46 @@ def judge_urls(
     verdict is ``default``.
 
     Every row is judged on its own, so null and repeated ids pass through, and other columns are
-    ignored. A null url, or one without ``://``, has an empty host and path. The trie is broadcast,
-    and more than ``max_rule_bytes`` of rules are refused.
+    ignored. A null url, or one without ``://``, has an empty host and path, a long one is taken
+    whole, and an empty table gives an empty result.
+
+    A trie of at most ``max_rule_bytes`` of rules is broadcast at a time. More rules take one pass
+    over the addresses per trie, with the same result; a single rule above that size is refused.
     """
     rules = list(rules)
     if not {default, *(rule.verdict for rule in rules)} <= {ALLOW, BLOCK}:
         raise ValueError(f"a verdict must be {ALLOW!r} or {BLOCK!r}")
-    if sum(len(f"{rule.host}{rule.path}".encode()) for rule in rules) > max_rule_bytes:
-        raise ValueError(f"the rules take more than {max_rule_bytes} bytes, too many to broadcast")
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
+    blocks = _weakest_first(rules, max_rule_bytes)
     url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("")))
-    parts = pages.select(
+    judged = pages.select(
         F.col("page_id").cast("long"),
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        F.lit(None).cast("string").alias("rule"),
+        F.lit(default).alias("verdict"),
     )
-    return parts.mapInArrow(
-        partial(_judge, trie=trie, default=default),
-        "page_id long, host string, path string, rule string, verdict string",
-    )
+    for block in blocks:
+        trie = pages.sparkSession.sparkContext.broadcast(build_trie(block))
+        judged = judged.mapInArrow(partial(_judge, trie=trie), _JUDGED)
+        if block is not blocks[-1]:
+            judged = stored(judged)
+            trie.unpersist()
+    return judged
+
+
+def _weakest_first(rules: list[UrlRule], max_bytes: int) -> list[list[UrlRule]]:
+    """The rules in blocks of bounded size, such that a match overrules those of earlier blocks."""
+    blocks, room = [[]], max_bytes
+    for rule in sorted(rules, key=lambda r: (len(r.host), len(r.path), r.verdict == BLOCK)):
+        size = len(f"{rule.host}{rule.path}".encode())
+        if size > max_bytes:
+            raise ValueError(f"a rule takes more than {max_bytes} bytes, too many to broadcast")
+        if size > room:
+            blocks.append([])
+            room = max_bytes
+        blocks[-1].append(rule)
+        room -= size
+    return blocks
 
 
 def build_trie(rules: Iterable[UrlRule]) -> dict:
@@ -101,10 +124,12 @@ def _longest_path(node: dict, path: str) -> tuple[str, str] | None:
     return match
 
 
-def _judge(batches: Batches, trie: Broadcast, default: str) -> Batches:
+def _judge(batches: Batches, trie: Broadcast) -> Batches:
+    """Replace the rule and verdict of the addresses that the trie has a rule for."""
     for batch in batches:
-        addresses = rows_of([batch.select(["host", "path"])])
-        found = [longest_match(trie.value, *address) or (None, default) for address in addresses]
+        rows = rows_of([batch.select(["host", "path", "rule", "verdict"])])
+        found = [longest_match(trie.value, host, path) or so_far for host, path, *so_far in rows]
+        batch = batch.select(["page_id", "host", "path"])
         for place, name in enumerate(("rule", "verdict")):
             batch = batch.append_column(name, pa.array([m[place] for m in found], pa.string()))
         yield batch
