@@ -199,7 +199,7 @@ def append_by_day(feed: DataFrame, target: str) -> None:
     journal = table_journal(spark, target, "by-day")
     if stopped := journal.pending():
         recover_partitions(spark, target)
-        recent = _landed_since(read_table(spark, target), stopped.notes["since"])
+        recent = _landed_since(read_table(spark, target, rows.schema), stopped.notes["since"])
         written = new_rows(materialize(recent), stopped.rows, [FILE_COLUMN])
         rows = difference_with_repeats(rows, written).drop("absent")
     else:
