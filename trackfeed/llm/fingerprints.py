@@ -36,8 +36,8 @@ def repeated_places(
     """
     options = {"buckets": buckets, "spare_first": spare_first}
     sent = rows.mapInArrow(partial(_send, fingerprints=fingerprints, **options), parcels.PARCELS)
-    found = parcels.deliver(sent, buckets).mapInArrow(partial(_compare, **options), parcels.PARCELS)
-    return parcels.deliver(found, buckets).mapInArrow(_by_document, f"doc_id long, spans {SPANS}")
+    found = parcels.deliver(sent, buckets, partial(_compare, **options))
+    return parcels.deliver(found, buckets, _by_document, f"doc_id long, spans {SPANS}")
 
 
 def _send(

@@ -77,7 +77,7 @@ def train_models(texts: DataFrame, models: int, order: int, vocabulary_size: int
         raise ValueError(f"{models} models of {tokens} tokens have too many unigrams to broadcast")
 
     partial_counts = texts.mapInArrow(partial(_count, layout=layout), parcels.PARCELS)
-    counts = stored(parcels.deliver(partial_counts, shards).mapInArrow(_add_up, parcels.PARCELS))
+    counts = stored(parcels.deliver(partial_counts, shards, _add_up))
     summary = counts.mapInArrow(
         partial(_summarise, layout=layout), "model long, order long, value long, n long"
     )
@@ -102,13 +102,11 @@ def cross_entropies(texts: DataFrame, models: LanguageModels) -> DataFrame:
         f"explode(sequence(bucket * {lanes}, (bucket + 1) * {lanes} - 1))", "kind", "records"
     )
     smoothing = texts.sparkSession.sparkContext.broadcast((models.unigrams, models.discounts))
-    answers = (
-        parcels.deliver(questions.union(copies), layout.shards * lanes)
-        .sortWithinPartitions("kind")
-        .mapInArrow(
-            partial(_answer, layout=layout, smoothing=smoothing),
-            "doc_id long, tokens long, surprisal long",
-        )
+    answers = parcels.deliver(
+        questions.union(copies),
+        layout.shards * lanes,
+        partial(_answer, layout=layout, smoothing=smoothing),
+        "doc_id long, tokens long, surprisal long",
     )
     return answers.groupBy("doc_id").agg(
         (F.sum("tokens") - 1).alias("n_words"),

@@ -7,20 +7,22 @@ a NumPy array. ``kind`` tells records of different meanings apart within one shu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trackfeed.llm.arrays import run_starts
+from trackfeed.llm.arrays import Batches, run_starts
 from trackfeed.operators.partitioning import shuffle_width
 
 PARCELS = "bucket int, kind tinyint, records binary"
 BUCKET_RECORDS = 1_000_000
+MAX_TASKS = 2**15
 
 _SCHEMA = pa.schema({"bucket": pa.int32(), "kind": pa.int8(), "records": pa.binary()})
 _PLAIN, _COMPRESSED = b"p", b"z"
@@ -42,9 +44,31 @@ def bucket_of_hash(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
 
 
-def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
-    """Bring the parcels of each bucket together in a partition of their own."""
-    return parcels.repartitionById(buckets, F.col("bucket"))
+def deliver(
+    parcels: DataFrame,
+    buckets: int,
+    handle: Callable[[Batches], Batches],
+    schema: StructType | str = PARCELS,
+) -> DataFrame:
+    """Call ``handle`` with the parcels of each bucket that has any, in the order of their kinds.
+
+    Buckets are sized for memory, so a large corpus has millions, far more than a shuffle can have
+    partitions. Beyond ``MAX_TASKS``, or the session's own width, a task takes several in turn.
+    """
+
+    def one_by_one(batches: Batches) -> Batches:
+        for _, bucket in groupby(_cut_at_buckets(batches), lambda some: some["bucket"][0].as_py()):
+            yield from handle(bucket)
+
+    tasks = min(buckets, max(MAX_TASKS, shuffle_width(parcels)))
+    together = parcels.repartitionById(tasks, F.col("bucket") % tasks)
+    return together.sortWithinPartitions("bucket", "kind").mapInArrow(one_by_one, schema)
+
+
+def _cut_at_buckets(batches: Batches) -> Batches:
+    for batch in batches:
+        for start, end in pairwise([*run_starts(batch["bucket"].to_numpy()), batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def pack(records: np.ndarray, buckets: np.ndarray | int, kind: int = 0) -> pa.RecordBatch:

@@ -52,9 +52,9 @@ def ordered_shingle_sets(
     asked = texts.sortWithinPartitions("doc_id").mapInArrow(
         partial(_ask, width=width, buckets=buckets), parcels.PARCELS
     )
-    answered = parcels.deliver(asked, buckets).mapInArrow(_answer, parcels.PARCELS)
+    answered = parcels.deliver(asked, buckets, _answer)
     assemble = partial(_assemble, class_limits=class_limits, least_share=least_share)
-    return parcels.deliver(answered, buckets).mapInArrow(assemble, from_arrow_schema(_SET))
+    return parcels.deliver(answered, buckets, assemble, from_arrow_schema(_SET))
 
 
 def _ask(batches: Batches, width: int, buckets: int) -> Batches:
