@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.corpora import DOCUMENT, Writer, words_of
 from tests.support import frame, table_rows, tuples
-from trackfeed.llm import queries
+from trackfeed.llm import language_model, parcels, queries
+from trackfeed.llm.arrays import rows_of
 from trackfeed.llm.language_model import cross_entropies, train_models
 from trackfeed.llm.quality import classify_quality
 from trackfeed.llm.vocabulary import ngrams, token_count
@@ -63,6 +64,18 @@ def test_entropies_equal_the_textbook_model(spark, order, tasks):
         assert row == (doc_id, len(words_of(text)), pytest.approx(entropy, abs=1e-5))
 
 
+def test_token_before_a_third_of_all_words_overloads_no_task(spark):
+    writer, schema = Writer(4), "doc_id bigint, text string, model int"
+    rows = [(n, writer.text(30) if n % 3 else "SPAM " * 30, 0) for n in range(1500)]
+    texts, layout = frame(spark, rows, schema), language_model._Layout(["ba", "ko"], 3, shards=64)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        lanes = language_model._lanes_per_shard(texts, layout)
+    questions, asked = language_model._ask(texts.toArrow().to_batches(), layout, lanes), Counter()
+    for lane, _, parcel in rows_of(questions):
+        asked[lane] += len(parcels.unpack(parcel, layout.question))
+    assert asked.total() == 31 * len(rows) and max(asked.values()) < 1.2 * asked.total() / 32
+
+
 def test_rare_words_become_shapes_and_their_repeats_a_token():
     _, grams = ngrams(pa.array(["the the cat dog dog Cat dog.", ""]), ["the"], 2)
     the, the_again, cat, dog, dog_again, capital, stop, end, empty_end = grams[:, 1].tolist()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfeed.llm import kneser_ney, parcels
-from trackfeed.llm.arrays import Batches, chunks, rows_of, run_starts
+from trackfeed.llm.arrays import Batches, bounds_of, chunks, rows_of, run_starts
 from trackfeed.llm.corpus import stored, text_bytes
 from trackfeed.llm.vocabulary import TOKEN, frequent_words, ngrams, token_count
 from trackfeed.operators.partitioning import shuffle_width
@@ -30,6 +30,7 @@ MAX_UNIGRAMS = 2**22
 
 _LEAST_SHARDS = 32
 _TEXT_BYTES_PER_SHARD = 32 * 2**20
+_QUESTIONS_PER_LANE = 2**25
 _COUNT = np.dtype([("key", "<i8"), ("count", "<i8")])
 _COUNTS, _QUESTIONS = range(2)
 # Surprisals are summed as integers, so that the order of summing cannot change a score.
@@ -52,6 +53,10 @@ class _Layout:
     def question(self) -> np.dtype:
         return np.dtype([("doc_id", "<i8"), ("model", TOKEN), ("tokens", TOKEN, self.order)])
 
+    def keys_of(self, chunk: pa.RecordBatch) -> np.ndarray:
+        rows, grams = ngrams(chunk["text"], self.vocabulary, self.order)
+        return kneser_ney.gram_keys(chunk["model"].to_numpy()[rows], grams, self.bits)
+
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return parcels.bucket_of(keys >> (self.order - 1) * self.bits, self.shards)
 
@@ -68,9 +73,12 @@ class LanguageModels:
 
 def train_models(texts: DataFrame, models: int, order: int, vocabulary_size: int) -> LanguageModels:
     """Train each of the ``models`` on all ``texts`` that have its number in ``model``."""
-    shards = max(_LEAST_SHARDS, math.ceil(text_bytes(texts) / _TEXT_BYTES_PER_SHARD))
-    layout = _Layout(frequent_words(texts, vocabulary_size), order, shards)
-    tokens = token_count(layout.vocabulary)
+    vocabulary = frequent_words(texts, vocabulary_size)
+    tokens = token_count(vocabulary)
+    # A shard is chosen by model and token, so more shards than unigrams would stay empty.
+    wanted = min(math.ceil(text_bytes(texts) / _TEXT_BYTES_PER_SHARD), models * tokens)
+    shards = max(_LEAST_SHARDS, wanted)
+    layout = _Layout(vocabulary, order, shards)
     if order < 2 or layout.bits > 16 or order * layout.bits + models.bit_length() > 63:
         raise ValueError("an n-gram needs two or more tokens of up to 16 bits, 63 bits in all")
     if models * tokens > MAX_UNIGRAMS:
@@ -92,19 +100,21 @@ def train_models(texts: DataFrame, models: int, order: int, vocabulary_size: int
 def cross_entropies(texts: DataFrame, models: LanguageModels) -> DataFrame:
     """Per ``doc_id``, its ``n_words`` and its ``entropy`` in nats per token under its ``model``.
 
-    The n-grams travel to the shards of their counts. Where there are more tasks than shards, each
-    shard is copied to several lanes, which share its n-grams.
+    The n-grams travel to the shards of their counts. One token may come before a third of all
+    words, so a busy shard is copied to several lanes, which share its n-grams.
     """
-    layout = models.layout
-    lanes = math.ceil(shuffle_width(texts) / layout.shards)
+    spark, layout = texts.sparkSession, models.layout
+    lanes = _lanes_per_shard(texts, layout)
     questions = texts.mapInArrow(partial(_ask, layout=layout, lanes=lanes), parcels.PARCELS)
-    copies = models.counts.selectExpr(
-        f"explode(sequence(bucket * {lanes}, (bucket + 1) * {lanes} - 1))", "kind", "records"
+    firsts = bounds_of(lanes)[:-1]
+    routes = pa.table({"bucket": np.arange(layout.shards), "first": firsts, "lanes": lanes})
+    copies = models.counts.join(F.broadcast(spark.createDataFrame(routes)), "bucket").selectExpr(
+        "explode(sequence(int(first), int(first + lanes - 1)))", "kind", "records"
     )
-    smoothing = texts.sparkSession.sparkContext.broadcast((models.unigrams, models.discounts))
+    smoothing = spark.sparkContext.broadcast((models.unigrams, models.discounts))
     answers = parcels.deliver(
         questions.union(copies),
-        layout.shards * lanes,
+        int(lanes.sum()),
         partial(_answer, layout=layout, smoothing=smoothing),
         "doc_id long, tokens long, surprisal long",
     )
@@ -114,12 +124,24 @@ def cross_entropies(texts: DataFrame, models: LanguageModels) -> DataFrame:
     )
 
 
-def _count(batches: Batches, layout: _Layout) -> Batches:
-    def keys_of(chunk: pa.RecordBatch) -> np.ndarray:
-        rows, grams = ngrams(chunk["text"], layout.vocabulary, layout.order)
-        return kneser_ney.gram_keys(chunk["model"].to_numpy()[rows], grams, layout.bits)
+def _lanes_per_shard(texts: DataFrame, layout: _Layout) -> np.ndarray:
+    """Count the n-grams that each shard will be asked about, and cut them into even lanes."""
+
+    def count(batches: Batches) -> Batches:
+        asked = np.zeros(layout.shards, np.int64)
+        for chunk in chunks(batches):
+            asked += np.bincount(layout.shard_of(layout.keys_of(chunk)), minlength=layout.shards)
+        yield pa.record_batch({"shard": np.flatnonzero(asked), "asked": asked[asked > 0]})
 
-    for load in parcels.in_loads(map(keys_of, chunks(batches))):
+    totals = texts.mapInArrow(count, "shard long, asked long").groupBy("shard").sum("asked")
+    shards, asked = (column.to_numpy() for column in totals.toArrow().columns)
+    lanes = np.ones(layout.shards, np.int64)
+    lanes[shards] = np.ceil(asked / min(asked.sum() / shuffle_width(texts), _QUESTIONS_PER_LANE))
+    return lanes
+
+
+def _count(batches: Batches, layout: _Layout) -> Batches:
+    for load in parcels.in_loads(map(layout.keys_of, chunks(batches))):
         keys, counts = np.unique(load, return_counts=True)
         yield parcels.pack(parcels.records_of(_COUNT, keys, counts), layout.shard_of(keys), _COUNTS)
 
@@ -151,12 +173,13 @@ def _summarise(batches: Batches, layout: _Layout) -> Batches:
             yield pa.record_batch(columns, ["model", "order", "value", "n"])
 
 
-def _ask(batches: Batches, layout: _Layout, lanes: int) -> Batches:
+def _ask(batches: Batches, layout: _Layout, lanes: np.ndarray) -> Batches:
+    firsts = bounds_of(lanes)
     for chunk in chunks(batches):
         rows, grams = ngrams(chunk["text"], layout.vocabulary, layout.order)
         doc_ids, models = chunk["doc_id"].to_numpy(), chunk["model"].to_numpy()[rows]
         shards = layout.shard_of(kneser_ney.gram_keys(models, grams, layout.bits))
-        buckets = shards * lanes + parcels.bucket_of(doc_ids, lanes)[rows]
+        buckets = firsts[shards] + parcels.bucket_of(doc_ids[rows], lanes[shards])
         questions = parcels.records_of(layout.question, doc_ids[rows], models, grams)
         yield parcels.pack(questions, buckets, _QUESTIONS)
 

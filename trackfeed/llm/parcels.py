@@ -34,12 +34,12 @@ def bucket_count(rows: DataFrame, records: float) -> int:
     return max(shuffle_width(rows), math.ceil(records / BUCKET_RECORDS))
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+def bucket_of(keys: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
     """Spread integer keys evenly over the buckets, even if they follow a pattern."""
     return bucket_of_hash(keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), buckets)
 
 
-def bucket_of_hash(hashes: np.ndarray, buckets: int) -> np.ndarray:
+def bucket_of_hash(hashes: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
     """The bucket of each 64-bit hash, such that sorted hashes have sorted buckets."""
     return (((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
 
