@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import Writer, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
-from trackfeed.llm import fixity
+from trackfeed.llm import fixity, warc
 from trackfeed.llm.fixity import audit_replicas
 from trackfeed.llm.warc import read_warc, write_warc
 
@@ -59,6 +59,22 @@ def test_odd_pages_come_back(spark, tmp_path):
         assert rest[int(head.rpartition(b"Content-Length: ")[2]) :].startswith(b"\r\n\r\n")
 
 
+def test_large_archive_gives_the_same_records_in_splits(spark, archived, tmp_path):
+    first, second, *_ = (archive.read_bytes() for archive in sorted(archived[0].iterdir()))
+    # Stored without compression, the records of an inner archive look like the outer one's.
+    nesting = gzip.compress(b"WARC/1.1\r\n\r\n" + second[:9000], compresslevel=0)
+    data = b"junk" + first + nesting + second[:5000] + bytes(9000) + second + first[:100]
+    (tmp_path / "large.warc.gz").write_bytes(data)
+    (tmp_path / "small.warc.gz").write_bytes(first[:3000])
+    whole = tuples(read_warc(spark, str(tmp_path)))
+    assert ("large.warc.gz", 4 + len(first), len(nesting)) in [row[:3] for row in whole]
+
+    with patch.object(warc, "_dealt_out", wraps=warc._dealt_out) as dealt:
+        assert_same_rows(read_warc(spark, str(tmp_path), split_bytes=4000), whole)
+    sizes = [size for (size,) in tuples(dealt.call_args.args[0].selectExpr("end - start"))]
+    assert dealt.call_count > 2 and sum(sizes) == len(data) + 3000 and max(sizes) < 14_000
+
+
 def test_majority_locates_each_kind_of_damage(spark, archived, tmp_path):
     folder, index = archived
     replicas = replicas_of(folder, tmp_path, "a", "b", "c")

@@ -15,7 +15,7 @@ from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,6 +34,7 @@ _FEED_BYTES = 2**13
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 _TARGET_URI = re.compile(rb"\r\nWARC-Target-URI: ?([^\r]*)", re.IGNORECASE)
+_SPLIT = "path string, archive string, due long, start long, end long"
 _RECORD = pa.schema(
     {
         "archive": pa.string(),
@@ -108,34 +109,82 @@ def _write_archives(batches: Batches, folder: str, date: str, archive_bytes: int
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each archive under ``folder``, and its name from there on as ``archive``."""
+    """Each archive's ``path`` and ``length``, and its name under ``folder`` as ``archive``."""
     reader = spark.read.format("binaryFile").options(
         pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
     )
     name = F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("archive")
-    files = reader.load(folder).select("path", name)
-    return files.repartition(shuffle_width(files), "path")
+    return reader.load(folder).select("path", name, "length")
 
 
-def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
-    """The records of all archives under ``folder``, each file read as a stream by one task.
+def read_warc(
+    spark: SparkSession, folder: str, with_content: bool = True, split_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
+    """The records of all archives under ``folder``, read as streams.
 
     Returns ``archive``, the ``offset``, ``length`` and ``sha256`` of the stored bytes, whether they
     are ``readable``, the target ``url`` and the record's ``content`` block. Damaged bytes do not
     stop the read: up to the next sound record they form one row that is not readable, so the rows
     of an archive always cover all of its bytes.
+
+    A file of at least twice ``split_bytes`` is shared out among tasks, and gives the same rows.
     """
     schema = _RECORD if with_content else _RECORD.remove(_RECORD.get_field_index("content"))
 
     def read(batches: Batches) -> Batches:
-        for path, archive in rows_of(batches):
-            filesystem, location = task_filesystem(path)
-            with filesystem.open_input_file(location) as file:
-                records = ({"archive": archive, **record} for record in _records(_Window(file)))
-                while some := list(islice(records, 256)):
-                    yield pa.RecordBatch.from_pylist(some, schema)
+        for split, file in _opened(batches):
+            found = _records(file, split["start"], split["end"])
+            records = ({"archive": split["archive"], **record} for record in found)
+            while some := list(islice(records, 256)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    archives, is_large = list_archives(spark, folder), F.col("length") >= 2 * split_bytes
+    splits = archives.where(~is_large).selectExpr("path", "archive", "0L AS start", "length AS end")
+    if archives.where(is_large).count():
+        splits = splits.unionByName(_cut_between_records(archives.where(is_large), split_bytes))
+    return _dealt_out(splits).mapInArrow(read, from_arrow_schema(schema))
 
-    return list_archives(spark, folder).mapInArrow(read, from_arrow_schema(schema))
+
+def _cut_between_records(archives: DataFrame, split_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` of splits of about ``split_bytes`` that hold whole records.
+
+    Each split guesses that it starts at the first sound record in its bytes, and reads on until it
+    is ``due`` to end. A record that holds an archive of its own can fool the guess, so splits that
+    do not start where the one before them ends are read again from there, until all of them do.
+    """
+    every = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes).cast("long"))
+    guesses = archives.select("path", "archive", F.explode(every).alias("start"))
+    guesses = guesses.withColumn("due", F.col("start") + split_bytes)
+    splits = stored(_dealt_out(guesses).mapInArrow(_walk_splits, _SPLIT))
+    reached = F.lag("end", 1, 0).over(Window.partitionBy("path").orderBy("due"))
+    while True:
+        chained = splits.withColumn("reached", reached)
+        fooled = chained.where("start <> reached").withColumn("start", F.col("reached"))
+        if fooled.isEmpty():
+            return splits.drop("due")
+        mended = _dealt_out(fooled).mapInArrow(_walk_splits, _SPLIT)
+        splits = stored(chained.where("start = reached").drop("reached").unionByName(mended))
+
+
+def _walk_splits(batches: Batches) -> Batches:
+    for split, file in _opened(batches):
+        start = end = split["start"] and _next_member(file, split["start"])
+        while end < min(split["due"], file.size):
+            end = member[0] if (member := _member_at(file, end)) else _next_member(file, end + 1)
+        found = [split["path"], split["archive"], split["due"], start, _next_member(file, end)]
+        yield pa.record_batch([[v] for v in found], ["path", "archive", "due", "start", "end"])
+
+
+def _dealt_out(splits: DataFrame) -> DataFrame:
+    return splits.repartition(shuffle_width(splits), "path", "start")
+
+
+def _opened(batches: Batches) -> Iterator[tuple[dict, _Window]]:
+    for batch in batches:
+        for split in batch.to_pylist():
+            filesystem, location = task_filesystem(split["path"])
+            with filesystem.open_input_file(location) as file:
+                yield split, _Window(file)
 
 
 class _Window:
@@ -156,9 +205,8 @@ class _Window:
             yield self.read(offset, min(offset + _FEED_BYTES, end))
 
 
-def _records(file: _Window) -> Iterator[dict]:
-    offset = 0
-    while offset < file.size:
+def _records(file: _Window, offset: int, stop: int) -> Iterator[dict]:
+    while offset < min(stop, file.size):
         if member := _member_at(file, offset):
             end, (head, _, rest) = member[0], member[1].partition(_BLANK_LINE)
             target = _TARGET_URI.search(head)
