@@ -1,6 +1,7 @@
 """Streams give the same result however they are cut into batches, stopped and restarted."""
 
 from datetime import date, timedelta
+from hashlib import sha256
 from pathlib import Path
 from unittest.mock import patch
 
@@ -22,11 +23,13 @@ from tests.support import (
 )
 from trackfeed.queries import loads, streams, sync
 from trackfeed.queries.sandbox import Sandbox
-from trackfeed.schemas import ARRIVAL_POLLS, LONG, STATUS_FEED, TEXT, declare
+from trackfeed.schemas import ARRIVAL_POLLS, CSV_FILE_LOG, LONG, STATUS_FEED, TEXT, declare
 from trackfeed.session import using_settings
 from trackfeed.sources.batch_folder import BatchFolder
 from trackfeed.sources.catalog import read_table
+from trackfeed.sources.csv_files import watch_csv_files
 from trackfeed.streaming.arrivals import start_dedup
+from trackfeed.streaming.exports import start_csv_landing
 from trackfeed.streaming.polling import ArrivalsService, start_polling
 from trackfeed.streaming.runs import BATCH_BYTES_SETTING, StreamRun, watch_folder
 from trackfeed.streaming.state import LastRows
@@ -142,6 +145,31 @@ def test_memory_replaces_only_the_days_of_its_keys_and_can_be_replayed(spark, bo
             memory.recall(asked, 0)
 
 
+def test_large_landed_file_is_parsed_by_many_tasks_and_known_again_whole(spark, box, tmp_path):
+    records, file_log = BatchFolder(box.path("records")), BatchFolder(box.path("file_log"))
+    large = "\ufeffRecord_id,Reason\n" + "".join(f'{n},"é,\n{n}"\n' for n in range(300))
+    small = "Reason,Record_id\nfog,300\n"
+
+    def land(piece_bytes, **texts):
+        for name, text in texts.items():
+            (tmp_path / f"{name} file.csv").write_bytes(text.encode())
+        files = watch_csv_files(spark, str(tmp_path), piece_bytes)
+        run = StreamRun(box.path("checkpoint"), None)
+        stream = start_csv_landing(files, records, file_log, run, piece_bytes)
+        stream.awaitTermination()
+        assert len(stream.lastProgress["sources"]) == 1
+
+    land(200, large=large, small=small)
+    land(10**6, copy=large)
+    loaded = records.read(spark, declare(record_id=TEXT, reason=TEXT))
+    assert_same_rows(loaded, [("300", "fog"), *((str(n), f"é,\n{n}") for n in range(300))])
+    assert len(loaded.inputFiles()) > 4
+    log = tuples(file_log.read(spark, CSV_FILE_LOG).orderBy("records_loaded"))
+    of_large, of_small = (sha256(text.encode()).hexdigest() for text in (large, small))
+    expected = [(log[2][0], 0, of_large), (None, 1, of_small), (None, 300, of_large)]
+    assert [entry[1:] for entry in log] == expected
+
+
 def test_output_folder_refuses_a_stream_with_another_checkpoint(spark, box):
     spark.range(3).write.parquet(box.path("landing"))
     rows = watch_folder(spark, box.path("landing"), declare(id=LONG))

@@ -5,6 +5,7 @@ Files are read as rows of ``(file_name, csv_text)`` for :mod:`trackfeed.feeds.ex
 
 from __future__ import annotations
 
+import hashlib
 import re
 from codecs import BOM_UTF8
 from collections.abc import Iterator
@@ -60,15 +61,62 @@ def read_csv_texts(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BY
     return texts
 
 
-def watch_csv_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of the files landing in a folder, one row each, numbered by a hash of their path."""
-    files = spark.readStream.format("binaryFile").schema(BINARY_FILE).options(**options)
-    return files.load(folder).select(
+def watch_csv_files(
+    spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES, **options: str
+) -> DataFrame:
+    """A stream of the files landing in a folder, one row each, numbered by a hash of their path.
+
+    A file over ``piece_bytes`` comes with a null ``csv_text``, unless only Spark itself can open
+    the store. :func:`file_digests` and :func:`file_texts` read it by its ``path`` and ``length``.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).options(**options)
+    files = reader.load(folder).select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         in_utc("modificationTime").alias("landed_at"),
         F.expr("string(content) AS csv_text"),
+        "path",
+        "length",
     )
+    if not tasks_can_open(qualified(spark, folder)):
+        return files
+    is_large = F.col("length") > piece_bytes
+    unread = files.where(is_large).drop("csv_text")
+    return files.where(~is_large).unionByName(unread, allowMissingColumns=True)
+
+
+def file_digests(files: DataFrame) -> DataFrame:
+    """Each file's ``file_id``, ``landed_at`` and SHA-256 ``digest``."""
+    read, unread = _by_having_text(files)
+    digests = read.select("file_id", "landed_at", F.sha2("csv_text", 256).alias("digest"))
+    if unread is None:
+        return digests
+    dealt = unread.repartition(shuffle_width(files), "path")
+    return digests.union(dealt.mapInArrow(_digest_files, digests.schema))
+
+
+def file_texts(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``file_id`` and ``csv_text``; a file that came without its text gives a row per piece."""
+    read, unread = _by_having_text(files)
+    texts = read.select("file_id", "csv_text")
+    if unread is None:
+        return texts
+    return texts.union(csv_pieces(unread, piece_bytes).select(F.xxhash64("path"), "csv_text"))
+
+
+def _by_having_text(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    if "path" not in files.columns:
+        return files, None
+    return files.where("csv_text IS NOT NULL"), files.where("csv_text IS NULL")
+
+
+def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entry, file in _opened(batches):
+        digest = hashlib.sha256()
+        while block := file.read(PIECE_BYTES):
+            digest.update(block)
+        found = [entry["file_id"], entry["landed_at"], digest.hexdigest()]
+        yield pa.record_batch([[value] for value in found], ["file_id", "landed_at", "digest"])
 
 
 def write_csv_texts(texts: DataFrame, folder: str) -> None:

@@ -137,10 +137,11 @@ def task_filesystem(location: str):
 
 
 def tasks_can_open(location: str) -> bool:
-    """Whether :func:`task_filesystem`, which lacks Spark's Hadoop settings, reaches a file."""
+    """Whether :func:`task_filesystem`, without Spark's Hadoop settings, reaches a location."""
     try:
         filesystem, path = task_filesystem(location)
-        filesystem.open_input_file(path).close()
+        if filesystem.get_file_info(path).type != fs.FileType.Directory:
+            filesystem.open_input_file(path).close()
     except (OSError, pa.ArrowException):
         return False
     return True

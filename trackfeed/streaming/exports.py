@@ -12,11 +12,16 @@ from trackfeed.operators.joins import join_on, lookup_join
 from trackfeed.operators.narrowing import possible_matches
 from trackfeed.schemas import CSV_FILE_LOG
 from trackfeed.sources.batch_folder import BatchFolder
+from trackfeed.sources.csv_files import PIECE_BYTES, file_digests, file_texts
 from trackfeed.streaming.runs import StreamRun, computed_once
 
 
 def start_csv_landing(
-    files: DataFrame, records: BatchFolder, file_log: BatchFolder, run: StreamRun
+    files: DataFrame,
+    records: BatchFolder,
+    file_log: BatchFolder,
+    run: StreamRun,
+    piece_bytes: int = PIECE_BYTES,
 ) -> StreamingQuery:
     """Append the records of each new file, and skip files whose text was delivered before.
 
@@ -27,11 +32,11 @@ def start_csv_landing(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         logged = file_log.read(batch.sparkSession, CSV_FILE_LOG, before=batch_id)
-        digests = batch.select("file_id", "landed_at", F.sha2("csv_text", 256).alias("digest"))
+        digests = file_digests(batch)
         with computed_once(digests), computed_once(_with_originals(digests, logged)) as entries:
             copies = entries.where("duplicate_of IS NOT NULL").select("file_id")
             fresh = lookup_join(batch, copies, ["file_id"], "left_anti")
-            loaded = records.write(read_records(fresh.select("file_id", "csv_text")), batch_id)
+            loaded = records.write(read_records(file_texts(fresh, piece_bytes)), batch_id)
             counts = loaded.groupBy("file_id").agg(F.count("*").alias("records_loaded"))
             log = entries.join(counts, "file_id", "left").fillna({"records_loaded": 0})
             file_log.write(log.select(*CSV_FILE_LOG.names), batch_id)
