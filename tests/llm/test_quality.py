@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import DOCUMENT, Writer, words_of
 from tests.support import frame, table_rows, tuples
-from trackfeed.llm import language_model, parcels, queries
+from trackfeed.llm import language_model, parcels, queries, word_model
 from trackfeed.llm.arrays import rows_of
 from trackfeed.llm.language_model import cross_entropies, train_models
 from trackfeed.llm.quality import classify_quality
@@ -64,6 +64,37 @@ def test_entropies_equal_the_textbook_model(spark, order, tasks):
         assert row == (doc_id, len(words_of(text)), pytest.approx(entropy, abs=1e-5))
 
 
+@pytest.mark.parametrize("order, pass_bytes", [(2, 2**20), (3, 3000), (4, 2**20)])
+def test_word_entropies_equal_the_textbook_model(spark, monkeypatch, order, pass_bytes):
+    monkeypatch.setattr(word_model, "_TEXT_BYTES_PER_PASS", pass_bytes)
+    writer, schema = Writer(4), "doc_id bigint, text string, model int"
+    rows = [(n, writer.text(writer.randrange(120)), n % 2) for n in range(330)]
+    training, scored = rows[:300], [*rows[290:], (400, "", 0), (401, "NEW!! NEW!! 7", 1)]
+    models = word_model.train_word_models(frame(spark, training, schema), 2, order)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        result = sorted(tuples(word_model.word_entropies(frame(spark, scored, schema), models)))
+
+    def grams_of(text):
+        padded = ["<s>"] * (order - 1) + words_of(text) + ["</s>"]
+        return list(zip(*(padded[step:] for step in range(order))))
+
+    seen = [[gram for row in training[n::2] for gram in grams_of(row[1])] for n in (0, 1)]
+    chance = [textbook_model(grams, len({gram[-1] for gram in grams}) + 1) for grams in seen]
+    for (doc_id, text, model), row in zip(scored, result, strict=True):
+        entropy = fmean(-math.log(chance[model](gram)) for gram in grams_of(text))
+        assert row == (doc_id, len(words_of(text)), pytest.approx(entropy, abs=1e-5))
+
+
+def test_unknown_words_of_ordinary_shape_are_rejected(spark):
+    writer = Writer(7)
+    # The gibberish is made up for the test.
+    gibberish = " ".join("".join(writer.choices("cdfghjpqvwxz", k=6)) for _ in range(80))
+    texts = [*(writer.text(80) for _ in range(201)), gibberish]
+    docs = frame(spark, [(n, text, "xx") for n, text in enumerate(texts)], DOCUMENT)
+    verdicts = classify_quality(docs, spark.range(200).toDF("doc_id")).where("doc_id >= 200")
+    assert dict(tuples(verdicts.select("doc_id", "keep"))) == {200: True, 201: False}
+
+
 def test_token_before_a_third_of_all_words_overloads_no_task(spark):
     writer, schema = Writer(4), "doc_id bigint, text string, model int"
     rows = [(n, writer.text(30) if n % 3 else "SPAM " * 30, 0) for n in range(1500)]
@@ -90,7 +121,11 @@ def test_odd_rows(odd_docs, odd_texts):
     for doc_id, text in odd_texts.items():
         row = rows[doc_id]
         assert row.n_words == len(words_of(text))
-        assert row.keep == (row.n_words > 0 and row.perplexity <= row.threshold)
+        assert row.keep == (
+            row.n_words > 0
+            and row.perplexity <= row.threshold
+            and row.shape_perplexity <= row.shape_threshold
+        )
     assert fmean(row.keep for row in rows.values()) > 0.95
 
 

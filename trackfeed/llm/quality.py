@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackfeed.llm.corpus import stored, stored_meanwhile, texts_of
 from trackfeed.llm.language_model import cross_entropies, train_models
+from trackfeed.llm.word_model import train_word_models, word_entropies
 from trackfeed.operators.joins import join_on, lookup_join
 from trackfeed.storage import local_rows
 
 MAX_LANGUAGES = 1000
 
+_ENTROPIES = ("entropy", "shape_entropy")
 _FOLDS = 2
 _STEPS_PER_NAT = 1000
 
@@ -27,7 +29,11 @@ def classify_quality(
     vocabulary_size: int = 900,
     min_trusted: int = 10,
 ) -> DataFrame:
-    """Judge each document by its perplexity under a Kneser-Ney model of its ``lang``.
+    """Judge each document by its perplexity under two Kneser-Ney models of its ``lang``.
+
+    The word model knows every word of the trusted texts. The shape model is a second test, of how
+    a text is written: it takes all but the ``vocabulary_size`` most frequent words by their shape.
+    Each has its own threshold, and either can reject a document.
 
     The models learn from all documents whose ``doc_id`` is in ``trusted``. Texts are hashed into
     two folds, each scored by a model of the other, so no text is judged by a model that saw it.
@@ -36,7 +42,8 @@ def classify_quality(
     moved away from their median by a further ``margin`` of the distance, and, as the mean of a
     few tokens is noisy, by ``short_text`` / tokens of it.
 
-    Returns per document ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and
+    Returns per document ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold``, the
+    same two of the shape model as ``shape_perplexity`` and ``shape_threshold``, and
     ``keep``; a perplexity at the threshold is kept. A null, empty or blank text has no perplexity
     and is rejected. A null ``lang`` is a language of its own. A language with fewer than
     ``min_trusted`` different trusted texts in a fold cannot be judged: its documents with words
@@ -54,21 +61,34 @@ def classify_quality(
     with stored_meanwhile(examples) as examples:
         languages = _languages(examples, min_trusted)
         training = _with_models(examples, languages, "fold")
-        models = train_models(training, _FOLDS * len(languages), order, vocabulary_size)
-    entropies = cross_entropies(_with_models(texts, languages, f"(fold + 1) % {_FOLDS}"), models)
-    scores = stored(texts.select("doc_id", "lang", "has_words").join(entropies, "doc_id", "left"))
+        word_models = train_word_models(training, _FOLDS * len(languages), order)
+        shape_models = train_models(training, _FOLDS * len(languages), order, vocabulary_size)
+    judged = _with_models(texts, languages, f"(fold + 1) % {_FOLDS}")
+    by_shape = stored(cross_entropies(judged, shape_models))
+    scores = stored(
+        texts.select("doc_id", "lang", "has_words")
+        .join(word_entropies(judged, word_models), "doc_id", "left")
+        .join(by_shape.selectExpr("doc_id", "entropy AS shape_entropy"), "doc_id", "left")
+    )
 
     held_out = scores.join(trusted_ids, "doc_id", "left_semi").where("entropy IS NOT NULL")
     quantiles = F.broadcast(stored(_entropy_quantiles(held_out, quantile)))
     slack = margin + short_text / (F.col("n_words") + 1)
-    limit = F.col("high") + slack * (F.col("high") - F.col("median"))
+
+    def limit(entropy: str) -> Column:
+        median, high = (F.col(f"{entropy}_quantiles")[n] for n in range(2))
+        return high + slack * (high - median)
+
+    words_fit, shapes_fit = (F.col(entropy) <= limit(entropy) for entropy in _ENTROPIES)
     return join_on(scores, quantiles, ["lang"], "left", nulls_match=True).select(
         "doc_id",
         "lang",
         F.expr("if(has_words, n_words, 0) AS n_words"),
         F.exp("entropy").alias("perplexity"),
-        F.exp(limit).alias("threshold"),
-        (F.col("has_words") & F.coalesce(F.col("entropy") <= limit, F.lit(True))).alias("keep"),
+        F.exp(limit("entropy")).alias("threshold"),
+        F.exp("shape_entropy").alias("shape_perplexity"),
+        F.exp(limit("shape_entropy")).alias("shape_threshold"),
+        (F.col("has_words") & F.coalesce(words_fit & shapes_fit, F.lit(True))).alias("keep"),
     )
 
 
@@ -94,10 +114,13 @@ def _with_models(texts: DataFrame, languages: list[str | None], fold: str) -> Da
 
 
 def _entropy_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
-    """Each language's ``median`` and ``high`` quantile.
+    """Each language's median and ``quantile``, as one array for each of the entropies.
 
     The aggregate keeps a count per distinct value, so rounding bounds it for any corpus.
     """
-    rounded = F.ceil(F.col("entropy") * _STEPS_PER_NAT) / _STEPS_PER_NAT
-    found = scores.groupBy("lang").agg(F.percentile(rounded, [0.5, float(quantile)]).alias("found"))
-    return found.selectExpr("lang", "found[0] AS median", "found[1] AS high")
+
+    def of(entropy: str) -> Column:
+        rounded = F.ceil(F.col(entropy) * _STEPS_PER_NAT) / _STEPS_PER_NAT
+        return F.percentile(rounded, [0.5, float(quantile)]).alias(f"{entropy}_quantiles")
+
+    return scores.groupBy("lang").agg(*map(of, _ENTROPIES))

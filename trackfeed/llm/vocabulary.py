@@ -1,4 +1,4 @@
-"""The tokens of the language model: frequent words as they are, and all others by their shape.
+"""The tokens of the shape model: frequent words as they are, and all others by their shape.
 
 A small vocabulary makes the model judge how a text is written rather than what it is about. The
 shapes keep what tells junk from prose: capitals, trailing symbols and length.
