@@ -129,7 +129,7 @@ def test_odd_rows(odd_docs, odd_texts):
     assert fmean(row.keep for row in rows.values()) > 0.95
 
 
-def test_languages_have_their_own_models_and_unknown_ones_are_kept(spark):
+def test_languages_have_their_own_models_and_unknown_ones_a_pooled_one(spark):
     writer = Writer(6)
     rows = [(n, writer.text(80), "low") for n in range(150)]
     rows += [(n, writer.text(80).upper(), "high") for n in range(150, 300)]
@@ -137,7 +137,26 @@ def test_languages_have_their_own_models_and_unknown_ones_are_kept(spark):
     rows += [(300, shouted, "low"), (301, shouted, "high"), (302, shouted, "new"), (303, "", "new")]
     verdicts = classify_quality(frame(spark, rows, DOCUMENT), spark.range(300).toDF("doc_id"))
     judged = verdicts.where("doc_id >= 300").orderBy("doc_id").selectExpr("keep", "perplexity > 0")
-    assert tuples(judged) == [(False, True), (True, True), (True, None), (False, None)]
+    assert tuples(judged) == [(False, True), (True, True), (True, True), (False, None)]
+
+
+def test_language_with_just_enough_trusted_texts_is_scored(spark):
+    writer = Writer(8)
+    docs = frame(spark, [(n, writer.text(80), "xx") for n in range(20)], DOCUMENT)
+    assert docs.where("pmod(xxhash64(text), 2) = 0").count() != 10
+    assert classify_quality(docs, docs).where("perplexity > 0 AND threshold > 0").count() == 20
+
+
+def test_languages_with_few_or_no_trusted_texts_lose_their_junk_and_keep_their_prose(spark):
+    writer, greek = Writer(6), str.maketrans("bakomirétuñesl", "βακομιρήτυνεσλ")
+    rows = [(n, writer.text(80), "xx" if n < 200 else "few") for n in range(220)]
+    rows += [(n, writer.text(80).translate(greek), "none") for n in range(220, 240)]
+    # The spam is made up for the test.
+    rows += [(240, "BUY!! NOW!! " * 40, "few"), (241, "BUY!! NOW!! " * 40, "none")]
+    verdicts = classify_quality(frame(spark, rows, DOCUMENT), spark.range(203).toDF("doc_id"))
+    rare = verdicts.where("lang <> 'xx'").collect()
+    assert {row.doc_id for row in rare if not row.keep} == {240, 241}
+    assert all(row.perplexity and row.threshold for row in rare)
 
 
 def test_empty_table(no_docs):

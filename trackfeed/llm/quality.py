@@ -16,6 +16,7 @@ MAX_LANGUAGES = 1000
 
 _ENTROPIES = ("entropy", "shape_entropy")
 _FOLDS = 2
+_SLOTS = 2**16
 _STEPS_PER_NAT = 1000
 
 
@@ -36,34 +37,50 @@ def classify_quality(
     Each has its own threshold, and either can reject a document.
 
     The models learn from all documents whose ``doc_id`` is in ``trusted``. Texts are hashed into
-    two folds, each scored by a model of the other, so no text is judged by a model that saw it.
+    two folds that hold half of a language's trusted texts each. A fold is scored by the models of
+    the other, so no text is judged by a model that saw it.
     A language's threshold is the ``quantile`` of its trusted documents' log perplexities, so the
     share of good documents that is lost does not depend on how much junk the corpus holds. It is
     moved away from their median by a further ``margin`` of the distance, and, as the mean of a
     few tokens is noisy, by ``short_text`` / tokens of it.
 
+    Languages with fewer than ``min_trusted`` different trusted texts per fold share models of all
+    trusted texts, and the distance from median to ``quantile`` that those texts have. Such models
+    find all prose of a rare language surprising, so the distance is counted from the language's
+    own median where that is higher: that of its trusted documents or, if it has none, of all. Its
+    scores also scatter in their own way, which junk does not distort below the median, so the
+    distance down to the opposite quantile of its documents is added.
+
     Returns per document ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold``, the
-    same two of the shape model as ``shape_perplexity`` and ``shape_threshold``, and
-    ``keep``; a perplexity at the threshold is kept. A null, empty or blank text has no perplexity
-    and is rejected. A null ``lang`` is a language of its own. A language with fewer than
-    ``min_trusted`` different trusted texts in a fold cannot be judged: its documents with words
-    are kept, and have null figures. For other odd rows see :mod:`trackfeed.llm`.
+    shape model's ``shape_perplexity`` and ``shape_threshold``, and ``keep``; a perplexity at the
+    threshold is kept. A null, empty or blank text has no perplexity and is rejected. A null
+    ``lang`` is a language of its own. If even all trusted texts together are too few, there is no
+    model: documents with words are kept, and have null figures. For other odd rows see
+    :mod:`trackfeed.llm`.
     """
     texts = texts_of(docs, "lang").selectExpr(
         "doc_id",
         "string(lang) AS lang",
         "make_valid_utf8(text) AS text",
-        f"int(pmod(xxhash64(text), {_FOLDS})) AS fold",
+        f"int(pmod(xxhash64(text), {_SLOTS})) AS slot",
         r"text RLIKE '[^ \\t-\\r]' AS has_words",
     )
     trusted_ids = trusted.selectExpr("bigint(doc_id) AS doc_id").distinct()
     examples = lookup_join(texts.where("has_words"), trusted_ids, ["doc_id"], "left_semi")
     with stored_meanwhile(examples) as examples:
-        languages = _languages(examples, min_trusted)
-        training = _with_models(examples, languages, "fold")
-        word_models = train_word_models(training, _FOLDS * len(languages), order)
-        shape_models = train_models(training, _FOLDS * len(languages), order, vocabulary_size)
-    judged = _with_models(texts, languages, f"(fold + 1) % {_FOLDS}")
+        cuts = _fold_cuts(examples, min_trusted)
+        pool_cut = None
+        if not _with_folds(texts, cuts).where("cut IS NULL").isEmpty():
+            pool_cut = _fold_cuts(examples.withColumn("lang", F.lit("")), min_trusted).get("")
+        pool = _FOLDS * len(cuts)
+        own = F.expr("first_model + int(slot > cut)")
+        pooled = pool + (F.col("slot") > F.lit(pool_cut)).cast("int")
+        learners = F.explode(F.array_compact(F.array(own, pooled))).alias("model")
+        training = _with_folds(examples, cuts).select("doc_id", "text", learners)
+        word_models = train_word_models(training, pool + _FOLDS, order)
+        shape_models = train_models(training, pool + _FOLDS, order, vocabulary_size)
+    other_fold = F.coalesce(own, pooled).bitwiseXOR(1).alias("model")
+    judged = _with_folds(texts, cuts).select("doc_id", "text", other_fold).dropna(subset="model")
     by_shape = stored(cross_entropies(judged, shape_models))
     scores = stored(
         texts.select("doc_id", "lang", "has_words")
@@ -71,12 +88,11 @@ def classify_quality(
         .join(by_shape.selectExpr("doc_id", "entropy AS shape_entropy"), "doc_id", "left")
     )
 
-    held_out = scores.join(trusted_ids, "doc_id", "left_semi").where("entropy IS NOT NULL")
-    quantiles = F.broadcast(stored(_entropy_quantiles(held_out, quantile)))
+    quantiles = F.broadcast(stored(_entropy_quantiles(scores, trusted_ids, cuts, quantile)))
     slack = margin + short_text / (F.col("n_words") + 1)
 
     def limit(entropy: str) -> Column:
-        median, high = (F.col(f"{entropy}_quantiles")[n] for n in range(2))
+        median, high = F.col(f"{entropy}_median"), F.col(f"{entropy}_high")
         return high + slack * (high - median)
 
     words_fit, shapes_fit = (F.col(entropy) <= limit(entropy) for entropy in _ENTROPIES)
@@ -92,35 +108,65 @@ def classify_quality(
     )
 
 
-def _languages(examples: DataFrame, min_trusted: int) -> list[str | None]:
-    """The languages that have enough trusted texts in every fold."""
-    folds = examples.groupBy("lang", "fold").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
-    ready = folds.where(F.col("n") >= min_trusted).groupBy("lang").count()
-    found = ready.where(F.col("count") == _FOLDS).orderBy("lang").take(MAX_LANGUAGES + 1)
+def _fold_cuts(examples: DataFrame, min_trusted: int) -> dict[str | None, float]:
+    """For each language with enough different trusted texts, the slot that halves them."""
+    distinct = examples.select("lang", "slot", F.xxhash64("text")).distinct()
+    sizes = distinct.groupBy("lang").agg(F.count("*").alias("n"), F.median("slot").alias("cut"))
+    found = sizes.where(F.col("n") >= _FOLDS * min_trusted).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"the trusted documents have more than {MAX_LANGUAGES} languages")
-    return [row.lang for row in found]
+    return {row.lang: row.cut for row in found}
 
 
-def _with_models(texts: DataFrame, languages: list[str | None], fold: str) -> DataFrame:
-    """The texts with words in one of the ``languages``, with its ``model`` for that ``fold``."""
+def _with_folds(texts: DataFrame, cuts: dict[str | None, float]) -> DataFrame:
+    """The texts with words, with the ``first_model`` and ``cut`` of their language, if any."""
     numbers = local_rows(
         texts.sparkSession,
-        [{"lang": lang, "first_model": n * _FOLDS} for n, lang in enumerate(languages)],
-        StructType.fromDDL("lang string, first_model int"),
+        [{"lang": key, "first_model": n * _FOLDS, "cut": cuts[key]} for n, key in enumerate(cuts)],
+        StructType.fromDDL("lang string, first_model int, cut double"),
     )
-    known = join_on(texts.where("has_words"), F.broadcast(numbers), ["lang"], nulls_match=True)
-    return known.selectExpr("doc_id", "text", f"first_model + {fold} AS model")
+    worded = texts.where("has_words")
+    return join_on(worded, F.broadcast(numbers), ["lang"], "left", nulls_match=True)
 
 
-def _entropy_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
-    """Each language's median and ``quantile``, as one array for each of the entropies.
+def _entropy_quantiles(
+    scores: DataFrame, trusted_ids: DataFrame, cuts: dict[str | None, float], quantile: float
+) -> DataFrame:
+    """Each language's ``_median`` and ``_high`` quantile of both entropies.
 
-    The aggregate keeps a count per distinct value, so rounding bounds it for any corpus.
+    The aggregates keep a count per distinct value, so rounding bounds them for any corpus.
     """
+    rounded = (
+        _with_folds(scores.where("entropy IS NOT NULL"), cuts)
+        .join(trusted_ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+        .withColumns({e: F.ceil(F.col(e) * _STEPS_PER_NAT) / _STEPS_PER_NAT for e in _ENTROPIES})
+    )
 
-    def of(entropy: str) -> Column:
-        rounded = F.ceil(F.col(entropy) * _STEPS_PER_NAT) / _STEPS_PER_NAT
-        return F.percentile(rounded, [0.5, float(quantile)]).alias(f"{entropy}_quantiles")
-
-    return scores.groupBy("lang").agg(*map(of, _ENTROPIES))
+    def for_both(*figures: str) -> list[Column]:
+        return [F.expr(sql.format(e=e, q=float(quantile))) for e in _ENTROPIES for sql in figures]
+
+    own = stored(
+        rounded.groupBy("lang", "cut").agg(
+            *for_both(
+                "coalesce(median({e}) FILTER (WHERE trusted), median({e})) AS {e}_median",
+                "percentile({e}, {q}D) FILTER (WHERE trusted) AS {e}_high",
+                "median({e}) - percentile({e}, 1 - {q}D) AS {e}_scatter",
+            )
+        )
+    )
+    if own.where("cut IS NULL").isEmpty():
+        return own.drop("cut")
+    pool = join_on(rounded.where("trusted"), own.drop("cut"), ["lang"], nulls_match=True).agg(
+        *for_both(
+            "median({e}) AS {e}_pooled_median",
+            "percentile({e} - {e}_median, {q}D) AS {e}_distance",
+        )
+    )
+    median = "greatest({e}_median, {e}_pooled_median)"
+    return own.crossJoin(pool).select(
+        "lang",
+        *for_both(
+            "nvl2(cut, {e}_median, " + median + ") AS {e}_median",
+            "nvl2(cut, {e}_high, " + median + " + {e}_distance + {e}_scatter) AS {e}_high",
+        ),
+    )
