@@ -74,13 +74,25 @@ def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark):
     assert_same_rows(grouped(maximal_repeats(documents(spark, texts), 11)), repeats_of(texts, 11))
 
 
-def test_crowded_repeats_end_only_where_their_occurrences_change(spark):
+def test_bounds_do_not_change_the_maximal_repeats(spark):
+    texts = two_letter_texts()
+    repeats = maximal_repeats(documents(spark, texts), 11, segment_bytes=25, max_part=12)
+    assert_same_rows(grouped(repeats), repeats_of(texts, 11))
+
+
+def test_copies_of_a_text_of_several_segments_are_one_repeat(spark):
+    text = Random(3).randbytes(10_000).hex()
+    repeats = maximal_repeats(documents(spark, [text, text]))
+    assert grouped(repeats) == [(20_000, 2, frozenset({(0, 0), (1, 0)}))]
+
+
+def test_crowded_repeats_are_whole(spark):
     texts = ["abcdefghijklmnop"] * 3 + ["0123456789-x"] * 3 + ["+0123456789"]
     repeats = maximal_repeats(documents(spark, texts), min_bytes=8, max_part=2)
     expected = [
         (16, 3, frozenset({(0, 0), (1, 0), (2, 0)})),
         (10, 4, frozenset({(3, 0), (4, 0), (5, 0), (6, 1)})),
-        (9, 3, frozenset({(3, 3), (4, 3), (5, 3)})),
+        (12, 3, frozenset({(3, 0), (4, 0), (5, 0)})),
     ]
     assert_same_rows(grouped(repeats), expected)
 

@@ -7,10 +7,12 @@ so that no maximal repeat can start there.
 
 Two bounds keep a part small, and neither changes which bytes count as repeated:
 
-* Texts are cut into overlapping segments, and a repeat is reported in pieces where it leaves one.
+* Texts are cut into overlapping segments.
 * The suffixes of an anchor that occurs more than ``max_part`` times are compared to a depth of
-  ``min_bytes`` only, by 128-bit fingerprints, which many tasks can share. Their repeats are
-  reported in pieces that end where an occurrence joins or leaves, as do the repeats next to them.
+  ``min_bytes`` only, by 128-bit fingerprints, which many tasks can share.
+
+Both would cut a repeat into pieces, so to list the repeats themselves, the texts that hold any are
+sorted again without them.
 """
 
 from __future__ import annotations
@@ -70,9 +72,15 @@ def maximal_repeats(
     One row per occurrence: ``repeat_id``, the repeat's ``length`` in UTF-8 bytes and number of
     ``occurrences``, then ``doc_id`` and the byte offset ``start``. Occurrences may overlap but
     never cross documents. For odd rows see :mod:`trackfeed.llm`.
+
+    ``segment_bytes`` and ``max_part`` bound the search for texts with repeats, and do not change
+    the result. After that search, one task holds the repeated text around all uses of an anchor.
     """
-    fragments = _fragments(texts_of(docs), min_bytes, segment_bytes, max_part)
-    groups = (
+    cuts = remove_repeats(docs, min_bytes, segment_bytes, max_part)
+    repeating = stored(cuts.where("size(removed) > 0").select("doc_id"))
+    texts = texts_of(docs).join(repeating, "doc_id", "left_semi")
+    fragments = _fragments(texts, min_bytes, segment_bytes=2**31 - min_bytes, max_part=2**63 - 1)
+    return (
         _interval_trees(fragments, min_bytes)
         .selectExpr("suffixes", "inline(repeats)")
         .selectExpr("length", "slice(suffixes, first + 1, end - first) AS members")
@@ -80,7 +88,6 @@ def maximal_repeats(
         .selectExpr("repeat_id", "length", "size(members) AS occurrences", "inline(members)")
         .drop("longest")
     )
-    return groups.unionByName(_crowded_repeats(fragments, min_bytes))
 
 
 def remove_repeats(
@@ -205,29 +212,6 @@ def _crowded(fragments: DataFrame) -> DataFrame:
     return fragments.where("crowded").select("doc_id", "start", "data")
 
 
-def _crowded_repeats(fragments: DataFrame, min_bytes: int) -> DataFrame:
-    """The repeated windows of crowded anchors, joined up while their occurrences stay the same."""
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    follows = F.lag("start").over(in_text) == F.col("start") - 1
-    named = _crowded(fragments).mapInArrow(
-        partial(_named_windows, min_bytes=min_bytes), "name string, doc_id long, start int"
-    )
-    windows = stored(named.withColumn("previous", F.when(follows, F.lag("name").over(in_text))))
-    intervals = windows.groupBy("name").agg(
-        F.count("*").alias("occurrences"),
-        F.expr("count(previous) < count(*) OR min(previous) < max(previous) AS left_diverse"),
-    )
-    opens = F.col("left_diverse") | (F.lag("occurrences").over(in_text) != F.col("occurrences"))
-    return (
-        salted_join(windows.drop("previous"), intervals.where("occurrences > 1"), ["name"])
-        .withColumn("opener", F.when(opens, F.struct("start", "name")))
-        .withColumn("head", F.max("opener").over(in_text))
-        .groupBy("doc_id", "head", "occurrences")
-        .agg((F.count("*") + (min_bytes - 1)).cast("int").alias("length"))
-        .selectExpr("head.name AS repeat_id", "length", "occurrences", "doc_id", "head.start")
-    )
-
-
 def _windows(data: bytes, size: int) -> list[bytes]:
     return [data[start : start + size] for start in range(len(data) - size + 1)]
 
@@ -241,13 +225,6 @@ def _window_prints(batches: Batches, min_bytes: int) -> Iterator[np.ndarray]:
     return in_loads((prints(*row) for row in rows_of(batches)), 2**19)
 
 
-def _named_windows(batches: Batches, min_bytes: int) -> Batches:
-    for doc_id, start, data in rows_of(batches):
-        names = list(map(xxhash.xxh3_128_hexdigest, _windows(data, min_bytes)))
-        columns = [names, [doc_id] * len(names), np.arange(len(names), dtype=np.int32) + start]
-        yield pa.record_batch(columns, ["name", "doc_id", "start"])
-
-
 def _cut_spans(batches: Batches) -> Batches:
     for chunk in chunks(batches, "data"):
         removed = span_lists(*flat_spans(chunk["spans"]), chunk.num_rows)
