@@ -18,9 +18,11 @@ from tests.support import (
     feed_row,
     files_of,
     frame,
+    plan_of,
     table_rows,
     tuples,
 )
+from trackfeed.operators.sets import new_rows
 from trackfeed.queries import loads, streams, sync
 from trackfeed.queries.sandbox import Sandbox
 from trackfeed.schemas import ARRIVAL_POLLS, CSV_FILE_LOG, LONG, STATUS_FEED, TEXT, declare
@@ -33,7 +35,7 @@ from trackfeed.streaming.exports import start_csv_landing
 from trackfeed.streaming.polling import ArrivalsService, start_polling
 from trackfeed.streaming.runs import BATCH_BYTES_SETTING, StreamRun, watch_folder
 from trackfeed.streaming.state import LastRows
-from trackfeed.streaming.status import start_bounded_dedup
+from trackfeed.streaming.status import start_bounded_dedup, start_unseen_rows
 
 BATCHES = 3
 
@@ -192,3 +194,24 @@ def test_polling_lands_a_row_per_line_even_if_the_request_fails(spark, box, tmp_
     expected = [("Red & Green", '[{"id": "7"}]'), ("Down", None)] * 2
     assert_same_rows(polls.select("line_name", "body"), expected)
     assert [polls.select(name).distinct().count() for name in ("poll_id", "run_id")] == [4, 2]
+
+
+def test_only_rows_of_the_snapshots_days_are_shuffled_and_each_side_once(spark, box):
+    later = feed_row("A", time="02/01/2025 12:00")
+    unseen = [feed_row("B"), feed_row("B"), later, later]
+    frame(spark, [feed_row("A"), *unseen], STATUS_FEED).write.parquet(box.path("feed"))
+    snapshot, compared, plans = frame(spark, [feed_row("A")] * 2, STATUS_FEED), [], []
+
+    def compare(rows, *args, **options):
+        new = new_rows(rows, *args, **options)
+        compared.extend(tuples(rows))
+        plans.append(plan_of(new))
+        return new
+
+    feed, output = watch_folder(spark, box.path("feed"), STATUS_FEED), BatchFolder(box.path("out"))
+    with patch("trackfeed.streaming.status.new_rows", compare):
+        run = StreamRun(box.path("checkpoint"), interval=None)
+        start_unseen_rows(feed, snapshot, output, run).awaitTermination()
+    assert_same_rows(output.read(spark, STATUS_FEED), unseen)
+    assert_same_rows(compared, [feed_row("A"), feed_row("B"), feed_row("B")])
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
