@@ -6,9 +6,18 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, feed_row, frame, plan_of, report, stored_table, tuples
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    feed_row,
+    frame,
+    plan_of,
+    report,
+    stored_table,
+    tuples,
+)
 from trackfeed.feeds.exports import check_headers, raw_records
-from trackfeed.operators import joins, sets
+from trackfeed.operators import dedup, joins, partitioning, sets
 from trackfeed.operators.partitioning import spread
 from trackfeed.plans import loads
 from trackfeed.plans import reports as report_plans
@@ -132,3 +141,19 @@ def test_only_a_narrow_scan_is_spread(spark):
     wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide
     assert 2 * spread(wide.coalesce(1)).rdd.getNumPartitions() >= wide.rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("keep, pick", [(dedup.keep_last, max), (dedup.keep_first, min)])
+@pytest.mark.parametrize("key", ["id DIV 2", "if(id % 3 = 0, NULL, id DIV 2)"])
+def test_large_split_is_dealt_out_before_it_is_sorted(spark, monkeypatch, keep, pick, key):
+    monkeypatch.setattr(dedup, "SMALL_INPUT_BYTES", 0)
+    for module in (dedup, partitioning):
+        monkeypatch.setattr(module, "TASK_ROWS", 100)
+    versions = spark.range(0, 2000, 1, 1).selectExpr(f"{key} AS key", "id % 7 AS version", "id")
+    kept = keep(versions, ["key"], ["version"], "size")
+    assert "Sort" not in plan_of(kept).rpartition("Exchange")[-1]
+    assert kept.rdd.getNumPartitions() >= 20
+    groups = {}
+    for row in tuples(versions):
+        groups.setdefault(row[0], []).append(row)
+    assert_same_rows(kept, [(*pick(group), len(group)) for group in groups.values()])

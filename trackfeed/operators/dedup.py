@@ -1,7 +1,8 @@
 """Choosing one row of many, and the reverse.
 
 Survivors are picked by aggregation rather than by a ranking window: each task reduces its own
-rows first, so a hot key sends one row per task through the shuffle.
+rows first, so a hot key sends one row per task through the shuffle. For that it sorts them, and a
+file split may unpack to gigabytes, so a large input is first dealt to tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -11,9 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackfeed.operators.partitioning import shuffle_width
+from trackfeed.operators.partitioning import TASK_ROWS, shuffle_width, sorting_tasks, source_bytes
 
 COPIES_PER_CHUNK = 10_000
+SMALL_INPUT_BYTES = 8 * 2**20
+
+_KEY_BUCKETS = 2**13
 
 
 def keep_last(
@@ -41,13 +45,40 @@ def _keep(
     count_as: str | None,
 ) -> DataFrame:
     ranking = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
-    groups = rows.groupBy(*keys).agg(
-        pick(F.struct(*ranking)).alias("_survivor"), F.count("*").alias("_rows")
-    )
+    candidates = rows.select(*keys, F.struct(*ranking).alias("_survivor"), F.expr("1L AS _rows"))
+
+    def reduced(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(
+            pick(F.col("_survivor")).alias("_survivor"), F.zeroifnull(F.sum("_rows")).alias("_rows")
+        )
+
+    groups = reduced(_in_bounded_tasks(candidates, keys, reduced))
     size = [F.col("_rows").alias(count_as)] if count_as else []
     return groups.select(*keys, "_survivor.*", "_rows").select(*rows.columns, *size)
 
 
+def _in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], reduced: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Deal many rows out by key, about ``TASK_ROWS`` to a task; one job counts their keys.
+
+    The rows of hot keys would overfill their task, so they are dealt evenly and ``reduced`` first.
+    """
+    if rows.isStreaming or not keys or source_bytes(rows) <= SMALL_INPUT_BYTES:
+        return rows
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if total <= TASK_ROWS:
+        return rows
+    if hot := {n: size for n, size in sizes.items() if size > total / _KEY_BUCKETS + TASK_ROWS / 4}:
+        is_hot, tasks = bucket.isin(list(hot)), sorting_tasks(rows, sum(hot.values()))
+        # The partition tells identical rows apart, and unlike a random salt is the same on a retry.
+        dealt = rows.where(is_hot).repartition(tasks, *rows.columns, F.spark_partition_id())
+        rows = rows.where(~is_hot).unionByName(reduced(dealt))
+    return rows.repartition(sorting_tasks(rows, total), *keys)
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column.
 
