@@ -85,6 +85,23 @@ def test_word_entropies_equal_the_textbook_model(spark, monkeypatch, order, pass
         assert row == (doc_id, len(words_of(text)), pytest.approx(entropy, abs=1e-5))
 
 
+def test_a_pass_shuffles_only_the_word_model_that_its_texts_need(spark, monkeypatch):
+    writer, schema = Writer(4), "doc_id bigint, text string, model int"
+    rows = [(n, writer.text(60), n % 3) for n in range(90)]
+    texts, deliver, shuffled = frame(spark, rows, schema).coalesce(1), parcels.deliver, Counter()
+    monkeypatch.setattr(word_model, "_TEXT_BYTES_PER_PASS", sum(len(row[1]) for row in rows) // 2)
+    models = word_model.train_word_models(texts, 3, 3)
+
+    def deliver_and_note(sent, *args):
+        counts = sent.where(f"kind = {word_model._COUNTS}").select("records")
+        shuffled.update(set(tuples(counts)))
+        return deliver(sent, *args)
+
+    monkeypatch.setattr(parcels, "deliver", deliver_and_note)
+    assert word_model.word_entropies(texts, models).count() == len(rows)
+    assert shuffled == Counter(tuples(models.counts.union(models.unigrams).select("records")))
+
+
 def test_unknown_words_of_ordinary_shape_are_rejected(spark):
     writer = Writer(7)
     # The gibberish is made up for the test.
