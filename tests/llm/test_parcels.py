@@ -1,5 +1,6 @@
 """Results do not depend on how many buckets there are, or on how many of them share a task."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from tests.support import assert_same_rows, tuples
 from trackfeed.llm import parcels
 from trackfeed.llm.arrays import rows_of
+from trackfeed.llm.corpus import gathered
 from trackfeed.llm.near_dedup import near_duplicate_groups
 from trackfeed.llm.substrings import remove_repeated_passages
 from trackfeed.operators.partitioning import shuffle_width
@@ -42,3 +44,24 @@ def test_buckets_that_share_a_task_change_no_result(odd_docs, operator):
     expected = tuples(operator(odd_docs).drop("removed"))
     with patch.object(parcels, "MAX_TASKS", 1), patch.object(parcels, "BUCKET_RECORDS", 5000):
         assert_same_rows(operator(odd_docs).drop("removed"), expected)
+
+
+def test_packing_makes_no_second_copy_of_all_records():
+    records, buckets = np.zeros(200_000, [("words", "<u8", 8)]), np.arange(200_000) % 50
+    parcels.pack(records[:1], 0)
+    tracemalloc.start()
+    try:
+        parcels.pack(records, buckets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < records.nbytes / 2
+
+
+def test_texts_reach_a_gathered_summary_in_small_batches(spark):
+    def measure(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('a', 10000) AS text")
+    sizes = gathered(texts.mapInArrow(measure, "size long"))["size"].to_pylist()
+    assert sum(sizes) >= 30_000_000 and max(sizes) < 9 * 2**20
