@@ -1,5 +1,6 @@
 """Results do not depend on how many buckets there are, or on how many of them share a task."""
 
+import gc
 import tracemalloc
 from unittest.mock import patch
 
@@ -65,3 +66,15 @@ def test_texts_reach_a_gathered_summary_in_small_batches(spark):
     texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('a', 10000) AS text")
     sizes = gathered(texts.mapInArrow(measure, "size long"))["size"].to_pylist()
     assert sum(sizes) >= 30_000_000 and max(sizes) < 9 * 2**20
+
+
+def test_garbage_collection_in_a_worker_passes_over_the_loaded_modules(spark):
+    def send(batches):
+        return (parcels.pack(batch["id"].to_numpy(), 0) for batch in batches)
+
+    def receive(batches):
+        walked = any(held is vars(np) for held in gc.get_objects())
+        return (pa.record_batch({"walked": [walked]}) for _ in batches)
+
+    sent = spark.range(1).mapInArrow(send, parcels.PARCELS)
+    assert tuples(parcels.deliver(sent, 1, receive, "walked boolean")) == [(False,)]

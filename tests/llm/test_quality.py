@@ -131,6 +131,13 @@ def test_rare_words_become_shapes_and_their_repeats_a_token():
     assert len({the, cat, dog_again, capital, stop, end}) == 6
 
 
+def test_only_texts_of_ascii_white_space_have_no_words(spark):
+    texts = ["", " \t\n\v\f\r", " a", "\ta", "!", "\0", "\x1f", "\xa0", "é"]
+    docs = frame(spark, [(n, text, "xx") for n, text in enumerate(texts)], DOCUMENT)
+    verdicts = classify_quality(docs, docs.limit(0)).select("doc_id", "keep")
+    assert sorted(tuples(verdicts)) == [(n, n > 1) for n in range(len(texts))]
+
+
 def test_odd_rows(odd_docs, odd_texts):
     verdicts = classify_quality(odd_docs, odd_docs.where("doc_id % 2 = 0 OR doc_id IS NULL"))
     rows = {row.doc_id: row for row in verdicts.collect()}
